@@ -1,0 +1,76 @@
+"""The raw CSV dialect as column expressions.
+
+UTF-8 with an optional BOM, ``;`` between fields, LF or CRLF between records, blank lines skipped.
+A field that starts with ``"`` is quoted, doubles its quotes and may span lines. A quote anywhere
+else is plain text, and an unclosed quote runs to the end.
+
+Spark's CSV reader matches columns by position across files, hides how many fields a record had and
+rewrites line breaks inside values. Landed files need all three, so they are split here.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BOM = "\N{BYTE ORDER MARK}"
+SEPARATOR = ";"
+
+# Quantifiers are possessive, which keeps matching linear and off the stack for long values.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_INSIDE_QUOTES}"?'
+
+
+def has_bom(body: Column) -> Column:
+    return F.startswith(body, F.lit(BOM.encode()))
+
+
+def decode(body: Column) -> Column:
+    """The text of a file, without its BOM. Bad bytes become U+FFFD."""
+    content = F.substr(body, F.when(has_bom(body), len(BOM.encode()) + 1).otherwise(1))
+    return F.make_valid_utf8(content.cast("string"))
+
+
+def _record_pattern(separator: str) -> str:
+    return rf'(?:[^"\r\n]++|(?<![^{separator}\n]){_QUOTED}|"|\r(?!\n))++'
+
+
+def split_records(text: Column, separator: str = SEPARATOR) -> Column:
+    """The records of a text, still quoted, without their line ends."""
+    return F.regexp_extract_all(text, F.lit(_record_pattern(separator)), 0)
+
+
+def _unquote(field: Column) -> Column:
+    parts = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
+    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def split_fields(record: Column, separator: str = SEPARATOR) -> Column:
+    """The values of a record, with their quoting removed."""
+    field = rf"[{separator}]((?:{_QUOTED})?+[^{separator}]*+)"
+    quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1)
+    plain = F.split(record, "\\" + separator)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
+
+
+def parse(text: Column, separator: str = SEPARATOR) -> Column:
+    """All records of a text as arrays of values, the header first."""
+    return F.transform(split_records(text, separator), lambda row: split_fields(row, separator))
+
+
+def header_names(text: Column) -> Column:
+    """The lower-cased names in the first record; null if there is no record."""
+    first = F.regexp_substr(text, F.lit(_record_pattern(SEPARATOR)))
+    return F.get(F.transform(F.array(F.lower(first)), lambda row: split_fields(row)), 0)
+
+
+def number_repeats(names: Column) -> Column:
+    """Tell repeated names apart: the second ``id`` becomes ``id_2``, the third ``id_3``."""
+
+    def numbered(name: Column, index: Column) -> Column:
+        occurrence = F.size(F.filter(F.slice(names, 1, index + 1), lambda other: other == name))
+        return F.when(occurrence > 1, F.concat_ws("_", name, occurrence)).otherwise(name)
+
+    return F.transform(names, numbered)

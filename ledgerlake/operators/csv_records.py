@@ -1,0 +1,151 @@
+"""From blocks of raw CSV to records, columns and types, all in built-in expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.functions import csv_dialect
+from ledgerlake.functions.text import DAY_PATTERN
+from ledgerlake.sources.csv_blocks import BLOCK_COLUMNS
+
+# The types a column can be given, narrowest first. A value's fit is a bit per type.
+_TYPE_BITS = {"boolean": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
+_INTEGER = r"-?(?:0|[1-9]\d{0,17})"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
+
+
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """Add each block's lower-cased ``header``, null if it has none, and its data ``records``."""
+    parsed = F.col("_parsed")
+    return (
+        blocks.withColumn("_parsed", csv_dialect.parse(csv_dialect.decode(F.col("body"))))
+        .withColumns(
+            {
+                "header": F.transform(F.get(parsed, 0), lambda name: F.lower(name)),
+                "records": F.slice(parsed, 2, F.size(parsed)),
+            }
+        )
+        .drop("_parsed")
+    )
+
+
+def _well_formed() -> Column:
+    return F.filter("records", lambda record: F.size(record) == F.size("header"))
+
+
+def read_records(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per data record, with ``record_no`` from 1 in its file and ``columns`` as text.
+
+    Fields are found by header name, whatever its case or place; absent or empty ones are null. A
+    record with more or fewer fields than its header is ``malformed`` and has only nulls.
+    """
+    carried = [name for name in blocks.columns if name not in BLOCK_COLUMNS]
+    places = F.transform(
+        F.lit([name.lower() for name in columns]).cast("array<string>"),
+        lambda name: (F.array_position("header", name) - 1).cast("int"),
+    )
+    # The outer form of explode keeps Spark from deriving a filter that would parse blocks twice.
+    records = (
+        parse_blocks(blocks)
+        .withColumn("header", csv_dialect.number_repeats(F.col("header")))
+        .withColumns({"_places": places, "_width": F.size("header")})
+        .select(*carried, "records_before", "_places", "_width", F.posexplode_outer("records"))
+        .where("pos IS NOT NULL")
+    )
+    values = [
+        F.expr(f"IF(size(col) = _width, nullif(get(col, _places[{index}]), ''), NULL)").alias(name)
+        for index, name in enumerate(columns)
+    ]
+    return records.select(
+        *carried,
+        F.expr("records_before + pos + 1 AS record_no"),
+        F.expr("size(col) != _width AS malformed"),
+        *values,
+    )
+
+
+def count_records(blocks: DataFrame) -> DataFrame:
+    """Add each block's ``column_count``, ``record_count`` and ``ragged_records``."""
+    return parse_blocks(blocks).withColumns(
+        {
+            "column_count": F.coalesce(F.array_size("header"), F.lit(0)),
+            "record_count": F.size("records"),
+            "ragged_records": F.size("records") - F.size(_well_formed()),
+        }
+    )
+
+
+def _fitting_types(value: Column) -> Column:
+    real_day = F.substring(value, 1, 10).try_cast("date").isNotNull()
+    return (
+        F.when(value.isin("True", "False"), _TYPE_BITS["boolean"])
+        .when(value.rlike(rf"^{_INTEGER}\z"), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(value.rlike(rf"^{_INTEGER}\.\d+\z"), _TYPE_BITS["double"])
+        .when(value.rlike(rf"^{DAY_PATTERN}\z") & real_day, _TYPE_BITS["date"])
+        .when(value.rlike(rf"^{DAY_PATTERN} {_TIME}\z") & real_day, _TYPE_BITS["timestamp"])
+        .otherwise(0)
+    )
+
+
+def describe_columns(blocks: DataFrame, by: Sequence[str], pool_repeats: bool = False) -> DataFrame:
+    """One row per table, as named by ``by``, and column in any of its headers.
+
+    Gives ``column_name``, its least header ``position``, the ``file_count`` of files that have it,
+    the ``filled_count`` of its non-empty values and the narrowest ``data_type`` that they all fit.
+    Zero-padded numbers stay strings. Malformed records are left out; ``leading_rows`` and
+    ``leading_skipped`` count the good and the malformed records of the files that start with the
+    column, so that they add up to the table's totals.
+
+    A name that is repeated in a header is numbered, unless ``pool_repeats`` makes it one column.
+    """
+    header = F.col("header")
+    columns = (
+        parse_blocks(blocks)
+        .withColumns({"_rows": _well_formed(), "_all": F.size("records")})
+        .withColumn("header", header if pool_repeats else csv_dialect.number_repeats(header))
+    )
+
+    def describe(name: Column, index: Column) -> Column:
+        values = F.array_remove(F.transform("_rows", lambda row: row[index]), "")
+        # Once no type is left, the remaining values aren't examined.
+        fits = F.aggregate(
+            values,
+            F.lit(sum(_TYPE_BITS.values())),
+            lambda left, value: F.when(left == 0, 0).otherwise(
+                left.bitwiseAND(_fitting_types(value))
+            ),
+        )
+        return F.struct(
+            name.alias("column_name"),
+            (index + 1).alias("position"),
+            (F.array_position(header, name) == index + 1).alias("_first_use"),
+            F.size(values).alias("_filled"),
+            fits.alias("_fits"),
+        )
+
+    # A block is reduced to one row per column before anything is shuffled.
+    per_block = columns.select(
+        *by,
+        "block_no",
+        "_all",
+        F.size("_rows").alias("_good"),
+        F.transform(header, describe).alias("_columns"),
+    ).select(*by, "block_no", "_all", "_good", F.inline_outer("_columns"))
+
+    fits = F.bit_and("_fits")
+    narrowest = F.coalesce(*(F.when(fits.bitwiseAND(bit) > 0, t) for t, bit in _TYPE_BITS.items()))
+    return (
+        per_block.where("column_name IS NOT NULL")
+        .groupBy(*by, "column_name")
+        .agg(
+            F.min("position").alias("position"),
+            F.expr("count_if(block_no = 0 AND _first_use) AS file_count"),
+            F.sum("_filled").alias("filled_count"),
+            F.coalesce(F.when(F.sum("_filled") > 0, narrowest), F.lit("string")).alias("data_type"),
+            F.expr("sum(IF(position = 1, _good, 0)) AS leading_rows"),
+            F.expr("sum(IF(position = 1, _all - _good, 0)) AS leading_skipped"),
+        )
+    )
