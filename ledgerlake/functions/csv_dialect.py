@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.evaluation import let
+
 BOM = "\N{BYTE ORDER MARK}"
 SEPARATOR = ";"
 
@@ -63,7 +65,7 @@ def parse(text: Column, separator: str = SEPARATOR) -> Column:
 def header_names(text: Column) -> Column:
     """The lower-cased names in the first record; null if there is no record."""
     first = F.regexp_substr(text, F.lit(_record_pattern(SEPARATOR)))
-    return F.get(F.transform(F.array(F.lower(first)), lambda row: split_fields(row)), 0)
+    return let(F.lower(first), split_fields)
 
 
 def number_repeats(names: Column) -> Column:

@@ -36,11 +36,12 @@ def _well_formed() -> Column:
     return F.filter("records", lambda record: F.size(record) == F.size("header"))
 
 
-def read_records(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+def read_records(blocks: DataFrame, columns: Sequence[str], into: Sequence[str] = ()) -> DataFrame:
     """One row per data record, with ``record_no`` from 1 in its file and ``columns`` as text.
 
     Fields are found by header name, whatever its case or place; absent or empty ones are null. A
     record with more or fewer fields than its header is ``malformed`` and has only nulls.
+    ``into`` gives the columns other names in the result.
     """
     carried = [name for name in blocks.columns if name not in BLOCK_COLUMNS]
     places = F.transform(
@@ -57,7 +58,7 @@ def read_records(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     values = [
         F.expr(f"IF(size(col) = _width, nullif(get(col, _places[{index}]), ''), NULL)").alias(name)
-        for index, name in enumerate(columns)
+        for index, name in enumerate(into or columns)
     ]
     return records.select(
         *carried,

@@ -24,15 +24,11 @@ from ledgerlake.queries.sql_parts import (
     PARSED_FLOATS,
     PARSED_ORDERS,
 )
-from ledgerlake.queries.tables import RUN_TIME, SCHEMAS, TableFolder, read_table
+from ledgerlake.queries.tables import RUN_TIME, SCHEMAS, TableFolder, raw_orders
 from ledgerlake.sources.store import WorkingCopy
 from ledgerlake.sources.tenant_tables import read_clean_orders
 
 
-def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ORDER_TABLE)
-
-
 def clean_financials_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every tenant's orders from the catalog into Parquet, and read them back."""
     clean = WorkingCopy(spark)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.models import posting_accounts
 from ledgerlake.operators.cleaning import valid_orders
-from ledgerlake.queries.cleaning import raw_orders
 from ledgerlake.queries.sql_parts import CLEAN_ORDERS
-from ledgerlake.queries.tables import LEARN_BEFORE, TableFolder, read_table
+from ledgerlake.queries.tables import LEARN_BEFORE, TableFolder, raw_orders, read_table
 from ledgerlake.reports import ledger
 
 _DEBITS_AND_CREDITS = """coalesce(sum(amount) FILTER (amount > 0), 0) AS debit_total,

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.models import anomalies, order_values
 from ledgerlake.operators.cleaning import valid_orders
-from ledgerlake.queries.cleaning import raw_orders
 from ledgerlake.queries.sql_parts import CLEAN_ORDERS, day_of
-from ledgerlake.queries.tables import LEARN_BEFORE, read_table
+from ledgerlake.queries.tables import LEARN_BEFORE, raw_orders, read_table
 from ledgerlake.reports import orders
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.cleaning import valid_orders
-from ledgerlake.queries.cleaning import raw_orders
 from ledgerlake.queries.sql_parts import CLEAN_ORDERS, PARSED_ORDERS, day_of, decimal_of
-from ledgerlake.queries.tables import read_table
+from ledgerlake.queries.tables import raw_orders, read_table
 from ledgerlake.reports import quality
 
 

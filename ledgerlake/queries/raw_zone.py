@@ -9,7 +9,7 @@ from ledgerlake.operators.cleaning import ORDER_TABLE, RAW_COLUMNS
 from ledgerlake.operators.routing import landed_files
 from ledgerlake.plans import landed, raw_zone
 from ledgerlake.queries.sql_parts import ARCHIVED, LANDED
-from ledgerlake.queries.tables import AUDIT_TIME, RUN_TIME, TableFolder, read_table
+from ledgerlake.queries.tables import AUDIT_TIME, RUN_TIME, raw_store, read_table
 from ledgerlake.reports import contents
 from ledgerlake.reports.formats import classify_formats
 from ledgerlake.sources.csv_blocks import whole_files
@@ -18,10 +18,6 @@ from ledgerlake.sources.unpacking import unpack_bodies
 from ledgerlake.sources.zones import list_zones
 
 
-def raw_store(spark: SparkSession, data_dir: str) -> WorkingCopy:
-    return TableFolder(spark, data_dir).store("raw_objects")
-
-
 def _landed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_files(read_table(spark, data_dir, "raw_objects"))
 

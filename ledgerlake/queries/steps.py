@@ -12,10 +12,9 @@ from ledgerlake.operators.cleaning import AMOUNTS, ORDER_TABLE, RAW_COLUMNS, VAL
 from ledgerlake.plans import clean, export, extract, raw_zone, upload, workflow
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.queries import sql_parts as sql
-from ledgerlake.queries.cleaning import VALIDATION_AUDIT_SQL, raw_orders
+from ledgerlake.queries.cleaning import VALIDATION_AUDIT_SQL
 from ledgerlake.queries.delivery import lake_around
-from ledgerlake.queries.raw_zone import raw_store
-from ledgerlake.queries.tables import RUN_TIME, TableFolder, read_table
+from ledgerlake.queries.tables import RUN_TIME, TableFolder, raw_orders, raw_store, read_table
 from ledgerlake.queries.uploads import ROUTE_INGEST_REQUESTS_SQL
 from ledgerlake.scratch import materialize, new_path
 from ledgerlake.sources import raw_csv, tenant_tables
@@ -67,15 +66,15 @@ WRITE_RAW_CSV_SQL = "SELECT nullif(COLUMNS(*)::VARCHAR, '') FROM complex_table"
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's keys and dates, read from raw CSV with names and types taken from the files."""
+    """Some columns of the ledger's raw CSV, picked by name and read in their types."""
     lines, store = read_table(spark, data_dir, "transaction_details"), WorkingCopy(spark)
-    lines = lines.select("client_id", "transaction_id", "journal_id", "posting_date")
     raw_csv.write_raw_csv(lines, store, "ledger")
-    return raw_csv.read_raw_csv(store, raw_csv.dataset_folder("ledger"), infer=True)
+    wanted = lines.select("posting_date", "amount", "memo", "transaction_id").schema
+    return raw_csv.read_raw_csv(store, raw_csv.dataset_folder("ledger"), wanted)
 
 
 READ_RAW_CSV_SQL = """
-    SELECT client_id, transaction_id, journal_id, posting_date FROM transaction_details
+    SELECT posting_date, amount, nullif(memo, '') AS memo, transaction_id FROM transaction_details
 """
 
 

@@ -181,3 +181,11 @@ class TableFolder:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return TableFolder(spark, data_dir).table(name)
+
+
+def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sales_and_accounting_raw")
+
+
+def raw_store(spark: SparkSession, data_dir: str) -> WorkingCopy:
+    return TableFolder(spark, data_dir).store("raw_objects")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import csv_dialect
+from ledgerlake.functions.evaluation import let
 
 # The first bytes of binary formats. Office files of the newer kind are zip archives.
 _SIGNATURES = {
@@ -42,7 +43,7 @@ def _vote(separator: str) -> Column:
             counts.alias("counts"),
         )
 
-    return F.transform(F.array(csv_dialect.parse(F.col("text"), separator)), summary)
+    return let(csv_dialect.parse(F.col("text"), separator), summary)
 
 
 def _examine_blocks(blocks: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def _examine_blocks(blocks: DataFrame) -> DataFrame:
             (~F.is_valid_utf8(body.cast("string"))).alias("not_utf8"),
             text.rlike(r"[\x00-\x08\x0e-\x19]").alias("not_text"),
             text.rlike(r"(?m)^(?!\{.*\}\s*$).*\S").alias("not_json_lines"),
-            F.concat(*map(_vote, SEPARATORS)).alias("votes"),
+            F.array(*map(_vote, SEPARATORS)).alias("votes"),
         )
         .select("*", F.inline_outer("votes"))
         .select("*", F.inline_outer("counts"))

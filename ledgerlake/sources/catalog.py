@@ -13,7 +13,7 @@ from ledgerlake.operators.routing import raw_zone_files
 from ledgerlake.operators.tenants import Tenants, tenant_ids
 from ledgerlake.sources.csv_blocks import read_blocks
 from ledgerlake.sources.manifest import Manifest
-from ledgerlake.sources.raw_csv import schema_of
+from ledgerlake.sources.raw_csv import schema_of, typed_rows
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.zones import list_zones
@@ -101,10 +101,4 @@ class RawCatalog:
         if not schema.names:
             raise LookupError(f"tenant {client_id!r} has no table {table!r}")
         files = self._raw.list_files(self.tables().where(is_entry).select("location"))
-        blocks = read_blocks(self._raw, files).select("block_no", "records_before", "body")
-        # Header names may be anything, so the columns are addressed by position.
-        places = [f"_{place}" for place in range(len(schema))]
-        records = read_records(blocks, schema.names).toDF("record_no", "malformed", *places)
-        return records.where("NOT malformed").select(
-            *(F.col(at).cast(field.dataType).alias(field.name) for at, field in zip(places, schema))
-        )
+        return typed_rows(read_blocks(self._raw, files), schema, skip_malformed=True)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import csv_dialect
+from ledgerlake.functions.evaluation import let
 from ledgerlake.sources.filesystem import FileTree
 from ledgerlake.sources.manifest import Manifest, for_each_file
 from ledgerlake.sources.store import Store
@@ -61,48 +62,42 @@ def _read_chunk(tree: FileTree, key: str, chunk: int, size: int) -> tuple[int, b
     return start, lines
 
 
+def _scan(text: Column) -> Column:
+    """How many ``records`` a text has, the ``first_end`` of the first, and if the last is ``open``."""
+
+    def summary(records: Column) -> Column:
+        first, last = F.get(records, 0), F.try_element_at(records, F.lit(-1))
+        return F.struct(
+            F.size(records).alias("records"),
+            (F.position(first, text) - 1 + F.length(first)).alias("first_end"),
+            # Only an unclosed quote swallows the line break that ends a chunk.
+            F.when(last.endswith("\n"), 1).otherwise(0).alias("open"),
+        )
+
+    return let(csv_dialect.split_records(text), summary)
+
+
 def _summarize_chunks(store: Store, files: Manifest, size: int) -> DataFrame:
     """Scan each chunk as if it began outside quotes, and as if it began inside."""
     tree = store.tree
-    numbers = F.expr(f"sequence(0, (size_bytes - 1) DIV {size})")
+    numbered = files.files.withColumn("_chunk", F.expr(f"explode(sequence(0, size_bytes DIV {size}))"))
     chunks = for_each_file(
-        files.with_files(files.files.withColumn("_chunk", F.explode(numbers))).spread(
-            "object_key", "_chunk"
-        ),
+        files.with_files(numbered).spread("object_key", "_chunk"),
         lambda key, chunk: _read_chunk(tree, key, chunk, size),
         ["object_key", "_chunk"],
         "_offset bigint, _lines binary",
     )
-
-    def summary(records: Column, first: Column) -> Column:
-        # Only an unclosed quote swallows the line break that ends the chunk.
-        is_open = F.coalesce(F.try_element_at(records, F.lit(-1)).endswith("\n"), F.lit(False))
-        return F.struct(
-            F.size(records).alias("records"), is_open.cast("int").alias("open"), first.alias("first")
-        )
-
-    text = F.decode("_lines", _BYTES_AS_TEXT)
-    outside, inside = F.col("_outside"), F.col("_inside")
+    text = F.col("_lines")
     return (
-        chunks.where(F.length("_lines") > 0)
-        .withColumns(
-            {
-                "_outside": csv_dialect.split_records(text),
-                "_inside": csv_dialect.split_records(F.concat(F.lit('"'), text)),
-            }
-        )
-        .withColumns(
-            {
-                "_outside": summary(outside, F.get(outside, 0)),
-                "_inside": summary(inside, F.length(inside[0]) - 1),
-            }
-        )
+        chunks.where(F.length(text) > 0)
+        .withColumn("_lines", F.decode(text, _BYTES_AS_TEXT))
+        .withColumns({"_outside": _scan(text), "_inside": _scan(F.concat(F.lit('"'), text))})
         .drop("_lines")
     )
 
 
 def _cut_large_files(store: Store, files: Manifest, size: int) -> DataFrame:
-    """Byte ranges that begin with a record, each with its file's header and record count so far."""
+    """Byte ranges that begin with a record, each with the end of its file's header."""
     in_file = Window.partitionBy("object_key").orderBy("_chunk")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -112,43 +107,42 @@ def _cut_large_files(store: Store, files: Manifest, size: int) -> DataFrame:
     flips = F.count_if(from_outside > from_inside).over(before)
     fixed = F.when(from_outside == from_inside, from_outside - F.col("_flips"))
     last_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(before), F.lit(0))
-    quoted = F.col("_quoted")
-    begun = F.when(quoted, F.col("_inside.records") - 1).otherwise(F.col("_outside.records"))
-    header = F.concat(F.lit("\n"), F.first("_outside.first").over(before), F.lit("\r\n"))
-
-    return (
+    blocks = (
         _summarize_chunks(store, files, size)
         .withColumn("_flips", flips)
         .withColumn("_quoted", F.pmod(last_fixed + F.col("_flips"), 2) == 1)
-        .withColumn("_begun", begun)
+        .withColumn("_begun", F.expr("IF(_quoted, _inside.records - 1, _outside.records)"))
         .where("_begun > 0")
-        .withColumn("_start", F.col("_offset") + F.when(quoted, F.col("_inside.first")).otherwise(0))
-        .select(
-            *files.files.columns,
-            (F.row_number().over(in_file) - 1).alias("block_no"),
-            F.coalesce(F.sum("_begun").over(before) - 1, F.lit(0)).alias("records_before"),
-            "_start",
-            F.lead("_start").over(in_file).alias("_end"),
-            F.encode(header, _BYTES_AS_TEXT).alias("_header"),
-        )
+        .withColumn("block_no", F.row_number().over(in_file) - 1)
+        .withColumn("_start", F.expr("_offset + IF(_quoted, _inside.first_end - 1, 0)"))
+        .withColumn("_end", F.lead("_start").over(in_file))
+    )
+    # A header that is alone in its chunk may run on into the next ones.
+    header_end = F.expr("IF(_begun = 1, _end, _offset + _outside.first_end)")
+    return blocks.select(
+        *files.files.columns,
+        "block_no",
+        F.coalesce(F.sum("_begun").over(before) - 1, F.lit(0)).alias("records_before"),
+        F.expr("IF(block_no = 0, 0, _start) AS _start"),
+        "_end",
+        F.first(header_end).over(before).alias("_header_end"),
     )
 
 
 def read_blocks(store: Store, files: Manifest) -> DataFrame:
     """The blocks of the listed files, each with its file's manifest columns."""
-    size = block_bytes(store.spark)
+    tree, size = store.tree, block_bytes(store.spark)
     is_large = F.col("size_bytes") > size
     ranges = whole_files(files.files.where(~is_large)).selectExpr(
-        "*", "0L AS _start", "bigint(NULL) AS _end", "binary(NULL) AS _header"
+        "*", "0L AS _start", "bigint(NULL) AS _end", "bigint(NULL) AS _header_end"
     )
     if files.largest > size:
         ranges = ranges.unionByName(_cut_large_files(store, files.where(is_large), size))
 
-    tree = store.tree
-    return for_each_file(
-        files.with_files(ranges).spread("object_key", "block_no"),
-        lambda key, start, end, header: ((header or b"") + tree.read(key, start, end),),
-        ["object_key", "_start", "_end", "_header"],
-        "body binary",
-        drop=["_start", "_end", "_header"],
-    )
+    def read(key: str, start: int, end: int | None, header_end: int | None) -> tuple[bytes]:
+        header = tree.read(key, 0, header_end) + b"\r\n" if header_end else b""
+        return (header + tree.read(key, start, end),)
+
+    limits = ["_start", "_end", "_header_end"]
+    blocks = files.with_files(ranges).spread("object_key", "block_no")
+    return for_each_file(blocks, read, ["object_key", *limits], "body binary", drop=limits)

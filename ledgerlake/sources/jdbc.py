@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Mapping
-from itertools import accumulate
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,9 +16,18 @@ CONNECTION_SETTINGS = ("user", "password", "driver")
 
 # A source system is in daily use, so the connections opened to it are limited.
 DEFAULT_READERS = 8
-_BUCKETS_PER_READER = 64
+# These bound the queries, and the rows they return, by which a table is divided among readers.
+_PARTS_PER_READER = 64
+_MAX_REFINEMENTS = 8
 
-_NO_CONNECTION = re.compile(r"FAILED_JDBC\.CONNECTION|No suitable driver|ClassNotFoundException")
+# What shows in an error that arose while a connection was being opened.
+_NO_CONNECTION = re.compile("ConnectionProvider|No suitable driver|ClassNotFoundException")
+
+
+class _IdRange(NamedTuple):
+    low: int
+    high: int
+    rows: int
 
 
 class TableSource(Protocol):
@@ -95,20 +102,36 @@ class Database:
             self.url, relation, predicates=predicates, properties=self._properties
         )
 
+    def _id_ranges(self, relation: str, column: str, within: _IdRange | None) -> list[_IdRange]:
+        """The occupied parts of a range of ids, or all ids as one range. The database counts."""
+        summary = "SELECT MIN(id) AS low, MAX(id) AS high, COUNT(id) AS tally"
+        if within is None:
+            query = f"{summary} FROM (SELECT {column} AS id FROM {relation}) ids"
+        else:
+            width = (within.high - within.low) // (self.readers * _PARTS_PER_READER) + 1
+            part = f"FLOOR((CAST({column} AS DECIMAL(20, 0)) - ({within.low})) / {width})"
+            query = (
+                f"{summary} FROM (SELECT {column} AS id, {part} AS part FROM {relation}"
+                f" WHERE {column} BETWEEN {within.low} AND {within.high}) ids GROUP BY part"
+            )
+        found = self._read(f"({query}) id_ranges").collect()
+        return [_IdRange(*map(int, row)) for row in found if row[2]]
+
     def _cuts(self, relation: str, column: str) -> list[int]:
-        """Range limits from a histogram of bounded size, as ids with gaps defeat even strides."""
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}) bounds"
-        low, high = self._read(bounds).first()
-        if low == high:
-            return []
-        low, width = int(low), int(high - low) // (self.readers * _BUCKETS_PER_READER) + 1
-        bucket = f"FLOOR((CAST({column} AS DECIMAL(20, 0)) - ({low})) / {width})"
-        histogram = self._read(
-            f"(SELECT bucket, COUNT(*) AS tally FROM (SELECT {bucket} AS bucket FROM {relation}"
-            f" WHERE {column} IS NOT NULL) buckets GROUP BY bucket) histogram"
-        )
-        buckets, counts = zip(*sorted(histogram.collect()))
-        reached = list(accumulate(counts))
-        shares = (reached[-1] * reader / self.readers for reader in range(1, self.readers))
-        cuts = {low + (int(buckets[bisect_left(reached, share)]) + 1) * width for share in shares}
-        return sorted(cut for cut in cuts if cut <= high)
+        """The ids at which readers take over. Even strides would fail on ids with wide gaps."""
+        ranges = self._id_ranges(relation, column, None)
+        share = sum(part.rows for part in ranges) / self.readers
+        for _ in range(_MAX_REFINEMENTS):
+            crowded = [part for part in ranges if part.rows > share and part.low < part.high]
+            if not crowded:
+                break
+            fullest = max(crowded, key=lambda part: part.rows)
+            ranges.remove(fullest)
+            ranges += self._id_ranges(relation, column, fullest)
+
+        cuts, rows_before = [], 0
+        for part in sorted(ranges):
+            if rows_before >= share * (len(cuts) + 1):
+                cuts.append(part.low)
+            rows_before += part.rows
+        return cuts

@@ -20,6 +20,9 @@ from ledgerlake.sources.store import Store
 # More names than this mean that the files aren't one table, or aren't CSV at all.
 MAX_COLUMNS = 4_096
 
+# Times in raw files have no zone.
+_READ_AS = {"timestamp": "timestamp_ntz"}
+
 
 def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
@@ -32,10 +35,9 @@ def _as_text(field: StructField) -> Column:
     return F.hex(value) if isinstance(field.dataType, BinaryType) else value.cast("string")
 
 
-def _from_text(field: StructField) -> Column:
-    text = _column(field.name)
+def _from_text(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
-        return text
+        return text.alias(field.name)
     is_binary = isinstance(field.dataType, BinaryType)
     value = F.unhex(text) if is_binary else text.try_cast(field.dataType)
     problem = F.concat(F.lit(f"{field.name} doesn't fit its type in "), F.col("object_key"))
@@ -108,11 +110,22 @@ def schema_of(columns: DataFrame, infer: bool) -> StructType:
     found = columns.orderBy("position", "column_name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"the files name more than {MAX_COLUMNS} different columns")
+    types = [_READ_AS.get(row.data_type, row.data_type) if infer else "string" for row in found]
     return StructType(
-        [
-            StructField(row.column_name, DataType.fromDDL(row.data_type if infer else "string"))
-            for row in found
-        ]
+        [StructField(row.column_name, DataType.fromDDL(kind)) for row, kind in zip(found, types)]
+    )
+
+
+def typed_rows(blocks: DataFrame, schema: StructType, skip_malformed: bool = False) -> DataFrame:
+    """The blocks' records in ``schema``. A value that doesn't fit its type is an error."""
+    # Header names may be anything, so the columns are addressed by position until the end.
+    places = [f"_{place}" for place in range(len(schema))]
+    well_formed = ~F.col("malformed")
+    problem = F.format_string("record %d of %s is malformed", "record_no", "object_key")
+    return (
+        read_records(blocks, schema.names, into=places)
+        .where(well_formed if skip_malformed else F.assert_true(well_formed, problem).isNull())
+        .select(*map(_from_text, map(F.col, places), schema.fields))
     )
 
 
@@ -126,15 +139,8 @@ def read_raw_csv(
     that doesn't fit its type is an error; ``read_records`` is the tolerant way to read.
     """
     listing = store.list_files(literal_frame(store.spark, [(folder,)], "folder string"))
-    blocks = read_blocks(store, listing).select("object_key", "block_no", "records_before", "body")
-    if schema is None:
-        schema = schema_of(describe_columns(blocks, []), infer)
-    problem = F.format_string("record %d of %s is malformed", "record_no", "object_key")
-    return (
-        read_records(blocks, schema.names)
-        .where(F.assert_true(~F.col("malformed"), problem).isNull())
-        .select(*map(_from_text, schema.fields))
-    )
+    blocks = read_blocks(store, listing)
+    return typed_rows(blocks, schema or schema_of(describe_columns(blocks, []), infer))
 
 
 def count_csv_records(store: Store, files: Manifest, *by: str) -> DataFrame:

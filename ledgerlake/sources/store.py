@@ -85,6 +85,10 @@ class Store:
         folder is empty. ``levels`` limits the folders entered: ``(None, ["raw_data"])`` lists what
         is under ``*/raw_data/``. It runs on the executors and fans out when a tree is large.
         """
+        listing = self._list_all(folders, levels, recursive)
+        return listing.with_files(self._without_retired(listing.files))
+
+    def _list_all(self, folders: DataFrame | None, levels: Levels, recursive: bool) -> Manifest:
         tree, seconds = self.tree, WALK_SECONDS
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +120,7 @@ class Store:
             frontier = frontier.repartition(min(unvisited, 4 * cores), "object_key")
 
         return Manifest(
-            self._without_retired(reduce(DataFrame.unionByName, (part.files for part in found))),
+            reduce(DataFrame.unionByName, (part.files for part in found)),
             sum(part.count for part in found),
             sum(part.total_bytes for part in found),
             max(part.largest for part in found),
@@ -194,8 +198,12 @@ class Store:
             files.write.parquet(self.tree.uri(f"{_RETIRED_FOLDER}{uuid.uuid4().hex}/"))
             log.warning("%d retired files in %s await removal", totals["count"], self.tree.root)
 
-    def retired(self) -> DataFrame:
-        """The removal list: ``object_key`` and ``version`` of all files that were retired."""
+    def removal_list(self) -> DataFrame:
+        """The retired files that are still there and haven't been rewritten since."""
+        files = self._list_all(None, (), recursive=True).files
+        return files.join(self._retired(), ["object_key", "version"], "left_semi")
+
+    def _retired(self) -> DataFrame:
         if not self._has_retired():
             return literal_frame(self.spark, [], _RETIRED_SCHEMA)
         reader = self.spark.read.schema(_RETIRED_SCHEMA)
@@ -207,7 +215,7 @@ class Store:
     def _without_retired(self, files: DataFrame) -> DataFrame:
         if not self._has_retired():
             return files
-        live = files.join(self.retired(), ["object_key", "version"], "left_anti")
+        live = files.join(self._retired(), ["object_key", "version"], "left_anti")
         return live.select(*files.columns)
 
 
