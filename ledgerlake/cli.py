@@ -20,6 +20,7 @@ _STORES = {
     "clean": "root of the clean store",
     "drive": "root of the external drive",
     "outbox": "root of the outbox folders",
+    "store": "root of any store",
     "output": "folder to write the extracts to",
 }
 _OPTIONS = {

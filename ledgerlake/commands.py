@@ -6,17 +6,16 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys
 from ledgerlake.functions.amounts import AmountType
 from ledgerlake.functions.text import now
 from ledgerlake.operators.cleaning import ORDER_TABLE, clean_schema
 from ledgerlake.operators.tenants import Tenants, only_tenants
-from ledgerlake.plans import compaction, landed, raw_zone, retention
+from ledgerlake.plans import compaction, history, landed, raw_zone, retention
 from ledgerlake.plans import extract as extraction
 from ledgerlake.plans.clean import run_clean_job
-from ledgerlake.plans.export import export_clean_files, resume_export
+from ledgerlake.plans.export import export_clean_files, resume_export, verify_exports
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.plans.upload import land_files
 from ledgerlake.plans.workflow import Lake, run_workflow, upload_and_run
@@ -24,10 +23,12 @@ from ledgerlake.queries.registry import all_queries
 from ledgerlake.reports.contents import validate_clean_files
 from ledgerlake.reports.formats import classify_formats
 from ledgerlake.reports.inventory import lake_manifest, landing_file_counts
+from ledgerlake.scratch import literal_frame
 from ledgerlake.sources.arrivals import ArrivalLog
 from ledgerlake.sources.jdbc import Database
 from ledgerlake.sources.parquet_files import decode_files
 from ledgerlake.sources.store import Store
+from ledgerlake.sources.stored_table import unused_table_folders
 from ledgerlake.sources.unpacking import unpack_files
 from ledgerlake.sources.zones import list_zones
 from ledgerlake.streaming.requests import process_completed_batches
@@ -51,6 +52,11 @@ def extract(spark: SparkSession, output: Store, extracts: Sequence[str] = ()) ->
     return extraction.extract_tables(Database.from_settings(spark), _extracts(extracts), output)
 
 
+def check_extract(spark: SparkSession, output: Store, extracts: Sequence[str] = ()) -> DataFrame:
+    """Check that a snapshot holds the very rows of the source database."""
+    return extraction.verify_extracts(Database.from_settings(spark), _extracts(extracts), output)
+
+
 def extract_and_land(
     spark: SparkSession,
     raw: Store,
@@ -158,6 +164,13 @@ def export(
     return resume_export(*arguments) if resume else export_clean_files(*arguments).files
 
 
+def check_export(
+    spark: SparkSession, clean: Store, drive: Store, registry: str, tenants: Tenants = None
+) -> DataFrame:
+    """Compare the tenants' folders on the drive with their clean folders."""
+    return verify_exports(clean, drive, _registered(spark, registry, tenants))
+
+
 def workflow(
     spark: SparkSession,
     raw: Store,
@@ -209,6 +222,20 @@ def watch(
     return served.read()
 
 
+def backfill(spark: SparkSession, raw: Store, clean: Store, tenants: Tenants = None) -> DataFrame:
+    """Clean every snapshot of raw history into clean history."""
+    return history.backfill_clean_history(history.read_archived_orders(raw, tenants), clean)
+
+
+def merge_orders(
+    spark: SparkSession, raw: Store, clean: Store, tenants: Tenants = None
+) -> DataFrame:
+    """Merge the new snapshots of raw history into the stored table of all orders."""
+    book = history.OrderBook(clean)
+    book.merge(history.read_archived_orders(raw, tenants))
+    return book.read()
+
+
 def compact(
     spark: SparkSession,
     clean: Store,
@@ -236,10 +263,10 @@ def inventory(spark: SparkSession, raw: Store, clean: Store) -> DataFrame:
     return lake_manifest(raw, clean)
 
 
-def removal_list(spark: SparkSession, raw: Store, clean: Store) -> DataFrame:
-    """List the retired files that are still there, for the stores' owner to remove."""
-    in_raw = raw.removal_list().withColumn("store", F.lit("raw"))
-    return in_raw.unionByName(clean.removal_list().withColumn("store", F.lit("clean")))
+def removal_list(spark: SparkSession, store: Store) -> DataFrame:
+    """List the files and folders that are no longer needed, for the store's owner to remove."""
+    folders = literal_frame(spark, zip(unused_table_folders(store)), "object_key string")
+    return store.removal_list().unionByName(folders, allowMissingColumns=True)
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
@@ -252,6 +279,7 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 ALL = (
     extract,
+    check_extract,
     extract_and_land,
     extract_changes,
     upload,
@@ -266,9 +294,12 @@ ALL = (
     clean,
     check_clean,
     export,
+    check_export,
     workflow,
     upload_and_export,
     watch,
+    backfill,
+    merge_orders,
     compact,
     expire,
     inventory,

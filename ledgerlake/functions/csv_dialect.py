@@ -62,10 +62,14 @@ def parse(text: Column, separator: str = SEPARATOR) -> Column:
     return F.transform(split_records(text, separator), lambda row: split_fields(row, separator))
 
 
+def first_record(text: Column, separator: str = SEPARATOR) -> Column:
+    """The first of ``split_records``; null if there is none."""
+    return F.regexp_substr(text, F.lit(_record_pattern(separator)))
+
+
 def header_names(text: Column) -> Column:
     """The lower-cased names in the first record; null if there is no record."""
-    first = F.regexp_substr(text, F.lit(_record_pattern(SEPARATOR)))
-    return let(F.lower(first), split_fields)
+    return let(F.lower(first_record(text)), split_fields)
 
 
 def number_repeats(names: Column) -> Column:

@@ -11,3 +11,12 @@ from pyspark.sql import functions as F
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def computed_first(value: Column) -> Column:
+    """``value``, as a column that a later filter reads rather than computes again.
+
+    Spark moves a filter in front of a projection by copying the projection's expression into it.
+    It can't do that with a generator, and one that yields a single row costs next to nothing.
+    """
+    return F.explode(F.array(value))

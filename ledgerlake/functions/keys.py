@@ -25,6 +25,8 @@ CLEAN_HISTORY = "historical_clean_data"
 RAW_ZONES = {LANDING: "landing", RAW_HISTORY: "raw_history", STAGING: "staging"}
 CLEAN_ZONES = {CLEAN: "clean", CLEAN_HISTORY: "clean_history"}
 
+BATCH_LABEL_PATTERN = r"^(.+)-batch(\d+)\z"
+
 _TAG_LENGTH = 16
 _TAGGED_NAME = f"tenant-([0-9a-f]{{{_TAG_LENGTH}}})-"
 
@@ -46,6 +48,11 @@ def file_name(key: Column) -> Column:
     return F.substring_index(key, "/", -1)
 
 
+def folder_of(key: Column) -> Column:
+    """All of a key but its file name."""
+    return F.regexp_extract(key, "(?s)^.*/", 0)
+
+
 def table_name(name: Column) -> Column:
     """A file name without its last extension. Leading dots don't begin an extension."""
     return F.regexp_replace(name, r"(?s)^(\.*+[^.].*)\.[^.]*+\z", "$1")
@@ -92,6 +99,11 @@ def label_of_file(name: Column) -> Column:
     return F.regexp_extract(name, rf"^{_TAGGED_NAME}(.+)-\d+\.parquet\z", 2)
 
 
+def batch_label(stream: str, batch_id: int) -> str:
+    """The label of the files that a stream writes for one micro-batch."""
+    return f"{stream}-batch{batch_id}"
+
+
 def landing_key(client_id: Column, source_system: Column, name: Column) -> Column:
     return join(client_id, LANDING, source_system, name)
 

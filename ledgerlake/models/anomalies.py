@@ -18,6 +18,7 @@ from ledgerlake.operators.cleaning import ORDER_ID, QUOTE, VALUE
 from ledgerlake.operators.joins import Lookup
 from ledgerlake.operators.leading_rows import POSITION
 from ledgerlake.operators.sequences import binned_quantiles
+from ledgerlake.scratch import materialize
 
 # Orders that lie this many standard deviations from their expected value are worth a look.
 DEFAULT_THRESHOLD = 6.0
@@ -52,6 +53,8 @@ def score_order_anomalies(orders: DataFrame, threshold: float = DEFAULT_THRESHOL
     An order at or above ``threshold`` is ``suspicious``; if moving its decimal mark would make it
     ordinary, ``suggested_value`` says to what.
     """
+    shown = ["client_id", *POSITION, ORDER_ID, "customer_code", VALUE, QUOTE]
+    orders = materialize(orders.select(*shown))
     size, quoted = F.log(VALUE), F.log(QUOTE)
     profiles = concurrently(
         orders.sparkSession,
@@ -82,12 +85,7 @@ def score_order_anomalies(orders: DataFrame, threshold: float = DEFAULT_THRESHOL
     places = F.rint(excess / math.log(10))
     is_slip = (score >= threshold) & (F.abs(excess - places * math.log(10)) < 2 * spread)
     return orders.select(
-        "client_id",
-        *POSITION,
-        ORDER_ID,
-        "customer_code",
-        VALUE,
-        QUOTE,
+        *shown,
         F.exp(size - excess).alias("expected_value"),
         F.expr("(size - tenant.centre) / tenant.spread AS tenant_score"),
         F.expr("IF(customer IS NULL, NULL, size - by_customer) / tenant.spread AS customer_score"),

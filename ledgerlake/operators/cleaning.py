@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import MONEY, AmountType, parse_amount
+from ledgerlake.functions.evaluation import computed_first
 from ledgerlake.functions.text import day_stamp
 from ledgerlake.operators.leading_rows import LeadingRows, drop_leading_rows
 
@@ -51,7 +52,8 @@ def is_positive(column: str = VALUE) -> Column:
 
 
 def keep_positive(rows: DataFrame, column: str = VALUE) -> DataFrame:
-    return rows.where(is_positive(column))
+    """The rows whose freshly parsed ``column`` passes validation."""
+    return rows.withColumn(column, computed_first(F.col(column))).where(is_positive(column))
 
 
 def stamp_lineage(rows: DataFrame, processed_date: Column | str) -> DataFrame:

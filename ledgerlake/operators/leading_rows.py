@@ -16,12 +16,16 @@ POSITION = ("file_name", "line_no")
 def _cutoffs(rows: DataFrame, by: list[str], order_by: list[str], n: int) -> DataFrame:
     """Per group: its size, the position of its n-th row and the greatest line among those n."""
     *coarse, line = order_by
+    # The first step keeps only numbers per stretch of a file, so it hashes rather than sorts.
+    stretches = rows.groupBy(*by, *coarse, F.spark_partition_id()).agg(
+        F.min(line).alias(line), F.count("*").alias("_rows")
+    )
+    groups = stretches.groupBy(*by).agg(
+        F.sum("_rows").alias("row_count"),
+        F.count("*").alias("_stretches"),
+        F.min(F.struct(*order_by)).alias("_cutoff"),
+    )
     if n == 1:
-        # The first step keeps only numbers per file, so it hashes rather than sorts the table.
-        files = rows.groupBy(*by, *coarse).agg(F.min(line).alias(line), F.count("*").alias("_rows"))
-        groups = files.groupBy(*by).agg(
-            F.sum("_rows").alias("row_count"), F.min(F.struct(*order_by)).alias("_cutoff")
-        )
         return groups.withColumn("_deepest", F.col("_cutoff")[line])
 
     # Spark applies a rank limit before the shuffle, so a task receives n rows per input partition.
@@ -30,7 +34,7 @@ def _cutoffs(rows: DataFrame, by: list[str], order_by: list[str], n: int) -> Dat
     cutoffs = leading.groupBy(*by).agg(
         F.max(F.struct(*order_by)).alias("_cutoff"), F.max(line).alias("_deepest")
     )
-    return rows.groupBy(*by).agg(F.count("*").alias("row_count")).join(cutoffs, by, "left")
+    return groups.drop("_cutoff").join(cutoffs, by, "left")
 
 
 class LeadingRows:
@@ -56,6 +60,7 @@ class LeadingRows:
             by,
             deepest=F.max("_deepest"),
             remaining=F.sum(self._remaining),
+            stretch=F.sum("row_count") / F.sum("_stretches"),
         )
 
     @property
@@ -68,9 +73,14 @@ class LeadingRows:
     def remaining_rows(self) -> int:
         return self._cutoffs.totals["remaining"] or 0
 
+    @property
+    def rows_per_stretch(self) -> float:
+        """How many rows of one file an input partition holds, on average, if it holds any."""
+        return self._cutoffs.totals["stretch"] or 0.0
+
     def marked(self) -> DataFrame:
         """All rows, with ``is_leading`` added."""
-        cutoffs = self._cutoffs.transform(lambda table: table.drop("row_count", "_deepest"))
+        cutoffs = self._cutoffs.transform(lambda table: table.select(*self._cutoffs.on, "_cutoff"))
         deepest = cutoffs.totals["deepest"]
 
         def compared(rows: DataFrame) -> DataFrame:

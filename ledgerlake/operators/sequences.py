@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.joins import Lookup
 from ledgerlake.scratch import materialize
 
-_SKETCH_ACCURACY = 10_000
-
 
 def _add(first: Column, second: Column) -> Column:
     return F.coalesce(first + second, first, second)
@@ -68,33 +66,37 @@ def running(
     )
 
 
-def median_bracket(value: str) -> Column:
-    """Aggregate: two of the values that the median lies between, for ``exact_medians``."""
-    margin = 4 / _SKETCH_ACCURACY
-    return F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
-
-
-def exact_medians(rows: DataFrame, brackets: Lookup, value: str, into: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, histogram: DataFrame, by: Sequence[str], value: str, into: str
+) -> DataFrame:
     """Each group's exact median, the mean of the middle two values for an even count.
 
-    Spark's own median gathers a group's values in one task. Here ``brackets``, which holds each
-    group's ``median_bracket`` as ``bracket``, narrows the search: values outside are only counted,
-    and the thousandth or so that lie inside are ranked.
+    Spark's own median gathers a group's values in one task. Here ``rows`` has a ``bin`` that never
+    falls as the value rises and takes a bounded number of values, and ``histogram`` has the
+    ``row_count`` of each group and bin. Only the values in the middle bins are then ranked.
     """
-    by = brackets.on
-    bracketed = brackets.transform(lambda table: table.select(*by, "bracket")).join(
-        rows.select(*by, value).where(F.col(value).isNotNull())
+    group = Window.partitionBy(*by)
+    holds_the_middle = "2 * _upto >= _all AND 2 * (_upto - row_count) <= _all"
+    middle_bins = (
+        histogram.where("bin IS NOT NULL")
+        .withColumn("_upto", F.sum("row_count").over(group.orderBy("bin")))
+        .withColumn("_all", F.sum("row_count").over(group))
+        .where(holds_the_middle)
+        .select(*by, "bin", "_all", F.min(F.expr("_upto - row_count")).over(group).alias("_below"))
+    )
+    candidates = (
+        Lookup.of(middle_bins, [*by, "bin"])
+        .join(rows, "inner")
+        .groupBy(*by, value, "_all", "_below")
+        .agg(F.count("*").alias("row_count"))
+    )
+    return (
+        running(candidates, by, [value], "sum", F.col("row_count"), "_upto")
+        .withColumn("_upto", F.expr("_below + _upto"))
+        .where(holds_the_middle)
+        .groupBy(*by)
+        .agg(F.avg(value).alias(into))
     )
-    low, high = F.col("bracket")[0], F.col("bracket")[1]
-    side = F.when(F.col(value) < low, -1).when(F.col(value) > high, 1).otherwise(0)
-    counts = bracketed.groupBy(
-        *by, side.alias("_side"), F.when(side == 0, F.col(value)).alias(value)
-    ).agg(F.count("*").alias("_rows"))
-
-    ranked = running(counts, by, ["_side", value], "sum", F.col("_rows"), "_upto", "_all")
-    middle = ranked.where("2 * _upto >= _all AND 2 * (_upto - _rows) <= _all")
-    checked = F.coalesce(F.col(value), F.raise_error("a median lies outside its bracket"))
-    return middle.groupBy(*by).agg(F.avg(checked).alias(into))
 
 
 def binned_quantiles(

@@ -6,7 +6,7 @@ are limited by the calendar, however many rows a tenant or an order id has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import total
@@ -25,11 +25,11 @@ SNAPSHOT = ["client_id", "snapshot_hour"]
 ORDER = ["client_id", ORDER_ID]
 
 
-def _by_tenant():
+def _by_tenant() -> WindowSpec:
     return Window.partitionBy("client_id").orderBy("snapshot_hour")
 
 
-def _by_order():
+def _by_order() -> WindowSpec:
     return Window.partitionBy(*ORDER).orderBy("snapshot_hour")
 
 
@@ -39,6 +39,11 @@ class OrderSnapshots:
     def __init__(self, history: DataFrame):
         self._leading = LeadingRows(history, by=SNAPSHOT)
 
+    @property
+    def checked_rows(self) -> int:
+        """The number of rows in all snapshots, without their leading ones."""
+        return self._leading.remaining_rows
+
     @property
     def calendar(self) -> Lookup:
         """Every snapshot, even one that keeps no row, with the tenant's previous and next hour."""

@@ -20,6 +20,7 @@ from ledgerlake.operators.cleaning import (
 )
 from ledgerlake.operators.leading_rows import LeadingRows
 from ledgerlake.operators.tenants import Tenants, only_tenants, tenant_ids
+from ledgerlake.sources.datasets import RowLayout
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.tenant_tables import write_clean_parquet, write_tenant_table
 
@@ -56,7 +57,11 @@ def clean_orders(
     leading = LeadingRows(only_tenants(raw_orders, tenants), n=skip_rows)
     orders = clean_financials(leading.dropped(), run_ts, amount_type, skip_rows=0)
     parts, kept = write_clean_parquet(
-        orders, clean, _tenants_to_write(leading, tenants), day_stamp(run_ts) if append else ""
+        orders,
+        clean,
+        _tenants_to_write(leading, tenants),
+        label=day_stamp(run_ts) if append else "",
+        layout=RowLayout(leading.remaining_rows, leading.rows_per_stretch),
     )
     if kept < leading.remaining_rows:
         log.warning(
@@ -91,17 +96,19 @@ def clean_with_quarantine(
 ) -> None:
     """Write every raw row either to the clean zone or, with a ``reason``, to the quarantine."""
     leading = LeadingRows(only_tenants(raw_orders, tenants))
-    written_for = _tenants_to_write(leading, tenants)
+    targets = _tenants_to_write(leading, tenants)
     accepted = clean_financials(leading.dropped(), run_ts, amount_type, skip_rows=0)
     rejected = (
         parse_amounts(leading.marked(), amount_type)
         .select(*raw_orders.columns, rejection_reason().alias("reason"))
         .where("reason IS NOT NULL")
     )
+    layout = RowLayout(leading.remaining_rows, leading.rows_per_stretch)
+    scattered = RowLayout(layout.rows)
     _, (_, quarantined) = concurrently(
         clean.spark,
-        lambda: write_clean_parquet(accepted, clean, written_for),
-        lambda: write_tenant_table(rejected, clean, ORDER_QUARANTINE, written_for),
+        lambda: write_clean_parquet(accepted, clean, targets, layout=layout),
+        lambda: write_tenant_table(rejected, clean, ORDER_QUARANTINE, targets, layout=scattered),
     )
     if quarantined:
         log.warning("%d rows were set aside in %s", quarantined, ORDER_QUARANTINE)

@@ -22,7 +22,13 @@ from ledgerlake.operators.cleaning import clean_schema
 from ledgerlake.operators.routing import clean_files
 from ledgerlake.operators.tenants import Tenants
 from ledgerlake.scratch import measure
-from ledgerlake.sources.datasets import MOVES_SCHEMA, new_staging, publish_parts, stage_parts
+from ledgerlake.sources.datasets import (
+    MOVES_SCHEMA,
+    RowLayout,
+    new_staging,
+    publish_parts,
+    stage_parts,
+)
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.parquet_files import decode_files, file_findings, read_rows
 from ledgerlake.sources.store import Store
@@ -34,17 +40,40 @@ log = logging.getLogger(__name__)
 # A file of this size gains nothing from being merged.
 LARGE_FILE_BYTES = 32 << 20
 
+_COMPACTED = "compacted-"
+
 
 def list_clean_parquet(clean: Store, tenants: Tenants = None) -> Manifest:
     listing = list_zones(clean, tenants, keys.CLEAN)
     return listing.with_files(clean_files(listing.files)).where("endswith(file_name, '.parquet')")
 
 
-def _is_settled(run_ts: datetime) -> Column:
-    """False for the files that a job may still replace by name: merging those would double rows."""
+def _settled(files: DataFrame, run_ts: datetime) -> DataFrame:
+    """Leave out the files that a job may still replace by name: merging those would double rows.
+
+    They are a tenant's current table, the run of the day, and the latest batch of a stream.
+    """
     name = F.col("file_name")
-    day = parse_day(keys.label_of_file(name))
-    return (keys.tag_of_file(name) == "") | (day < F.lit(day_stamp(run_ts)).cast("date"))
+    label = keys.label_of_file(name)
+    stream, batch = (F.regexp_extract(label, keys.BATCH_LABEL_PATTERN, part) for part in (1, 2))
+    labelled = files.withColumns({"_stream": stream, "_batch": batch.try_cast("bigint")})
+    latest = labelled.groupBy("_stream").agg(F.max("_batch").alias("_latest"))
+    latest = latest.select(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+    is_settled = (
+        (keys.tag_of_file(name) == "")
+        | label.startswith(_COMPACTED)
+        | (parse_day(label) < F.lit(day_stamp(run_ts)).cast("date"))
+        | (F.col("_batch") < F.try_element_at(latest, "_stream"))
+    )
+    return labelled.where(is_settled).select(*files.columns)
+
+
+def _merged_prefix(key: Column) -> Column:
+    """Tagged files stay tagged, so that tenants who share a folder keep their rows apart."""
+    return F.coalesce(
+        F.nullif(keys.tenant_prefix_of(key), F.lit("")),
+        keys.join(keys.CLEAN, keys.segment(key, 2), ""),
+    )
 
 
 def _carry_out(journal: StoredTable, clean: Store, schema: str) -> None:
@@ -68,13 +97,13 @@ def compact_clean_files(
     journal = StoredTable(clean, "compaction", f"{MOVES_SCHEMA}, version string", ["object_key"])
     _carry_out(journal, clean, schema)
 
-    small = list_clean_parquet(clean, tenants).where(
-        (F.col("size_bytes") < LARGE_FILE_BYTES) & _is_settled(run_ts)
-    )
+    small = list_clean_parquet(clean, tenants).where(F.col("size_bytes") < LARGE_FILE_BYTES)
+    small = Manifest.of(_settled(small.files, run_ts))
     findings = file_findings(decode_files(clean, small, schema, with_rows=False))
     problem = F.coalesce("error", F.when(~F.col("convertible"), "values of other types"))
     checked, totals = measure(
-        small.files.join(findings.select("object_key", problem.alias("problem")), "object_key"),
+        small.files.join(findings.withColumn("problem", problem), "object_key"),
+        rows=F.sum("row_count"),
         files=F.count("*"),
         problems=F.count("problem"),
     )
@@ -84,13 +113,14 @@ def compact_clean_files(
     if totals["files"] > totals["problems"]:
         inputs = checked.where("problem IS NULL")
         rows = read_rows(clean, small.with_files(inputs), schema)
-        rows = rows.withColumn("dataset", keys.segment(F.col("object_key"), 2)).drop("object_key")
-        prefix = keys.join(keys.CLEAN, F.col("dataset"), f"compacted-{uuid.uuid4().hex}-")
-        folders = inputs.selectExpr("tenant_folder AS dataset").distinct()
+        dataset = _merged_prefix(F.col("object_key"))
+        rows = rows.withColumn("dataset", dataset).drop("object_key")
+        prefix = F.concat("dataset", F.lit(f"{_COMPACTED}{uuid.uuid4().hex}-"))
+        folders = inputs.select(dataset.alias("dataset")).distinct().withColumn("prefix", prefix)
 
         # The staged files have to outlive a failure: once journaled, they are the only way forward.
         staging = new_staging(clean)
-        moves = stage_parts(clean, staging, rows, folders.withColumn("prefix", prefix))
+        moves = stage_parts(clean, staging, rows, folders, layout=RowLayout(totals["rows"]))
         retirements = inputs.select("object_key", "size_bytes", "version")
         steps = moves.files.unionByName(retirements, allowMissingColumns=True)
         journal.replace(steps, pending=True)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import concurrently
 from ledgerlake.functions import keys
+from ledgerlake.functions.text import now
 from ledgerlake.operators.routing import clean_files, route_clean_keys
+from ledgerlake.scratch import materialize
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
-from ledgerlake.sources.transfer import copy_files
+from ledgerlake.sources.transfer import compare_files, copy_files
 from ledgerlake.sources.zones import list_zones
 
 log = logging.getLogger(__name__)
@@ -129,3 +131,31 @@ def resume_export(
     if deliveries.count:
         record.upsert(archive_exported(deliveries, clean).files)
     return record.read()
+
+
+def verify_exports(clean: Store, drive: Store, tenants: DataFrame) -> DataFrame:
+    """Compare each tenant's folder on the drive with its clean folder, byte for byte.
+
+    Every ``export_key`` gets a ``finding``: ``current``, ``outdated``, ``missing``, or ``surplus``
+    if no clean file stands behind it, as after a compaction, so that its rows may count twice.
+    """
+    plan = plan_export(clean, tenants, now())
+    expected = plan.files.groupBy("client_id", "export_key")
+    expected = plan.with_files(expected.agg(F.max("object_key").alias("object_key")))
+    compared = materialize(compare_files(expected, clean, drive, "export_key"))
+
+    folders = tenants.select(keys.join(F.col("export_root"), "").alias("folder"), "client_id")
+    present = (
+        drive.list_files(folders, recursive=False)
+        .files.select(keys.folder_of(F.col("object_key")).alias("folder"), "object_key")
+        .join(folders, "folder")
+        .selectExpr("client_id", "object_key AS export_key")
+    )
+    finding = (
+        F.when(F.col("object_key").isNull(), "surplus")
+        .when(F.col("same").isNull(), "missing")
+        .when(F.col("same"), "current")
+        .otherwise("outdated")
+    )
+    files = compared.join(present, ["client_id", "export_key"], "full")
+    return files.withColumn("finding", finding).drop("same")

@@ -7,15 +7,43 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys
 from ledgerlake.functions.amounts import MONEY
-from ledgerlake.operators.cleaning import ORDER_ID, QUOTE, VALUE, conform_columns, stamp_lineage
+from ledgerlake.operators.cleaning import (
+    AMOUNTS,
+    ORDER_ID,
+    ORDER_TABLE,
+    QUOTE,
+    VALUE,
+    conform_columns,
+    stamp_lineage,
+)
+from ledgerlake.operators.csv_records import read_records
 from ledgerlake.operators.joins import Lookup
+from ledgerlake.operators.routing import archived_copies
 from ledgerlake.operators.snapshots import ORDER, SNAPSHOT, OrderSnapshots
-from ledgerlake.sources.datasets import write_datasets
+from ledgerlake.scratch import materialize
+from ledgerlake.sources.csv_blocks import read_blocks
+from ledgerlake.sources.datasets import RowLayout, write_datasets
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
+from ledgerlake.sources.zones import list_zones
 
-_ORDER_KEY = f"client_id string, {ORDER_ID} string"
-_AMOUNTS = f"{VALUE} {MONEY}, {QUOTE} {MONEY}"
+_KEY_FIELDS = f"client_id string, {ORDER_ID} string"
+_AMOUNT_FIELDS = f"{VALUE} {MONEY}, {QUOTE} {MONEY}"
+
+
+def read_archived_orders(raw: Store, tenants: Tenants = None) -> DataFrame:
+    """The order files of raw history as the snapshot rows that the jobs below take.
+
+    Malformed records are left out, as in the workflow. An hour is a full snapshot if it was archived
+    in full; one that holds only changed files is not.
+    """
+    listing = list_zones(raw, tenants, keys.RAW_HISTORY)
+    files = archived_copies(listing.files).where(F.col("table_name") == ORDER_TABLE)
+    files = files.select("object_key", "size_bytes", *SNAPSHOT, "file_name")
+    columns = [ORDER_ID, *AMOUNTS.values()]
+    records = read_records(read_blocks(raw, listing.with_files(files)), columns)
+    line_no = F.col("record_no").alias("line_no")
+    return materialize(records.where("NOT malformed").select(*SNAPSHOT, "file_name", line_no, *columns))
 
 
 def backfill_clean_history(history: DataFrame, clean: Store) -> DataFrame:
@@ -35,13 +63,13 @@ def backfill_clean_history(history: DataFrame, clean: Store) -> DataFrame:
     )
     prefix = keys.tenant_file_prefix(keys.clean_history_key(client_id, hour, ""), client_id)
     datasets = snapshots.calendar.table.withColumns({"dataset": dataset, "prefix": prefix})
-    parts, _ = write_datasets(clean, orders, datasets)
+    parts, _ = write_datasets(clean, orders, datasets, layout=RowLayout(snapshots.checked_rows))
     return parts.drop("dataset")
 
 
 def write_order_versions(history: DataFrame, store: Store) -> DataFrame:
     """Rebuild the stored table of all order versions, and return it."""
-    schema = f"{_ORDER_KEY}, valid_from string, valid_to string, {_AMOUNTS}"
+    schema = f"{_KEY_FIELDS}, valid_from string, valid_to string, {_AMOUNT_FIELDS}"
     table = StoredTable(store, "order_versions", schema, [*ORDER, "valid_from"])
     table.replace(OrderSnapshots(history).versions())
     return table.read()
@@ -52,7 +80,7 @@ class OrderBook:
 
     def __init__(self, store: Store):
         span = "first_seen_hour string, last_seen_hour string, is_deleted boolean"
-        self._orders = StoredTable(store, "orders", f"{_ORDER_KEY}, {_AMOUNTS}, {span}", ORDER)
+        self._orders = StoredTable(store, "orders", f"{_KEY_FIELDS}, {_AMOUNT_FIELDS}, {span}", ORDER)
         self._merged = StoredTable(
             store, "merged_snapshots", "client_id string, snapshot_hour string", SNAPSHOT
         )

@@ -16,8 +16,9 @@ from ledgerlake.functions.text import parse_day, parse_id
 from ledgerlake.operators.csv_records import count_records, read_records
 from ledgerlake.operators.tenants import Tenants, tenant_ids
 from ledgerlake.plans.raw_zone import list_landed
-from ledgerlake.scratch import materialize, measure
+from ledgerlake.scratch import measure
 from ledgerlake.sources.csv_blocks import read_blocks
+from ledgerlake.sources.datasets import RowLayout
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.tenant_tables import write_tenant_table
@@ -90,18 +91,20 @@ def load_landed_table(
 
     # The files are parsed once, for both outputs.
     records = _records_of(raw, landed, table, [field.name for field in fields])
-    records = materialize(records.withColumn("reason", F.coalesce(*problems)).drop("malformed"))
+    records, totals = measure(
+        records.withColumn("reason", F.coalesce(*problems)).drop("malformed"), rows=F.count("*")
+    )
     typed = (field.parse(text).alias(field.name) for field, text in texts.items())
     good = records.where("reason IS NULL").select("client_id", "object_key", *typed)
     bad = records.where("reason IS NOT NULL")
 
     if tenants is None:
         tenants = landed.files.select("client_id").distinct()
-    loaded = tenant_ids(raw.spark, tenants)
+    loaded, layout = tenant_ids(raw.spark, tenants), RowLayout(totals["rows"])
     _, (_, quarantined) = concurrently(
         raw.spark,
-        lambda: write_tenant_table(good, clean, table, loaded),
-        lambda: write_tenant_table(bad, clean, f"{QUARANTINE}/{table}", loaded),
+        lambda: write_tenant_table(good, clean, table, loaded, layout=layout),
+        lambda: write_tenant_table(bad, clean, f"{QUARANTINE}/{table}", loaded, layout=layout),
     )
     if quarantined:
         log.warning("%d records of %s were set aside", quarantined, table)

@@ -111,7 +111,7 @@ def archive_changed_files(raw: Store, run_ts: datetime, tenants: Tenants = None)
     state = F.expr("CASE WHEN same THEN 'unchanged' WHEN NOT same THEN 'changed' ELSE 'new' END")
     history_key = keys.raw_history_key(F.col("client_id"), hour, F.col("file_name"))
     files = materialize(
-        compare_files(pairs, raw, "previous_key", into="same").select(
+        compare_files(pairs, raw, raw, "previous_key").select(
             *_FILE,
             "object_key",
             "previous_hour",

@@ -19,6 +19,7 @@ from ledgerlake.sources.stored_table import StoredTable
 # again if its triggers couldn't be recorded, so it must be safe to repeat.
 TenantJob = Callable[[DataFrame], object]
 
+_TRIGGER = ["request_id", "client_id", "received_at"]
 _SCHEMA = "request_id bigint, client_id string, received_at timestamp_ntz, exported_rows bigint"
 
 
@@ -50,7 +51,7 @@ class TriggerLog:
     """The triggers that have been served, each with the rows its tenant's export held afterwards."""
 
     def __init__(self, store: Store):
-        self._served = StoredTable(store, "served_triggers", _SCHEMA, ["request_id"])
+        self._served = StoredTable(store, "served_triggers", _SCHEMA, _TRIGGER)
 
     def read(self) -> DataFrame:
         return self._served.read()
@@ -64,9 +65,15 @@ class TriggerLog:
         records none twice. ``tenants`` may give registered tenants' ``export_root``.
         """
         triggers = validate_ingest_requests(requests).where("starts_workflow")
-        triggers = triggers.select("request_id", "client_id", "received_at").distinct()
+        triggers, totals = measure(
+            triggers.select(*_TRIGGER).distinct(), oldest=F.min("received_at").cast("string")
+        )
+        if totals["oldest"] is None:
+            return
+        # A repeated request keeps its time, so earlier parts of the record needn't be read.
+        recent = F.col("received_at") >= F.lit(totals["oldest"]).cast("timestamp_ntz")
         unserved, totals = measure(
-            triggers.join(self.read(), "request_id", "left_anti"), count=F.count("*")
+            triggers.join(self.read().where(recent), _TRIGGER, "left_anti"), count=F.count("*")
         )
         if not totals["count"]:
             return

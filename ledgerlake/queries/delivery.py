@@ -74,6 +74,24 @@ RETRY_FAILED_EXPORTS_SQL = f"""
 """
 
 
+def verify_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tenant's folder on the drive lacks, or has in another version, after one export."""
+    tables = TableFolder(spark, data_dir)
+    clean, drive = tables.store("clean_objects"), WorkingCopy(spark, "drive")
+    tenants = tables.table("tenants")
+    plan = export.plan_export(clean, tenants, RUN_TIME)
+    export.export_clean(plan, clean, drive, tables.drive_answers)
+    return export.verify_exports(clean, drive, tenants)
+
+
+VERIFY_EXPORTS_SQL = f"""
+    SELECT client_id, export_key, max(e.object_key) AS object_key,
+           CASE arg_max(body, e.object_key) = arg_max(body, e.object_key) FILTER (delivered)
+               WHEN true THEN 'current' WHEN false THEN 'outdated' ELSE 'missing' END AS finding
+    FROM {EXPORTS} e GROUP BY client_id, export_key
+"""
+
+
 def landing_to_export_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on the drive after the whole workflow has run for every registered tenant."""
     tables = TableFolder(spark, data_dir)

@@ -11,7 +11,7 @@ from ledgerlake.operators import snapshots
 from ledgerlake.operators.cleaning import clean_schema
 from ledgerlake.plans import history
 from ledgerlake.queries.sql_parts import CLEAN_HISTORY, PARSED_HISTORY
-from ledgerlake.queries.tables import AUDIT_TIME, read_table
+from ledgerlake.queries.tables import AUDIT_TIME, raw_store, read_table
 from ledgerlake.sources.store import WorkingCopy
 
 _NUMBERED_SNAPSHOTS = f"""
@@ -33,6 +33,11 @@ def _raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "historical_raw_orders")
 
 
+def read_archived_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every archived order file, by tenant and hour."""
+    return history.read_archived_orders(raw_store(spark, data_dir))
+
+
 def backfill_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean history after every archived snapshot has been cleaned into it."""
     clean = WorkingCopy(spark)

@@ -121,3 +121,9 @@ EXTRACT_ROWS = """(
     UNION ALL SELECT 'transaction_details', client_id FROM transaction_details
     UNION ALL SELECT 'complex_join_demo', client_id
               FROM complex_table LEFT JOIN simple_table USING (client_id, id))"""
+
+EXTRACT_SIZES = f"""(
+    SELECT table_name, count(client_id) AS row_count
+    FROM (VALUES ('customer_masters'), ('finance_accounts'), ('transaction_details'),
+                 ('complex_join_demo')) AS extracts(table_name)
+    LEFT JOIN {EXTRACT_ROWS} USING (table_name) GROUP BY table_name)"""

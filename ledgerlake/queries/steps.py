@@ -42,7 +42,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.table_row_counts(TableFolder(spark, data_dir), extract.ERP_EXTRACTS)
 
 
-TABLE_ROW_COUNTS_SQL = f"SELECT table_name, count(*) AS row_count FROM {sql.EXTRACT_ROWS} GROUP BY 1"
+TABLE_ROW_COUNTS_SQL = f"SELECT * FROM {sql.EXTRACT_SIZES}"
 
 
 def extract_tables(spark: SparkSession, data_dir: str) -> DataFrame:

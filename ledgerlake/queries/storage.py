@@ -87,6 +87,22 @@ DESTINATION_COLLISIONS_SQL = f"""
 """
 
 
+def staging_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files that are missing, outdated or left over."""
+    return inventory.staging_drift(TableFolder(spark, data_dir).inventory("raw_objects"))
+
+
+STAGING_DRIFT_SQL = f"""
+    SELECT client_id, catalog_key, object_key,
+           CASE WHEN body IS NULL THEN 'surplus' WHEN staged IS NULL THEN 'missing'
+                ELSE 'outdated' END AS finding
+    FROM (SELECT * FROM {LANDED} WHERE NOT overwritten)
+    FULL JOIN (SELECT tenant_folder AS client_id, object_key AS catalog_key, body AS staged
+               FROM {FILES} WHERE zone_name = 'staging') USING (client_id, catalog_key)
+    WHERE body IS DISTINCT FROM staged
+"""
+
+
 def tenant_isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean files that an export by text prefix would expose to another tenant."""
     tables = TableFolder(spark, data_dir)

@@ -43,7 +43,12 @@ def _vote(separator: str) -> Column:
             counts.alias("counts"),
         )
 
-    return let(csv_dialect.parse(F.col("text"), separator), summary)
+    # A separator that the first record lacks can't win. The usual one is tried anyway, as its count
+    # tells whether there are records at all.
+    text = F.col("text")
+    in_header = csv_dialect.first_record(text, separator).contains(separator)
+    worth_trying = F.lit(separator == SEPARATORS[0]) | ~F.col("is_first") | in_header
+    return F.when(worth_trying, let(csv_dialect.parse(text, separator), summary))
 
 
 def _examine_blocks(blocks: DataFrame) -> DataFrame:

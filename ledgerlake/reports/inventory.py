@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import concurrently
 from ledgerlake.functions import keys
-from ledgerlake.operators.routing import drop_folder_markers, landed_files, locate_files
+from ledgerlake.operators.routing import (
+    drop_folder_markers,
+    landed_files,
+    locate_files,
+    raw_zone_files,
+)
 from ledgerlake.sources.store import Store
 
 _FOLDER = ["zone_name", "tenant_folder"]
@@ -91,6 +96,31 @@ def destination_collisions(files: DataFrame) -> DataFrame:
     )
 
 
+def staging_drift(raw_objects: DataFrame) -> DataFrame:
+    """Where the table folders don't match the landing zone, so that jobs would read old data.
+
+    A ``catalog_key`` is ``missing``, ``outdated``, or ``surplus`` if nothing has landed for it.
+    """
+    expected = (
+        landed_files(raw_objects)
+        .withColumn("catalog_key", keys.catalog_key(F.col("client_id"), F.col("file_name")))
+        .groupBy("client_id", "catalog_key")
+        .agg(F.max(F.struct("object_key", "checksum")).alias("landed"))
+    )
+    staged = raw_zone_files(raw_objects, keys.STAGING)
+    staged = staged.selectExpr("client_id", "object_key AS catalog_key", "checksum")
+    finding = (
+        F.when(F.col("landed").isNull(), "surplus")
+        .when(F.col("checksum").isNull(), "missing")
+        .otherwise("outdated")
+    )
+    return (
+        expected.join(staged, ["client_id", "catalog_key"], "full")
+        .where("NOT checksum <=> landed.checksum")
+        .select("client_id", "catalog_key", "landed.object_key", finding.alias("finding"))
+    )
+
+
 def tenant_isolation_audit(clean_objects: DataFrame, tenants: DataFrame) -> DataFrame:
     """The files that a tool which exports by text prefix would hand to the wrong tenant.
 

@@ -11,11 +11,13 @@ from ledgerlake.functions.amounts import MONEY, total
 from ledgerlake.functions.text import parse_day
 from ledgerlake.operators.cleaning import ORDER_ID, QUOTE, VALUE
 from ledgerlake.operators.joins import Lookup
-from ledgerlake.operators.sequences import exact_medians, median_bracket
+from ledgerlake.operators.sequences import exact_medians
 from ledgerlake.scratch import materialize
 
 _CUSTOMER = ["client_id", "customer_code"]
 
+# Ratios of two amounts span less than 100,000 bins of this logarithmic width.
+_RATIO_BIN_WIDTH = 0.001
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many.
@@ -44,22 +46,26 @@ def monthly_order_rollup(orders: DataFrame) -> DataFrame:
 def order_quote_variance(orders: DataFrame) -> DataFrame:
     """How each tenant's order values compare with their quotes, with the exact median ratio."""
     value, quote = F.col(VALUE), F.col("quote")
-    orders = orders.withColumn("quote", F.when(F.col(QUOTE) > 0, F.col(QUOTE))).withColumn(
-        "ratio", value.cast("double") / quote.cast("double")
+    orders = (
+        orders.withColumn("quote", F.when(F.col(QUOTE) > 0, F.col(QUOTE)))
+        .withColumn("ratio", value.cast("double") / quote.cast("double"))
+        .withColumn("bin", F.floor(F.log("ratio") / _RATIO_BIN_WIDTH))
     )
-    tenants = Lookup.of(
-        orders.groupBy("client_id").agg(
-            F.count_if(quote.isNull()).alias("unquoted_orders"),
-            F.count_if(value < quote).alias("below_quote"),
-            F.count_if(value == quote).alias("at_quote"),
-            F.count_if(value > quote).alias("above_quote"),
-            total(value - quote).alias("total_variance"),
-            median_bracket("ratio").alias("bracket"),
-        ),
-        ["client_id"],
+    figures = {
+        "unquoted_orders": F.count_if(quote.isNull()),
+        "below_quote": F.count_if(value < quote),
+        "at_quote": F.count_if(value == quote),
+        "above_quote": F.count_if(value > quote),
+        "total_variance": total(value - quote),
+    }
+    histogram = materialize(
+        orders.groupBy("client_id", "bin").agg(
+            F.count("*").alias("row_count"), *(figure.alias(name) for name, figure in figures.items())
+        )
     )
-    medians = exact_medians(orders, tenants, "ratio", into="median_ratio")
-    return tenants.table.drop("bracket").join(medians, "client_id", "left")
+    tenants = histogram.groupBy("client_id").agg(*(F.sum(name).alias(name) for name in figures))
+    medians = exact_medians(orders, histogram, ["client_id"], "ratio", into="median_ratio")
+    return tenants.join(medians, "client_id", "left")
 
 
 def top_customers_by_value(orders: DataFrame, customers: DataFrame, top: int = 10) -> DataFrame:

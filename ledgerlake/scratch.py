@@ -68,7 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a written table."""
     spark = rows.sparkSession
     path = new_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys
@@ -18,14 +18,12 @@ from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.zones import list_zones
 
-_ENTRY = ("client_id", "table_name")
-_COLUMN_FIELDS = ("position", "column_name", "data_type", "file_count", "filled_count")
-_SCHEMA = """
-    client_id string, table_name string, location string, row_count bigint, skipped_records bigint,
-    columns array<struct<
-        position: int, column_name: string, data_type: string,
-        file_count: bigint, filled_count: bigint>>
-"""
+_ENTRY = ["client_id", "table_name"]
+_SCHEMA = (
+    "client_id string, table_name string, location string, column_name string, position int, "
+    "data_type string, file_count bigint, filled_count bigint, "
+    "leading_rows bigint, leading_skipped bigint"
+)
 
 
 def _staged(listing: Manifest) -> Manifest:
@@ -48,36 +46,42 @@ class RawCatalog:
 
     def __init__(self, raw: Store):
         self._raw = raw
-        self._entries = StoredTable(raw, "catalog", _SCHEMA, _ENTRY)
+        self._columns = StoredTable(raw, "catalog", _SCHEMA, [*_ENTRY, "column_name"])
 
     def register_raw_tables(self, tenants: Tenants = None) -> None:
         """Crawl the tenants' staged files and put what is found in place of their entries."""
         staged = _staged(list_zones(self._raw, tenants, keys.STAGING))
         location = keys.join(F.col("client_id"), keys.STAGING, F.col("table_name"), "")
-        found = (
-            describe_columns(read_blocks(self._raw, staged), _ENTRY)
-            .groupBy(*_ENTRY)
-            .agg(
-                F.sum("leading_rows").alias("row_count"),
-                F.sum("leading_skipped").alias("skipped_records"),
-                F.sort_array(F.collect_list(F.struct(*_COLUMN_FIELDS))).alias("columns"),
-            )
-            .withColumn("location", location)
-        )
+        found = describe_columns(read_blocks(self._raw, staged), _ENTRY)
+        found = found.withColumn("location", location)
         if tenants is not None:
             crawled = tenant_ids(self._raw.spark, tenants)
-            found = found.unionByName(self.tables().join(crawled, "client_id", "left_anti"))
-        self._entries.replace(found)
+            found = found.unionByName(self._columns.read().join(crawled, "client_id", "left_anti"))
+        self._columns.replace(found)
 
     def tables(self) -> DataFrame:
-        """The entries, each with its location, record counts and an array of its columns."""
-        return self._entries.read()
+        """The entries, each with its ``location``, ``row_count`` and ``skipped_records``."""
+        entries = self._columns.read().groupBy(*_ENTRY, "location")
+        return entries.agg(
+            F.sum("leading_rows").alias("row_count"),
+            F.sum("leading_skipped").alias("skipped_records"),
+        )
 
     def columns(self) -> DataFrame:
         """One row per registered column, with its ``ordinal`` from 1 and its table's row count."""
-        columns = self.tables().select(*_ENTRY, "row_count", F.posexplode("columns"))
-        return columns.selectExpr(*_ENTRY, "pos + 1 AS ordinal", "col.*", "row_count").drop(
-            "position"
+        header_order = Window.partitionBy(*_ENTRY).orderBy("position", "column_name")
+        return (
+            self._columns.read()
+            .join(self.tables(), _ENTRY)
+            .select(
+                *_ENTRY,
+                F.row_number().over(header_order).alias("ordinal"),
+                "column_name",
+                "data_type",
+                "file_count",
+                "filled_count",
+                "row_count",
+            )
         )
 
     def read(self, table: str, columns: Sequence[str], tenants: Tenants = None) -> DataFrame:
@@ -96,8 +100,7 @@ class RawCatalog:
     def table(self, client_id: str, table: str, infer: bool = False) -> DataFrame:
         """One tenant's table with all its columns, as text or in their inferred types."""
         is_entry = (F.col("client_id") == client_id) & (F.col("table_name") == table)
-        columns = self.columns().where(is_entry).withColumnRenamed("ordinal", "position")
-        schema = schema_of(columns, infer)
+        schema = schema_of(self._columns.read().where(is_entry), infer)
         if not schema.names:
             raise LookupError(f"tenant {client_id!r} has no table {table!r}")
         files = self._raw.list_files(self.tables().where(is_entry).select("location"))

@@ -11,21 +11,24 @@ finds the rows of two finished runs together, and no file has to be deleted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlake.operators.joins import hot_key_rows
 from ledgerlake.scratch import measure
 from ledgerlake.sources.filesystem import INTERNAL_FOLDER, FileTree, OwnedTree
 from ledgerlake.sources.manifest import Manifest, for_each_file
 from ledgerlake.sources.store import Store
 
+MIN_ROWS_PER_FILE = 250_000
 MAX_ROWS_PER_FILE = 10_000_000
 STAGING_COLUMN = "staged_dataset"
 
@@ -33,6 +36,19 @@ MOVES_SCHEMA = "dataset string, staged_key string, object_key string, size_bytes
 _STAGING_FOLDER = f"{INTERNAL_FOLDER}staging/"
 
 
+class RowLayout(NamedTuple):
+    """What is known of the rows to be written, which decides whether they are shuffled first."""
+
+    # An upper bound of their number.
+    rows: float = math.inf
+    # How many rows of one dataset lie together in an input partition, on average.
+    stretch: float = 0
+
+
+UNKNOWN_LAYOUT = RowLayout()
+ALREADY_GROUPED = RowLayout(stretch=math.inf)
+
+
 class PartFormat(Protocol):
     """How the part files of a dataset are written."""
 
@@ -72,10 +88,27 @@ PARQUET = ParquetParts()
 
 
 def _staging_name() -> Column:
-    """A folder name for each dataset that is safe on any file system, whatever its id holds."""
-    dataset = F.col("dataset")
-    name = F.when(F.octet_length(dataset) <= 100, F.hex(dataset)).otherwise(F.sha2(dataset, 256))
-    return F.concat(F.lit("d"), name).alias(STAGING_COLUMN)
+    """A number for each dataset: a safe folder name, and quicker to shuffle and sort than text."""
+    return F.xxhash64("dataset").alias(STAGING_COLUMN)
+
+
+def _with_staging_names(datasets: DataFrame) -> DataFrame:
+    """Two datasets with one number would mix their rows, so that is ruled out, however unlikely."""
+    named = datasets.select("dataset", "prefix", _staging_name())
+    is_alone = F.count("*").over(Window.partitionBy(STAGING_COLUMN)) == 1
+    problem = F.concat(F.lit("not a dataset of its own: "), "dataset")
+    return named.withColumn("prefix", F.when(is_alone, F.col("prefix")).otherwise(F.raise_error(problem)))
+
+
+def _arrange(rows: DataFrame, layout: RowLayout) -> DataFrame:
+    """Bring each dataset's rows together, unless they already make files of a fair size."""
+    if layout.stretch >= MIN_ROWS_PER_FILE:
+        return rows
+    if layout.rows <= hot_key_rows(rows):
+        # So few rows would be merged into one task, which would then open every file in turn.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, STAGING_COLUMN)
+    # Rebalancing also splits a dataset that is too large for one task.
+    return rows.hint("rebalance", STAGING_COLUMN)
 
 
 def new_staging(store: Store) -> OwnedTree:
@@ -89,13 +122,11 @@ def stage_parts(
     rows: DataFrame,
     datasets: DataFrame,
     parts: PartFormat = PARQUET,
-    gather: bool = True,
+    layout: RowLayout = UNKNOWN_LAYOUT,
 ) -> Manifest:
     """Write the new parts out of sight, and return the moves that would publish them."""
-    if gather:
-        # Rebalancing brings a small dataset's rows together and splits a large one's.
-        rows = rows.hint("rebalance", "dataset")
-    parts.save(rows.select("*", _staging_name()).drop("dataset"), staging.uri("parts/"))
+    rows = rows.select("*", _staging_name()).drop("dataset")
+    parts.save(_arrange(rows, layout), staging.uri("parts/"))
 
     tree, suffix, always_present = store.tree, parts.suffix, parts.always_present
     staged_folder = f"{_STAGING_FOLDER}{staging.name}/parts/{STAGING_COLUMN}="
@@ -117,8 +148,7 @@ def stage_parts(
             if found:
                 yield pa.record_batch(list(map(list, zip(*found))), schema=schema)
 
-    targets = datasets.select("dataset", "prefix", _staging_name())
-    return Manifest.of(targets.mapInArrow(plan, MOVES_SCHEMA))
+    return Manifest.of(_with_staging_names(datasets).mapInArrow(plan, MOVES_SCHEMA))
 
 
 def publish_parts(
@@ -150,20 +180,20 @@ def write_datasets(
     rows: DataFrame,
     datasets: DataFrame,
     parts: PartFormat = PARQUET,
-    gather: bool = True,
+    layout: RowLayout = UNKNOWN_LAYOUT,
 ) -> tuple[DataFrame, int]:
     """Replace each of ``datasets`` by its ``rows``.
 
     ``datasets`` has one row per ``dataset`` with the ``prefix`` that its keys start with; it owns
     every file whose key does. ``rows`` names its dataset in a column ``dataset``, which isn't
-    written. ``gather=False`` saves a shuffle if the rows already arrive grouped by dataset.
+    written.
 
     Returns a table of the parts (``dataset``, ``object_key``, ``size_bytes``, ``row_count``) and
     the number of rows in all of them, as far as the format records it.
     """
     staging = new_staging(store)
     try:
-        moves = stage_parts(store, staging, rows, datasets, parts, gather)
+        moves = stage_parts(store, staging, rows, datasets, parts, layout)
         return publish_parts(store, moves, rows.drop("dataset").schema, parts)
     finally:
         staging.discard()

@@ -20,6 +20,10 @@ INTERNAL_FOLDER = "_ledgerlake/"
 
 CHUNK_BYTES = 8 << 20
 
+# File systems that copy an object by themselves, all at once, up to a size that they all allow.
+_OBJECT_STORES = ("s3", "gcs", "abfs")
+_MAX_REMOTE_COPY_BYTES = 5 << 30
+
 # A key may have segments that no file can be named after: "", "." and "..". They are stored with
 # a mark in front, which keeps keys literal and makes it impossible for one to leave its root.
 _MARK = "~"
@@ -113,6 +117,15 @@ class FileTree:
                 self._fs.delete_file(self._file(draft))
             raise
 
+    def copy_from(self, source: FileTree, key: str, dest_key: str) -> None:
+        """Copy a file here. Within one object store, its bytes don't pass through this process."""
+        if self._fs.type_name in _OBJECT_STORES and self._fs.equals(source._fs):
+            entry = source.stat(key)
+            if entry and entry.size_bytes <= _MAX_REMOTE_COPY_BYTES:
+                self._fs.copy_file(source._file(key), self._file(dest_key))
+                return
+        self.write(dest_key, source.chunks(key))
+
     def move(self, key: str, dest_key: str) -> None:
         """Rename a file. Doing it again, as a retried task does, changes nothing."""
         self.make_folder(dest_key)

@@ -12,7 +12,12 @@ from ledgerlake.functions import csv_dialect
 from ledgerlake.operators.csv_records import describe_columns, read_records
 from ledgerlake.scratch import literal_frame
 from ledgerlake.sources.csv_blocks import read_blocks
-from ledgerlake.sources.datasets import MAX_ROWS_PER_FILE, STAGING_COLUMN, write_datasets
+from ledgerlake.sources.datasets import (
+    ALREADY_GROUPED,
+    MAX_ROWS_PER_FILE,
+    STAGING_COLUMN,
+    write_datasets,
+)
 from ledgerlake.sources.filesystem import FileTree
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.store import Store
@@ -101,7 +106,7 @@ def write_raw_csv(rows: DataFrame, store: Store, table: str) -> DataFrame:
     """
     target = literal_frame(store.spark, [("", part_prefix(table))], "dataset string, prefix string")
     rows = rows.withColumn("dataset", F.lit(""))
-    parts, _ = write_datasets(store, rows, target, RAW_CSV, gather=False)
+    parts, _ = write_datasets(store, rows, target, RAW_CSV, ALREADY_GROUPED)
     return parts.select("object_key", "size_bytes")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import Any
 
@@ -18,6 +18,22 @@ from ledgerlake.sources.store import Store
 
 MAX_LAYERS = 8
 
+_TABLES_FOLDER = f"{INTERNAL_FOLDER}tables/"
+_STATE_FILE = "current.json"
+
+
+def _read_state(store: Store, folder: str) -> dict[str, Any]:
+    tree, key = store.tree, folder + _STATE_FILE
+    return json.loads(tree.read(key)) if tree.stat(key) else {"layers": [], "notes": {}}
+
+
+def unused_table_folders(store: Store) -> Iterator[str]:
+    """Folders that were folded, replaced or never committed. Ask while no job is writing."""
+    for table in store.tree.children(_TABLES_FOLDER):
+        used = {layer["folder"] for layer in _read_state(store, table.key)["layers"]}
+        entries = store.tree.children(table.key)
+        yield from (key for key, size, _ in entries if size is None and key not in used)
+
 
 class StoredTable:
     """A table with one row per key that can be updated without rewriting it.
@@ -38,13 +54,12 @@ class StoredTable:
         newest_by: Sequence[str] = (),
     ):
         self._store = store
-        self._folder = f"{INTERNAL_FOLDER}tables/{name}/"
+        self._folder = f"{_TABLES_FOLDER}{name}/"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys, self._newest_by = list(keys), list(newest_by)
 
     def _state(self) -> dict[str, Any]:
-        tree, key = self._store.tree, self._folder + "current.json"
-        return json.loads(tree.read(key)) if tree.stat(key) else {"layers": [], "notes": {}}
+        return _read_state(self._store, self._folder)
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -74,12 +89,6 @@ class StoredTable:
         """Change some notes and leave the rows as they are."""
         self._commit(self._state()["layers"], notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were folded, replaced or never committed, for the store's owner to remove."""
-        used = {layer["folder"] for layer in self._state()["layers"]}
-        entries = self._store.tree.children(self._folder)
-        return sorted(key for key, size, _ in entries if size is None and key not in used)
-
     def _write(self, rows: DataFrame) -> dict[str, Any]:
         tree, folder = self._store.tree, f"{self._folder}{uuid.uuid4().hex}/"
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
@@ -88,7 +97,7 @@ class StoredTable:
 
     def _commit(self, layers: list[dict[str, Any]], notes: dict[str, Any]) -> None:
         state = {"layers": layers, "notes": {**self.notes, **notes}}
-        self._store.tree.write(self._folder + "current.json", [json.dumps(state).encode()])
+        self._store.tree.write(self._folder + _STATE_FILE, [json.dumps(state).encode()])
 
     def _merge(self, layers: list[dict[str, Any]]) -> DataFrame:
         spark, names = self._store.spark, self._schema.names

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import keys
 from ledgerlake.functions.amounts import AmountType
 from ledgerlake.operators.cleaning import clean_schema
-from ledgerlake.sources.datasets import write_datasets
+from ledgerlake.sources.datasets import UNKNOWN_LAYOUT, RowLayout, write_datasets
 from ledgerlake.sources.store import Store
 
 
@@ -19,6 +19,7 @@ def write_tenant_table(
     tenants: DataFrame,
     label: str = "",
     tenant_column: str = "client_id",
+    layout: RowLayout = UNKNOWN_LAYOUT,
 ) -> tuple[DataFrame, int]:
     """Replace the rows that ``tenants`` have under ``{table}/{tenant_folder}/``.
 
@@ -31,15 +32,20 @@ def write_tenant_table(
     datasets = tenants.select(
         client_id.alias("dataset"), F.concat(prefix, F.lit(label and f"{label}-")).alias("prefix")
     )
-    parts, count = write_datasets(store, rows.withColumn("dataset", F.col(tenant_column)), datasets)
+    rows = rows.withColumn("dataset", F.col(tenant_column))
+    parts, count = write_datasets(store, rows, datasets, layout=layout)
     return parts.withColumnRenamed("dataset", "client_id"), count
 
 
 def write_clean_parquet(
-    orders: DataFrame, clean: Store, tenants: DataFrame, label: str = ""
+    orders: DataFrame,
+    clean: Store,
+    tenants: DataFrame,
+    label: str = "",
+    layout: RowLayout = UNKNOWN_LAYOUT,
 ) -> tuple[DataFrame, int]:
     """Put clean orders into the clean zone."""
-    return write_tenant_table(orders, clean, keys.CLEAN, tenants, label, "client_id_fk")
+    return write_tenant_table(orders, clean, keys.CLEAN, tenants, label, "client_id_fk", layout)
 
 
 def read_clean_orders(

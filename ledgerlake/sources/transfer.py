@@ -28,7 +28,7 @@ def copy_files(plan: Manifest, source: Store, target: Store, keep_going: bool =
 
     def copy(key: str, dest_key: str) -> tuple[str | None]:
         try:
-            to_tree.write(dest_key, from_tree.chunks(key))
+            to_tree.copy_from(from_tree, key, dest_key)
         except (OSError, ValueError) as error:
             if not keep_going:
                 raise
@@ -47,16 +47,17 @@ def copy_files(plan: Manifest, source: Store, target: Store, keep_going: bool =
     return results
 
 
-def compare_files(pairs: Manifest, store: Store, other_key: str, into: str) -> DataFrame:
-    """Add whether ``object_key`` and ``other_key`` hold the same bytes; null without the latter."""
-    tree = store.tree
+def compare_files(pairs: Manifest, store: Store, other_store: Store, other_key: str) -> DataFrame:
+    """Add whether ``object_key`` has the ``same`` bytes as ``other_key``; null if that is absent."""
+    tree, other_tree = store.tree, other_store.tree
 
     def same(key: str, other: str | None) -> tuple[bool | None]:
-        if other is None:
+        found = None if other is None else other_tree.stat(other)
+        if found is None:
             return (None,)
-        if tree.stat(key).size_bytes != tree.stat(other).size_bytes:
+        if found.size_bytes != tree.stat(key).size_bytes:
             return (False,)
-        return (all(a == b for a, b in zip_longest(tree.chunks(key), tree.chunks(other))),)
+        return (all(a == b for a, b in zip_longest(tree.chunks(key), other_tree.chunks(other))),)
 
     files = pairs.spread("object_key")
-    return for_each_file(files, same, ["object_key", other_key], f"{into} boolean")
+    return for_each_file(files, same, ["object_key", other_key], "same boolean")

@@ -20,13 +20,14 @@ from ledgerlake.operators.cleaning import (
     VALUE,
     clean_financials,
     clean_schema,
-    keep_positive,
+    is_positive,
     parse_amounts,
     with_dropped_rows,
 )
 from ledgerlake.operators.leading_rows import POSITION
 from ledgerlake.operators.snapshots import ORDER
-from ledgerlake.scratch import materialize
+from ledgerlake.scratch import measure
+from ledgerlake.sources.datasets import RowLayout
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.tenant_tables import write_clean_parquet
@@ -61,9 +62,12 @@ class CleanOrderStream:
         return micro_batches.start(_without_first_lines(needed), self.write, checkpoint, every)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(batch.groupBy("client_id").agg(F.count("*").alias("rows_in")))
+        checked, totals = measure(
+            batch.groupBy("client_id").agg(F.count("*").alias("rows_in")), rows=F.sum("rows_in")
+        )
         orders = clean_financials(batch, self._clock(), "decimal", skip_rows=0, keep=POSITION)
-        parts, _ = write_clean_parquet(orders, self._clean, checked, f"{self._name}-{batch_id}")
+        label, layout = keys.batch_label(self._name, batch_id), RowLayout(totals["rows"] or 0)
+        parts, _ = write_clean_parquet(orders, self._clean, checked, label, layout)
         kept = parts.groupBy("client_id").agg(F.sum("row_count").alias("rows_valid"))
         counts = checked.join(kept, "client_id", "left").fillna(0)
         self._counts.upsert(counts.withColumn("batch_id", F.lit(batch_id)))
@@ -104,4 +108,4 @@ class LatestOrderValues:
         self._table.upsert(parse_amounts(orders))
 
     def read(self) -> DataFrame:
-        return keep_positive(self._table.read()).drop(*POSITION)
+        return self._table.read().where(is_positive()).drop(*POSITION)

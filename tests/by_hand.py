@@ -81,14 +81,18 @@ def table_rows(data_dir: Path, name: str) -> list[dict]:
     return pq.read_table(data_dir / f"{name}.parquet").to_pylist()
 
 
-def landed(data_dir: Path) -> list[CsvFile]:
+def _raw_files(data_dir: Path, pattern: str) -> list[CsvFile]:
     return [
         CsvFile(row["object_key"], row["body"])
         for row in table_rows(data_dir, "raw_objects")
-        if re.fullmatch(r"[^/]*/raw_data/.*[^/]", row["object_key"])
+        if re.fullmatch(pattern, row["object_key"])
     ]
 
 
+def landed(data_dir: Path) -> list[CsvFile]:
+    return _raw_files(data_dir, r"[^/]*/raw_data/.*[^/]")
+
+
 def staged(files: list[CsvFile]) -> list[CsvFile]:
     last = {(file.client, file.name): file for file in sorted(files, key=lambda file: file.key)}
     return [last[name] for name in sorted(last)]
@@ -159,6 +163,13 @@ def read_catalog_table(data_dir: Path):
         yield file.client, file.name, number, malformed, *values
 
 
+def read_archived_orders(data_dir: Path):
+    archived = _raw_files(data_dir, r"[^/]*/historical_raw_data/[^/]*/[^/]+")
+    for file, number, malformed, values in _order_records(archived):
+        if not malformed:
+            yield file.client, file.key.split("/")[2], file.name, number, *values[:3]
+
+
 def load_landed_transactions(data_dir: Path):
     def to_id(text):
         number = int(text.split(".")[0]) if re.fullmatch(r"[+-]?[0-9]+(\.0)?", text) else None

@@ -18,6 +18,7 @@ from ledgerlake.sources import datasets, parquet_files
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.tenant_tables import read_clean_orders
+from ledgerlake.streaming.orders import CleanOrderStream
 from tests.support import (
     RUN,
     Stopped,
@@ -170,6 +171,18 @@ def test_compaction_spares_what_a_rerun_would_replace(orders, store):
     assert len(listed(store)) == 3
 
 
+def test_compaction_keeps_tenants_apart_and_spares_a_streams_last_batch(orders, store):
+    stream = CleanOrderStream(store)
+    for batch_id in (0, 1, 2, 2):
+        rows = orders(Beta=[str(batch_id + 1)], BETA=[str(batch_id + 5)]).where("line_no > 1")
+        stream.write(rows, batch_id)
+        if batch_id == 2:
+            compaction.compact_clean_files(store, RUN, amount_type="decimal")
+    owners = [{owner for owner, _ in _owned(store, key)} for key in listed(store)]
+    assert sorted(map(sorted, owners)) == [["BETA"]] * 2 + [["Beta"]] * 2
+    assert bag(stream.read().select("idcommessa")) == bag("123567")
+
+
 def test_a_large_parquet_file_is_shared_out_by_row_group(store, monkeypatch):
     monkeypatch.setattr(parquet_files, "SHARE_BYTES", 500)
     put(store, {"a.parquet": parquet_bytes(pa.table({"N": range(100)}), row_group_size=7)})

@@ -27,7 +27,7 @@ def run(spark, frame, tmp_path):
     return command
 
 
-def test_a_lake_is_run_step_by_step(run, new_store):
+def test_a_lake_is_run_step_by_step(run, new_store, tmp_path):
     put(new_store("outbox"), {f"T/erp/{ORDERS}.csv": f"{ORDER_HEADER}junk;1;1\na;1,5;\n"})
     at = f"--run-time {RUN.isoformat()}"
 
@@ -44,10 +44,13 @@ def test_a_lake_is_run_step_by_step(run, new_store):
     assert run("upload-and-export +outbox +raw +clean +drive +registry") == []
     assert run("check-clean +clean")[0]["verdict"] == "ok"
     assert run("export +clean +drive +registry --resume")[0]["delivered"]
-    assert run("compact +clean") == run("removal-list +raw +clean") == []
+    assert run("check-export +clean +drive +registry")[0]["finding"] == "current"
+    assert run("merge-orders +raw +clean")[0]["first_seen_hour"] == HOUR
+    assert run("compact +clean") == run("removal-list", f"--store={tmp_path}/clean") == []
     assert [old["snapshot_hour"] for old in run("expire +raw +clean") if old["expired"]] == [HOUR]
-    assert HOUR in run("removal-list +raw +clean")[0]["object_key"]
+    assert any(HOUR in file["object_key"] for file in run("removal-list", f"--store={tmp_path}/raw"))
     assert len({file["zone_name"] for file in run("inventory +raw +clean")}) == 5
+    assert [part["row_count"] for part in run("backfill +raw +clean")] == [1]
     assert parquet_rows(new_store("drive"), "out/", "IDCOMMESSA") == bag("a")
 
 
@@ -60,6 +63,7 @@ def test_orders_go_from_a_database_to_the_drive(run, new_store, frame, configure
     ).coalesce(1).write.jdbc(url, "job_orders")
 
     assert run("extract +output --extracts job_orders:id")[0]["row_count"] == 2
+    assert run("check-extract +output --extracts job_orders")[0]["same_rows"]
     assert len(run("extract-changes +raw --table job_orders --key id")) == 2
     run("extract-and-land +raw +registry --extracts", f"{ORDERS}=SELECT * FROM job_orders")
     assert run("workflow +raw +clean +drive +registry")[0]["rows_valid"] == 1

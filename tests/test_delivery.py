@@ -68,6 +68,14 @@ def test_a_resumed_export_sends_only_undelivered_or_rewritten_files(lake, tenant
     }
 
 
+def test_an_export_is_verified_file_by_file(lake, tenants):
+    put(lake.clean, {f"clean_data/idle/{name}": "1" for name in ("current", "outdated", "missing")})
+    put(lake.drive, {"three/current": "1", "three/outdated": "2", "three/surplus": "", "four/x": ""})
+    findings = export.verify_exports(lake.clean, lake.drive, tenants).select("export_key", "finding")
+    names = ("current", "outdated", "missing", "surplus")
+    assert bag(findings) == bag((f"three/{name}", name) for name in names)
+
+
 def test_the_workflow_ends_in_the_same_export_after_stops_in_every_stage(lake, tenants, caplog):
     put(
         lake.raw,

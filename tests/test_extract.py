@@ -6,12 +6,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.extract import Extract, extract_and_land, extract_changes, extract_tables
+from ledgerlake.plans.extract import (
+    Extract,
+    extract_and_land,
+    extract_changes,
+    extract_tables,
+    verify_extracts,
+)
 from ledgerlake.plans.raw_zone import crawl_raw_catalog
 from ledgerlake.sources.arrivals import ArrivalLog
 from ledgerlake.sources.jdbc import SETTINGS_PREFIX, Database
 from tests.by_hand import csv_rows
-from tests.support import RUN, bag, on_disk
+from tests.support import RUN, bag, on_disk, put
 
 
 @pytest.fixture
@@ -89,6 +95,16 @@ def test_without_a_connection_all_extracts_are_skipped(spark, store, url):
     assert not on_disk(store)
 
 
+@pytest.mark.parametrize(
+    ("written", "same"),
+    [("2;\n1;x\n", True), ("1;x\n;2\n", False), ("1;x\n1;x\n", False), ("1;x \n2;\n", False)],
+)
+def test_an_extract_is_verified_by_its_values_not_its_order(database, load, store, written, same):
+    load("t", [("1", "x"), ("2", "")], "a string, b string")
+    put(store, {"t.csv/t.0000000": f"a;b\n{written}"})
+    assert bag(verify_extracts(database, [Extract.of("t")], store)) == bag([("t", 2, 2, same)])
+
+
 def test_landing_again_replaces_each_tenants_extracts(database, load, store, tenants):
     schema, extracts = "client_id string, id bigint", [Extract.of("t", split_by="id")]
     load("t", [("Beta", 1), ("Beta", 2), ("BETA", 3), ("stranger", 4)], schema)

@@ -15,7 +15,7 @@ from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.hierarchy import roll_up
 from ledgerlake.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup, salted_join
 from ledgerlake.operators.leading_rows import drop_leading_rows
-from ledgerlake.operators.sequences import exact_medians, median_bracket, running
+from ledgerlake.operators.sequences import exact_medians, running
 from ledgerlake.queries.registry import all_queries
 from tests.support import bag, duckdb_over
 
@@ -72,7 +72,7 @@ def test_running_aggregates_carry_across_slices(frame, configure, aggregate):
     assert bag(found) == bag(expected)
 
 
-def test_medians_are_exact_beyond_the_sketch(spark, frame):
+def test_medians_are_exact_however_coarse_the_bins(frame):
     rng = random.Random(5)
     groups = {
         "even": [rng.lognormvariate(0, 2) for _ in range(60_000)],
@@ -82,9 +82,10 @@ def test_medians_are_exact_beyond_the_sketch(spark, frame):
         "single": [5.0],
     }
     rows = frame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
-    brackets = Lookup.of(rows.groupBy("g").agg(median_bracket("v").alias("bracket")), ["g"])
+    rows = rows.withColumn("bin", F.floor("v"))
+    histogram = rows.groupBy("g", "bin").agg(F.count("*").alias("row_count"))
     expected = [(name, statistics.median(values)) for name, values in groups.items()]
-    assert bag(exact_medians(rows, brackets, "v", "median")) == bag(expected)
+    assert bag(exact_medians(rows, histogram, ["g"], "v", "median")) == bag(expected)
 
 
 @pytest.mark.parametrize("task_rows", [20, 10**6])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerlake import scratch
 from ledgerlake.sources import store as store_module
 from ledgerlake.sources import stored_table
-from ledgerlake.sources.datasets import write_datasets
+from ledgerlake.sources.datasets import ALREADY_GROUPED, write_datasets
 from ledgerlake.sources.manifest import TASK_BYTES, Manifest
 from ledgerlake.sources.store import WorkingCopy
 from ledgerlake.sources.stored_table import StoredTable
@@ -126,7 +126,7 @@ def test_datasets_are_replaced_one_by_one(spark, store, frame):
     schema = "dataset string, prefix string"
     rows = spark.range(0, 3, 1, 3).withColumn("dataset", F.explode(F.lit(names)))
 
-    parts, count = write_datasets(store, rows, frame(targets, schema), gather=False)
+    parts, count = write_datasets(store, rows, frame(targets, schema), layout=ALREADY_GROUPED)
     assert (parts.count(), count) == (12, 12)
     write_datasets(store, rows.where("dataset = 'a' AND id = 2"), frame(targets[:2], schema))
 
@@ -145,7 +145,7 @@ def test_a_stored_table_keeps_the_last_row_of_each_key_through_folding(store, fr
         expected |= changes
         assert bag(table.read()) == bag(expected.items())
     assert table.notes == {"step": 4}
-    assert table.unused_folders()
+    assert any(stored_table.unused_table_folders(store))
 
 
 def test_a_failed_write_leaves_a_stored_table_as_it_was(spark, store):
