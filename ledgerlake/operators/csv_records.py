@@ -32,6 +32,10 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _column_count() -> Column:
+    return F.coalesce(F.array_size("header"), F.lit(0))
+
+
 def _well_formed() -> Column:
     return F.filter("records", lambda record: F.size(record) == F.size("header"))
 
@@ -48,11 +52,12 @@ def read_records(blocks: DataFrame, columns: Sequence[str], into: Sequence[str]
         F.lit([name.lower() for name in columns]).cast("array<string>"),
         lambda name: (F.array_position("header", name) - 1).cast("int"),
     )
-    # The outer form of explode keeps Spark from deriving a filter that would parse blocks twice.
+    # An outer explode and a width that is never null leave Spark no filter to derive. It would move
+    # such a filter in front of the parsing, and so parse every block several times.
     records = (
         parse_blocks(blocks)
         .withColumn("header", csv_dialect.number_repeats(F.col("header")))
-        .withColumns({"_places": places, "_width": F.size("header")})
+        .withColumns({"_places": places, "_width": _column_count()})
         .select(*carried, "records_before", "_places", "_width", F.posexplode_outer("records"))
         .where("pos IS NOT NULL")
     )
@@ -72,7 +77,7 @@ def count_records(blocks: DataFrame) -> DataFrame:
     """Add each block's ``column_count``, ``record_count`` and ``ragged_records``."""
     return parse_blocks(blocks).withColumns(
         {
-            "column_count": F.coalesce(F.array_size("header"), F.lit(0)),
+            "column_count": _column_count(),
             "record_count": F.size("records"),
             "ragged_records": F.size("records") - F.size(_well_formed()),
         }

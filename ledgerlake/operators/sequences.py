@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.evaluation import computed_first
 from ledgerlake.operators.joins import Lookup
 from ledgerlake.scratch import materialize
 
@@ -108,8 +109,9 @@ def binned_quantiles(
     of ``value`` divided by ``width`` bounds the rows per group that reach the window.
     """
     bins = (
-        rows.where(value.isNotNull())
-        .groupBy(*by, F.rint(value / width).alias("_bin"))
+        rows.withColumn("_bin", computed_first(F.rint(value / width)))
+        .where("_bin IS NOT NULL")
+        .groupBy(*by, "_bin")
         .agg(F.count("*").alias("_rows"))
     )
     group = Window.partitionBy(*by)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import concurrently
 from ledgerlake.functions.amounts import AmountType
+from ledgerlake.functions.evaluation import computed_first
 from ledgerlake.functions.text import day_stamp
 from ledgerlake.operators.cleaning import (
     ORDER_TABLE,
@@ -100,7 +101,7 @@ def clean_with_quarantine(
     accepted = clean_financials(leading.dropped(), run_ts, amount_type, skip_rows=0)
     rejected = (
         parse_amounts(leading.marked(), amount_type)
-        .select(*raw_orders.columns, rejection_reason().alias("reason"))
+        .select(*raw_orders.columns, computed_first(rejection_reason()).alias("reason"))
         .where("reason IS NOT NULL")
     )
     layout = RowLayout(leading.remaining_rows, leading.rows_per_stretch)

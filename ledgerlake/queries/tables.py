@@ -165,14 +165,22 @@ class TableFolder:
         It lives in the memory of one process, so this works only in a ``local`` session.
         """
         url = f"jdbc:derby:memory:ledgerlake_{uuid.uuid4().hex}"
+        database = Database(self.spark, url)
 
         def load(name: str) -> None:
-            self.table(name).write.jdbc(url, name, properties={"batchsize": "10000"})
+            rows = self.table(name)
+            # Spark shifts a time by the JVM's offset as it writes it, so that is undone beforehand.
+            unshifted = {
+                column: F.convert_timezone(F.lit(database.jvm_zone), F.lit("UTC"), column)
+                for column, kind in rows.dtypes
+                if kind == "timestamp_ntz"
+            }
+            rows.withColumns(unshifted).write.jdbc(url, name, properties={"batchsize": "10000"})
 
         Database(self.spark, f"{url};create=true").check_connection()
         try:
             concurrently(self.spark, *(partial(load, name) for name in names))
-            yield Database(self.spark, url)
+            yield database
         finally:
             # Derby confirms that it has dropped a database by refusing the connection.
             with suppress(PySparkException, Py4JJavaError):

@@ -14,6 +14,7 @@ from ledgerlake.functions.amounts import (
     parse_grouped,
     total,
 )
+from ledgerlake.functions.evaluation import computed_first
 from ledgerlake.functions.text import fold_code, parse_day
 from ledgerlake.operators.cleaning import ORDER_ID, RAW_COLUMNS, RAW_QUOTE, RAW_VALUE, VALUE
 from ledgerlake.operators.joins import Lookup
@@ -55,7 +56,8 @@ def recover_grouped_amounts(raw: DataFrame) -> DataFrame:
     text = F.col(RAW_VALUE)
     return (
         raw.where(text.isNotNull() & parse_decimal(text).isNull())
-        .select("client_id", *POSITION, ORDER_ID, text, parse_grouped(text).alias("recovered_value"))
+        .select("client_id", *POSITION, ORDER_ID, text)
+        .withColumn("recovered_value", computed_first(parse_grouped(text)))
         .where("recovered_value IS NOT NULL")
     )
 
@@ -131,7 +133,8 @@ def duplicate_order_ids(orders: DataFrame) -> DataFrame:
     """Clean orders that occur more than once, once padding, case and a ``.0`` ending are ignored."""
     order_key = F.regexp_replace(fold_code(F.col(ORDER_ID)), r"\.0\z", "")
     return (
-        orders.withColumn("order_key", order_key)
+        orders.withColumn("order_key", computed_first(order_key))
+        .where("order_key != ''")
         .groupBy("client_id", "order_key")
         .agg(
             F.count("*").alias("row_count"),
@@ -140,7 +143,7 @@ def duplicate_order_ids(orders: DataFrame) -> DataFrame:
             F.max(VALUE).alias("max_value"),
             total(F.col(VALUE)).alias("total_value"),
         )
-        .where("row_count > 1 AND order_key != ''")
+        .where("row_count > 1")
     )
 
 

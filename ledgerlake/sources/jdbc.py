@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.ledgerlake.source."
 # Settings that are handed to the JDBC connection as they are.
@@ -20,6 +26,7 @@ DEFAULT_READERS = 8
 _PARTS_PER_READER = 64
 _MAX_REFINEMENTS = 8
 
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z")
 # What shows in an error that arose while a connection was being opened.
 _NO_CONNECTION = re.compile("ConnectionProvider|No suitable driver|ClassNotFoundException")
 
@@ -85,22 +92,36 @@ class Database:
         """
         is_query = re.match(r"\s*(select|with)\s", table_or_query, re.IGNORECASE)
         relation = f"({table_or_query}) extract_source" if is_query else table_or_query
-        if split_by is None or self.readers < 2:
-            return self._read(relation)
-
+        shares = self._shares(relation, split_by) if split_by and self.readers > 1 else None
+        rows = self._read(relation, shares)
+
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        if times and self.jvm_zone not in _UTC_NAMES:
+            # Spark would shift times that have no zone by the JVM's offset, so they come as text.
+            log.warning("executors don't run in UTC: filters on times won't reach the database")
+            as_text = StructType([StructField(name, StringType()) for name in times])
+            rows = self._read(relation, shares, customSchema=as_text.toDDL())
+            rows = rows.withColumns({name: rows[name].cast("timestamp_ntz") for name in times})
+        return rows
+
+    @cached_property
+    def jvm_zone(self) -> str:
+        """The zone in which an executor's JVM hands times to JDBC."""
+        return self.spark.sql("SELECT reflect('java.time.ZoneId', 'systemDefault')").first()[0]
+
+    def _read(self, relation: str, shares: list[str] | None = None, **options: str) -> DataFrame:
+        properties = {**self._properties, **options}
+        return self.spark.read.jdbc(self.url, relation, predicates=shares, properties=properties)
+
+    def _shares(self, relation: str, split_by: str) -> list[str] | None:
+        """One condition per reader. Every row meets exactly one of them."""
         quote = "`" if re.match("jdbc:(mysql|mariadb)", self.url) else '"'
         column = quote + split_by.replace(quote, quote * 2) + quote
         cuts = self._cuts(relation, column)
         if not cuts:
-            return self._read(relation)
-        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
-        first, last = f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"
-        return self._read(relation, [first, *ranges, last])
-
-    def _read(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
-        return self.spark.read.jdbc(
-            self.url, relation, predicates=predicates, properties=self._properties
-        )
+            return None
+        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *ranges, f"{column} >= {cuts[-1]}"]
 
     def _id_ranges(self, relation: str, column: str, within: _IdRange | None) -> list[_IdRange]:
         """The occupied parts of a range of ids, or all ids as one range. The database counts."""

@@ -19,6 +19,7 @@ TASK_BYTES = 256 << 20
 TASK_FILES = 5_000
 # Below this many files, starting a further task costs more than it saves.
 MIN_TASK_FILES = 64
+MIN_TASKS = 2
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class Manifest:
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         needed = max(self.total_bytes / TASK_BYTES, self.count / TASK_FILES)
         useful = needed * TASK_FILES / MIN_TASK_FILES
-        return self.files.repartition(math.ceil(max(needed, min(useful, cores), 1)), *by)
+        return self.files.repartition(math.ceil(max(needed, min(useful, cores), MIN_TASKS)), *by)
 
 
 def for_each_file(

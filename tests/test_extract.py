@@ -53,6 +53,17 @@ def test_tables_too_small_to_share_are_read_whole(database, load, ids):
     assert bag(database.table("t", split_by="id")) == bag(zip(ids))
 
 
+def test_times_dont_shift_with_the_zone_of_the_jvm(spark, database, load):
+    load("t", [(1,)], "id int")
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone("Europe/Rome"))
+    try:
+        rows = database.read_sql_source("SELECT TIMESTAMP('2023-07-01 12:00:00.5') AS noon FROM t")
+        assert bag(rows) == bag([(datetime(2023, 7, 1, 12, 0, 0, 500_000),)])
+    finally:
+        zones.setDefault(zones.getTimeZone("UTC"))
+
+
 def test_credentials_come_from_the_session(spark, database, configure):
     # The login is made up for the test. Derby files a user's tables under that user's name.
     spark.range(3).write.jdbc(database.url, "t", properties={"user": "clerk"})
