@@ -1,4 +1,4 @@
-"""The command line. Each function in ``commands`` is a command, and its parameters are its options."""
+"""The command line: a command per function in ``commands``, and an option per parameter."""
 
 from __future__ import annotations
 
@@ -55,7 +55,9 @@ def _add_command(subcommands, command: Callable[..., DataFrame]) -> None:
         default = now() if name == "run_time" else parameter.default
         given = {"required": True} if default is parameter.empty else {"default": default}
         parser.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name], **given)
-    parser.add_argument("--report", metavar="URI", help="new folder for the whole result as Parquet")
+    parser.add_argument(
+        "--report", metavar="URI", help="new folder for the whole result as Parquet"
+    )
     parser.set_defaults(command=command)
 
 

@@ -123,7 +123,9 @@ def crawl(spark: SparkSession, raw: Store, tenants: Tenants = None) -> DataFrame
     return raw_zone.crawl_raw_catalog(raw, tenants).columns()
 
 
-def load_ledger(spark: SparkSession, raw: Store, clean: Store, tenants: Tenants = None) -> DataFrame:
+def load_ledger(
+    spark: SparkSession, raw: Store, clean: Store, tenants: Tenants = None
+) -> DataFrame:
     """Load the landed ledger extracts as a typed table."""
     return landed.load_landed_table(raw, clean, tenants=tenants)
 

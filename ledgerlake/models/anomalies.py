@@ -1,8 +1,8 @@
 """Rank clean orders by how likely their value is a typing error.
 
 An order's value is compared, on a logarithmic scale, with three expectations: the tenant's usual
-order, the customer's usual order, and the order's own quote at the tenant's usual ratio. Centres are
-medians and spreads come from quartiles, so the errors that are sought don't hide themselves.
+order, the customer's usual order, and the order's own quote at the tenant's usual ratio. Centres
+are medians and spreads come from quartiles, so the errors that are sought don't hide themselves.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ _CUSTOMER = ["client_id", "customer_code"]
 
 
 def _profile(orders: DataFrame, by: list[str], value: Column, width: float, name: str) -> Lookup:
-    """Per group a struct of its ``centre``, its ``spread`` and the ``trust`` that its size earns."""
+    """Per group its ``centre``, its ``spread`` and the ``trust`` that its size earns."""
     quartiles = binned_quantiles(orders, by, value, width, low=0.25, centre=0.5, high=0.75)
     trust = F.col("row_count") / (F.col("row_count") + _PRIOR_ORDERS)
     spread = trust * (F.col("high") - F.col("low")) / _QUARTILE_SPAN + (1 - trust) * _PRIOR_SPREAD

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,11 +63,16 @@ def median_log_error(estimate: str) -> Column:
     return F.percentile_approx(F.abs(_log_ratio(estimate, VALUE)), 0.5)
 
 
-def estimate_order_values(raw: DataFrame, learn_before: date) -> DataFrame:
-    """Learn from the orders dated before a day, and estimate every quote from that day on.
+class Estimates(NamedTuple):
+    """The estimates, their median log error, and that of taking each quote as it stands."""
 
-    The error on those later orders is logged next to that of taking the quote itself.
-    """
+    quotes: DataFrame
+    error: float | None
+    quote_error: float | None
+
+
+def estimate_order_values(raw: DataFrame, learn_before: date) -> Estimates:
+    """Learn from the orders dated before a day, and estimate every quote from that day on."""
     quotes = keep_positive(parse_amounts(raw), QUOTE)
     is_past = parse_day(F.col("order_date_raw")) < F.lit(learn_before.isoformat()).cast("date")
     recent = quotes.where(~is_past).select("client_id", *POSITION, QUOTE, VALUE)
@@ -76,4 +82,5 @@ def estimate_order_values(raw: DataFrame, learn_before: date) -> DataFrame:
         quote=median_log_error(QUOTE),
     )
     log.info("median log error on later orders: %(model)s, against %(quote)s for quotes", errors)
-    return estimates.drop(VALUE).withColumnRenamed(QUOTE, "quote_total")
+    estimates = estimates.drop(VALUE).withColumnRenamed(QUOTE, "quote_total")
+    return Estimates(estimates, errors["model"], errors["quote"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
@@ -73,11 +74,17 @@ class AccountModel:
         )
 
 
-def suggest_posting_accounts(lines: DataFrame, accounts: DataFrame, learn_before: date) -> DataFrame:
-    """Learn from all tenants' lines booked before a day, and suggest a code for every other line.
+class Suggestions(NamedTuple):
+    """The suggestions, and the share of them that is right where a line is already booked."""
 
-    The share of later, already booked lines for which the suggestion is right is logged.
-    """
+    lines: DataFrame
+    accuracy: float | None
+
+
+def suggest_posting_accounts(
+    lines: DataFrame, accounts: DataFrame, learn_before: date
+) -> Suggestions:
+    """Learn from all tenants' lines booked before a day, and suggest a code for all others."""
     codes = Lookup.of(accounts.selectExpr(*_ACCOUNT, "account_code AS booked_code"), _ACCOUNT)
     lines = codes.join(lines)
     is_past = F.col("posting_date") < F.lit(learn_before.isoformat()).cast("date")
@@ -90,4 +97,4 @@ def suggest_posting_accounts(lines: DataFrame, accounts: DataFrame, learn_before
         checked=F.count("booked_code"),
     )
     log.info("accuracy on %(checked)d later lines: %(accuracy)s", scores)
-    return suggestions
+    return Suggestions(suggestions, scores["accuracy"])

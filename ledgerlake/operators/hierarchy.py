@@ -159,7 +159,9 @@ def roll_up(trees: DataFrame) -> DataFrame:
 
     if trees.totals["rows"] <= limit:
         return in_memory(rows)
-    large = Lookup.of(rows.groupBy("client_id").count().where(F.col("count") > limit), ["client_id"])
+    large = Lookup.of(
+        rows.groupBy("client_id").count().where(F.col("count") > limit), ["client_id"]
+    )
     return in_memory(large.join(rows, "left_anti")).unionByName(
         _roll_up_by_doubling(large.join(rows, "left_semi"))
     )

@@ -17,7 +17,7 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 
 # Rows of one key that a task may be given before the key is split.
 HOT_KEY_SETTING = "spark.ledgerlake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 2_000_000
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 _FIELD_BYTES = 16
 

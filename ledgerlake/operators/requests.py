@@ -52,7 +52,7 @@ def accepted_requests(requests: DataFrame, *columns: str) -> DataFrame:
 
 
 def route_landing_keys(validated: DataFrame) -> DataFrame:
-    """Add the ``landing_key`` of accepted requests, and whether it tries to climb out of a folder."""
+    """Add the ``landing_key`` of accepted requests, and whether it has a ``..`` segment."""
     key = keys.landing_key(F.col("client_id"), F.col("source_system"), F.col("file_name"))
     routed = validated.withColumn("landing_key", F.when(F.col("status_code") == ACCEPTED, key))
     climbs = F.array_contains(F.split("landing_key", "/"), "..")

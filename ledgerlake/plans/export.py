@@ -58,7 +58,11 @@ def _failed_copies(copies: DataFrame, key: str, into: str) -> DataFrame:
 def export_clean(
     plan: Manifest, clean: Store, drive: Store, answers: DriveAnswers = accept_all
 ) -> Manifest:
-    """Try each planned delivery once, and add whether it was ``delivered``. Failures don't stop it."""
+    """Try every planned delivery once, and add whether it was ``delivered``.
+
+    A file that fails doesn't stop the others. A drive that can't be reached at all stops the run.
+    """
+    drive.tree.make_folder("")
     tried = Manifest.of(answers(plan.files))
     accepted = F.coalesce(F.col("status").isin(*DELIVERED_STATUSES), F.lit(False))
     sending = tried.files.where(accepted).withColumn("dest_key", F.col("export_key"))

@@ -20,6 +20,7 @@ from ledgerlake.operators.csv_records import read_records
 from ledgerlake.operators.joins import Lookup
 from ledgerlake.operators.routing import archived_copies
 from ledgerlake.operators.snapshots import ORDER, SNAPSHOT, OrderSnapshots
+from ledgerlake.operators.tenants import Tenants
 from ledgerlake.scratch import materialize
 from ledgerlake.sources.csv_blocks import read_blocks
 from ledgerlake.sources.datasets import RowLayout, write_datasets
@@ -34,8 +35,8 @@ _AMOUNT_FIELDS = f"{VALUE} {MONEY}, {QUOTE} {MONEY}"
 def read_archived_orders(raw: Store, tenants: Tenants = None) -> DataFrame:
     """The order files of raw history as the snapshot rows that the jobs below take.
 
-    Malformed records are left out, as in the workflow. An hour is a full snapshot if it was archived
-    in full; one that holds only changed files is not.
+    Malformed records are left out, as in the workflow. An hour is a full snapshot if it was
+    archived in full; one that holds only changed files is not.
     """
     listing = list_zones(raw, tenants, keys.RAW_HISTORY)
     files = archived_copies(listing.files).where(F.col("table_name") == ORDER_TABLE)
@@ -43,14 +44,16 @@ def read_archived_orders(raw: Store, tenants: Tenants = None) -> DataFrame:
     columns = [ORDER_ID, *AMOUNTS.values()]
     records = read_records(read_blocks(raw, listing.with_files(files)), columns)
     line_no = F.col("record_no").alias("line_no")
-    return materialize(records.where("NOT malformed").select(*SNAPSHOT, "file_name", line_no, *columns))
+    return materialize(
+        records.where("NOT malformed").select(*SNAPSHOT, "file_name", line_no, *columns)
+    )
 
 
 def backfill_clean_history(history: DataFrame, clean: Store) -> DataFrame:
     """Clean each snapshot into its own hour of clean history, dated by that hour's day.
 
-    Only the snapshots in ``history`` are replaced, so filter it to redo some of them. The files have
-    the five clean columns and ``snapshot_hour``. Returns the written parts.
+    Only the snapshots in ``history`` are replaced, so filter it to redo some of them. The files
+    have the five clean columns and ``snapshot_hour``. Returns the written parts.
     """
     snapshots = OrderSnapshots(history)
     client_id, hour = F.col("client_id"), F.col("snapshot_hour")
@@ -80,7 +83,9 @@ class OrderBook:
 
     def __init__(self, store: Store):
         span = "first_seen_hour string, last_seen_hour string, is_deleted boolean"
-        self._orders = StoredTable(store, "orders", f"{_KEY_FIELDS}, {_AMOUNT_FIELDS}, {span}", ORDER)
+        self._orders = StoredTable(
+            store, "orders", f"{_KEY_FIELDS}, {_AMOUNT_FIELDS}, {span}", ORDER
+        )
         self._merged = StoredTable(
             store, "merged_snapshots", "client_id string, snapshot_hour string", SNAPSHOT
         )

@@ -90,8 +90,8 @@ def crawl_raw_catalog(raw: Store, tenants: Tenants = None) -> RawCatalog:
 
 def _latest_copies(copies: DataFrame) -> DataFrame:
     """For each tenant and file name, the ``snapshot_hour`` and ``object_key`` of its last copy."""
-    latest = copies.groupBy(*_FILE).agg(F.max(F.struct("snapshot_hour", "object_key")).alias("copy"))
-    return latest.select(*_FILE, "copy.*")
+    latest = F.max(F.struct("snapshot_hour", "object_key")).alias("copy")
+    return copies.groupBy(*_FILE).agg(latest).select(*_FILE, "copy.*")
 
 
 def archive_changed_files(raw: Store, run_ts: datetime, tenants: Tenants = None) -> Manifest:
@@ -102,7 +102,8 @@ def archive_changed_files(raw: Store, run_ts: datetime, tenants: Tenants = None)
     """
     hour = hour_stamp(run_ts)
     listing = list_zones(raw, tenants, keys.LANDING, keys.RAW_HISTORY)
-    landed = landed_files(listing.files).groupBy(*_FILE).agg(F.max("object_key").alias("object_key"))
+    namesakes = landed_files(listing.files).groupBy(*_FILE)
+    landed = namesakes.agg(F.max("object_key").alias("object_key"))
     previous = _latest_copies(
         archived_copies(listing.files).where(F.col("snapshot_hour") < hour)
     ).toDF(*_FILE, "previous_hour", "previous_key")

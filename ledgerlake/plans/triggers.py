@@ -48,7 +48,7 @@ def count_exported_rows(drive: Store, tenants: DataFrame) -> DataFrame:
 
 
 class TriggerLog:
-    """The triggers that have been served, each with the rows its tenant's export held afterwards."""
+    """The served triggers, each with the rows that its tenant's export held afterwards."""
 
     def __init__(self, store: Store):
         self._served = StoredTable(store, "served_triggers", _SCHEMA, _TRIGGER)

@@ -112,11 +112,15 @@ def land_files(
 
 def upload_report(uploads: Manifest, outbox: Store, raw: Store) -> DataFrame:
     """Number each batch's files and check, from the stores, what became of each one."""
-    numbered = uploads.with_files(flag_last_file(uploads.files))
     left = list_outbox(outbox).files.select("object_key", F.lit(True).alias("still_in_outbox"))
-    files = numbered.files.join(left, "object_key", "left").fillna(False, "still_in_outbox")
-    files = files.withColumn("_landed", F.expr("IF(outcome = 'landed', landing_key, NULL)"))
-    return raw.with_md5(uploads.with_files(files).spread("object_key"), landed_md5="_landed").select(
+    files = (
+        flag_last_file(uploads.files)
+        .join(left, "object_key", "left")
+        .fillna(False, "still_in_outbox")
+        .withColumn("landed_key", F.expr("IF(outcome = 'landed', landing_key, NULL)"))
+    )
+    files = uploads.with_files(files).spread("object_key")
+    return raw.with_md5(files, landed_md5="landed_key").select(
         *BATCH,
         "file_name",
         "file_no",

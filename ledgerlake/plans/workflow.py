@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import AmountType
-from ledgerlake.operators.cleaning import AMOUNTS, ORDER_ID, ORDER_TABLE
+from ledgerlake.operators.cleaning import AMOUNTS, ORDER_ID
 from ledgerlake.plans.clean import clean_orders
 from ledgerlake.plans.export import DriveAnswers, accept_all, export_clean_files
 from ledgerlake.plans.raw_zone import organize_raw_zone
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.plans.upload import Gateway, land_files, open_gateway
-from ledgerlake.scratch import measure
 from ledgerlake.sources.arrivals import ArrivalLog
 from ledgerlake.sources.catalog import RawCatalog
 from ledgerlake.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 
 class Lake(NamedTuple):
     """The two stores of a lake, and the external drive that it exports to."""
@@ -68,15 +63,7 @@ def run_workflow(
     organize_raw_zone(lake.raw, run_ts, tenants, replace_staged=True)
     catalog = RawCatalog(lake.raw)
     catalog.register_raw_tables(tenants)
-
-    # Cleaning reads its input twice, which is far cheaper from narrow Parquet than from CSV.
-    records, totals = measure(
-        catalog.read(ORDER_TABLE, [ORDER_ID, *AMOUNTS.values()], tenants),
-        skipped=F.count_if("malformed"),
-    )
-    if totals["skipped"]:
-        log.warning("%(skipped)d records with a wrong number of fields were skipped", totals)
-    raw_orders = records.where("NOT malformed")
+    raw_orders = catalog.raw_orders(tenants, [ORDER_ID, *AMOUNTS.values()])
     return clean_and_export(raw_orders, lake, tenants, run_ts, amount_type, answers)
 
 
@@ -94,6 +81,8 @@ def upload_and_run(
     """
     uploads = land_files(outbox, lake.raw, run_ts, gateway)
     TriggerLog(lake.clean).serve(
-        ArrivalLog(lake.raw).read(), lambda due: run_workflow(lake, due, run_ts), lake.drive, tenants
+        ArrivalLog(lake.raw).read(), lambda due: run_workflow(
+            lake, due, run_ts
+        ), lake.drive, tenants
     )
     return uploads.files

@@ -74,14 +74,17 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SNAPSHOT_CHANGES_SQL = f"""{_NUMBERED_SNAPSHOTS}
     SELECT client_id, calendar.snapshot_hour, idcommessa,
-           CASE WHEN a.valore_ordine IS NULL THEN 'insert' WHEN b.valore_ordine IS NULL THEN 'delete'
+           CASE WHEN a.valore_ordine IS NULL THEN 'insert'
+                WHEN b.valore_ordine IS NULL THEN 'delete'
                 ELSE 'update' END AS change_type,
            a.valore_ordine AS old_value, b.valore_ordine AS new_value,
-           a.totale_preventivo_commerciale AS old_quote, b.totale_preventivo_commerciale AS new_quote
+           a.totale_preventivo_commerciale AS old_quote,
+           b.totale_preventivo_commerciale AS new_quote
     FROM (SELECT * REPLACE (step + 1 AS step) FROM kept) a
     FULL JOIN kept b USING (client_id, step, idcommessa)
     JOIN calendar USING (client_id, step)
-    WHERE step > 1 AND (old_value IS DISTINCT FROM new_value OR old_quote IS DISTINCT FROM new_quote)
+    WHERE step > 1
+      AND (old_value IS DISTINCT FROM new_value OR old_quote IS DISTINCT FROM new_quote)
 """
 
 

@@ -47,7 +47,8 @@ def unbalanced_journals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNBALANCED_JOURNALS_SQL = f"""
-    SELECT client_id, journal_id, count(*) AS line_count, count(*) - count(amount) AS missing_amounts,
+    SELECT client_id, journal_id, count(*) AS line_count,
+           count(*) - count(amount) AS missing_amounts,
            {_DEBITS_AND_CREDITS}, coalesce(sum(amount), 0) AS difference
     FROM transaction_details WHERE journal_id IS NOT NULL
     GROUP BY ALL HAVING difference <> 0 OR missing_amounts > 0
@@ -62,9 +63,11 @@ def order_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 ORDER_LEDGER_RECONCILIATION_SQL = f"""
     SELECT client_id, idcommessa, ordered_value, billed_value,
-           CASE WHEN billed_value IS NULL THEN 'not_billed' WHEN ordered_value IS NULL THEN 'no_order'
+           CASE WHEN billed_value IS NULL THEN 'not_billed'
+                WHEN ordered_value IS NULL THEN 'no_order'
                 WHEN billed_value = ordered_value THEN 'matched'
-                WHEN billed_value < ordered_value THEN 'under_billed' ELSE 'over_billed' END AS status
+                WHEN billed_value < ordered_value THEN 'under_billed'
+                ELSE 'over_billed' END AS status
     FROM (SELECT client_id, idcommessa, sum(valore_ordine) AS ordered_value
           FROM {CLEAN_ORDERS} GROUP BY ALL)
     FULL JOIN (SELECT client_id, idcommessa, -coalesce(sum(amount), 0) AS billed_value
@@ -131,7 +134,8 @@ ACCOUNT_TREE_ROLLUP_SQL = """
         FROM ancestry a JOIN links l ON l.client_id = a.client_id AND l.account_id = a.ancestor
     ), own AS (
         SELECT client_id, account_id, coalesce(sum(amount), 0) AS own_balance
-        FROM finance_accounts LEFT JOIN transaction_details USING (client_id, account_id) GROUP BY ALL
+        FROM finance_accounts LEFT JOIN transaction_details USING (client_id, account_id)
+        GROUP BY ALL
     ), upward AS (
         SELECT client_id, account_id, count(*) FILTER (ancestor <> account_id) AS others,
                bool_or(ancestor = account_id) AS looped
@@ -153,4 +157,4 @@ ACCOUNT_TREE_ROLLUP_SQL = """
 def suggest_posting_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account for each recent or unassigned ledger line, going by earlier bookings."""
     lines, accounts = _lines(spark, data_dir), _accounts(spark, data_dir)
-    return posting_accounts.suggest_posting_accounts(lines, accounts, LEARN_BEFORE)
+    return posting_accounts.suggest_posting_accounts(lines, accounts, LEARN_BEFORE).lines

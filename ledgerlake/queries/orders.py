@@ -58,7 +58,8 @@ TOP_CUSTOMERS_BY_VALUE_SQL = f"""
                AS rank_no,
            customer_code, company_name, order_count, total_value,
            total_value::DOUBLE / tenant_value::DOUBLE AS value_share
-    FROM (SELECT client_id, customer_code, count(*) AS order_count, sum(valore_ordine) AS total_value,
+    FROM (SELECT client_id, customer_code, count(*) AS order_count,
+                 sum(valore_ordine) AS total_value,
                  sum(total_value) OVER (PARTITION BY client_id) AS tenant_value
           FROM {CLEAN_ORDERS} GROUP BY client_id, customer_code)
     LEFT JOIN (SELECT client_id, customer_code,
@@ -80,7 +81,7 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """What recent quotes will be worth, going by earlier orders."""
-    return order_values.estimate_order_values(raw_orders(spark, data_dir), LEARN_BEFORE)
+    return order_values.estimate_order_values(raw_orders(spark, data_dir), LEARN_BEFORE).quotes
 
 
 def score_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgerlake.operators.cleaning import ORDER_TABLE, RAW_COLUMNS
 from ledgerlake.operators.routing import landed_files
 from ledgerlake.plans import landed, raw_zone
 from ledgerlake.queries.sql_parts import ARCHIVED, LANDED
-from ledgerlake.queries.tables import AUDIT_TIME, RUN_TIME, raw_store, read_table
+from ledgerlake.queries.tables import AUDIT_TIME, RUN_TIME, TableFolder, raw_store
 from ledgerlake.reports import contents
 from ledgerlake.reports.formats import classify_formats
 from ledgerlake.sources.csv_blocks import whole_files
@@ -19,7 +19,7 @@ from ledgerlake.sources.zones import list_zones
 
 
 def _landed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_files(read_table(spark, data_dir, "raw_objects"))
+    return landed_files(TableFolder(spark, data_dir).objects("raw_objects"))
 
 
 def organize_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ ARCHIVE_CHANGED_FILES_SQL = f"""
            IF(state = 'unchanged', NULL, md5(l.body)) AS history_md5
     FROM {LANDED} l
     LEFT JOIN (SELECT * FROM {ARCHIVED} WHERE snapshot_hour < '2024_01_02_15'
-               QUALIFY snapshot_hour = max(snapshot_hour) OVER (PARTITION BY client_id, file_name)) p
+               QUALIFY snapshot_hour = max(snapshot_hour)
+                   OVER (PARTITION BY client_id, file_name)) p
         USING (client_id, file_name)
     WHERE NOT overwritten
 """

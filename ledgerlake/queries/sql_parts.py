@@ -24,7 +24,8 @@ def float_of(column: str) -> str:
 
 
 def day_of(column: str) -> str:
-    return rf"IF(regexp_full_match({column}, '\d{{4}}-\d\d-\d\d'), TRY_CAST({column} AS DATE), NULL)"
+    is_shaped = rf"regexp_full_match({column}, '\d{{4}}-\d\d-\d\d')"
+    return f"IF({is_shaped}, TRY_CAST({column} AS DATE), NULL)"
 
 
 def table_name_of(column: str) -> str:
@@ -36,7 +37,8 @@ def _parsed(table: str, group: str, number_of) -> str:
         SELECT *,
                {number_of("valore_ordine_raw")} AS valore_ordine,
                {number_of("totale_preventivo_commerciale_raw")} AS totale_preventivo_commerciale,
-               row_number() OVER (PARTITION BY {group} ORDER BY file_name, line_no) = 1 AS is_leading
+               row_number() OVER (PARTITION BY {group} ORDER BY file_name, line_no) = 1
+                   AS is_leading
         FROM {table})"""
 
 
@@ -98,7 +100,8 @@ ARCHIVED = f"""(
 EXPORTS = f"""(
     SELECT client_id, object_key, tenant_folder, file_name, f.body, drive_statuses,
            export_root || '/' || file_name AS export_key,
-           'historical_clean_data/' || tenant_folder || '/2024_01_02_15/' || file_name AS history_key,
+           'historical_clean_data/' || tenant_folder || '/2024_01_02_15/' || file_name
+               AS history_key,
            coalesce(drive_statuses[1] IN (200, 201), false) AS delivered
     FROM {FILES} f JOIN tenants ON tenant_folder = lower(client_id)
     JOIN clean_objects USING (object_key)

@@ -157,7 +157,8 @@ def stamp_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAMP_LINEAGE_SQL = """
-    SELECT *, client_id AS client_id_fk, '2024-01-02' AS processed_date FROM sales_and_accounting_raw
+    SELECT *, client_id AS client_id_fk, '2024-01-02' AS processed_date
+    FROM sales_and_accounting_raw
 """
 
 
@@ -212,7 +213,8 @@ DERIVE_TABLE_NAMES_SQL = f"""
 def route_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each landed file would be archived and staged."""
     landed = routing.landed_files(read_table(spark, data_dir, "raw_objects"))
-    return routing.route_raw_keys(landed, RUN_TIME).select("object_key", "history_key", "catalog_key")
+    routed = routing.route_raw_keys(landed, RUN_TIME)
+    return routed.select("object_key", "history_key", "catalog_key")
 
 
 ROUTE_RAW_KEYS_SQL = f"SELECT object_key, history_key, catalog_key FROM {sql.LANDED}"
@@ -287,12 +289,14 @@ def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals that an upload logs. Only a batch that landed in full has a flagged file."""
     tables, raw = TableFolder(spark, data_dir), WorkingCopy(spark)
     upload.land_files(tables.outbox(), raw, RUN_TIME, tables.gateway, clear_outbox=False)
-    return ArrivalLog(raw).read().select("s3", "gestionale", "file_name", "last_file", "upload_bytes")
+    arrivals = ArrivalLog(raw).read()
+    return arrivals.select("s3", "gestionale", "file_name", "last_file", "upload_bytes")
 
 
 LAND_FILES_SQL = f"""
     SELECT client_id AS s3, source_system AS gestionale, file_name,
-           IF(count(*) OVER (PARTITION BY client_id, source_system ORDER BY file_name) = total_files,
+           IF(count(*) OVER (PARTITION BY client_id, source_system ORDER BY file_name)
+               = total_files,
               'True', 'False') AS last_file,
            octet_length(body) AS upload_bytes
     FROM {sql.OUTBOX} WHERE outcome = 'landed'

@@ -12,7 +12,7 @@ from ledgerlake.operators.routing import clean_files
 from ledgerlake.plans import compaction
 from ledgerlake.plans.retention import expire_history
 from ledgerlake.queries.sql_parts import FILES, LANDED
-from ledgerlake.queries.tables import RUN_TIME, TableFolder, read_table
+from ledgerlake.queries.tables import RUN_TIME, TableFolder
 from ledgerlake.reports import contents, inventory
 from ledgerlake.sources import parquet_files
 from ledgerlake.sources.store import WorkingCopy
@@ -123,7 +123,7 @@ TENANT_ISOLATION_AUDIT_SQL = """
 
 def validate_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each clean Parquet file is fit to be exported."""
-    files = clean_files(read_table(spark, data_dir, "clean_objects"))
+    files = clean_files(TableFolder(spark, data_dir).objects("clean_objects"))
     files = files.where(F.col("file_name").endswith(".parquet"))
     return contents.validate_clean_files(parquet_files.decode_bodies(files, clean_schema()))
 

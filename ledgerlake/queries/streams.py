@@ -9,7 +9,13 @@ from ledgerlake.operators.cleaning import ORDER_ID, ORDER_TABLE, QUOTE, VALUE
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.plans.workflow import clean_and_export
 from ledgerlake.queries.delivery import lake_around
-from ledgerlake.queries.sql_parts import CLEAN_FLOATS, LANDED, PARSED_HISTORY, PARSED_ORDERS, REQUESTS
+from ledgerlake.queries.sql_parts import (
+    CLEAN_FLOATS,
+    LANDED,
+    PARSED_HISTORY,
+    PARSED_ORDERS,
+    REQUESTS,
+)
 from ledgerlake.queries.tables import RUN_TIME, TableFolder
 from ledgerlake.scratch import new_path
 from ledgerlake.sources.manifest import Manifest
@@ -41,7 +47,8 @@ def stream_triggered_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_TRIGGERED_WORKFLOW_SQL = f"""
     SELECT request_id, client_id, received_at, coalesce(kept, 0) AS exported_rows
     FROM {REQUESTS}
-    LEFT JOIN (SELECT client_id, count(*) AS kept FROM {CLEAN_FLOATS} GROUP BY ALL) USING (client_id)
+    LEFT JOIN (SELECT client_id, count(*) AS kept FROM {CLEAN_FLOATS} GROUP BY ALL)
+        USING (client_id)
     WHERE is_trigger
 """
 

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables, offered in the forms that the jobs read: files, streams, databases."""
+"""A folder of Parquet tables in the forms that the jobs read: files, streams and databases."""
 
 from __future__ import annotations
 
@@ -104,11 +104,17 @@ class TableFolder:
             "sha2(body, 256) AS checksum",
         )
 
+    def objects(self, name: str) -> DataFrame:
+        """A table of objects, spread over all cores if it is stored in too few pieces for that."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        is_narrow = rows.rdd.getNumPartitions() <= cores
+        return rows.repartition(cores, "object_key") if is_narrow else rows
+
     def store(self, name: str) -> WorkingCopy:
         """A table of objects as files in a new working copy."""
         store = WorkingCopy(self.spark, name)
         is_file = ~F.col("object_key").endswith("/")
-        store.put(self.table(name).withColumn("body", F.when(is_file, F.col("body"))))
+        store.put(self.objects(name).withColumn("body", F.when(is_file, F.col("body"))))
         return store
 
     def outbox(self) -> WorkingCopy:

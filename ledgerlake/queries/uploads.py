@@ -35,7 +35,7 @@ UPLOAD_OUTBOX_FILES_SQL = f"""
 
 
 def route_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every upload request: its status, its landing key and whether it starts a run."""
+    """Every upload request's status and landing key, and whether it starts a run."""
     requests = validate_ingest_requests(read_table(spark, data_dir, "ingest_requests"))
     routed = route_landing_keys(requests).select(
         "request_id",
@@ -101,7 +101,8 @@ UNRECOVERED_UPLOADS_SQL = f"""
            last(upload_status ORDER BY received_at, request_id) AS last_status,
            max(received_at) FILTER (is_stored) AS last_success_at
     FROM (SELECT *, bool_or(is_stored) OVER (PARTITION BY client_id, source_system, file_name
-                                             ORDER BY received_at DESC, request_id DESC) AS made_good
+                                             ORDER BY received_at DESC, request_id DESC)
+                                                 AS made_good
           FROM {REQUESTS} WHERE accepted)
     GROUP BY ALL HAVING failed_tries > 0
 """

@@ -55,7 +55,7 @@ def header_drift_report(blocks: DataFrame) -> DataFrame:
 
 
 def validate_clean_files(decoded: DataFrame) -> DataFrame:
-    """A ``verdict`` on each clean file, from the files as ``sources.parquet_files`` decodes them."""
+    """A ``verdict`` on each clean file, as ``sources.parquet_files`` has decoded it."""
     folder = keys.segment(F.col("object_key"), 2)
     is_row = F.col("is_row")
     files = file_findings(

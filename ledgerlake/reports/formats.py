@@ -83,10 +83,10 @@ def _examine_blocks(blocks: DataFrame) -> DataFrame:
 def classify_formats(blocks: DataFrame) -> DataFrame:
     """Describe each file whose ``blocks`` come from ``sources.unpacking``.
 
-    ``format`` is ``csv``, ``json``, ``jsonl``, ``xml``, ``text``, a known binary format, ``binary``,
-    ``empty``, or ``damaged`` if it can't be unpacked. For CSV, the ``separator`` is the one that
-    gives the greatest share of all records, the ``consistency``, as many fields as the first.
-    ``fits_raw_dialect`` says whether the catalog can take the file as it is.
+    ``format`` is ``csv``, ``json``, ``jsonl``, ``xml``, ``text``, a known binary format,
+    ``binary``, ``empty``, or ``damaged`` if it can't be unpacked. For CSV, the ``separator`` is the
+    one that gives the greatest share of all records, the ``consistency``, as many fields as the
+    first. ``fits_raw_dialect`` says whether the catalog can take the file as it is.
     """
     traits = ("compression", "wide_encoding", "error", "signature", "has_bom")
     traits += ("not_utf8", "not_text", "not_json_lines")
@@ -109,7 +109,9 @@ def classify_formats(blocks: DataFrame) -> DataFrame:
     )
     splits = (F.array_size("first") > 1) & (F.col("consistency") >= _MIN_CONSISTENCY)
     preference = -F.array_position(F.lit(list(SEPARATORS)), F.col("separator"))
-    reading = F.struct("consistency", preference.alias("preference"), "separator", "first", "records")
+    reading = F.struct(
+        "consistency", preference.alias("preference"), "separator", "first", "records"
+    )
     files = per_separator.groupBy("object_key").agg(
         *any_block, F.max(F.when(splits, reading)).alias("best"), F.max("records").alias("lines")
     )

@@ -29,7 +29,7 @@ def locate_all(raw_objects: DataFrame, clean_objects: DataFrame) -> DataFrame:
 
 
 def lake_manifest(raw: Store, clean: Store) -> DataFrame:
-    """``locate_all`` for the stores as they are now. Every file is read for its MD5 ``checksum``."""
+    """``locate_all`` for the stores as they are now, reading each file for its MD5."""
 
     def inventory(store: Store) -> DataFrame:
         return store.with_md5(store.list_files().spread("object_key"), checksum="object_key")

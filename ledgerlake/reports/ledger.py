@@ -103,7 +103,7 @@ def order_ledger_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFram
 
 
 def monthly_account_balances(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The trial balance: debits, credits and closing balance per account and month with postings."""
+    """The trial balance: debits, credits and closing balance per account and active month."""
     month = F.substring_index(F.col("posting_date").cast("string"), "-", 2)
     so_far = Window.partitionBy(*_ACCOUNT).orderBy("posting_month")
     return (

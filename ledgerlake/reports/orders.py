@@ -60,7 +60,9 @@ def order_quote_variance(orders: DataFrame) -> DataFrame:
     }
     histogram = materialize(
         orders.groupBy("client_id", "bin").agg(
-            F.count("*").alias("row_count"), *(figure.alias(name) for name, figure in figures.items())
+            F.count("*").alias("row_count"), *(
+                figure.alias(name) for name, figure in figures.items()
+            )
         )
     )
     tenants = histogram.groupBy("client_id").agg(*(F.sum(name).alias(name) for name in figures))

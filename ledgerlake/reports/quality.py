@@ -93,7 +93,9 @@ def order_rule_report(
         .groupBy("client_id")
         .agg(*(F.sum(name).alias(name) for name in ["checked_rows", *names]))
         .unpivot(["client_id", "checked_rows"], names, "rule_name", "passed")
-        .selectExpr("client_id", "rule_name", "checked_rows", "checked_rows - passed AS failed_rows")
+        .selectExpr(
+            "client_id", "rule_name", "checked_rows", "checked_rows - passed AS failed_rows"
+        )
     )
 
 
@@ -110,7 +112,7 @@ def amount_format_profile(
 
 
 def raw_column_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """Nulls, blanks, distinct values, longest and most frequent value per tenant and text column."""
+    """Nulls, blanks, distinct values, longest and most frequent value per tenant and column."""
     value, rows = F.col("value"), F.col("rows")
     frequencies = (
         raw.unpivot("client_id", list(columns), "column_name", "value")
@@ -130,7 +132,7 @@ def raw_column_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) ->
 
 
 def duplicate_order_ids(orders: DataFrame) -> DataFrame:
-    """Clean orders that occur more than once, once padding, case and a ``.0`` ending are ignored."""
+    """Clean orders whose id occurs more than once, ignoring padding, case and a ``.0`` ending."""
     order_key = F.regexp_replace(fold_code(F.col(ORDER_ID)), r"\.0\z", "")
     return (
         orders.withColumn("order_key", computed_first(order_key))

@@ -56,7 +56,7 @@ def premature_triggers(log: DataFrame) -> DataFrame:
 
 
 def unrecovered_uploads(log: DataFrame) -> DataFrame:
-    """The files whose latest upload failed, with the tries that have failed since the last success."""
+    """The files whose latest upload failed, with the tries made since the last success."""
     file = [*BATCH, "file_name"]
     position = F.struct(*REQUEST_ORDER)
     # Repeated log rows can't change a maximum, so only the failures have to be made distinct.
@@ -92,7 +92,7 @@ def tenant_freshness(
     run_ts: datetime,
     patience: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """When each tenant last uploaded, triggered a run and got clean files, and whether it is stale."""
+    """When each tenant last uploaded, triggered a run and got clean files, and if it is stale."""
     requests = (
         validate_ingest_requests(log)
         .groupBy(F.col("s3").alias("client_id"))

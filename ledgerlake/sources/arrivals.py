@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -38,11 +39,13 @@ class ArrivalLog:
             F.col("size_bytes").alias("upload_bytes"),
         )
         identified = entries.select(F.xxhash64(*entries.columns).alias("request_id"), "*")
-        identified.write.parquet(self._raw.tree.uri(_FOLDER), mode="append")
+        # A folder per write lets any number of uploaders log at the same time.
+        identified.write.parquet(self._raw.tree.uri(f"{_FOLDER}{uuid.uuid4().hex}/"))
 
     def read(self) -> DataFrame:
         return self._raw.read_parquet(_FOLDER, REQUEST_SCHEMA)
 
     def stream(self) -> DataFrame:
         self._raw.tree.make_folder(_FOLDER)
-        return self._raw.spark.readStream.schema(REQUEST_SCHEMA).parquet(self._raw.pattern(_FOLDER))
+        reader = self._raw.spark.readStream.schema(REQUEST_SCHEMA)
+        return reader.parquet(self._raw.pattern(_FOLDER), recursiveFileLookup=True)

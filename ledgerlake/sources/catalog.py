@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys
+from ledgerlake.operators.cleaning import ORDER_TABLE, RAW_COLUMNS
 from ledgerlake.operators.csv_records import describe_columns, read_records
 from ledgerlake.operators.routing import raw_zone_files
 from ledgerlake.operators.tenants import Tenants, tenant_ids
+from ledgerlake.scratch import measure
 from ledgerlake.sources.csv_blocks import read_blocks
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.raw_csv import schema_of, typed_rows
@@ -18,6 +21,8 @@ from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.zones import list_zones
 
+log = logging.getLogger(__name__)
+
 _ENTRY = ["client_id", "table_name"]
 _SCHEMA = (
     "client_id string, table_name string, location string, column_name string, position int, "
@@ -97,6 +102,20 @@ class RawCatalog:
         line_no = F.col("record_no").alias("line_no")
         return records.select("client_id", "file_name", line_no, "malformed", *columns)
 
+    def raw_orders(
+        self, tenants: Tenants = None, columns: Sequence[str] = RAW_COLUMNS
+    ) -> DataFrame:
+        """The well-formed records of the order tables, as cleaning and the reports take them.
+
+        They are parsed once into a written table, because those read their input more than once.
+        """
+        records, totals = measure(
+            self.read(ORDER_TABLE, columns, tenants), skipped=F.count_if("malformed")
+        )
+        if totals["skipped"]:
+            log.warning("%(skipped)d records with a wrong number of fields were skipped", totals)
+        return records.where("NOT malformed").drop("malformed")
+
     def table(self, client_id: str, table: str, infer: bool = False) -> DataFrame:
         """One tenant's table with all its columns, as text or in their inferred types."""
         is_entry = (F.col("client_id") == client_id) & (F.col("table_name") == table)

@@ -63,7 +63,7 @@ def _read_chunk(tree: FileTree, key: str, chunk: int, size: int) -> tuple[int, b
 
 
 def _scan(text: Column) -> Column:
-    """How many ``records`` a text has, the ``first_end`` of the first, and if the last is ``open``."""
+    """How many ``records`` a text has, where the first ends, and if the last is ``open``."""
 
     def summary(records: Column) -> Column:
         first, last = F.get(records, 0), F.try_element_at(records, F.lit(-1))
@@ -80,7 +80,9 @@ def _scan(text: Column) -> Column:
 def _summarize_chunks(store: Store, files: Manifest, size: int) -> DataFrame:
     """Scan each chunk as if it began outside quotes, and as if it began inside."""
     tree = store.tree
-    numbered = files.files.withColumn("_chunk", F.expr(f"explode(sequence(0, size_bytes DIV {size}))"))
+    numbered = files.files.withColumn(
+        "_chunk", F.expr(f"explode(sequence(0, size_bytes DIV {size}))")
+    )
     chunks = for_each_file(
         files.with_files(numbered).spread("object_key", "_chunk"),
         lambda key, chunk: _read_chunk(tree, key, chunk, size),

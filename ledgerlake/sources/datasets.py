@@ -12,6 +12,7 @@ finds the rows of two finished runs together, and no file has to be deleted.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from typing import NamedTuple, Protocol
 
@@ -33,6 +34,7 @@ MAX_ROWS_PER_FILE = 10_000_000
 STAGING_COLUMN = "staged_dataset"
 
 MOVES_SCHEMA = "dataset string, staged_key string, object_key string, size_bytes bigint"
+_DIGITS = 7
 _STAGING_FOLDER = f"{INTERNAL_FOLDER}staging/"
 
 
@@ -87,6 +89,10 @@ class ParquetParts:
 PARQUET = ParquetParts()
 
 
+def _part_key(prefix: str, number: int, suffix: str) -> str:
+    return f"{prefix}{number:0{_DIGITS}d}{suffix}"
+
+
 def _staging_name() -> Column:
     """A number for each dataset: a safe folder name, and quicker to shuffle and sort than text."""
     return F.xxhash64("dataset").alias(STAGING_COLUMN)
@@ -97,7 +103,9 @@ def _with_staging_names(datasets: DataFrame) -> DataFrame:
     named = datasets.select("dataset", "prefix", _staging_name())
     is_alone = F.count("*").over(Window.partitionBy(STAGING_COLUMN)) == 1
     problem = F.concat(F.lit("not a dataset of its own: "), "dataset")
-    return named.withColumn("prefix", F.when(is_alone, F.col("prefix")).otherwise(F.raise_error(problem)))
+    return named.withColumn(
+        "prefix", F.when(is_alone, F.col("prefix")).otherwise(F.raise_error(problem))
+    )
 
 
 def _arrange(rows: DataFrame, layout: RowLayout) -> DataFrame:
@@ -132,15 +140,16 @@ def stage_parts(
     staged_folder = f"{_STAGING_FOLDER}{staging.name}/parts/{STAGING_COLUMN}="
     schema = to_arrow_schema(StructType.fromDDL(MOVES_SCHEMA))
 
-    def moves(dataset: str, prefix: str, name: str) -> Iterator[tuple]:
+    def moves(dataset: str, prefix: str, name: int) -> Iterator[tuple]:
         staged = [part for part in tree.children(f"{staged_folder}{name}/") if "/part-" in part.key]
-        fresh = {f"{prefix}{number:07d}{suffix}": part for number, part in enumerate(sorted(staged))}
+        fresh = {_part_key(prefix, n, suffix): part for n, part in enumerate(sorted(staged))}
+        is_own = re.compile(rf"{re.escape(prefix)}(.*-)?\d{{{_DIGITS},}}{re.escape(suffix)}")
         neighbours = tree.children(prefix[: prefix.rfind("/") + 1])
-        names = {key for key, size, _ in neighbours if key.startswith(prefix) and size is not None}
+        earlier = {entry.key for entry in neighbours if is_own.fullmatch(entry.key)}
         if always_present:
-            names.add(f"{prefix}{0:07d}{suffix}")
+            earlier.add(_part_key(prefix, 0, suffix))
         yield from ((dataset, part.key, key, part.size_bytes) for key, part in fresh.items())
-        yield from ((dataset, None, key, 0) for key in names - fresh.keys())
+        yield from ((dataset, None, key, 0) for key in earlier - fresh.keys())
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,9 +193,9 @@ def write_datasets(
 ) -> tuple[DataFrame, int]:
     """Replace each of ``datasets`` by its ``rows``.
 
-    ``datasets`` has one row per ``dataset`` with the ``prefix`` that its keys start with; it owns
-    every file whose key does. ``rows`` names its dataset in a column ``dataset``, which isn't
-    written.
+    ``datasets`` has one row per ``dataset`` with the ``prefix`` of its keys. It owns the numbered
+    parts under that prefix, with or without a label, and no other file. ``rows`` names its dataset
+    in a column ``dataset``, which isn't written.
 
     Returns a table of the parts (``dataset``, ``object_key``, ``size_bytes``, ``row_count``) and
     the number of rows in all of them, as far as the format records it.

@@ -58,7 +58,9 @@ class Database:
         readers: int = DEFAULT_READERS,
     ):
         self.spark, self.url, self.readers = spark, url, readers
-        self._properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **(properties or {})}
+        self._properties = {
+            "fetchsize": "10000", "preferTimestampNTZ": "true", **(properties or {})
+        }
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:

@@ -62,8 +62,10 @@ def _decode(files: DataFrame, tree: FileTree | None, schema: str, with_rows: boo
 
     def decode(key: str, share: int, shares: int, body: bytes | None) -> Iterator[pa.RecordBatch]:
         found = {"object_key": key, "is_row": False, "row_count": 0, "convertible": True}
+        # A store that can't be reached says nothing about the file, so that fails the task.
+        source = tree.open(key) if tree else pa.BufferReader(body)
         try:
-            with tree.open(key) if tree else pa.BufferReader(body) as source:
+            with source:
                 file = pq.ParquetFile(source)
                 found["exact_schema"] = _signature(file.schema_arrow) == _signature(wanted)
                 groups = range(share, file.num_row_groups, shares)

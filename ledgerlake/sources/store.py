@@ -81,9 +81,10 @@ class Store:
     ) -> Manifest:
         """List ``object_key``, ``size_bytes``, ``last_modified`` and ``version`` of every file.
 
-        The walk starts from the keys in the first column of ``folders``, or from the root. A missing
-        folder is empty. ``levels`` limits the folders entered: ``(None, ["raw_data"])`` lists what
-        is under ``*/raw_data/``. It runs on the executors and fans out when a tree is large.
+        The walk starts from the keys in the first column of ``folders``, or from the root. A
+        missing folder is empty. ``levels`` limits the folders entered: ``(None, ["raw_data"])``
+        lists what is under ``*/raw_data/``. It runs on the executors and fans out when a tree is
+        large.
         """
         listing = self._list_all(folders, levels, recursive)
         return listing.with_files(self._without_retired(listing.files))

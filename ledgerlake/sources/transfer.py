@@ -48,7 +48,7 @@ def copy_files(plan: Manifest, source: Store, target: Store, keep_going: bool =
 
 
 def compare_files(pairs: Manifest, store: Store, other_store: Store, other_key: str) -> DataFrame:
-    """Add whether ``object_key`` has the ``same`` bytes as ``other_key``; null if that is absent."""
+    """Add if ``object_key`` has the ``same`` bytes as ``other_key``; null if that is absent."""
     tree, other_tree = store.tree, other_store.tree
 
     def same(key: str, other: str | None) -> tuple[bool | None]:

@@ -44,8 +44,8 @@ def _without_first_lines(rows: DataFrame) -> DataFrame:
 class CleanOrderStream:
     """Appends every valid row to the clean zone exactly once, with the file and line it came from.
 
-    A batch's files are named after its number, so a replayed batch replaces itself. Each stream that
-    writes to a store, and each fresh start from a new checkpoint, needs a ``name`` of its own.
+    A batch's files are named after its number, so a replayed batch replaces itself. Each stream
+    that writes to a store, and each fresh start from a new checkpoint, needs a ``name`` of its own.
     """
 
     def __init__(self, clean: Store, name: str = "stream", clock: Callable[[], datetime] = now):

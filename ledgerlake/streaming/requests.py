@@ -50,7 +50,9 @@ class HourlyIngestHealth:
             "client_id string, hour_start timestamp_ntz, requests bigint, rejected bigint, "
             "triggers bigint, failed_uploads bigint, stored_bytes bigint"
         )
-        self._table = StoredTable(store, "hourly_ingest_health", schema, ["client_id", "hour_start"])
+        self._table = StoredTable(
+            store, "hourly_ingest_health", schema, ["client_id", "hour_start"]
+        )
 
     def start(
         self,
@@ -61,8 +63,8 @@ class HourlyIngestHealth:
     ) -> StreamingQuery:
         """Count each request once, in its own hour, however late or often it arrives.
 
-        That takes an entry of state per request. ``max_lateness``, such as ``"30 days"``, bounds the
-        state, at the price of ignoring requests that are later still.
+        That takes an entry of state per request. ``max_lateness``, such as ``"30 days"``, bounds
+        the state, at the price of ignoring requests that are later still.
         """
         requests = validate_ingest_requests(requests)
         requests = requests.withColumn("instant", to_instant(F.col("received_at")))
@@ -105,7 +107,9 @@ class OpenBatches:
         )
         self._requests = StoredTable(store, "open_requests", schema, ["request_id"])
 
-    def start(self, requests: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         return micro_batches.start(requests, self.write, checkpoint, every)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:

@@ -29,8 +29,10 @@ class StagedFiles:
         self._raw = raw
         self._table = StoredTable(raw, "staged_files", schema, ["catalog_key"])
 
-    def start(self, arrivals: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """``arrivals`` announces objects by ``object_key``, ``last_modified`` and ``size_bytes``."""
+    def start(
+        self, arrivals: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
+        """``arrivals`` has each object's ``object_key``, ``last_modified`` and ``size_bytes``."""
         catalog_key = keys.catalog_key(F.col("client_id"), F.col("file_name"))
         upload = F.struct("last_modified", "object_key", "client_id", "size_bytes")
         newest = (

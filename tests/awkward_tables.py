@@ -21,8 +21,9 @@ from tests.support import ORDER_HEADER, RUN, clean_table, parquet_bytes
 
 TENANTS = ["Acme", "Acme2", "Beta", "BETA", "007", "Città 1%", "a_b", "stranger"]
 ORDER_IDS = [None, "", " ", "1", "01", "1.0", " 1 ", "a", "A", "a.0.0", " idcommessa ", "2", "3"]
+READABLE = ["12,50", "12.5", " 12,5\t", "7", "7,00", "1234567,89", ",5", "5,", "+7,0", "1e3"]
 AMOUNTS = [
-    *("12,50", "12.5", " 12,5\t", "7", "7,00", "1234567,89", ",5", "5,", "+7,0", "1e3", "2,5E+2") * 3,
+    *[*READABLE, "2,5E+2"] * 3,
     *(None, "", " ", "\x0b", "0", "-0,001", "-5", "0,004", "0,005", "0,125", "1e-50", "1e39"),
     *("9999999999999999,99", "9999999999999999,995", "NaN", "-nan", "inf", "-Infinity", "12,5f"),
     *("0x1p3", "1_000", "\N{ARABIC-INDIC DIGIT FIVE}", "1.234,56", "1,234.5", "1.234.567", "n/d"),
@@ -51,10 +52,13 @@ BODIES = [
     f"\N{BYTE ORDER MARK}{ORDER_HEADER}J;1;1\r\n\r\n007;12,5;x\r\n8;NaN;\r\n9;-1;1".encode(),
     f'{ORDER_HEADER}short;1\n"a;""b""\r\nc";" 3,5 ";1e3\n5" pipe;2;"x"y\n1;2;3;4\n;7;\n'.encode(),
     b'\xef\xbb\xbf"note";valore_ordine_raw;Note\ncitt\xe0;4;other\n \n"";5;\n"open;6;\n7;8;9\n',
-    b"ID;id;flag;day;at\n1;1.5;True;2024-02-29;2023-01-01 23:59:59.5\n-2;;False;;2023-01-01 00:00:00\n",
+    b"ID;id;flag;day;at\n1;1.5;True;2024-02-29;2023-01-01 23:59:59.5\n"
+    b"-2;;False;;2023-01-01 00:00:00\n",
     b"id;flag;day;at\n007;true;2023-02-29;2023-01-01 24:00:00\n",
-    f"{LEDGER_HEADER}1.5;1;2.0;2023-01-01\n;2.0;;\n1.555;3;;\n1;;;\n1;4; 5;\n1;5;;2023-02-30\n".encode(),
-    f"{LEDGER_HEADER}-0.5;9223372036854775807;-1;\n1;9223372036854775808;;\n1;6\n1,5;7;;\n".encode(),
+    f"{LEDGER_HEADER}1.5;1;2.0;2023-01-01\n;2.0;;\n1.555;3;;\n1;;;\n"
+    "1;4; 5;\n1;5;;2023-02-30\n".encode(),
+    f"{LEDGER_HEADER}-0.5;9223372036854775807;-1;\n1;9223372036854775808;;\n"
+    "1;6\n1,5;7;;\n".encode(),
 ]
 
 
@@ -80,6 +84,9 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
     def draw(*choices) -> tuple:
         return tuple(rng.choice(options) for options in choices)
 
+    def twice(count: int, *choices) -> list[tuple]:
+        return [draw(*choices) for _ in range(count)] * 2
+
     def some(count: int, *choices) -> list[tuple]:
         return rng.sample(list(product(*choices)), count)
 
@@ -87,7 +94,9 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
     files = ["a", "B", "\uffee", "\U0001f600"]
     sources = ["erp", "erp/raw_data", "crm%2F"]
     raw_folders = [f"raw_data/{source}" for source in sources] + ["raw_data", "raw_data_old/erp"]
-    raw_folders += [f"historical_raw_data/{hour}" for hour in [*HOURS, "latest", f"{HOURS[0]}/deep"]]
+    raw_folders += [
+        f"historical_raw_data/{hour}" for hour in [*HOURS, "latest", f"{HOURS[0]}/deep"]
+    ]
     raw_keys = [
         "/".join(key) for key in some(330, TENANTS, [*raw_folders, "data_catalog/old"], FILE_NAMES)
     ]
@@ -152,9 +161,8 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
             )
             for key in some(200, [-(2**63), *range(30), 10**12, 2**63 - 1], TENANTS)
         ],
-        "complex_table": [draw(ids, TENANTS, ids, TEXTS, [None, RUN.date()], MONEY) for _ in range(40)]
-        * 2,
-        "simple_table": [draw(ids, TENANTS, TEXTS, [None, 0.1, 1e22], TIMES) for _ in range(40)] * 2,
+        "complex_table": twice(40, ids, TENANTS, ids, TEXTS, [None, RUN.date()], MONEY),
+        "simple_table": twice(40, ids, TENANTS, TEXTS, [None, 0.1, 1e22], TIMES),
         "outbox_files": [
             (
                 *key,

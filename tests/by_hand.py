@@ -23,6 +23,7 @@ ORDERS = "sales_and_accounting_raw"
 ORDER_COLUMNS = ["idcommessa", "valore_ordine_raw", "totale_preventivo_commerciale_raw"]
 ORDER_COLUMNS += ["customer_code", "order_date_raw", "note"]
 NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+TOO_LARGE = Decimal("9999999999999999.995")
 WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
@@ -38,7 +39,7 @@ def to_float(text: str | None) -> float | None:
 
 def to_cents(text: str | None) -> Decimal | None:
     text = (text or "").replace(",", ".").strip(WHITE_SPACE)
-    if not re.fullmatch(NUMBER, text) or Decimal(text).copy_abs() >= Decimal("9999999999999999.995"):
+    if not re.fullmatch(NUMBER, text) or Decimal(text).copy_abs() >= TOO_LARGE:
         return None
     return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
@@ -121,7 +122,9 @@ def _type_of(values: list[str]) -> str:
         "date": to_day,
         "timestamp": _is_timestamp,
     }
-    return next((name for name, fits in tests.items() if values and all(map(fits, values))), "string")
+    return next(
+        (name for name, fits in tests.items() if values and all(map(fits, values))), "string"
+    )
 
 
 def _catalog(data_dir: Path):
@@ -133,7 +136,9 @@ def _catalog(data_dir: Path):
                 places[name].append(place)
                 values[name] += [record[place] for record in file.good if record[place]]
         rows = sum(len(file.good) for file in files)
-        for ordinal, name in enumerate(sorted(places, key=lambda name: (min(places[name]), name)), 1):
+        for ordinal, name in enumerate(
+            sorted(places, key=lambda name: (min(places[name]), name)), 1
+        ):
             yield entry, ordinal, name, len(places[name]), rows, values[name]
 
 
@@ -217,8 +222,9 @@ def header_drift_report(data_dir: Path):
         usual = min(counts, key=lambda header: (-counts[header], ";".join(header)))
         for file in files:
             if tuple(file.header) != usual:
-                added, missing = set(file.header) - set(usual), set(usual) - set(file.header)
-                yield file.key, file.client, table, ";".join(sorted(added)), ";".join(sorted(missing))
+                added = ";".join(sorted(set(file.header) - set(usual)))
+                missing = ";".join(sorted(set(usual) - set(file.header)))
+                yield file.key, file.client, table, added, missing
 
 
 def _cleaned(files: list[CsvFile], client: str):
@@ -246,7 +252,9 @@ def _uploads(data_dir: Path):
             lands = answered and row["body"] is not None and row["file_name"] != ""
             complete[batch] = complete.get(batch, True) and lands
             if lands:
-                files.append(CsvFile(f"{batch[0]}/raw_data/{batch[1]}/{row['file_name']}", row["body"]))
+                files.append(
+                    CsvFile(f"{batch[0]}/raw_data/{batch[1]}/{row['file_name']}", row["body"])
+                )
     for client in {client for client, _ in complete}:
         batches = sum(whole for (owner, _), whole in complete.items() if owner == client)
         exported = len(list(_cleaned(files, client))) if batches else 0
@@ -254,7 +262,9 @@ def _uploads(data_dir: Path):
 
 
 def upload_to_export_run(data_dir: Path):
-    return [(client, files, batches > 0, rows) for client, files, batches, rows in _uploads(data_dir)]
+    return [
+        (client, files, batches > 0, rows) for client, files, batches, rows in _uploads(data_dir)
+    ]
 
 
 def process_completed_batches(data_dir: Path):
@@ -280,7 +290,9 @@ def validate_clean_files(data_dir: Path):
         elif [(field.name, field.type) for field in table.schema] != wanted:
             yield key, folder, table.num_rows, None, None, "wrong_schema"
         else:
-            invalid = sum(value is None or value <= 0 for value in table["valore_ordine"].to_pylist())
+            invalid = sum(
+                value is None or value <= 0 for value in table["valore_ordine"].to_pylist()
+            )
             owners = table["client_id_fk"].to_pylist()
             foreign = sum(owner is None or owner.lower() != folder for owner in owners)
             verdict = "foreign_rows" if foreign else "invalid_rows" if invalid else "ok"

@@ -16,9 +16,11 @@ from tests import awkward_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "4",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
@@ -42,7 +44,7 @@ def awkward_dir(spark, tmp_path_factory) -> Path:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> Path:
     return request.getfixturevalue(request.param)
 

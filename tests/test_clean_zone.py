@@ -36,7 +36,7 @@ from tests.support import (
 
 @pytest.fixture
 def orders(frame):
-    """Raw orders from each tenant's values. The value is also the id, and a junk row comes first."""
+    """Raw orders from each tenant's values, which are also the ids. A junk row comes first."""
 
     def build(**values: list[str]):
         rows = [
@@ -107,7 +107,9 @@ def test_redoing_one_snapshot_leaves_the_others(orders, store):
         return orders(**values).withColumn("snapshot_hour", F.lit(hour))
 
     first, second = "2023_01_01_00", "2023_01_02_00"
-    backfill_clean_history(snapshot(first, t=["1"]).union(snapshot(second, t=["2"], T=["3"])), store)
+    backfill_clean_history(
+        snapshot(first, t=["1"]).union(snapshot(second, t=["2"], T=["3"])), store
+    )
     backfill_clean_history(snapshot(second, t=["4"]), store)
     assert _owned(store, f"historical_clean_data/t/{first}/") == bag([("t", "1")])
     assert _owned(store, f"historical_clean_data/t/{second}/") == bag([("T", "3"), ("t", "4")])
@@ -132,7 +134,12 @@ def test_snapshots_merge_in_any_order_and_any_number_of_times(spark, awkward_dir
 
 @pytest.mark.parametrize(
     "stop",
-    [(StoredTable, "replace"), (compaction, "publish_parts"), (Store, "retire"), (StoredTable, "note")],
+    [
+        (StoredTable, "replace"),
+        (compaction, "publish_parts"),
+        (Store, "retire"),
+        (StoredTable, "note"),
+    ],
     ids=lambda stop: stop[1],
 )
 def test_a_stopped_compaction_neither_loses_nor_doubles_rows(store, stop):

@@ -14,8 +14,10 @@ ORDERS = "sales_and_accounting_raw"
 
 @pytest.fixture
 def run(spark, frame, tmp_path):
-    """Runs a command line, in which ``+name`` is short for ``--name`` with a folder of that name."""
-    registry = frame([("T", "erp", "out")], "client_id string, source_system string, export_root string")
+    """Runs a command line. ``+name`` is short for ``--name`` with a folder of that name."""
+    registry = frame(
+        [("T", "erp", "out")], "client_id string, source_system string, export_root string"
+    )
     registry.write.parquet(str(tmp_path / "registry"))
 
     def command(line: str, *more: str) -> list[dict]:
@@ -48,7 +50,9 @@ def test_a_lake_is_run_step_by_step(run, new_store, tmp_path):
     assert run("merge-orders +raw +clean")[0]["first_seen_hour"] == HOUR
     assert run("compact +clean") == run("removal-list", f"--store={tmp_path}/clean") == []
     assert [old["snapshot_hour"] for old in run("expire +raw +clean") if old["expired"]] == [HOUR]
-    assert any(HOUR in file["object_key"] for file in run("removal-list", f"--store={tmp_path}/raw"))
+    assert any(
+        HOUR in file["object_key"] for file in run("removal-list", f"--store={tmp_path}/raw")
+    )
     assert len({file["zone_name"] for file in run("inventory +raw +clean")}) == 5
     assert [part["row_count"] for part in run("backfill +raw +clean")] == [1]
     assert parquet_rows(new_store("drive"), "out/", "IDCOMMESSA") == bag("a")
@@ -59,7 +63,8 @@ def test_orders_go_from_a_database_to_the_drive(run, new_store, frame, configure
     configure(f"{SETTINGS_PREFIX}url", url)
     frame(
         [("T", 1, "junk", "1", RUN), ("T", 2, "a", "2,5", RUN)],
-        "client_id string, id int, idcommessa string, valore_ordine_raw string, updated_at timestamp_ntz",
+        "client_id string, id int, idcommessa string, valore_ordine_raw string, "
+        "updated_at timestamp_ntz",
     ).coalesce(1).write.jdbc(url, "job_orders")
 
     assert run("extract +output --extracts job_orders:id")[0]["row_count"] == 2
@@ -67,7 +72,8 @@ def test_orders_go_from_a_database_to_the_drive(run, new_store, frame, configure
     assert len(run("extract-changes +raw --table job_orders --key id")) == 2
     run("extract-and-land +raw +registry --extracts", f"{ORDERS}=SELECT * FROM job_orders")
     assert run("workflow +raw +clean +drive +registry")[0]["rows_valid"] == 1
-    assert parquet_rows(new_store("drive"), "out/", "IDCOMMESSA", "VALORE_ORDINE") == bag([("a", 2.5)])
+    exported = parquet_rows(new_store("drive"), "out/", "IDCOMMESSA", "VALORE_ORDINE")
+    assert exported == bag([("a", 2.5)])
 
 
 def test_a_catalog_table_is_cleaned_for_the_named_tenants(run, spark, new_store, awkward_dir):

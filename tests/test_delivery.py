@@ -11,7 +11,17 @@ from ledgerlake.plans import export, workflow
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.sources import datasets
 from ledgerlake.sources.catalog import RawCatalog
-from tests.support import HOUR, ORDER_HEADER, RUN, bag, on_disk, parquet_rows, put, stopping_at
+from tests.support import (
+    HOUR,
+    ORDER_HEADER,
+    RUN,
+    bag,
+    folder_of,
+    on_disk,
+    parquet_rows,
+    put,
+    stopping_at,
+)
 
 ORDERS = "sales_and_accounting_raw.csv"
 
@@ -46,6 +56,12 @@ def test_failed_deliveries_and_archive_copies_dont_stop_an_export(lake, tenants,
     assert "1 tenants have no clean files" in caplog.text
 
 
+def test_a_drive_that_cant_be_reached_stops_the_export(lake, tenants):
+    folder_of(lake.drive).write_text("a file where the drive should be")
+    with pytest.raises(OSError):
+        export.export_clean_files(lake.clean, lake.drive, tenants, RUN)
+
+
 def test_a_resumed_export_sends_only_undelivered_or_rewritten_files(lake, tenants):
     put(lake.clean, {f"clean_data/idle/{name}": name for name in "abc"})
 
@@ -70,8 +86,12 @@ def test_a_resumed_export_sends_only_undelivered_or_rewritten_files(lake, tenant
 
 def test_an_export_is_verified_file_by_file(lake, tenants):
     put(lake.clean, {f"clean_data/idle/{name}": "1" for name in ("current", "outdated", "missing")})
-    put(lake.drive, {"three/current": "1", "three/outdated": "2", "three/surplus": "", "four/x": ""})
-    findings = export.verify_exports(lake.clean, lake.drive, tenants).select("export_key", "finding")
+    put(
+        lake.drive, {"three/current": "1", "three/outdated": "2", "three/surplus": "", "four/x": ""}
+    )
+    findings = export.verify_exports(lake.clean, lake.drive, tenants).select(
+        "export_key", "finding"
+    )
     names = ("current", "outdated", "missing", "surplus")
     assert bag(findings) == bag((f"three/{name}", name) for name in names)
 
@@ -96,7 +116,8 @@ def test_the_workflow_ends_in_the_same_export_after_stops_in_every_stage(lake, t
 
     assert parquet_rows(lake.drive, "one/", "IDCOMMESSA") == bag("a")
     assert parquet_rows(lake.drive, "two/", "IDCOMMESSA") == bag("c")
-    assert parquet_rows(lake.clean, f"historical_clean_data/beta/{HOUR}/", "IDCOMMESSA") == bag("ac")
+    archived = parquet_rows(lake.clean, f"historical_clean_data/beta/{HOUR}/", "IDCOMMESSA")
+    assert archived == bag("ac")
     assert bag(result.audit) == bag([("Beta", 2, 1, 1, True), ("BETA", 1, 1, 0, False)])
     assert "1 records with a wrong number of fields" in caplog.text
 

@@ -8,6 +8,7 @@ from bisect import bisect_left, bisect_right
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.models.anomalies import score_order_anomalies
@@ -42,7 +43,7 @@ def test_distinct_orders_are_within_five_percent(spark, data_dir):
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
     exact = duckdb_over(data_dir).sql(
-        f"SELECT client_id, list(valore_ordine ORDER BY valore_ordine) FROM {CLEAN_ORDERS} GROUP BY 1"
+        f"SELECT client_id, list_sort(list(valore_ordine)) FROM {CLEAN_ORDERS} GROUP BY 1"
     )
     values = dict(exact.fetchall())
     found = orders.approx_order_value_quantiles(spark, data_dir).collect()
@@ -55,14 +56,16 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_every_recent_quote_gets_a_finite_estimate(spark, data_dir):
     estimates = orders.estimate_order_values(spark, data_dir)
-    expected = f"SELECT client_id, file_name, line_no, totale_preventivo_commerciale FROM {RECENT_QUOTES}"
-    assert bag(estimates.drop("estimated_value")) == bag(duckdb_over(data_dir).sql(expected).fetchall())
+    expected = duckdb_over(data_dir).sql(
+        f"SELECT client_id, file_name, line_no, totale_preventivo_commerciale FROM {RECENT_QUOTES}"
+    )
+    assert bag(estimates.drop("estimated_value")) == bag(expected.fetchall())
     assert all(0 < row.estimated_value < math.inf for row in estimates.collect())
 
 
 def test_estimates_beat_the_quote_without_seeing_their_labels(spark, sample_dir):
     raw = raw_orders(spark, sample_dir)
-    estimates = estimate_order_values(raw, LEARN_BEFORE)
+    estimates, *reported = estimate_order_values(raw, LEARN_BEFORE)
     connection = duckdb_over(sample_dir).register("estimates", estimates.toArrow())
     model, quote = connection.sql(
         f"""SELECT median(abs(ln(estimated_value / valore_ordine))),
@@ -71,22 +74,27 @@ def test_estimates_beat_the_quote_without_seeing_their_labels(spark, sample_dir)
             WHERE valore_ordine > 0"""
     ).fetchall()[0]
     assert model < 0.4 * quote
+    assert reported == pytest.approx([model, quote], rel=0.01)
 
     hidden = F.expr("IF(order_date_raw < '2023-10-01', valore_ordine_raw, NULL)")
     blind = estimate_order_values(raw.withColumn("valore_ordine_raw", hidden), LEARN_BEFORE)
-    assert bag(blind) == bag(estimates)
+    assert bag(blind.quotes) == bag(estimates)
 
 
 def test_with_nothing_to_learn_from_the_estimate_is_the_quote(spark, awkward_dir):
-    estimates = estimate_order_values(raw_orders(spark, awkward_dir), date(2000, 1, 1)).collect()
+    raw = raw_orders(spark, awkward_dir)
+    estimates = estimate_order_values(raw, date(2000, 1, 1)).quotes.collect()
     assert estimates and all(row.estimated_value == float(row.quote_total) for row in estimates)
 
 
 def test_every_other_line_gets_a_code_that_was_learned(spark, data_dir):
-    suggestions, connection = ledger.suggest_posting_accounts(spark, data_dir), duckdb_over(data_dir)
-    others = f"SELECT client_id, transaction_id, account_code FROM {LABELLED_LINES} WHERE NOT teaches"
+    suggestions = ledger.suggest_posting_accounts(spark, data_dir)
+    connection = duckdb_over(data_dir)
+    others = connection.sql(
+        f"SELECT client_id, transaction_id, account_code FROM {LABELLED_LINES} WHERE NOT teaches"
+    )
     learned = connection.sql(f"SELECT account_code FROM {LABELLED_LINES} WHERE teaches").fetchall()
-    assert bag(suggestions.select(suggestions.columns[:3])) == bag(connection.sql(others).fetchall())
+    assert bag(suggestions.select(suggestions.columns[:3])) == bag(others.fetchall())
     assert set(bag(suggestions.select("suggested_code"))) <= set(learned)
     assert all(0 <= row.confidence <= 1 for row in suggestions.collect())
 
@@ -105,14 +113,20 @@ def test_suggestions_are_far_better_than_the_most_frequent_account(spark, sample
 def test_the_account_model_copes_with_no_code_and_with_one(spark, awkward_dir):
     tables = TableFolder(spark, awkward_dir)
     for code in (None, "only"):
-        accounts = tables.table("finance_accounts").withColumn("account_code", F.lit(code).cast("string"))
-        found = suggest_posting_accounts(tables.table("transaction_details"), accounts, LEARN_BEFORE)
-        assert set(bag(found.select("suggested_code"))) == {(code,)}
+        accounts = tables.table("finance_accounts").withColumn(
+            "account_code", F.lit(code).cast("string")
+        )
+        found = suggest_posting_accounts(
+            tables.table("transaction_details"), accounts, LEARN_BEFORE
+        )
+        assert set(bag(found.lines.select("suggested_code"))) == {(code,)}
 
 
 def test_every_clean_order_gets_a_finite_score(spark, data_dir):
     scores = orders.score_order_anomalies(spark, data_dir).collect()
-    expected = duckdb_over(data_dir).sql(f"SELECT client_id, file_name, line_no FROM {CLEAN_ORDERS}")
+    expected = duckdb_over(data_dir).sql(
+        f"SELECT client_id, file_name, line_no FROM {CLEAN_ORDERS}"
+    )
     assert bag(row[:3] for row in scores) == bag(expected.fetchall())
     assert all(0 <= row.anomaly_score < math.inf for row in scores)
 
@@ -122,15 +136,19 @@ def test_slipped_decimal_marks_are_found_but_large_quoted_orders_are_not(frame):
     quotes = [round(rng.lognormvariate(8, 1)) + 100 for _ in range(2_000)] + [50_000_000]
     meant = [Decimal(round(quote * rng.uniform(0.75, 0.85))) for quote in quotes]
     # The typing errors are made up for the test.
-    slips = {line: Decimal(10) ** rng.choice([-2, -1, 1, 2]) for line in rng.sample(range(2_000), 40)}
+    slips = {
+        line: Decimal(10) ** rng.choice([-2, -1, 1, 2]) for line in rng.sample(range(2_000), 40)
+    }
+    customers = [None, *"abc"]
     rows = [
-        ("t", "f", line, None, rng.choice([None, *"abc"]), value * slips.get(line, 1), Decimal(quote))
+        ("t", "f", line, None, rng.choice(customers), value * slips.get(line, 1), Decimal(quote))
         for line, (value, quote) in enumerate(zip(meant, quotes))
     ]
     unquoted = ("t", "f", -1, None, "a", Decimal(10**9), None)
     schema = (
-        "client_id string, file_name string, line_no bigint, idcommessa string, customer_code string, "
-        "valore_ordine decimal(18,2), totale_preventivo_commerciale decimal(18,2)"
+        "client_id string, file_name string, line_no bigint, idcommessa string, "
+        "customer_code string, valore_ordine decimal(18,2), "
+        "totale_preventivo_commerciale decimal(18,2)"
     )
 
     flagged = score_order_anomalies(frame([*rows, unquoted], schema)).where("suspicious").collect()

@@ -80,4 +80,6 @@ def test_well_formed_landed_files_fit_the_dialect(spark, sample_dir):
         assert (row.has_bom, row.format == "empty") == (has_bom, verdict == "empty")
         assert (row.encoding == "iso-8859-1") == (verdict == "bad_encoding")
         if verdict == "ok":
-            assert (row.fits_raw_dialect, row.column_count, row.record_count) == (True, columns, records)
+            assert (row.fits_raw_dialect, row.column_count, row.record_count) == (
+                True, columns, records
+            )

@@ -28,7 +28,7 @@ def plan_of(capsys):
     return explain
 
 
-def test_cleaning_reads_few_columns_and_neither_shuffles_nor_parses_twice(spark, sample_dir, plan_of):
+def test_cleaning_is_one_narrow_scan_that_parses_once(spark, sample_dir, plan_of):
     orders = clean_financials(only_tenants(raw_orders(spark, sample_dir), ["Acme", "Beta"]), RUN)
     plan, scans = plan_of(orders), plan_of(orders, "formatted")
     assert not re.search(f"{SHUFFLE}|Sort|Python|Arrow", plan)

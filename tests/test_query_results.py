@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
+from pyspark import TaskContext
 
 from ledgerlake.queries.registry import all_queries
 from tests import by_hand
@@ -19,8 +23,7 @@ ESTIMATES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(all_queries().keys() - ESTIMATES))
-def test_query_gives_the_expected_rows(spark, data_dir, name):
+def _check(spark, data_dir: Path, name: str) -> None:
     query, sql = all_queries()[name]
     result = query(spark, str(data_dir))
     if sql is None:
@@ -33,3 +36,45 @@ def test_query_gives_the_expected_rows(spark, data_dir, name):
     expected = duckdb_over(data_dir).sql(sql).to_arrow_table()
     assert result.columns == expected.column_names
     assert bag(result) == bag(expected)
+
+
+class TestResults:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, sample_dir, awkward_dir):
+        """Small queries mostly wait, so the selected ones are started a few at a time."""
+        folders = {"sample": sample_dir, "awkward": awkward_dir}
+        cases = [item.callspec.params for item in request.session.items if item.cls is cls]
+        pool = ThreadPoolExecutor(4)
+        yield {
+            (case["tables"], case["name"]): pool.submit(
+                _check, spark, folders[case["tables"]], case["name"]
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", sorted(all_queries().keys() - ESTIMATES))
+    @pytest.mark.parametrize("tables", ["sample", "awkward"])
+    def test_query_gives_the_expected_rows(self, checks, tables, name):
+        checks[tables, name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["compact_clean_files", "expire_lake_history", "upload_outbox_files", "upload_to_export_run"],
+)
+def test_results_hold_when_every_file_task_is_lost_once(spark, awkward_dir, monkeypatch, name):
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def losing_first_attempts(rows, work, schema):
+        def work_and_vanish(batches):
+            yield from work(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor was lost after it had done its work")
+
+        return map_in_arrow(rows, work_and_vanish, schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", losing_first_attempts)
+    _check(spark, awkward_dir, name)

@@ -23,7 +23,9 @@ BOM = csv_dialect.BOM.encode()
 
 def _random_bodies(count: int, length: int, seed: int) -> list[bytes]:
     rng = random.Random(seed)
-    pieces = [b"a", b"b ", b";", b'"', b';"', b'""', b"\n", b"\r\n", b"\xe0", b"\xe2\x82", b"\xc3\xa8"]
+    pieces = [
+        b"a", b"b ", b";", b'"', b';"', b'""', b"\n", b"\r\n", b"\xe0", b"\xe2\x82", b"\xc3\xa8"
+    ]
     return [
         rng.choice([b"", BOM]) + b"".join(rng.choices(pieces, k=rng.randint(0, length)))
         for _ in range(count)
@@ -63,7 +65,9 @@ def test_files_cut_into_blocks_give_the_same_numbered_records(store, configure,
         for key, body in files.items()
         for number, record in enumerate(csv_rows(body)[1:])
     ]
-    assert bag(found) == bag((key, [n.lower() for n in head], *rest) for key, head, *rest in expected)
+    assert bag(found) == bag(
+        (key, [n.lower() for n in head], *rest) for key, head, *rest in expected
+    )
 
 
 def test_every_written_file_has_a_bom_and_a_header_and_keeps_its_values(store, frame):
@@ -89,6 +93,12 @@ def test_writing_again_replaces_the_dataset(spark, store):
     assert set(on_disk(store).values()) == {BOM + b"id\n"}
 
 
+def test_writing_leaves_other_files_in_the_folder_alone(spark, store):
+    put(store, {"t.csv/t.notes": "kept"})
+    write_raw_csv(spark.range(1), store, "t")
+    assert on_disk(store)["t.csv/t.notes"] == b"kept"
+
+
 def test_an_empty_table_is_written_as_its_header(spark, store):
     write_raw_csv(spark.range(0), store, "t")
     assert on_disk(store) == {"t.csv/t.0000000": BOM + b"id\n"}
@@ -101,7 +111,8 @@ def test_nulls_of_a_single_column_and_bytes_survive(store, frame):
 
 
 def test_columns_match_by_name_and_types_are_inferred_from_all_files(store):
-    put(store, {"t/a": "ID;CODE;DAY;N\n1;7;2024-02-29;1\n", "t/b": "n;code;id;ID\r\n2.5;007;2;3\r\n"})
+    put(store, {"t/a": "ID;CODE;DAY;N\n1;7;2024-02-29;1\n"})
+    put(store, {"t/b": "n;code;id;ID\r\n2.5;007;2;3\r\n"})
     table = read_raw_csv(store, "t/", infer=True)
     assert table.schema.toDDL() == "id BIGINT,n DOUBLE,code STRING,day DATE,id_2 BIGINT"
     assert bag(table) == bag([(1, 1.0, "7", date(2024, 2, 29), None), (2, 2.5, "007", None, 3)])

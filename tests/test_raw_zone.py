@@ -21,7 +21,9 @@ def test_an_upload_restart_sends_only_what_is_still_waiting(store, new_store):
     store.tree.make_folder("t/raw_data/erp/a/")
 
     def refusing_b(files):
-        return open_gateway(files).withColumn("request_status", F.expr("IF(file_name = 'b', 403, 200)"))
+        return open_gateway(files).withColumn(
+            "request_status", F.expr("IF(file_name = 'b', 403, 200)")
+        )
 
     def flags():
         return bag(ArrivalLog(store).read().select("file_name", "last_file"))

@@ -55,7 +55,9 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(frame, configure):
 @pytest.mark.parametrize("n", [0, 1, 3])
 def test_leading_rows_are_dropped_across_files(frame, configure, n, broadcast_bytes):
     configure(BROADCAST_SETTING, broadcast_bytes)
-    rows = [("t", "a", 7), ("t", "a", 9), ("t", "b", 1), ("t", "b", 2), ("t", "b", 10), ("u", "z", 1)]
+    rows = [
+        ("t", "a", 7), ("t", "a", 9), ("t", "b", 1), ("t", "b", 2), ("t", "b", 10), ("u", "z", 1)
+    ]
     table = frame(rows[::-1], "client_id string, file_name string, line_no bigint")
     assert bag(drop_leading_rows(table, n=n)) == bag(rows[n:-1] if n else rows)
 
@@ -64,7 +66,9 @@ def test_leading_rows_are_dropped_across_files(frame, configure, n, broadcast_by
 def test_running_aggregates_carry_across_slices(frame, configure, aggregate):
     configure(*NO_COALESCING)
     rng = random.Random(4)
-    rows = [(rng.choice(["hot"] * 8 + ["a", None]), n, rng.choice([None, n % 13])) for n in range(400)]
+    rows = [
+        (rng.choice(["hot"] * 8 + ["a", None]), n, rng.choice([None, n % 13])) for n in range(400)
+    ]
     table = frame(rows, "g string, n int, v bigint")
     group, over = Window.partitionBy("g"), getattr(F, aggregate)("v")
     expected = table.select("*", over.over(group), over.over(group.orderBy(F.desc("n"))))
@@ -128,7 +132,9 @@ def test_trees_roll_up_through_depth_loops_and_missing_parents(frame, configure,
         above = ancestors(chart, node)
         below = {node} | {other for other in chart if node in ancestors(chart, other)}
         total = Decimal(sum(below)) / 4
-        expected.append((tenant, node, amount, len(above - {node}), node in above, total, len(below)))
+        expected.append(
+            (tenant, node, amount, len(above - {node}), node in above, total, len(below))
+        )
     schema = "client_id string, node bigint, parent bigint, amount decimal(18,2)"
     assert bag(roll_up(frame(rows, schema))) == bag(expected)
 

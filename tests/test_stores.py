@@ -8,13 +8,24 @@ from ledgerlake import scratch
 from ledgerlake.sources import store as store_module
 from ledgerlake.sources import stored_table
 from ledgerlake.sources.datasets import ALREADY_GROUPED, write_datasets
-from ledgerlake.sources.manifest import TASK_BYTES, Manifest
+from ledgerlake.sources.manifest import MIN_TASKS, TASK_BYTES, Manifest
 from ledgerlake.sources.store import WorkingCopy
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.transfer import copy_files
-from tests.support import bag, clean_table, folder_of, listed, on_disk, parquet_bytes, parquet_rows, put
-
-ODD_KEYS = ["a/.hidden", "a/_SUCCESS", "a/b/c d%25 [e]:*.gz", "a/è\U0001f600", "a//x", "a/../../y", "~"]
+from tests.support import (
+    bag,
+    clean_table,
+    folder_of,
+    listed,
+    on_disk,
+    parquet_bytes,
+    parquet_rows,
+    put,
+)
+
+ODD_KEYS = [
+    "a/.hidden", "a/_SUCCESS", "a/b/c d%25 [e]:*.gz", "a/è\U0001f600", "a//x", "a/../../y", "~"
+]
 
 
 def test_keys_stay_literal_and_inside_the_root(store, tmp_path):
@@ -42,7 +53,7 @@ def test_a_walk_that_fans_out_finds_each_file_once(store, monkeypatch):
 def test_the_number_of_tasks_follows_the_volume(frame):
     files = frame([("a",)], "object_key string")
     few, many = Manifest(files, 1, 10, 10), Manifest(files, 900, 500 * TASK_BYTES, TASK_BYTES)
-    assert [m.spread("object_key").rdd.getNumPartitions() for m in (few, many)] == [1, 500]
+    assert [m.spread("object_key").rdd.getNumPartitions() for m in (few, many)] == [MIN_TASKS, 500]
 
 
 def test_retiring_hides_files_of_a_given_store_but_never_deletes_them(store):
@@ -58,7 +69,9 @@ def test_retiring_hides_files_of_a_given_store_but_never_deletes_them(store):
 
 def test_retired_parquet_files_are_left_out_of_scans(new_store):
     store = new_store("a b+[c]")
-    files = {f"f/{name}.parquet": parquet_bytes(clean_table((name, 1, "t"))) for name in ("a+ %", "b")}
+    files = {
+        f"f/{name}.parquet": parquet_bytes(clean_table((name, 1, "t"))) for name in ("a+ %", "b")
+    }
     put(store, files)
     store.retire(store.list_files().where("object_key != 'f/b.parquet'"))
     assert bag(store.read_parquet("f/", "idcommessa string")) == bag([("b",)])

@@ -42,7 +42,7 @@ def feed(spark, awkward_dir, tmp_path, monkeypatch, configure):
         for piece in range(PIECES):
             pq.write_table(table.take(order[piece::PIECES]), arrivals / f"{piece}.parquet")
             if piece == 1:
-                with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+                with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
                     patch.setattr(micro_batches, "start", start_and_stop_after_writing)
                     start(stream, checkpoint).awaitTermination()
             start(stream, checkpoint).awaitTermination()
@@ -79,7 +79,8 @@ def test_older_rows_never_replace_an_orders_latest_value(feed, assert_equals_sql
 def test_older_files_never_replace_a_staged_one(spark, feed, assert_equals_sql, awkward_dir):
     raw = TableFolder(spark, awkward_dir).store("raw_objects")
     job = StagedFiles(raw)
-    feed("raw_objects", lambda rows, at: job.start(rows.withColumn("size_bytes", F.length("body")), at))
+    size = F.length("body")
+    feed("raw_objects", lambda rows, at: job.start(rows.withColumn("size_bytes", size), at))
     staged = raw.with_md5(job.read(), staged_md5="catalog_key")
     assert_equals_sql(staged, streams.STREAM_STAGE_LANDED_FILES_SQL)
 
@@ -106,7 +107,10 @@ def test_every_trigger_is_served_and_recorded_once(
     def job(due):
         runs.append(clean_and_export(orders, lake, due, RUN))
 
-    feed("ingest_requests", lambda rows, at: process_completed_batches(rows, job, served, lake.drive, at))
+    def start(requests, checkpoint):
+        return process_completed_batches(requests, job, served, lake.drive, checkpoint)
+
+    feed("ingest_requests", start)
 
     assert_equals_sql(served.read(), streams.STREAM_TRIGGERED_WORKFLOW_SQL)
     assert len(runs) == PIECES
