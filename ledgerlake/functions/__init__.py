@@ -1 +1 @@
-"""Column expressions: amounts, text, lake keys and the raw CSV dialect."""
+"""Column expressions: amounts, text, lake keys and delimited records."""

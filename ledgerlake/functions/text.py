@@ -8,7 +8,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 HOUR_STAMP_PATTERN = r"\d{4}_\d\d_\d\d_\d\d"
 
 _EPOCH = datetime(1970, 1, 1)
@@ -21,7 +20,7 @@ def fold_code(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date, if the text is exactly a real ``yyyy-MM-dd`` day; else null."""
-    return F.when(text.rlike(rf"^{DAY_PATTERN}\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
 def parse_id(text: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import TOTAL
 from ledgerlake.operators.joins import Lookup, hot_key_rows
+from ledgerlake.scratch import measure
 
 _NODE = ["client_id", "node"]
 _RESULT = (
@@ -81,16 +82,16 @@ def _loop_members(links: DataFrame) -> DataFrame:
     """The nodes that are their own ancestor, each with the least node of its ``loop``."""
     state = Lookup.of(links.selectExpr(*_NODE, "parent AS jump", "parent AS loop"), _NODE)
     reach, rows_before = 1, None
-    # Chains that end drop out. Once none does and a jump is longer than all the rows left, every
-    # jump lands on a loop and has been all the way along it.
+    # Nodes drop out when their chain ends or no jump lands on them, which leaves only the loops.
+    # Once a jump is as long as all of those together, it has seen every node of its own.
     while (rows := state.totals["rows"]) and (rows != rows_before or reach < rows):
-        jumped = _with_target(state).where("target IS NOT NULL")
+        landed_on = state.table.selectExpr("client_id", "jump AS node").distinct()
+        jumped = _with_target(state).where("target IS NOT NULL").join(landed_on, _NODE, "left_semi")
         state = Lookup.of(
             jumped.selectExpr(*_NODE, "target.jump", "least(loop, target.loop) AS loop"), _NODE
         )
         reach, rows_before = 2 * reach, rows
-    landed_on = state.table.selectExpr("client_id", "jump AS node").distinct()
-    return state.table.join(landed_on, _NODE, "left_semi").drop("jump")
+    return state.table.drop("jump")
 
 
 def _roll_up_by_doubling(trees: DataFrame) -> DataFrame:
@@ -151,17 +152,16 @@ def roll_up(trees: DataFrame) -> DataFrame:
     ancestors, and whether it is ``in_loop``. A null or unknown parent ends a chain.
     """
     amount = F.col("amount").cast(TOTAL)
-    trees = Lookup.of(trees.select(*_NODE, "parent", amount), _NODE)
-    limit, rows = hot_key_rows(trees.table), trees.table
+    trees, totals = measure(trees.select(*_NODE, "parent", amount), rows=F.count("*"))
+    limit = hot_key_rows(trees)
 
     def in_memory(modest: DataFrame) -> DataFrame:
         return modest.groupBy("client_id").applyInArrow(_roll_up_in_memory, _RESULT)
 
-    if trees.totals["rows"] <= limit:
-        return in_memory(rows)
-    large = Lookup.of(
-        rows.groupBy("client_id").count().where(F.col("count") > limit), ["client_id"]
-    )
-    return in_memory(large.join(rows, "left_anti")).unionByName(
-        _roll_up_by_doubling(large.join(rows, "left_semi"))
+    if totals["rows"] <= limit:
+        return in_memory(trees)
+    sizes = trees.groupBy("client_id").count()
+    large = Lookup.of(sizes.where(F.col("count") > limit), ["client_id"])
+    return in_memory(large.join(trees, "left_anti")).unionByName(
+        _roll_up_by_doubling(large.join(trees, "left_semi"))
     )

@@ -41,29 +41,32 @@ def running(
         rows.repartitionByRange(*by, *order_by).withColumns(
             {"_slice": F.spark_partition_id(), "_value": value}
         )
-    ).withColumn("_group", F.struct(*by))
-
-    group = Window.partitionBy("_group")
+    )
+    part, group = ["_slice", *by], Window.partitionBy(*by)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     summaries = (
-        sliced.groupBy("_group", "_slice")
+        sliced.groupBy(*part)
         .agg(over("_value").alias("_value"))
         .select(
-            "_group",
-            "_slice",
+            *(F.col(name).alias(f"_of_{name}") for name in part),
             over("_value").over(earlier).alias("_before"),
             *([over("_value").over(group).alias(total_into)] if total_into else []),
         )
     )
+    same_part = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in part]
     so_far = (
-        Window.partitionBy("_group", "_slice")
+        Window.partitionBy(*reversed(part))
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        sliced.join(summaries, ["_group", "_slice"], "left")
-        .withColumn(into, combine(F.col("_before"), over("_value").over(so_far)))
-        .drop("_group", "_slice", "_value", "_before")
+        sliced.withColumn("_value", over("_value").over(so_far))
+        .join(summaries, same_part, "left")
+        .select(
+            *rows.columns,
+            *([total_into] if total_into else []),
+            combine(F.col("_before"), F.col("_value")).alias(into),
+        )
     )
 
 

@@ -23,7 +23,7 @@ from ledgerlake.operators.routing import clean_files
 from ledgerlake.operators.tenants import Tenants
 from ledgerlake.scratch import measure
 from ledgerlake.sources.datasets import (
-    MOVES_SCHEMA,
+    MOVE,
     RowLayout,
     new_staging,
     publish_parts,
@@ -94,7 +94,7 @@ def compact_clean_files(
     stay in place; they are returned with the ``problem``.
     """
     schema = clean_schema(amount_type)
-    journal = StoredTable(clean, "compaction", f"{MOVES_SCHEMA}, version string", ["object_key"])
+    journal = StoredTable(clean, "compaction", f"{MOVE}, version string", ["object_key"])
     _carry_out(journal, clean, schema)
 
     small = list_clean_parquet(clean, tenants).where(F.col("size_bytes") < LARGE_FILE_BYTES)

@@ -16,13 +16,13 @@ from ledgerlake.operators.cleaning import (
     conform_columns,
     stamp_lineage,
 )
-from ledgerlake.operators.csv_records import read_records
 from ledgerlake.operators.joins import Lookup
 from ledgerlake.operators.routing import archived_copies
 from ledgerlake.operators.snapshots import ORDER, SNAPSHOT, OrderSnapshots
 from ledgerlake.operators.tenants import Tenants
 from ledgerlake.scratch import materialize
 from ledgerlake.sources.csv_blocks import read_blocks
+from ledgerlake.sources.csv_records import read_records
 from ledgerlake.sources.datasets import RowLayout, write_datasets
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
@@ -40,13 +40,10 @@ def read_archived_orders(raw: Store, tenants: Tenants = None) -> DataFrame:
     """
     listing = list_zones(raw, tenants, keys.RAW_HISTORY)
     files = archived_copies(listing.files).where(F.col("table_name") == ORDER_TABLE)
-    files = files.select("object_key", "size_bytes", *SNAPSHOT, "file_name")
-    columns = [ORDER_ID, *AMOUNTS.values()]
-    records = read_records(read_blocks(raw, listing.with_files(files)), columns)
-    line_no = F.col("record_no").alias("line_no")
-    return materialize(
-        records.where("NOT malformed").select(*SNAPSHOT, "file_name", line_no, *columns)
-    )
+    blocks = read_blocks(raw, listing.with_files(files))
+    records = read_records(blocks, [*SNAPSHOT, "file_name"], [ORDER_ID, *AMOUNTS.values()])
+    well_formed = records.where("NOT malformed").drop("malformed")
+    return materialize(well_formed.withColumnRenamed("record_no", "line_no"))
 
 
 def backfill_clean_history(history: DataFrame, clean: Store) -> DataFrame:

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import concurrently
-from ledgerlake.functions import csv_dialect, keys
+from ledgerlake.functions import keys
 from ledgerlake.functions.amounts import MONEY
 from ledgerlake.functions.text import parse_day, parse_id
-from ledgerlake.operators.csv_records import count_records, read_records
 from ledgerlake.operators.tenants import Tenants, tenant_ids
 from ledgerlake.plans.raw_zone import list_landed
 from ledgerlake.scratch import measure
 from ledgerlake.sources.csv_blocks import read_blocks
+from ledgerlake.sources.csv_records import count_records, read_records
 from ledgerlake.sources.datasets import RowLayout
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.store import Store
@@ -54,9 +54,8 @@ LEDGER_FIELDS = (
 
 
 def _records_of(raw: Store, landed: Manifest, table: str, columns: Sequence[str]) -> DataFrame:
-    files = landed.files.where(F.col("table_name") == table)
-    files = files.select("object_key", "client_id", "size_bytes")
-    records = read_records(read_blocks(raw, landed.with_files(files)), columns)
+    blocks = read_blocks(raw, landed.where(F.col("table_name") == table))
+    records = read_records(blocks, ["object_key", "client_id"], columns)
     return records.select("object_key", "record_no", "client_id", "malformed", *columns)
 
 
@@ -117,18 +116,7 @@ def validate_landed_files(raw: Store, tenants: Tenants = None) -> DataFrame:
     The copies go to ``{client_id}/quarantine/``, followed by the rest of the landed key.
     """
     landed = list_landed(raw, tenants)
-    body = F.col("body")
-    files = (
-        count_records(read_blocks(raw, landed))
-        .groupBy("object_key", "client_id")
-        .agg(
-            F.bool_or((F.col("block_no") == 0) & csv_dialect.has_bom(body)).alias("has_bom"),
-            F.max("column_count").alias("column_count"),
-            F.sum("record_count").alias("record_count"),
-            F.sum("ragged_records").alias("ragged_records"),
-            F.bool_and(F.is_valid_utf8(body.cast("string"))).alias("is_utf8"),
-        )
-    )
+    files = count_records(read_blocks(raw, landed), ["object_key", "client_id"])
     verdict = (
         F.when(F.col("column_count") == 0, "empty")
         .when(~F.col("is_utf8"), "bad_encoding")

@@ -12,7 +12,7 @@ from ledgerlake.queries.sql_parts import ARCHIVED, LANDED
 from ledgerlake.queries.tables import AUDIT_TIME, RUN_TIME, TableFolder, raw_store
 from ledgerlake.reports import contents
 from ledgerlake.reports.formats import classify_formats
-from ledgerlake.sources.csv_blocks import whole_files
+from ledgerlake.sources.csv_blocks import read_blocks, whole_files
 from ledgerlake.sources.store import WorkingCopy
 from ledgerlake.sources.unpacking import unpack_bodies
 from ledgerlake.sources.zones import list_zones
@@ -106,7 +106,8 @@ def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_raw_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type for every column of every landed table."""
-    return contents.infer_raw_column_types(whole_files(_landed_bodies(spark, data_dir)))
+    raw = raw_store(spark, data_dir)
+    return contents.infer_raw_column_types(read_blocks(raw, raw_zone.list_landed(raw)))
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

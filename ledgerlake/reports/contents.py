@@ -5,40 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import csv_dialect, keys
+from ledgerlake.functions import keys
 from ledgerlake.operators.cleaning import is_positive
-from ledgerlake.operators.csv_records import describe_columns
 from ledgerlake.operators.joins import Lookup
 from ledgerlake.scratch import materialize
+from ledgerlake.sources.csv_blocks import Blocks
+from ledgerlake.sources.csv_dialect import SEPARATOR
+from ledgerlake.sources.csv_records import describe_columns, read_headers
 from ledgerlake.sources.parquet_files import file_findings
 
 
-def infer_raw_column_types(blocks: DataFrame) -> DataFrame:
+def infer_raw_column_types(blocks: Blocks) -> DataFrame:
     """The narrowest type of each tenant's landed columns, judged by all of their values."""
     columns = describe_columns(blocks, ["client_id", "table_name"], pool_repeats=True)
     return columns.select("client_id", "table_name", "column_name", "data_type")
 
 
-def header_drift_report(blocks: DataFrame) -> DataFrame:
+def header_drift_report(blocks: Blocks) -> DataFrame:
     """The landed files whose header isn't the one that is most frequent for their table.
 
     A file whose columns are only reordered has neither ``added_columns`` nor ``missing_columns``.
     """
-    names = csv_dialect.header_names(csv_dialect.decode(F.col("body")))
-    files = blocks.where("block_no = 0").select(
-        "object_key", "client_id", "table_name", names.alias("names")
-    )
-    files = materialize(files).where("names IS NOT NULL")
-    files = files.withColumn("signature", F.array_join("names", csv_dialect.SEPARATOR))
+    files = materialize(read_headers(blocks, ["object_key", "client_id", "table_name"]))
+    files = files.withColumn("signature", F.array_join("header", SEPARATOR))
     usual = (
         files.groupBy("table_name", "signature")
-        .agg(F.count("*").alias("files"), F.min("names").alias("names"))
+        .agg(F.count("*").alias("files"), F.min("header").alias("header"))
         .groupBy("table_name")
-        .agg(F.expr("min(struct(-files AS rarity, signature, names)) AS usual"))
+        .agg(F.expr("min(struct(-files AS rarity, signature, header)) AS usual"))
     )
 
     def lacking(these: str, others: str) -> Column:
-        return F.array_join(F.sort_array(F.array_except(these, others)), csv_dialect.SEPARATOR)
+        return F.array_join(F.sort_array(F.array_except(these, others)), SEPARATOR)
 
     return (
         Lookup.of(usual, ["table_name"])
@@ -48,8 +46,8 @@ def header_drift_report(blocks: DataFrame) -> DataFrame:
             "object_key",
             "client_id",
             "table_name",
-            lacking("names", "usual.names").alias("added_columns"),
-            lacking("usual.names", "names").alias("missing_columns"),
+            lacking("header", "usual.header").alias("added_columns"),
+            lacking("usual.header", "header").alias("missing_columns"),
         )
     )
 

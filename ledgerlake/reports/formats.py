@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import csv_dialect
+from ledgerlake.functions import delimited
 from ledgerlake.functions.evaluation import let
+from ledgerlake.sources.csv_dialect import BOM
 
 # The first bytes of binary formats. Office files of the newer kind are zip archives.
 _SIGNATURES = {
@@ -22,33 +23,33 @@ SEPARATORS = (";", "\t", "|", ",")
 # A separator must split at least this share of the records as it splits the first.
 _MIN_CONSISTENCY = 0.5
 # Numbers, amounts, dates and times, which a column is hardly ever named by.
-_LOOKS_LIKE_DATA = r"^[\s+-]*\d[\d\s.,:/T+-]*\z"
+_LOOKS_LIKE_DATA = r'^["\s+-]*\d["\d\s.,:/T+-]*\z'
 
 
 def _vote(separator: str) -> Column:
     """A block read with one separator: its first record, and its records' widths with counts."""
+    text, is_first = F.col("text"), F.col("is_first")
+    first = delimited.first_record(text, separator)
+    widths = F.transform(
+        delimited.split_records(text, separator),
+        lambda record: delimited.field_count(record, separator),
+    )
 
-    def summary(records: Column) -> Column:
-        widths = F.transform(records, lambda record: F.size(record))
-        counts = F.transform(
-            F.array_distinct(widths),
-            lambda width: F.struct(
-                width.alias("width"),
-                F.size(F.filter(records, lambda record: F.size(record) == width)).alias("records"),
-            ),
-        )
-        return F.struct(
-            F.lit(separator).alias("separator"),
-            F.when(F.col("is_first"), F.get(records, 0)).alias("first"),
-            counts.alias("counts"),
-        )
+    def tally(found: Column) -> Column:
+        def count(width: Column) -> Column:
+            records = F.size(found) - F.size(F.array_remove(found, width))
+            return F.struct(width.alias("width"), records.alias("records"))
 
+        return F.transform(F.array_distinct(found), count)
+
+    vote = F.struct(
+        F.lit(separator).alias("separator"),
+        F.when(is_first, delimited.split_fields(first, separator)).alias("first"),
+        let(widths, tally).alias("counts"),
+    )
     # A separator that the first record lacks can't win. The usual one is tried anyway, as its count
     # tells whether there are records at all.
-    text = F.col("text")
-    in_header = csv_dialect.first_record(text, separator).contains(separator)
-    worth_trying = F.lit(separator == SEPARATORS[0]) | ~F.col("is_first") | in_header
-    return F.when(worth_trying, let(csv_dialect.parse(text, separator), summary))
+    return F.when(F.lit(separator == SEPARATORS[0]) | ~is_first | first.contains(separator), vote)
 
 
 def _examine_blocks(blocks: DataFrame) -> DataFrame:
@@ -60,15 +61,17 @@ def _examine_blocks(blocks: DataFrame) -> DataFrame:
         F.when(text.rlike(r"^\s*+<[?!\p{L}]"), "xml"),
         F.when(text.rlike(r'^\s*+(?:\{\s*+["}]|\[\s*+[\[\]{"\d])'), "json"),
     )
+    has_bom = is_first & F.startswith(body, F.lit(BOM.encode()))
+    content = F.substr(body, F.when(has_bom, len(BOM.encode()) + 1).otherwise(1))
     return (
-        blocks.withColumn("text", csv_dialect.decode(body))
+        blocks.withColumn("text", F.make_valid_utf8(content.cast("string")))
         .select(
             "object_key",
             "compression",
             "wide_encoding",
             "error",
             F.when(is_first, signature).alias("signature"),
-            (is_first & csv_dialect.has_bom(body)).alias("has_bom"),
+            has_bom.alias("has_bom"),
             (~F.is_valid_utf8(body.cast("string"))).alias("not_utf8"),
             text.rlike(r"[\x00-\x08\x0e-\x19]").alias("not_text"),
             text.rlike(r"(?m)^(?!\{.*\}\s*$).*\S").alias("not_json_lines"),

@@ -11,7 +11,9 @@ import os
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -26,6 +28,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, OwnedTree] = {}
 _lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scope", default=None)
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -61,7 +64,19 @@ def run_folder(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession, label: str) -> str:
     """A path in the run's folder that nothing has used yet."""
-    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that are materialized inside, for a process that runs job after job."""
+    folder = OwnedTree(run_folder(spark), "scope")
+    token = _scope.set(folder.root)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys
 from ledgerlake.operators.cleaning import ORDER_TABLE, RAW_COLUMNS
-from ledgerlake.operators.csv_records import describe_columns, read_records
 from ledgerlake.operators.routing import raw_zone_files
 from ledgerlake.operators.tenants import Tenants, tenant_ids
 from ledgerlake.scratch import measure
 from ledgerlake.sources.csv_blocks import read_blocks
+from ledgerlake.sources.csv_records import describe_columns, read_records
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.raw_csv import schema_of, typed_rows
 from ledgerlake.sources.store import Store
@@ -27,7 +27,7 @@ _ENTRY = ["client_id", "table_name"]
 _SCHEMA = (
     "client_id string, table_name string, location string, column_name string, position int, "
     "data_type string, file_count bigint, filled_count bigint, "
-    "leading_rows bigint, leading_skipped bigint"
+    "good_records bigint, skipped_records bigint"
 )
 
 
@@ -68,8 +68,8 @@ class RawCatalog:
         """The entries, each with its ``location``, ``row_count`` and ``skipped_records``."""
         entries = self._columns.read().groupBy(*_ENTRY, "location")
         return entries.agg(
-            F.sum("leading_rows").alias("row_count"),
-            F.sum("leading_skipped").alias("skipped_records"),
+            F.sum("good_records").alias("row_count"),
+            F.sum("skipped_records").alias("skipped_records"),
         )
 
     def columns(self) -> DataFrame:
@@ -98,9 +98,8 @@ class RawCatalog:
         if tenants is not None:
             entries = entries.join(tenant_ids(self._raw.spark, tenants), "client_id", "left_semi")
         files = _staged(self._raw.list_files(entries.select("location")))
-        records = read_records(read_blocks(self._raw, files), columns)
-        line_no = F.col("record_no").alias("line_no")
-        return records.select("client_id", "file_name", line_no, "malformed", *columns)
+        records = read_records(read_blocks(self._raw, files), ["client_id", "file_name"], columns)
+        return records.withColumnRenamed("record_no", "line_no")
 
     def raw_orders(
         self, tenants: Tenants = None, columns: Sequence[str] = RAW_COLUMNS

@@ -1,41 +1,71 @@
 """Cut raw CSV files into blocks that tasks can parse independently.
 
-A block is a row with a ``body`` that is a complete CSV text, header first, with its ``block_no``
-from 0 and the number of ``records_before`` it in its file. A small file is one block.
+A small file is one block, and every block is read with its file's header in front.
 
 Values may span lines, so a large file can't simply be cut at a line break. But a line starts in one
-of only two states, inside or outside quotes. Every chunk is therefore scanned under both
-assumptions, in parallel, and a window over those small summaries settles which one holds (after Ge
+of only two states, inside or outside quotes. Every chunk is therefore outlined under both
+assumptions, in parallel, and a window over those outlines settles which one holds (after Ge
 et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019).
 """
 
 from __future__ import annotations
 
 import io
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import csv_dialect
-from ledgerlake.functions.evaluation import let
+from ledgerlake.sources.csv_dialect import BOM, Outline, outline
 from ledgerlake.sources.filesystem import FileTree
-from ledgerlake.sources.manifest import Manifest, for_each_file
+from ledgerlake.sources.manifest import Manifest, expand_files, for_each_file
 from ledgerlake.sources.store import Store
 
 BLOCK_SETTING = "spark.ledgerlake.csvBlockBytes"
-DEFAULT_BLOCK_BYTES = 8 << 20
+DEFAULT_BLOCK_BYTES = 16 << 20
 
-BLOCK_COLUMNS = ("block_no", "records_before", "body")
+_OUTLINE = "struct<records: int, first_end: int, open: boolean>"
 
-# One character per byte, so that lengths are offsets. All that matters in the dialect is ASCII.
-_BYTES_AS_TEXT = "ISO-8859-1"
-_BOM_BYTES = csv_dialect.BOM.encode()
 
+@dataclass(frozen=True)
+class Blocks:
+    """A table with a row per block, and the way a task gets from its ``source`` to its bytes.
 
-def whole_files(files: DataFrame) -> DataFrame:
+    A row has its file's columns, its ``block_no`` from 0 and the ``records_before`` it in the file.
+    """
+
+    table: DataFrame
+    source: Sequence[str]
+    read: Callable[..., bytes]
+
+    def first_only(self) -> Blocks:
+        return replace(self, table=self.table.where("block_no = 0"))
+
+    def expand(
+        self,
+        action: Callable[..., Iterable[Sequence]],
+        inputs: Sequence[str],
+        keep: Sequence[str],
+        outputs: str,
+    ) -> DataFrame:
+        """As ``expand_files``, with each block's bytes as the action's first argument."""
+        read, count = self.read, len(self.source)
+
+        def on_bytes(*row) -> Iterable[Sequence]:
+            return action(read(*row[:count]), *row[count:])
+
+        return expand_files(self.table, on_bytes, [*self.source, *inputs], keep, outputs)
+
+
+def _uncut(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "0 AS block_no", "0L AS records_before")
+
+
+def whole_files(files: DataFrame) -> Blocks:
     """Blocks from a table that already holds each file's ``body``."""
-    return files.withColumns({"block_no": F.lit(0), "records_before": F.lit(0).cast("bigint")})
+    return Blocks(_uncut(files), ["body"], bytes)
 
 
 def block_bytes(spark: SparkSession) -> int:
@@ -53,48 +83,26 @@ def lines_between(file: BinaryIO, start: int, end: int) -> tuple[int, bytes]:
     return start, lines
 
 
-def _read_chunk(tree: FileTree, key: str, chunk: int, size: int) -> tuple[int, bytes]:
+def _outline_chunk(
+    tree: FileTree, key: str, chunk: int, size: int
+) -> tuple[int, Outline | None, Outline | None]:
+    """A chunk's offset, and its outline if it begins outside quotes and if it begins inside."""
     with io.BufferedReader(tree.open(key), 1 << 16) as file:
         start, lines = lines_between(file, chunk * size, (chunk + 1) * size)
     # Blank lines in place of the BOM keep the offsets, and let a quote after it open a field.
-    if start == 0 and lines.startswith(_BOM_BYTES):
-        lines = b"\n" * len(_BOM_BYTES) + lines.removeprefix(_BOM_BYTES)
-    return start, lines
-
-
-def _scan(text: Column) -> Column:
-    """How many ``records`` a text has, where the first ends, and if the last is ``open``."""
-
-    def summary(records: Column) -> Column:
-        first, last = F.get(records, 0), F.try_element_at(records, F.lit(-1))
-        return F.struct(
-            F.size(records).alias("records"),
-            (F.position(first, text) - 1 + F.length(first)).alias("first_end"),
-            # Only an unclosed quote swallows the line break that ends a chunk.
-            F.when(last.endswith("\n"), 1).otherwise(0).alias("open"),
-        )
+    if start == 0 and lines.startswith(mark := BOM.encode()):
+        lines = b"\n" * len(mark) + lines.removeprefix(mark)
+    return (start, outline(lines), outline(b'"' + lines)) if lines else (start, None, None)
 
-    return let(csv_dialect.split_records(text), summary)
 
-
-def _summarize_chunks(store: Store, files: Manifest, size: int) -> DataFrame:
-    """Scan each chunk as if it began outside quotes, and as if it began inside."""
-    tree = store.tree
-    numbered = files.files.withColumn(
-        "_chunk", F.expr(f"explode(sequence(0, size_bytes DIV {size}))")
-    )
-    chunks = for_each_file(
-        files.with_files(numbered).spread("object_key", "_chunk"),
-        lambda key, chunk: _read_chunk(tree, key, chunk, size),
+def _outline_chunks(store: Store, files: Manifest, size: int) -> DataFrame:
+    tree, numbers = store.tree, F.expr(f"sequence(0, size_bytes DIV {size})")
+    chunks = files.with_files(files.files.withColumn("_chunk", F.explode(numbers)))
+    return for_each_file(
+        chunks.spread("object_key", "_chunk"),
+        lambda key, chunk: _outline_chunk(tree, key, chunk, size),
         ["object_key", "_chunk"],
-        "_offset bigint, _lines binary",
-    )
-    text = F.col("_lines")
-    return (
-        chunks.where(F.length(text) > 0)
-        .withColumn("_lines", F.decode(text, _BYTES_AS_TEXT))
-        .withColumns({"_outside": _scan(text), "_inside": _scan(F.concat(F.lit('"'), text))})
-        .drop("_lines")
+        f"_offset bigint, _outside {_OUTLINE}, _inside {_OUTLINE}",
     )
 
 
@@ -105,12 +113,12 @@ def _cut_large_files(store: Store, files: Manifest, size: int) -> DataFrame:
 
     # A chunk either fixes the state at its end, or flips the state it is given, or passes it on.
     # So a chunk begins in the state last fixed, flipped once for each flip since.
-    from_outside, from_inside = F.col("_outside.open"), F.col("_inside.open")
+    from_outside, from_inside = F.expr("int(_outside.open)"), F.expr("int(_inside.open)")
     flips = F.count_if(from_outside > from_inside).over(before)
     fixed = F.when(from_outside == from_inside, from_outside - F.col("_flips"))
     last_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(before), F.lit(0))
     blocks = (
-        _summarize_chunks(store, files, size)
+        _outline_chunks(store, files, size)
         .withColumn("_flips", flips)
         .withColumn("_quoted", F.pmod(last_fixed + F.col("_flips"), 2) == 1)
         .withColumn("_begun", F.expr("IF(_quoted, _inside.records - 1, _outside.records)"))
@@ -131,20 +139,18 @@ def _cut_large_files(store: Store, files: Manifest, size: int) -> DataFrame:
     )
 
 
-def read_blocks(store: Store, files: Manifest) -> DataFrame:
+def read_blocks(store: Store, files: Manifest) -> Blocks:
     """The blocks of the listed files, each with its file's manifest columns."""
     tree, size = store.tree, block_bytes(store.spark)
     is_large = F.col("size_bytes") > size
-    ranges = whole_files(files.files.where(~is_large)).selectExpr(
-        "*", "0L AS _start", "bigint(NULL) AS _end", "bigint(NULL) AS _header_end"
-    )
+    ranges = _uncut(files.files.where(~is_large))
+    ranges = ranges.selectExpr("*", "0L AS _start", "bigint(NULL) AS _end", "0L AS _header_end")
     if files.largest > size:
         ranges = ranges.unionByName(_cut_large_files(store, files.where(is_large), size))
 
-    def read(key: str, start: int, end: int | None, header_end: int | None) -> tuple[bytes]:
-        header = tree.read(key, 0, header_end) + b"\r\n" if header_end else b""
-        return (header + tree.read(key, start, end),)
+    def read(key: str, start: int, end: int | None, header_end: int | None) -> bytes:
+        header = tree.read(key, 0, header_end) + b"\n" if header_end else b""
+        return header + tree.read(key, start, end)
 
-    limits = ["_start", "_end", "_header_end"]
-    blocks = files.with_files(ranges).spread("object_key", "block_no")
-    return for_each_file(blocks, read, ["object_key", *limits], "body binary", drop=limits)
+    spread = files.with_files(ranges).spread("object_key", "block_no")
+    return Blocks(spread, ["object_key", "_start", "_end", "_header_end"], read)

@@ -26,14 +26,15 @@ from pyspark.sql.types import StructType
 from ledgerlake.operators.joins import hot_key_rows
 from ledgerlake.scratch import measure
 from ledgerlake.sources.filesystem import INTERNAL_FOLDER, FileTree, OwnedTree
-from ledgerlake.sources.manifest import Manifest, for_each_file
+from ledgerlake.sources.manifest import Manifest, expand_files, for_each_file
 from ledgerlake.sources.store import Store
 
 MIN_ROWS_PER_FILE = 250_000
 MAX_ROWS_PER_FILE = 10_000_000
 STAGING_COLUMN = "staged_dataset"
 
-MOVES_SCHEMA = "dataset string, staged_key string, object_key string, size_bytes bigint"
+# A part to publish. Without a staged file, it is published without rows.
+MOVE = "staged_key string, object_key string, size_bytes bigint"
 _DIGITS = 7
 _STAGING_FOLDER = f"{INTERNAL_FOLDER}staging/"
 
@@ -138,26 +139,22 @@ def stage_parts(
 
     tree, suffix, always_present = store.tree, parts.suffix, parts.always_present
     staged_folder = f"{_STAGING_FOLDER}{staging.name}/parts/{STAGING_COLUMN}="
-    schema = to_arrow_schema(StructType.fromDDL(MOVES_SCHEMA))
 
-    def moves(dataset: str, prefix: str, name: int) -> Iterator[tuple]:
-        staged = [part for part in tree.children(f"{staged_folder}{name}/") if "/part-" in part.key]
-        fresh = {_part_key(prefix, n, suffix): part for n, part in enumerate(sorted(staged))}
+    def moves(prefix: str, name: int) -> Iterator[list]:
+        written = tree.children(f"{staged_folder}{name}/")
+        staged = sorted(part for part in written if "/part-" in part.key)
+        fresh = [_part_key(prefix, number, suffix) for number in range(len(staged))]
         is_own = re.compile(rf"{re.escape(prefix)}(.*-)?\d{{{_DIGITS},}}{re.escape(suffix)}")
         neighbours = tree.children(prefix[: prefix.rfind("/") + 1])
         earlier = {entry.key for entry in neighbours if is_own.fullmatch(entry.key)}
         if always_present:
             earlier.add(_part_key(prefix, 0, suffix))
-        yield from ((dataset, part.key, key, part.size_bytes) for key, part in fresh.items())
-        yield from ((dataset, None, key, 0) for key in earlier - fresh.keys())
+        emptied = sorted(earlier.difference(fresh))
+        yield [[part.key for part in staged], fresh, [part.size_bytes for part in staged]]
+        yield [[None] * len(emptied), emptied, [0] * len(emptied)]
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [move for row in batch.to_pylist() for move in moves(*row.values())]
-            if found:
-                yield pa.record_batch(list(map(list, zip(*found))), schema=schema)
-
-    return Manifest.of(_with_staging_names(datasets).mapInArrow(plan, MOVES_SCHEMA))
+    named = _with_staging_names(datasets)
+    return Manifest.of(expand_files(named, moves, ["prefix", STAGING_COLUMN], ["dataset"], MOVE))
 
 
 def publish_parts(

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ TASK_FILES = 5_000
 MIN_TASK_FILES = 64
 MIN_TASKS = 2
 
+# Results are handed back to Spark as soon as they reach this size.
+_BATCH_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -89,7 +93,7 @@ def for_each_file(
             for done, row in enumerate(arguments, start=1):
                 results.append(action(*row))
                 held_bytes += sum(len(value) for value in results[-1] if isinstance(value, bytes))
-                if done == batch.num_rows or held_bytes >= 4 << 20:
+                if done == batch.num_rows or held_bytes >= _BATCH_BYTES:
                     sources = batch.select(kept_names).slice(done - len(results), len(results))
                     columns = map(pa.array, zip(*results), added_schema.types)
                     yield pa.record_batch(
@@ -98,3 +102,41 @@ def for_each_file(
                     results, held_bytes = [], 0
 
     return files.mapInArrow(run, StructType(kept + added.fields))
+
+
+def expand_files(
+    files: DataFrame,
+    action: Callable[..., Iterable[Sequence]],
+    inputs: Sequence[str],
+    keep: Sequence[str],
+    outputs: str,
+) -> DataFrame:
+    """Turn each row into any number of rows, which begin with its ``keep`` columns.
+
+    ``action`` is called with a row's ``inputs``, and yields its rows in pieces of bounded size: a
+    list or array for each column of ``outputs``.
+    """
+    added = StructType.fromDDL(outputs)
+    added_schema, keep = to_arrow_schema(added), list(keep)
+
+    def joined(batch: pa.RecordBatch, owners: list[int], pieces: list) -> pa.RecordBatch:
+        rows = np.repeat(owners, [piece.num_rows for piece in pieces])
+        columns = [batch[name].take(rows) for name in keep] + pa.concat_batches(pieces).columns
+        return pa.record_batch(columns, names=keep + added_schema.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, pieces, held_bytes = [], [], 0
+            for owner, row in enumerate(zip(*(batch[name].to_pylist() for name in inputs))):
+                for columns in action(*row):
+                    owners.append(owner)
+                    pieces.append(pa.record_batch(list(columns), schema=added_schema))
+                    held_bytes += pieces[-1].get_total_buffer_size()
+                    if held_bytes >= _BATCH_BYTES:
+                        yield joined(batch, owners, pieces)
+                        owners, pieces, held_bytes = [], [], 0
+            if pieces:
+                yield joined(batch, owners, pieces)
+
+    needed = files.select(*dict.fromkeys([*keep, *inputs]))
+    return needed.mapInArrow(run, StructType(needed.schema.fields[: len(keep)] + added.fields))

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlake.sources.filesystem import FileTree
-from ledgerlake.sources.manifest import Manifest
+from ledgerlake.sources.manifest import Manifest, expand_files
 from ledgerlake.sources.store import Store
 
 SHARE_BYTES = 128 << 20
@@ -55,13 +55,11 @@ def _convert(batch: pa.RecordBatch, wanted: pa.Schema) -> list[pa.Array] | None:
 
 
 def _decode(files: DataFrame, tree: FileTree | None, schema: str, with_rows: bool) -> DataFrame:
-    result = StructType.fromDDL(f"object_key string, is_row boolean, {schema}, {_FINDINGS}")
-    layout = to_arrow_schema(result)
     wanted = to_arrow_schema(StructType.fromDDL(schema))
-    finding_types = layout.types[2 + len(wanted) :]
+    findings = to_arrow_schema(StructType.fromDDL(_FINDINGS))
 
-    def decode(key: str, share: int, shares: int, body: bytes | None) -> Iterator[pa.RecordBatch]:
-        found = {"object_key": key, "is_row": False, "row_count": 0, "convertible": True}
+    def decode(key: str, share: int, shares: int, body: bytes | None) -> Iterator[list]:
+        found = {"row_count": 0, "convertible": True}
         # A store that can't be reached says nothing about the file, so that fails the task.
         source = tree.open(key) if tree else pa.BufferReader(body)
         try:
@@ -74,29 +72,16 @@ def _decode(files: DataFrame, tree: FileTree | None, schema: str, with_rows: boo
                     found["row_count"] += batch.num_rows
                     found["convertible"] &= columns is not None
                     if with_rows and columns:
-                        labels = [pa.repeat(value, batch.num_rows) for value in (key, True)]
-                        blanks = [pa.nulls(batch.num_rows, kind) for kind in finding_types]
-                        yield pa.record_batch(labels + columns + blanks, schema=layout)
+                        blanks = [pa.nulls(batch.num_rows, kind) for kind in findings.types]
+                        yield [pa.repeat(True, batch.num_rows), *columns, *blanks]
         except MemoryError:
             raise
         except (pa.ArrowException, OSError, ValueError) as error:
             found["error"] = f"{type(error).__name__}: {error}"
-        yield pa.RecordBatch.from_pylist([found], layout)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_rows = [], 0
-        for batch in batches:
-            for file in batch.to_pylist():
-                for decoded in decode(*file.values()):
-                    held.append(decoded)
-                    held_rows += decoded.num_rows
-                    if held_rows >= 10_000:
-                        yield pa.concat_batches(held)
-                        held, held_rows = [], 0
-        if held:
-            yield pa.concat_batches(held)
-
-    return files.mapInArrow(run, result)
+        yield [[False], *([None] for _ in wanted), *([found.get(name)] for name in findings.names)]
+
+    outputs = f"is_row boolean, {schema}, {_FINDINGS}"
+    return expand_files(files, decode, files.columns, ["object_key"], outputs)
 
 
 def decode_bodies(files: DataFrame, schema: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DataType, StringType, StructField, StructType
 
-from ledgerlake.functions import csv_dialect
-from ledgerlake.operators.csv_records import describe_columns, read_records
 from ledgerlake.scratch import literal_frame
-from ledgerlake.sources.csv_blocks import read_blocks
+from ledgerlake.sources import csv_dialect
+from ledgerlake.sources.csv_blocks import Blocks, read_blocks
+from ledgerlake.sources.csv_records import describe_columns, read_records
 from ledgerlake.sources.datasets import (
     ALREADY_GROUPED,
     MAX_ROWS_PER_FILE,
@@ -19,7 +19,6 @@ from ledgerlake.sources.datasets import (
     write_datasets,
 )
 from ledgerlake.sources.filesystem import FileTree
-from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.store import Store
 
 # More names than this mean that the files aren't one table, or aren't CSV at all.
@@ -121,14 +120,14 @@ def schema_of(columns: DataFrame, infer: bool) -> StructType:
     )
 
 
-def typed_rows(blocks: DataFrame, schema: StructType, skip_malformed: bool = False) -> DataFrame:
+def typed_rows(blocks: Blocks, schema: StructType, skip_malformed: bool = False) -> DataFrame:
     """The blocks' records in ``schema``. A value that doesn't fit its type is an error."""
     # Header names may be anything, so the columns are addressed by position until the end.
     places = [f"_{place}" for place in range(len(schema))]
     well_formed = ~F.col("malformed")
     problem = F.format_string("record %d of %s is malformed", "record_no", "object_key")
     return (
-        read_records(blocks, schema.names, into=places)
+        read_records(blocks, ["object_key"], schema.names, into=places)
         .where(well_formed if skip_malformed else F.assert_true(well_formed, problem).isNull())
         .select(*map(_from_text, map(F.col, places), schema.fields))
     )
@@ -146,14 +145,3 @@ def read_raw_csv(
     listing = store.list_files(literal_frame(store.spark, [(folder,)], "folder string"))
     blocks = read_blocks(store, listing)
     return typed_rows(blocks, schema or schema_of(describe_columns(blocks, []), infer))
-
-
-def count_csv_records(store: Store, files: Manifest, *by: str) -> DataFrame:
-    """Read files back and give each group's ``row_count``, ``column_count`` and ``size_bytes``."""
-    text = F.col("_text")
-    blocks = read_blocks(store, files).withColumn("_text", csv_dialect.decode(F.col("body")))
-    return blocks.groupBy(*by).agg(
-        F.sum(F.greatest(F.size(csv_dialect.split_records(text)) - 1, F.lit(0))).alias("row_count"),
-        F.max(F.array_size(csv_dialect.header_names(text))).alias("column_count"),
-        F.expr("sum(IF(block_no = 0, size_bytes, 0)) AS size_bytes"),
-    )

@@ -10,12 +10,11 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlake.sources.csv_blocks import block_bytes, lines_between
 from ledgerlake.sources.filesystem import FileTree
-from ledgerlake.sources.manifest import Manifest
+from ledgerlake.sources.manifest import Manifest, expand_files
 from ledgerlake.sources.store import Store
 
 # The first bytes of compressed streams and of text in two-byte encodings.
@@ -28,10 +27,7 @@ _COMPRESSIONS = {
 }
 _WIDE_ENCODINGS = {b"\xff\xfe": "utf-16le", b"\xfe\xff": "utf-16be"}
 
-_SCHEMA = (
-    "object_key string, is_first boolean, compression string, wide_encoding string, "
-    "body binary, error string"
-)
+_SCHEMA = "is_first boolean, compression string, wide_encoding string, body binary, error string"
 
 
 def _recognize(stream: io.BufferedReader, marks: dict[bytes, str]) -> str | None:
@@ -67,21 +63,14 @@ def _blocks(source: pa.NativeFile, chunk: int | None, size: int) -> Iterator[dic
 
 
 def _unpack(chunks: DataFrame, tree: FileTree | None) -> DataFrame:
-    layout, size = to_arrow_schema(StructType.fromDDL(_SCHEMA)), block_bytes(chunks.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes = [], 0
-        for key, chunk, body in (row.values() for batch in batches for row in batch.to_pylist()):
-            with tree.open(key) if tree else pa.BufferReader(body) as source:
-                for block in _blocks(source, chunk, size):
-                    held.append({"object_key": key, **block})
-                    held_bytes += len(block["body"])
-                    if held_bytes >= size:
-                        yield pa.RecordBatch.from_pylist(held, layout)
-                        held, held_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(held, layout)
-
-    return chunks.mapInArrow(run, _SCHEMA)
+    size, names = block_bytes(chunks.sparkSession), StructType.fromDDL(_SCHEMA).names
+
+    def unpack(key: str, chunk: int | None, body: bytes | None) -> Iterator[list]:
+        with tree.open(key) if tree else pa.BufferReader(body) as source:
+            for block in _blocks(source, chunk, size):
+                yield [[block.get(name)] for name in names]
+
+    return expand_files(chunks, unpack, chunks.columns, ["object_key"], _SCHEMA)
 
 
 def unpack_files(store: Store, files: Manifest) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.scratch import short_lived
+
 
 def start(
     stream: DataFrame,
@@ -20,6 +22,11 @@ def start(
     ``every``, such as ``"1 minute"``, the query keeps running; without, it ends once it has caught
     up with what has arrived.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived(batch.sparkSession):
+            write(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

@@ -7,13 +7,13 @@ import re
 import pytest
 
 from ledgerlake.operators.cleaning import clean_financials
-from ledgerlake.operators.csv_records import read_records
 from ledgerlake.operators.tenants import only_tenants
 from ledgerlake.plans.clean import clean_orders
 from ledgerlake.queries import history, storage
 from ledgerlake.queries.tables import raw_orders, read_table
 from ledgerlake.sources import datasets
 from ledgerlake.sources.csv_blocks import whole_files
+from ledgerlake.sources.csv_records import read_records
 from tests.support import RUN, Stopped
 
 SHUFFLE = r"Exchange (hash|range|Single|RoundRobin)"
@@ -51,10 +51,10 @@ def test_rows_are_shuffled_for_writing_only_if_files_would_be_small(
 
 
 def test_a_filter_on_csv_values_doesnt_parse_the_files_again(spark, sample_dir, plan_of):
-    records = read_records(whole_files(read_table(spark, sample_dir, "raw_objects")), ["a", "b"])
-    plan = plan_of(records.where("NOT malformed AND a > b"))
-    assert len(re.findall("makeValid|make_valid_utf8", plan)) == 1
-    assert not re.search(f"{SHUFFLE}|Python|Arrow", plan)
+    blocks = whole_files(read_table(spark, sample_dir, "raw_objects"))
+    plan = plan_of(read_records(blocks, [], ["a", "b"]).where("NOT malformed AND a > b"))
+    assert plan.count("MapInArrow") == 1
+    assert not re.search(SHUFFLE, plan)
 
 
 def test_a_past_state_skips_later_snapshots_in_the_scan(spark, sample_dir, plan_of):

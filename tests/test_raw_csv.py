@@ -7,67 +7,73 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.functions import csv_dialect
-from ledgerlake.operators.csv_records import parse_blocks
-from ledgerlake.sources.csv_blocks import BLOCK_SETTING, read_blocks
+from ledgerlake.sources import csv_dialect
+from ledgerlake.sources.csv_blocks import BLOCK_SETTING, Blocks, read_blocks, whole_files
+from ledgerlake.sources.csv_records import describe_columns, read_headers, read_records
 from ledgerlake.sources.raw_csv import read_raw_csv, write_raw_csv
 from tests import awkward_tables
-from tests.by_hand import csv_rows
+from tests.by_hand import CsvFile, csv_rows
 from tests.support import bag, on_disk, put
 
 BOM = csv_dialect.BOM.encode()
 
 
-def _random_bodies(count: int, length: int, seed: int) -> list[bytes]:
+def _random_files(count: int, length: int, seed: int) -> dict[str, bytes]:
+    """Random texts, each once as it is and once under a proper header."""
     rng = random.Random(seed)
-    pieces = [
-        b"a", b"b ", b";", b'"', b';"', b'""', b"\n", b"\r\n", b"\xe0", b"\xe2\x82", b"\xc3\xa8"
-    ]
-    return [
-        rng.choice([b"", BOM]) + b"".join(rng.choices(pieces, k=rng.randint(0, length)))
-        for _ in range(count)
-    ]
+    pieces = [b"a", b"b ", b";", b'"', b';"', b'""', b"\n", b"\r\n", b"\r", b"\0", BOM]
+    pieces += [b"\xe0", b"\xe2\x82", b"\xc3\xa8"]
+    texts = [b"".join(rng.choices(pieces, k=rng.randint(0, length))) for _ in range(count)]
+    bodies = [rng.choice([b"", BOM]) + top + text for text in texts for top in (b"", b"A;c\n")]
+    return {f"file {n}": body for n, body in enumerate([*awkward_tables.BODIES, *bodies])}
+
+
+def _assert_read_as_by_the_standard_parser(blocks: Blocks, files: dict[str, bytes]) -> None:
+    columns = ["a", "b ", "\N{REPLACEMENT CHARACTER}", "", "c"]
+    parsed = [CsvFile(key, body) for key, body in files.items()]
+    assert bag(read_headers(blocks, ["object_key"])) == bag(
+        (file.key, file.header) for file in parsed if file.header
+    )
+    assert bag(read_records(blocks, ["object_key"], columns)) == bag(
+        (file.key, number, len(record) != len(file.header), *file.values(record, columns))
+        for file in parsed
+        for number, record in enumerate(file.records, 1)
+    )
+    described = describe_columns(blocks, ["object_key"], pool_repeats=True)
+    assert bag(described.select("object_key", "column_name", "file_count")) == bag(
+        (file.key, name, 1) for file in parsed for name in set(file.header)
+    )
 
 
 def test_any_text_is_split_as_the_standard_parser_splits_it(frame):
-    bodies = [*awkward_tables.BODIES, *_random_bodies(3_000, 14, seed=1)]
-    files = frame(enumerate(bodies), "number int, body binary")
-    parsed = files.select("number", csv_dialect.parse(csv_dialect.decode(F.col("body"))))
-    assert bag(parsed) == bag(enumerate(map(csv_rows, bodies)))
-
-
-def test_very_long_values_dont_overflow_the_matcher(frame):
-    value = 'a""\n;' * 200_000
-    files = frame([(f'x;"{value}"\n',)], "text string")
-    assert files.select(csv_dialect.parse(F.col("text"))).first()[0] == [["x", 'a"\n;' * 200_000]]
+    files = _random_files(3_000, 14, seed=1)
+    blocks = whole_files(frame(files.items(), "object_key string, body binary"))
+    _assert_read_as_by_the_standard_parser(blocks, files)
 
 
 @pytest.mark.parametrize("block_bytes", [1, 7, 40])
 def test_files_cut_into_blocks_give_the_same_numbered_records(store, configure, block_bytes):
-    bodies = [*awkward_tables.BODIES, *_random_bodies(150, 70, seed=block_bytes)]
-    files = {f"file {number}": body for number, body in enumerate(bodies)}
+    files = _random_files(150, 70, seed=block_bytes)
     put(store, files)
     configure(BLOCK_SETTING, block_bytes)
+    blocks = read_blocks(store, store.list_files())
+    assert blocks.table.count() > len(files)
+    _assert_read_as_by_the_standard_parser(blocks, files)
 
-    blocks = parse_blocks(read_blocks(store, store.list_files())).collect()
-
-    assert len(blocks) > len(files)
-    found = [
-        (block.object_key, block.header, block.records_before + number, record)
-        for block in blocks
-        for number, record in enumerate(block.records)
-    ]
-    expected = [
-        (key, csv_rows(body)[0], number, record)
-        for key, body in files.items()
-        for number, record in enumerate(csv_rows(body)[1:])
-    ]
-    assert bag(found) == bag(
-        (key, [n.lower() for n in head], *rest) for key, head, *rest in expected
-    )
+
+def test_a_value_may_be_far_longer_than_a_block(store, configure):
+    configure(BLOCK_SETTING, 50_000)
+    put(store, {"t/a": 'a;b\nx;"' + 'a""\n;' * 200_000 + '"\ny;z\n'})
+    assert bag(read_raw_csv(store, "t/")) == bag([("x", 'a"\n;' * 200_000), ("y", "z")])
+
+
+def test_nul_bytes_in_many_long_values_hide_no_separator():
+    rows = [("x" * (20 + n % 9) + "\0", "y" * 20 + "\x01\x03\0") for n in range(50_000)]
+    body = "a;b\n" + "".join(f'{a};"{b}"\n' for a, b in rows)
+    found = csv_dialect.read_values(body.encode(), 2, [0, 1])
+    assert list(zip(*(column.to_pylist() for column in found.values.values()))) == rows
 
 
 def test_every_written_file_has_a_bom_and_a_header_and_keeps_its_values(store, frame):

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerlake import scratch
+from ledgerlake.concurrency import concurrently
 from ledgerlake.sources import store as store_module
 from ledgerlake.sources import stored_table
 from ledgerlake.sources.datasets import ALREADY_GROUPED, write_datasets
@@ -88,7 +92,7 @@ def test_a_working_copy_deletes_only_files_that_are_as_listed(spark):
     assert on_disk(copy) == {"b": b"rewritten"}
 
 
-def test_a_cluster_must_name_a_shared_folder(spark, configure, monkeypatch):
+def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.ledgerlake.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
@@ -96,6 +100,16 @@ def test_a_cluster_must_name_a_shared_folder(spark, configure, monkeypatch):
         scratch.materialize(spark.range(1))
 
 
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.short_lived(spark):
+        (inside,) = concurrently(spark, lambda: scratch.materialize(spark.range(3)))
+        files = [Path(urlsplit(file).path) for file in inside.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_copies_happen_once_and_the_greatest_key_wins(store, new_store):
     target = new_store("target")
     put(store, {"a/x": "first", "b/x": "second"})
