@@ -26,6 +26,13 @@ MIN_TASKS = 2
 _BATCH_BYTES = 4 << 20
 
 
+def share_out(rows: DataFrame, tasks: int, *by: str) -> DataFrame:
+    """Shuffle rows that stand for much work into exactly that many tasks."""
+    # After an aggregation on the same plain columns Spark would skip this shuffle as redundant, and
+    # then merge the small partitions into one.
+    return rows.repartition(tasks, F.xxhash64(*by))
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A table with a row per file, and upper bounds of the volume behind it.
@@ -66,7 +73,7 @@ class Manifest:
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         needed = max(self.total_bytes / TASK_BYTES, self.count / TASK_FILES)
         useful = needed * TASK_FILES / MIN_TASK_FILES
-        return self.files.repartition(math.ceil(max(needed, min(useful, cores), MIN_TASKS)), *by)
+        return share_out(self.files, math.ceil(max(needed, min(useful, cores), MIN_TASKS)), *by)
 
 
 def for_each_file(

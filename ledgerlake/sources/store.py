@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.scratch import literal_frame, measure, qualify, run_folder
 from ledgerlake.sources.filesystem import INTERNAL_FOLDER, Entry, FileTree, OwnedTree
-from ledgerlake.sources.manifest import Manifest, for_each_file
+from ledgerlake.sources.manifest import Manifest, for_each_file, share_out
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +105,8 @@ class Store:
         if folders is None:
             frontier = literal_frame(self.spark, [("",)], "object_key string")
         else:
-            frontier = folders.select(folders[0].alias("object_key"))
-            frontier = frontier.repartition(cores, "object_key")
+            starts = folders.select(folders[0].alias("object_key"))
+            frontier = share_out(starts, cores, "object_key")
 
         found: list[Manifest] = []
         while True:
@@ -118,7 +118,7 @@ class Store:
             if not unvisited:
                 break
             frontier = entries.where("size_bytes IS NULL").select("object_key")
-            frontier = frontier.repartition(min(unvisited, 4 * cores), "object_key")
+            frontier = share_out(frontier, min(unvisited, 4 * cores), "object_key")
 
         return Manifest(
             reduce(DataFrame.unionByName, (part.files for part in found)),

@@ -12,7 +12,7 @@ from ledgerlake.concurrency import concurrently
 from ledgerlake.sources import store as store_module
 from ledgerlake.sources import stored_table
 from ledgerlake.sources.datasets import ALREADY_GROUPED, write_datasets
-from ledgerlake.sources.manifest import MIN_TASKS, TASK_BYTES, Manifest
+from ledgerlake.sources.manifest import MIN_TASKS, TASK_BYTES, Manifest, for_each_file
 from ledgerlake.sources.store import WorkingCopy
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.transfer import copy_files
@@ -60,6 +60,14 @@ def test_the_number_of_tasks_follows_the_volume(frame):
     assert [m.spread("object_key").rdd.getNumPartitions() for m in (few, many)] == [MIN_TASKS, 500]
 
 
+def test_files_are_spread_even_right_after_an_aggregation(spark):
+    files = spark.range(100).selectExpr("string(id) AS object_key").distinct()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = Manifest(files, 100, tasks * TASK_BYTES, TASK_BYTES).spread("object_key")
+    done = for_each_file(spread, lambda key: (True,), ["object_key"], "done boolean")
+    assert done.rdd.getNumPartitions() == tasks
+
+
 def test_retiring_hides_files_of_a_given_store_but_never_deletes_them(store):
     put(store, {"a": "1", "b": "2", "c": "3"})
     store.retire(store.list_files().where("object_key != 'c'"))
