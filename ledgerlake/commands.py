@@ -182,10 +182,12 @@ def workflow(
     run_time: datetime,
     tenants: Tenants = None,
     amount_type: AmountType = "float",
+    skip_rows: int = 1,
 ) -> DataFrame:
     """Archive, stage, catalogue, clean and export."""
     registered = _registered(spark, registry, tenants)
-    return run_workflow(Lake(raw, clean, drive), registered, run_time, amount_type).audit
+    options = {"amount_type": amount_type, "skip_rows": skip_rows}
+    return run_workflow(Lake(raw, clean, drive), registered, run_time, **options).audit
 
 
 def upload_and_export(

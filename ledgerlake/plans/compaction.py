@@ -23,6 +23,7 @@ from ledgerlake.operators.routing import clean_files
 from ledgerlake.operators.tenants import Tenants
 from ledgerlake.scratch import measure
 from ledgerlake.sources.datasets import (
+    DATASET,
     MOVE,
     RowLayout,
     new_staging,
@@ -114,9 +115,9 @@ def compact_clean_files(
         inputs = checked.where("problem IS NULL")
         rows = read_rows(clean, small.with_files(inputs), schema)
         dataset = _merged_prefix(F.col("object_key"))
-        rows = rows.withColumn("dataset", dataset).drop("object_key")
-        prefix = F.concat("dataset", F.lit(f"{_COMPACTED}{uuid.uuid4().hex}-"))
-        folders = inputs.select(dataset.alias("dataset")).distinct().withColumn("prefix", prefix)
+        rows = rows.withColumn(DATASET, dataset).drop("object_key")
+        prefix = F.concat(DATASET, F.lit(f"{_COMPACTED}{uuid.uuid4().hex}-"))
+        folders = inputs.select(dataset.alias(DATASET)).distinct().withColumn("prefix", prefix)
 
         # The staged files have to outlive a failure: once journaled, they are the only way forward.
         staging = new_staging(clean)

@@ -23,7 +23,7 @@ from ledgerlake.operators.tenants import Tenants
 from ledgerlake.scratch import materialize
 from ledgerlake.sources.csv_blocks import read_blocks
 from ledgerlake.sources.csv_records import read_records
-from ledgerlake.sources.datasets import RowLayout, write_datasets
+from ledgerlake.sources.datasets import DATASET, RowLayout, write_datasets
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.zones import list_zones
@@ -57,14 +57,14 @@ def backfill_clean_history(history: DataFrame, clean: Store) -> DataFrame:
     dataset = keys.join(hour, client_id)
     orders = (
         snapshots.clean_rows()
-        .withColumn("dataset", dataset)
+        .withColumn(DATASET, dataset)
         .transform(stamp_lineage, F.translate(F.substring(hour, 1, 10), "_", "-"))
-        .transform(conform_columns, ["snapshot_hour", "dataset"])
+        .transform(conform_columns, ["snapshot_hour", DATASET])
     )
     prefix = keys.tenant_file_prefix(keys.clean_history_key(client_id, hour, ""), client_id)
-    datasets = snapshots.calendar.table.withColumns({"dataset": dataset, "prefix": prefix})
+    datasets = snapshots.calendar.table.withColumns({DATASET: dataset, "prefix": prefix})
     parts, _ = write_datasets(clean, orders, datasets, layout=RowLayout(snapshots.checked_rows))
-    return parts.drop("dataset")
+    return parts.drop(DATASET)
 
 
 def write_order_versions(history: DataFrame, store: Store) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.concurrency import concurrently
 from ledgerlake.functions import keys
 from ledgerlake.functions.text import hour_stamp
 from ledgerlake.operators.routing import archived_copies, landed_files, route_raw_keys
@@ -43,10 +44,17 @@ def _copy_to(raw: Store, files: Manifest, *destinations: str) -> Manifest:
     return files.with_files(marked.fillna(True, "overwritten"))
 
 
-def _retire_other_staged_files(raw: Store, tenants: Tenants, current: DataFrame) -> None:
-    staged = list_zones(raw, tenants, keys.STAGING)
-    wanted = current.select(F.col("catalog_key").alias("object_key")).distinct()
-    raw.retire(staged.with_files(staged.files.join(wanted, "object_key", "left_anti")))
+def _restage(raw: Store, tenants: Tenants, files: Manifest, *destinations: str) -> Manifest:
+    """As ``_copy_to``, and then retire the staged files that are no ``catalog_key`` of these."""
+    copied, staged = concurrently(
+        raw.spark,
+        lambda: _copy_to(raw, files, *destinations),
+        lambda: list_zones(raw, tenants, keys.STAGING),
+    )
+    wanted = files.files.select(F.col("catalog_key").alias("object_key")).distinct()
+    if staged.count:
+        raw.retire(staged.with_files(staged.files.join(wanted, "object_key", "left_anti")))
+    return copied
 
 
 def archive_raw(raw: Store, run_ts: datetime, tenants: Tenants = None) -> Manifest:
@@ -59,9 +67,7 @@ def stage_tables(raw: Store, tenants: Tenants = None) -> Manifest:
     """Make the table folders hold the landed files, and nothing that was staged before."""
     landed = list_landed(raw, tenants)
     routed = landed.files.withColumn("catalog_key", keys.catalog_key(*map(F.col, _FILE)))
-    staged = _copy_to(raw, landed.with_files(routed), "catalog_key")
-    _retire_other_staged_files(raw, tenants, routed)
-    return staged
+    return _restage(raw, tenants, landed.with_files(routed), "catalog_key")
 
 
 def organize_raw_zone(
@@ -73,11 +79,10 @@ def organize_raw_zone(
     ``replace_staged`` is set. Of a tenant's files with one name, the greatest key is kept.
     """
     landed = list_landed(raw, tenants)
-    routed = route_raw_keys(landed.files, run_ts)
-    organized = _copy_to(raw, landed.with_files(routed), "history_key", "catalog_key")
+    routed = landed.with_files(route_raw_keys(landed.files, run_ts))
     if replace_staged:
-        _retire_other_staged_files(raw, tenants, routed)
-    return organized
+        return _restage(raw, tenants, routed, "history_key", "catalog_key")
+    return _copy_to(raw, routed, "history_key", "catalog_key")
 
 
 def crawl_raw_catalog(raw: Store, tenants: Tenants = None) -> RawCatalog:
@@ -132,6 +137,5 @@ def restore_staging(raw: Store, as_of: datetime, tenants: Tenants = None) -> Man
     restored = materialize(
         _latest_copies(copies).withColumn("catalog_key", keys.catalog_key(*map(F.col, _FILE)))
     )
-    copy_files(history.with_files(restored.withColumn("dest_key", F.col("catalog_key"))), raw, raw)
-    _retire_other_staged_files(raw, tenants, restored)
+    _restage(raw, tenants, history.with_files(restored), "catalog_key")
     return history.with_files(restored)

@@ -24,11 +24,12 @@ _SCHEMA = "request_id bigint, client_id string, received_at timestamp_ntz, expor
 
 
 def _with_export_roots(due: DataFrame, tenants: DataFrame | None) -> DataFrame:
-    """A tenant that has no registered folder on the drive gets one named after it."""
+    """A tenant that has no registered folder on the drive gets ``tenants/{client_id}``."""
+    default = keys.join("tenants", F.col("client_id"))
     if tenants is None:
-        return due.withColumn("export_root", F.col("client_id"))
+        return due.withColumn("export_root", default)
     known = due.join(tenants.select("client_id", "export_root"), "client_id", "left")
-    return known.withColumn("export_root", F.coalesce("export_root", "client_id"))
+    return known.withColumn("export_root", F.coalesce("export_root", default))
 
 
 def count_exported_rows(drive: Store, tenants: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.functions.amounts import AmountType
 from ledgerlake.operators.cleaning import AMOUNTS, ORDER_ID
 from ledgerlake.plans.clean import clean_orders
 from ledgerlake.plans.export import DriveAnswers, accept_all, export_clean_files
@@ -39,11 +38,11 @@ def clean_and_export(
     lake: Lake,
     tenants: DataFrame,
     run_ts: datetime,
-    amount_type: AmountType = "float",
     answers: DriveAnswers = accept_all,
+    **cleaning,
 ) -> WorkflowResult:
     """The second half of the workflow, for raw orders that are already a table."""
-    audit = clean_orders(raw_orders, lake.clean, run_ts, tenants, amount_type)
+    audit = clean_orders(raw_orders, lake.clean, run_ts, tenants, **cleaning)
     deliveries = export_clean_files(lake.clean, lake.drive, tenants, run_ts, answers)
     return WorkflowResult(audit, deliveries.files)
 
@@ -52,19 +51,19 @@ def run_workflow(
     lake: Lake,
     tenants: DataFrame,
     run_ts: datetime,
-    amount_type: AmountType = "float",
     answers: DriveAnswers = accept_all,
+    **cleaning,
 ) -> WorkflowResult:
     """Archive, stage, catalogue, clean and export, for ``client_id`` and ``export_root`` rows.
 
     Each stage handles all tenants together and replaces its own earlier output, so after a stop in
-    any stage the workflow is simply run again.
+    any stage the workflow is simply run again. ``cleaning`` holds options of ``clean_orders``.
     """
     organize_raw_zone(lake.raw, run_ts, tenants, replace_staged=True)
     catalog = RawCatalog(lake.raw)
     catalog.register_raw_tables(tenants)
     raw_orders = catalog.raw_orders(tenants, [ORDER_ID, *AMOUNTS.values()])
-    return clean_and_export(raw_orders, lake, tenants, run_ts, amount_type, answers)
+    return clean_and_export(raw_orders, lake, tenants, run_ts, answers, **cleaning)
 
 
 def upload_and_run(

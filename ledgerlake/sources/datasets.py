@@ -31,7 +31,10 @@ from ledgerlake.sources.store import Store
 
 MIN_ROWS_PER_FILE = 250_000
 MAX_ROWS_PER_FILE = 10_000_000
-STAGING_COLUMN = "staged_dataset"
+
+# Columns that are added to the rows on their way, named so as not to clash with theirs.
+DATASET = "_dataset"
+STAGING_COLUMN = "ledgerlake_dataset"
 
 # A part to publish. Without a staged file, it is published without rows.
 MOVE = "staged_key string, object_key string, size_bytes bigint"
@@ -96,17 +99,16 @@ def _part_key(prefix: str, number: int, suffix: str) -> str:
 
 def _staging_name() -> Column:
     """A number for each dataset: a safe folder name, and quicker to shuffle and sort than text."""
-    return F.xxhash64("dataset").alias(STAGING_COLUMN)
+    return F.xxhash64(DATASET).alias(STAGING_COLUMN)
 
 
 def _with_staging_names(datasets: DataFrame) -> DataFrame:
     """Two datasets with one number would mix their rows, so that is ruled out, however unlikely."""
-    named = datasets.select("dataset", "prefix", _staging_name())
+    cores = datasets.sparkSession.sparkContext.defaultParallelism
+    named = datasets.select(DATASET, "prefix", _staging_name()).repartition(cores, STAGING_COLUMN)
     is_alone = F.count("*").over(Window.partitionBy(STAGING_COLUMN)) == 1
-    problem = F.concat(F.lit("not a dataset of its own: "), "dataset")
-    return named.withColumn(
-        "prefix", F.when(is_alone, F.col("prefix")).otherwise(F.raise_error(problem))
-    )
+    problem = F.raise_error(F.concat(F.lit("not a dataset of its own: "), DATASET))
+    return named.withColumn("prefix", F.when(is_alone, F.col("prefix")).otherwise(problem))
 
 
 def _arrange(rows: DataFrame, layout: RowLayout) -> DataFrame:
@@ -134,7 +136,7 @@ def stage_parts(
     layout: RowLayout = UNKNOWN_LAYOUT,
 ) -> Manifest:
     """Write the new parts out of sight, and return the moves that would publish them."""
-    rows = rows.select("*", _staging_name()).drop("dataset")
+    rows = rows.select("*", _staging_name()).drop(DATASET)
     parts.save(_arrange(rows, layout), staging.uri("parts/"))
 
     tree, suffix, always_present = store.tree, parts.suffix, parts.always_present
@@ -154,7 +156,7 @@ def stage_parts(
         yield [[None] * len(emptied), emptied, [0] * len(emptied)]
 
     named = _with_staging_names(datasets)
-    return Manifest.of(expand_files(named, moves, ["prefix", STAGING_COLUMN], ["dataset"], MOVE))
+    return Manifest.of(expand_files(named, moves, ["prefix", STAGING_COLUMN], [DATASET], MOVE))
 
 
 def publish_parts(
@@ -190,16 +192,16 @@ def write_datasets(
 ) -> tuple[DataFrame, int]:
     """Replace each of ``datasets`` by its ``rows``.
 
-    ``datasets`` has one row per ``dataset`` with the ``prefix`` of its keys. It owns the numbered
+    ``datasets`` has one row per ``DATASET`` with the ``prefix`` of its keys. It owns the numbered
     parts under that prefix, with or without a label, and no other file. ``rows`` names its dataset
-    in a column ``dataset``, which isn't written.
+    in the column ``DATASET``, which isn't written.
 
-    Returns a table of the parts (``dataset``, ``object_key``, ``size_bytes``, ``row_count``) and
+    Returns a table of the parts (``DATASET``, ``object_key``, ``size_bytes``, ``row_count``) and
     the number of rows in all of them, as far as the format records it.
     """
     staging = new_staging(store)
     try:
         moves = stage_parts(store, staging, rows, datasets, parts, layout)
-        return publish_parts(store, moves, rows.drop("dataset").schema, parts)
+        return publish_parts(store, moves, rows.drop(DATASET).schema, parts)
     finally:
         staging.discard()

@@ -14,6 +14,7 @@ from ledgerlake.sources.csv_blocks import Blocks, read_blocks
 from ledgerlake.sources.csv_records import describe_columns, read_records
 from ledgerlake.sources.datasets import (
     ALREADY_GROUPED,
+    DATASET,
     MAX_ROWS_PER_FILE,
     STAGING_COLUMN,
     write_datasets,
@@ -103,8 +104,9 @@ def write_raw_csv(rows: DataFrame, store: Store, table: str) -> DataFrame:
 
     Returns a table of the parts. An empty table still gets a file with its header.
     """
-    target = literal_frame(store.spark, [("", part_prefix(table))], "dataset string, prefix string")
-    rows = rows.withColumn("dataset", F.lit(""))
+    schema = f"{DATASET} string, prefix string"
+    target = literal_frame(store.spark, [(table, part_prefix(table))], schema)
+    rows = rows.withColumn(DATASET, F.lit(table))
     parts, _ = write_datasets(store, rows, target, RAW_CSV, ALREADY_GROUPED)
     return parts.select("object_key", "size_bytes")
 

@@ -41,28 +41,31 @@ def _version(entry: Entry | None) -> str | None:
     return f"{entry.size_bytes}-{entry.modified_micros // 1000}"
 
 
+def _is_entered(folder: str, depth: int, levels: Levels, recursive: bool) -> bool:
+    if folder == INTERNAL_FOLDER:
+        return False
+    if depth >= len(levels):
+        return recursive
+    return levels[depth] is None or folder.split("/")[depth] in levels[depth]
+
+
 def _walk(
     tree: FileTree, folders: list[str], levels: Levels, recursive: bool, seconds: float
 ) -> Iterator[Entry]:
     """The files under ``folders``, and the subfolders that there was no time left to enter."""
     deadline = time.monotonic() + seconds
-    pending = deque(folders)
-    while pending:
+    pending, entered = deque(folders), 0
+    while pending and (entered < len(folders) or time.monotonic() < deadline):
         folder = pending.popleft()
+        entered += 1
         depth = folder.count("/")
         for entry in tree.children(folder):
             if entry.size_bytes is not None:
-                wanted = depth >= len(levels)
-            elif depth < len(levels):
-                wanted = levels[depth] is None or entry.key.split("/")[depth] in levels[depth]
-            else:
-                wanted = recursive
-            if not wanted or entry.key == INTERNAL_FOLDER:
-                continue
-            if entry.size_bytes is None and time.monotonic() < deadline:
+                if depth >= len(levels):
+                    yield entry
+            elif _is_entered(entry.key, depth, levels, recursive):
                 pending.append(entry.key)
-            else:
-                yield entry
+    yield from (Entry(folder, None, None) for folder in pending)
 
 
 class Store:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import keys
 from ledgerlake.functions.amounts import AmountType
 from ledgerlake.operators.cleaning import clean_schema
-from ledgerlake.sources.datasets import UNKNOWN_LAYOUT, RowLayout, write_datasets
+from ledgerlake.sources.datasets import DATASET, UNKNOWN_LAYOUT, RowLayout, write_datasets
 from ledgerlake.sources.store import Store
 
 
@@ -30,11 +30,11 @@ def write_tenant_table(
     client_id = F.col("client_id")
     prefix = keys.tenant_file_prefix(keys.zone_folder(table, client_id), client_id)
     datasets = tenants.select(
-        client_id.alias("dataset"), F.concat(prefix, F.lit(label and f"{label}-")).alias("prefix")
+        client_id.alias(DATASET), F.concat(prefix, F.lit(label and f"{label}-")).alias("prefix")
     )
-    rows = rows.withColumn("dataset", F.col(tenant_column))
+    rows = rows.withColumn(DATASET, F.col(tenant_column))
     parts, count = write_datasets(store, rows, datasets, layout=layout)
-    return parts.withColumnRenamed("dataset", "client_id"), count
+    return parts.withColumnRenamed(DATASET, "client_id"), count
 
 
 def write_clean_parquet(

@@ -124,9 +124,10 @@ def test_columns_match_by_name_and_types_are_inferred_from_all_files(store):
     assert bag(table) == bag([(1, 1.0, "7", date(2024, 2, 29), None), (2, 2.5, "007", None, 3)])
 
 
-def test_columns_may_have_the_names_that_the_reader_uses_itself(store):
-    put(store, {"t/a": "object_key;malformed;record_no;col;pos\n1;2;3;4;5\n"})
-    assert bag(read_raw_csv(store, "t/", infer=True)) == bag([(1, 2, 3, 4, 5)])
+def test_columns_may_have_the_names_that_the_library_uses_itself(store, frame):
+    names = ["object_key", "malformed", "record_no", "col", "pos", "dataset", "prefix"]
+    write_raw_csv(frame([range(7)], ", ".join(f"{name} int" for name in names)), store, "t")
+    assert bag(read_raw_csv(store, "t.csv/", infer=True)) == bag([range(7)])
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from ledgerlake import scratch
 from ledgerlake.concurrency import concurrently
 from ledgerlake.sources import store as store_module
 from ledgerlake.sources import stored_table
-from ledgerlake.sources.datasets import ALREADY_GROUPED, write_datasets
+from ledgerlake.sources.datasets import ALREADY_GROUPED, DATASET, write_datasets
 from ledgerlake.sources.manifest import MIN_TASKS, TASK_BYTES, Manifest, for_each_file
 from ledgerlake.sources.store import WorkingCopy
 from ledgerlake.sources.stored_table import StoredTable
@@ -158,12 +158,12 @@ def test_a_repeated_move_changes_nothing(store):
 def test_datasets_are_replaced_one_by_one(spark, store, frame):
     names = ["", "a", "A", "x" * 150]
     targets = [(name, f"folder/{number}-") for number, name in enumerate(names)]
-    schema = "dataset string, prefix string"
-    rows = spark.range(0, 3, 1, 3).withColumn("dataset", F.explode(F.lit(names)))
+    schema = f"{DATASET} string, prefix string"
+    rows = spark.range(0, 3, 1, 3).withColumn(DATASET, F.explode(F.lit(names)))
 
     parts, count = write_datasets(store, rows, frame(targets, schema), layout=ALREADY_GROUPED)
     assert (parts.count(), count) == (12, 12)
-    write_datasets(store, rows.where("dataset = 'a' AND id = 2"), frame(targets[:2], schema))
+    write_datasets(store, rows.where(f"{DATASET} = 'a' AND id = 2"), frame(targets[:2], schema))
 
     found = [sorted(parquet_rows(store, prefix, "id").elements()) for _, prefix in targets]
     assert found == [[], [(2,)], [(0,), (1,), (2,)], [(0,), (1,), (2,)]]
