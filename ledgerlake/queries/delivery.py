@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.cleaning import clean_schema
 from ledgerlake.plans import export, workflow
 from ledgerlake.plans.raw_zone import list_landed
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.queries.sql_parts import EXPORTS
 from ledgerlake.queries.tables import RUN_TIME, TableFolder
+from ledgerlake.sources.parquet_files import read_rows
 from ledgerlake.sources.store import Store, WorkingCopy
-from ledgerlake.sources.tenant_tables import read_clean_orders
 
 
 def lake_around(raw: Store) -> workflow.Lake:
@@ -97,7 +98,7 @@ def landing_to_export_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     lake = lake_around(tables.store("raw_objects"))
     workflow.run_workflow(lake, tables.table("tenants"), RUN_TIME)
-    return read_clean_orders(lake.drive, folder="")
+    return read_rows(lake.drive, lake.drive.list_files(), clean_schema().lower()).drop("object_key")
 
 
 def upload_to_export_run(spark: SparkSession, data_dir: str) -> DataFrame:

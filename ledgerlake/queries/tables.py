@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -10,7 +11,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +72,17 @@ SCHEMAS = {
 }
 
 
+def _for_derby(name: str, kind: str, database: Database) -> Column:
+    value = F.col(name)
+    if kind == "timestamp_ntz":
+        # Spark shifts a time by the JVM's offset as it writes it, so that is undone beforehand.
+        return F.convert_timezone(F.lit(database.jvm_zone), F.lit("UTC"), value)
+    if kind == "double":
+        # Like most databases, Derby has neither NaN nor infinity.
+        return F.when(F.abs(value) < math.inf, value)
+    return value
+
+
 class TableFolder:
     """The tables ``{data_dir}/{name}.parquet``."""
 
@@ -175,13 +187,8 @@ class TableFolder:
 
         def load(name: str) -> None:
             rows = self.table(name)
-            # Spark shifts a time by the JVM's offset as it writes it, so that is undone beforehand.
-            unshifted = {
-                column: F.convert_timezone(F.lit(database.jvm_zone), F.lit("UTC"), column)
-                for column, kind in rows.dtypes
-                if kind == "timestamp_ntz"
-            }
-            rows.withColumns(unshifted).write.jdbc(url, name, properties={"batchsize": "10000"})
+            columns = {column: _for_derby(column, kind, database) for column, kind in rows.dtypes}
+            rows.withColumns(columns).write.jdbc(url, name, properties={"batchsize": "10000"})
 
         Database(self.spark, f"{url};create=true").check_connection()
         try:

@@ -174,11 +174,19 @@ class Store:
         written.write.format("noop").mode("append").save()
 
     def read_parquet(self, folder: str, schema: str) -> DataFrame:
-        """The rows of all Parquet files under a folder, at any depth, by Spark's own reader."""
-        if not any(self.tree.children(folder)):
+        """The rows of the Parquet files under a folder, at any depth, by Spark's own reader.
+
+        That reader passes over names that start with ``_`` or ``.``. A tenant's may, so such
+        folders are named to it if they lie directly inside. ``sources.parquet_files`` reads any
+        file.
+        """
+        inside = [entry.key for entry in self.tree.children(folder)]
+        if not inside:
             return literal_frame(self.spark, [], schema)
+        subfolders = (self.pattern(key) for key in inside if key.endswith("/"))
+        hidden = [uri for uri in subfolders if uri.rpartition("/")[2].startswith(("_", "."))]
         rows = self.spark.read.schema(schema).parquet(
-            self.pattern(folder), recursiveFileLookup=True, pathGlobFilter="*.parquet"
+            self.pattern(folder), *hidden, recursiveFileLookup=True, pathGlobFilter="*.parquet"
         )
         if not self._has_retired():
             return rows

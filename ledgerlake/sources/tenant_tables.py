@@ -48,8 +48,6 @@ def write_clean_parquet(
     return write_tenant_table(orders, clean, keys.CLEAN, tenants, label, "client_id_fk", layout)
 
 
-def read_clean_orders(
-    store: Store, amount_type: AmountType = "float", folder: str = f"{keys.CLEAN}/"
-) -> DataFrame:
-    """The orders in the clean zone, or in another folder of clean files, with lower-case names."""
-    return store.read_parquet(folder, clean_schema(amount_type).lower())
+def read_clean_orders(clean: Store, amount_type: AmountType = "float") -> DataFrame:
+    """All tenants' orders in the clean zone, with lower-case column names."""
+    return clean.read_parquet(f"{keys.CLEAN}/", clean_schema(amount_type).lower())

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from ledgerlake.queries.tables import SCHEMAS
 from tests.support import ORDER_HEADER, RUN, clean_table, parquet_bytes
 
-TENANTS = ["Acme", "Acme2", "Beta", "BETA", "007", "Città 1%", "a_b", "stranger"]
+TENANTS = ["Acme", "Acme2", "Beta", "BETA", "007", "Città 1%", "_a_b", "stranger"]
 ORDER_IDS = [None, "", " ", "1", "01", "1.0", " 1 ", "a", "A", "a.0.0", " idcommessa ", "2", "3"]
 READABLE = ["12,50", "12.5", " 12,5\t", "7", "7,00", "1234567,89", ",5", "5,", "+7,0", "1e3"]
 AMOUNTS = [
@@ -125,7 +125,7 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
 
     return {
         "tenants": [
-            (tenant, rng.choice(sources), f"drive {number}/out")
+            (tenant, rng.choice(sources), f"drive {number}/.out")
             for number, tenant in enumerate([*TENANTS[:-1], "idle", "CLIENT_ID_MISSING"])
         ],
         ORDERS: [
@@ -162,7 +162,7 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
             for key in some(200, [-(2**63), *range(30), 10**12, 2**63 - 1], TENANTS)
         ],
         "complex_table": twice(40, ids, TENANTS, ids, TEXTS, [None, RUN.date()], MONEY),
-        "simple_table": twice(40, ids, TENANTS, TEXTS, [None, 0.1, 1e22], TIMES),
+        "simple_table": twice(40, ids, TENANTS, TEXTS, [None, 0.1, 1e22, float("nan")], TIMES),
         "outbox_files": [
             (
                 *key,
