@@ -39,6 +39,7 @@ _OPTIONS = {
     "append": {"action": "store_true", "help": "keep the rows of other days"},
     "resume": {"action": "store_true", "help": "send only what hasn't been delivered yet"},
     "days": {"type": int, "help": "how long history is kept"},
+    "requests": {"metavar": "URI", "help": "folder of the upload request log, as Parquet"},
     "checkpoint": {"metavar": "URI", "help": "where the stream keeps its progress"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "name": {"help": "name of the query"},

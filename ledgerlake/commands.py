@@ -11,6 +11,7 @@ from ledgerlake.functions import keys
 from ledgerlake.functions.amounts import AmountType
 from ledgerlake.functions.text import now
 from ledgerlake.operators.cleaning import ORDER_TABLE, clean_schema
+from ledgerlake.operators.requests import REQUEST_SCHEMA
 from ledgerlake.operators.tenants import Tenants, only_tenants
 from ledgerlake.plans import compaction, history, landed, raw_zone, retention
 from ledgerlake.plans import extract as extraction
@@ -31,7 +32,7 @@ from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import unused_table_folders
 from ledgerlake.sources.unpacking import unpack_files
 from ledgerlake.sources.zones import list_zones
-from ledgerlake.streaming.requests import process_completed_batches
+from ledgerlake.streaming.requests import HourlyIngestHealth, OpenBatches, process_completed_batches
 
 
 def _registered(spark: SparkSession, registry: str, tenants: Tenants = None) -> DataFrame:
@@ -226,6 +227,22 @@ def watch(
     return served.read()
 
 
+def monitor(
+    spark: SparkSession, requests: str, store: Store, checkpoint: str, every: str | None = None
+) -> DataFrame:
+    """Keep hourly figures of a request log and the list of its open batches, and show that list."""
+    log = spark.readStream.schema(REQUEST_SCHEMA).parquet(requests, recursiveFileLookup=True)
+    batches = OpenBatches(store)
+    streams = [
+        HourlyIngestHealth(store).start(log, f"{checkpoint}/health", every),
+        batches.start(log, f"{checkpoint}/batches", every),
+    ]
+    # Waiting in turns lets the failure of either stream end the command.
+    while streams:
+        streams = [stream for stream in streams if not stream.awaitTermination(1)]
+    return batches.read(as_of=now())
+
+
 def backfill(spark: SparkSession, raw: Store, clean: Store, tenants: Tenants = None) -> DataFrame:
     """Clean every snapshot of raw history into clean history."""
     return history.backfill_clean_history(history.read_archived_orders(raw, tenants), clean)
@@ -302,6 +319,7 @@ ALL = (
     workflow,
     upload_and_export,
     watch,
+    monitor,
     backfill,
     merge_orders,
     compact,

@@ -99,12 +99,15 @@ def _place(rows: DataFrame, hot: DataFrame, on: list[str], own: str, other: str)
     )
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, may_broadcast: bool = False
+) -> DataFrame:
     """An inner, left, semi or anti equi-join in which a key may be hot on either side or both.
 
     Adaptive execution splits only the left side of a left join, and not at all if an aggregation
     on the same key follows. Here every hot key is spread over a grid of tasks instead, in which
-    each pair of a left and a right row meets exactly once.
+    each pair of a left and a right row meets exactly once. Without hot keys it is a plain join,
+    and ``may_broadcast`` lets Spark choose its strategy by the sizes it knows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -116,7 +119,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
 
     stripes = Lookup.of(_stripes(left, right, on), ["_key"])
     if not stripes.totals["rows"]:
-        return left.join(right.hint("merge"), on, how)
+        return left.join(right if may_broadcast else right.hint("merge"), on, how)
 
     hot = F.broadcast(stripes.table) if stripes.small else stripes.table
     cell = ["_left_stripe", "_right_stripe"]
@@ -141,4 +144,5 @@ def left_join_extract(
     taken = {name.lower() for name in left.columns}
     names = {name: name + suffix if name.lower() in taken else name for name in right.columns}
     renamed = right.select(*on, *(F.col(old).alias(new) for old, new in names.items()))
-    return salted_join(left, renamed, on, "left").select(*left.columns, *names.values())
+    joined = salted_join(left, renamed, on, "left", may_broadcast=True)
+    return joined.select(*left.columns, *names.values())

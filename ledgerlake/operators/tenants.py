@@ -13,6 +13,8 @@ from ledgerlake.scratch import literal_frame
 # A table with one row per ``client_id``, a list of ids, or None for all tenants that have data.
 Tenants = DataFrame | Sequence[str] | None
 
+MAX_FILTERED_TENANTS = 1_000
+
 
 def tenant_ids(spark: SparkSession, tenants: DataFrame | Sequence[str]) -> DataFrame:
     if isinstance(tenants, DataFrame):
@@ -23,10 +25,11 @@ def tenant_ids(spark: SparkSession, tenants: DataFrame | Sequence[str]) -> DataF
 
 
 def only_tenants(rows: DataFrame, tenants: Tenants) -> DataFrame:
-    """The rows of those tenants. A list becomes a filter that reaches the scan."""
+    """The rows of those tenants. A few become a filter that reaches the scan; many are joined."""
     if tenants is None:
         return rows
     ids = tenant_ids(rows.sparkSession, tenants)
-    if isinstance(tenants, DataFrame):
-        return Lookup.of(ids, ["client_id"]).join(rows, "left_semi").select(*rows.columns)
-    return rows.where(F.col("client_id").isin(list(tenants)))
+    few = ids.take(MAX_FILTERED_TENANTS + 1)
+    if len(few) <= MAX_FILTERED_TENANTS:
+        return rows.where(F.col("client_id").isin([row.client_id for row in few]))
+    return Lookup.of(ids, ["client_id"]).join(rows, "left_semi").select(*rows.columns)

@@ -20,8 +20,10 @@ _SIGNATURES = {
 # In the order in which ties are decided: a decimal comma must not pass for a separator.
 SEPARATORS = (";", "\t", "|", ",")
 
-# A separator must split at least this share of the records as it splits the first.
+# A separator must split at least this share of the records as it splits the first, or else
+# give every record this many fields.
 _MIN_CONSISTENCY = 0.5
+_CLEARLY_A_TABLE = 3
 # Numbers, amounts, dates and times, which a column is hardly ever named by.
 _LOOKS_LIKE_DATA = r'^["\s+-]*\d["\d\s.,:/T+-]*\z'
 
@@ -89,7 +91,7 @@ def classify_formats(blocks: DataFrame) -> DataFrame:
     ``format`` is ``csv``, ``json``, ``jsonl``, ``xml``, ``text``, a known binary format,
     ``binary``, ``empty``, or ``damaged`` if it can't be unpacked. For CSV, the ``separator`` is the
     one that gives the greatest share of all records, the ``consistency``, as many fields as the
-    first. ``fits_raw_dialect`` says whether the catalog can take the file as it is.
+    first. ``fits_raw_dialect`` says whether the catalog can take all of the file as it is.
     """
     traits = ("compression", "wide_encoding", "error", "signature", "has_bom")
     traits += ("not_utf8", "not_text", "not_json_lines")
@@ -107,10 +109,12 @@ def classify_formats(blocks: DataFrame) -> DataFrame:
             *any_block,
             F.max("first").alias("first"),
             F.sum("records").alias("records"),
+            F.min("width").alias("narrowest"),
             F.expr("sum(IF(first IS NULL, 0, records)) / sum(records) AS consistency"),
         )
     )
-    splits = (F.array_size("first") > 1) & (F.col("consistency") >= _MIN_CONSISTENCY)
+    is_consistent = (F.array_size("first") > 1) & (F.col("consistency") >= _MIN_CONSISTENCY)
+    splits = is_consistent | (F.col("narrowest") >= _CLEARLY_A_TABLE)
     preference = -F.array_position(F.lit(list(SEPARATORS)), F.col("separator"))
     reading = F.struct(
         "consistency", preference.alias("preference"), "separator", "first", "records"
@@ -131,6 +135,9 @@ def classify_formats(blocks: DataFrame) -> DataFrame:
     is_text = F.col("format").isin("csv", "json", "jsonl", "xml", "text")
     encoding = F.expr("coalesce(wide_encoding, IF(not_utf8, 'iso-8859-1', 'utf-8'))")
     has_header = F.forall("csv.first", lambda name: ~name.rlike(_LOOKS_LIKE_DATA))
+    is_raw_csv = F.expr(
+        "(compression, encoding, separator, has_header) = ('none', 'utf-8', ';', true)"
+    )
     return (
         files.withColumn("format", kind)
         .withColumn("csv", F.expr("IF(format = 'csv', best, NULL)"))
@@ -146,8 +153,5 @@ def classify_formats(blocks: DataFrame) -> DataFrame:
             (F.col("csv.records") - has_header.cast("int")).alias("record_count"),
             "csv.consistency",
         )
-        .withColumn(
-            "fits_raw_dialect",
-            F.expr("(compression, encoding, separator, has_header) = ('none', 'utf-8', ';', true)"),
-        )
+        .withColumn("fits_raw_dialect", is_raw_csv & (F.col("consistency") == 1))
     )

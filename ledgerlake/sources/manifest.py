@@ -17,7 +17,7 @@ from ledgerlake.scratch import measure
 
 # What one task is given on average, so that a lost task is cheap to redo.
 TASK_BYTES = 256 << 20
-TASK_FILES = 5_000
+TASK_FILES = 2_000
 # Below this many files, starting a further task costs more than it saves.
 MIN_TASK_FILES = 64
 MIN_TASKS = 2

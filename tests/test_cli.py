@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake import cli
+from ledgerlake.operators.requests import REQUEST_SCHEMA
 from ledgerlake.sources.jdbc import SETTINGS_PREFIX
+from ledgerlake.streaming.requests import HourlyIngestHealth
 from tests.support import HOUR, ORDER_HEADER, RUN, bag, on_disk, parquet_rows, put
 
 ORDERS = "sales_and_accounting_raw"
@@ -83,6 +85,14 @@ def test_a_catalog_table_is_cleaned_for_the_named_tenants(run, spark, new_store,
     assert all(key.startswith("clean_data/acme/") for key in on_disk(new_store("clean")))
 
 
+def test_a_request_log_is_monitored(run, frame, new_store, tmp_path):
+    request = (1, RUN, "T", "erp", "a.csv", "False", 204, RUN, 5)
+    frame([request], REQUEST_SCHEMA).write.parquet(str(tmp_path / "requests"))
+    (batch,) = run("monitor +requests +store +checkpoint")
+    assert batch["stalled"]
+    assert HourlyIngestHealth(new_store("store")).read().first().stored_bytes == 5
+
+
 def test_queries_run_by_name(spark, awkward_dir, capsys):
     cli.main(["query", "--name", "validation_audit", "--data-dir", str(awkward_dir)], spark)
     assert "rows_dropped" in capsys.readouterr().out

@@ -36,6 +36,7 @@ FILES = {
     "tabs": (TABLE.replace(";", "\t").encode(), _csv(separator="\t")),
     "bars": (TABLE.replace(";", "|").encode(), _csv(separator="|")),
     "commas": (b"id,note\r\n" + b'1,"a;b,c"\r\n' * 40, _csv(separator=",")),
+    "ragged": (b"a;b;c;d\n" + b"1;2;3\n" * 40, _csv()),
     "no header": (b"Roma;12,50\n" * 40, _csv(has_header=False)),
     "gzip": (gzip.compress(TABLE.encode("utf-16")), _csv("gzip", "utf-16le")),
     "bz2": (bz2.compress(TABLE.encode()), _csv("bz2")),

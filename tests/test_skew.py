@@ -16,6 +16,7 @@ from ledgerlake.operators.hierarchy import roll_up
 from ledgerlake.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup, salted_join
 from ledgerlake.operators.leading_rows import drop_leading_rows
 from ledgerlake.operators.sequences import exact_medians, running
+from ledgerlake.operators.tenants import MAX_FILTERED_TENANTS, only_tenants
 from ledgerlake.queries.registry import all_queries
 from tests.support import bag, duckdb_over
 
@@ -62,6 +63,13 @@ def test_leading_rows_are_dropped_across_files(frame, configure, n, broadcast_by
     assert bag(drop_leading_rows(table, n=n)) == bag(rows[n:-1] if n else rows)
 
 
+@pytest.mark.parametrize("count", [0, 3, MAX_FILTERED_TENANTS + 1])
+def test_any_number_of_tenants_can_be_chosen(spark, count):
+    rows = spark.range(2_000).selectExpr("id", "string(id) AS client_id")
+    chosen = rows.where(F.col("id") < count)
+    assert bag(only_tenants(rows, chosen)) == bag(chosen)
+
+
 @pytest.mark.parametrize("aggregate", ["sum", "min", "max"])
 def test_running_aggregates_carry_across_slices(frame, configure, aggregate):
     configure(*NO_COALESCING)
