@@ -61,7 +61,7 @@ def run_workflow(
     """
     organize_raw_zone(lake.raw, run_ts, tenants, replace_staged=True)
     catalog = RawCatalog(lake.raw)
-    catalog.register_raw_tables(tenants)
+    catalog.register_raw_tables(tenants, profile=False)
     raw_orders = catalog.raw_orders(tenants, [ORDER_ID, *AMOUNTS.values()])
     return clean_and_export(raw_orders, lake, tenants, run_ts, answers, **cleaning)
 

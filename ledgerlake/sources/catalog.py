@@ -13,7 +13,7 @@ from ledgerlake.operators.cleaning import ORDER_TABLE, RAW_COLUMNS
 from ledgerlake.operators.routing import raw_zone_files
 from ledgerlake.operators.tenants import Tenants, tenant_ids
 from ledgerlake.scratch import measure
-from ledgerlake.sources.csv_blocks import read_blocks
+from ledgerlake.sources.csv_blocks import header_blocks, read_blocks
 from ledgerlake.sources.csv_records import describe_columns, read_records
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.raw_csv import schema_of, typed_rows
@@ -24,6 +24,7 @@ from ledgerlake.sources.zones import list_zones
 log = logging.getLogger(__name__)
 
 _ENTRY = ["client_id", "table_name"]
+_PROFILE = ("data_type", "filled_count", "good_records", "skipped_records")
 _SCHEMA = (
     "client_id string, table_name string, location string, column_name string, position int, "
     "data_type string, file_count bigint, filled_count bigint, "
@@ -53,12 +54,18 @@ class RawCatalog:
         self._raw = raw
         self._columns = StoredTable(raw, "catalog", _SCHEMA, [*_ENTRY, "column_name"])
 
-    def register_raw_tables(self, tenants: Tenants = None) -> None:
-        """Crawl the tenants' staged files and put what is found in place of their entries."""
+    def register_raw_tables(self, tenants: Tenants = None, profile: bool = True) -> None:
+        """Crawl the tenants' staged files and put what is found in place of their entries.
+
+        Without ``profile`` only headers are read. That is enough to read a table by name, and
+        leaves its record counts and types null.
+        """
         staged = _staged(list_zones(self._raw, tenants, keys.STAGING))
         location = keys.join(F.col("client_id"), keys.STAGING, F.col("table_name"), "")
-        found = describe_columns(read_blocks(self._raw, staged), _ENTRY)
-        found = found.withColumn("location", location)
+        blocks = (read_blocks if profile else header_blocks)(self._raw, staged)
+        found = describe_columns(blocks, _ENTRY).withColumn("location", location)
+        if not profile:
+            found = found.withColumns(dict.fromkeys(_PROFILE, F.lit(None)))
         if tenants is not None:
             crawled = tenant_ids(self._raw.spark, tenants)
             found = found.unionByName(self._columns.read().join(crawled, "client_id", "left_anti"))
@@ -118,8 +125,12 @@ class RawCatalog:
     def table(self, client_id: str, table: str, infer: bool = False) -> DataFrame:
         """One tenant's table with all its columns, as text or in their inferred types."""
         is_entry = (F.col("client_id") == client_id) & (F.col("table_name") == table)
-        schema = schema_of(self._columns.read().where(is_entry), infer)
-        if not schema.names:
+        columns = self._columns.read().where(is_entry)
+        some_column = columns.first()
+        if some_column is None:
             raise LookupError(f"tenant {client_id!r} has no table {table!r}")
         files = self._raw.list_files(self.tables().where(is_entry).select("location"))
-        return typed_rows(read_blocks(self._raw, files), schema, skip_malformed=True)
+        blocks = read_blocks(self._raw, files)
+        if infer and some_column.data_type is None:
+            columns = describe_columns(blocks, [])
+        return typed_rows(blocks, schema_of(columns, infer), skip_malformed=True)

@@ -26,6 +26,7 @@ from ledgerlake.sources.store import Store
 BLOCK_SETTING = "spark.ledgerlake.csvBlockBytes"
 DEFAULT_BLOCK_BYTES = 16 << 20
 
+_HEADER_GUESS_BYTES = 4 << 10
 _OUTLINE = "struct<records: int, first_end: int, open: boolean>"
 
 
@@ -83,15 +84,19 @@ def lines_between(file: BinaryIO, start: int, end: int) -> tuple[int, bytes]:
     return start, lines
 
 
+def _blank_out_bom(start: bytes) -> bytes:
+    """Blank lines in place of the BOM keep the offsets, and let a quote after it open a field."""
+    rest = start.removeprefix(BOM.encode())
+    return rest.rjust(len(start), b"\n")
+
+
 def _outline_chunk(
     tree: FileTree, key: str, chunk: int, size: int
 ) -> tuple[int, Outline | None, Outline | None]:
     """A chunk's offset, and its outline if it begins outside quotes and if it begins inside."""
     with io.BufferedReader(tree.open(key), 1 << 16) as file:
         start, lines = lines_between(file, chunk * size, (chunk + 1) * size)
-    # Blank lines in place of the BOM keep the offsets, and let a quote after it open a field.
-    if start == 0 and lines.startswith(mark := BOM.encode()):
-        lines = b"\n" * len(mark) + lines.removeprefix(mark)
+    lines = lines if start else _blank_out_bom(lines)
     return (start, outline(lines), outline(b'"' + lines)) if lines else (start, None, None)
 
 
@@ -154,3 +159,19 @@ def read_blocks(store: Store, files: Manifest) -> Blocks:
 
     spread = files.with_files(ranges).spread("object_key", "block_no")
     return Blocks(spread, ["object_key", "_start", "_end", "_header_end"], read)
+
+
+def header_blocks(store: Store, files: Manifest) -> Blocks:
+    """One block per file that holds only its header, however long. The rest isn't read."""
+    tree = store.tree
+
+    def read(key: str, size_bytes: int) -> bytes:
+        length = _HEADER_GUESS_BYTES
+        while True:
+            start = tree.read(key, 0, min(length, size_bytes))
+            found = outline(_blank_out_bom(start))
+            if found.records > 1 or length >= size_bytes:
+                return start[: found.first_end or 0]
+            length *= 4
+
+    return Blocks(_uncut(files.spread("object_key")), ["object_key", "size_bytes"], read)

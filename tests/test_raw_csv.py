@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from ledgerlake.sources import csv_dialect
+from ledgerlake.sources import csv_blocks, csv_dialect
 from ledgerlake.sources.csv_blocks import BLOCK_SETTING, Blocks, read_blocks, whole_files
 from ledgerlake.sources.csv_records import describe_columns, read_headers, read_records
 from ledgerlake.sources.raw_csv import read_raw_csv, write_raw_csv
@@ -63,6 +63,16 @@ def test_files_cut_into_blocks_give_the_same_numbered_records(store, configure,
     _assert_read_as_by_the_standard_parser(blocks, files)
 
 
+def test_headers_of_any_length_are_read_without_their_records(store, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "_HEADER_GUESS_BYTES", 1)
+    files = _random_files(300, 40, seed=2)
+    put(store, files)
+    blocks = csv_blocks.header_blocks(store, store.list_files())
+    headers = ((key, CsvFile(key, body).header) for key, body in files.items())
+    assert bag(read_headers(blocks, ["object_key"])) == bag(file for file in headers if file[1])
+    assert read_records(blocks, [], []).count() == 0
+
+
 def test_a_value_may_be_far_longer_than_a_block(store, configure):
     configure(BLOCK_SETTING, 50_000)
     put(store, {"t/a": 'a;b\nx;"' + 'a""\n;' * 200_000 + '"\ny;z\n'})

@@ -12,6 +12,7 @@ from ledgerlake.plans import landed, raw_zone
 from ledgerlake.plans.retention import expire_history
 from ledgerlake.plans.upload import land_files, open_gateway
 from ledgerlake.sources.arrivals import ArrivalLog
+from ledgerlake.sources.catalog import RawCatalog
 from tests.support import HOUR, RUN, bag, folder_of, listed, on_disk, parquet_rows, put
 
 
@@ -113,6 +114,15 @@ def test_a_second_crawl_updates_only_its_tenants_entries(store):
         catalog.table("Beta", "T")
 
 
+def test_a_table_registered_from_headers_alone_can_be_read_with_types(store):
+    put(store, {"t/data_catalog/a/a.1": "id\n1\n", "t/data_catalog/a/a.2": "n;id\nx;2\n"})
+    catalog = RawCatalog(store)
+    catalog.register_raw_tables(profile=False)
+    registered = catalog.columns().select("column_name", "file_count", "data_type", "row_count")
+    assert bag(registered) == bag([("id", 2, None, None), ("n", 1, None, None)])
+    assert bag(catalog.table("t", "a", infer=True)) == bag([(1, None), (2, "x")])
+
+
 def test_files_that_would_be_misread_are_copied_aside(store):
     # The damaged files are made up for the test.
     bad = {"erp/empty": b"", "erp/latin": b"a\ncitt\xe0\n", "crm/latin": b"a\n1;2\n"}
