@@ -11,7 +11,7 @@ import os
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -79,12 +79,21 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a written table."""
-    spark = rows.sparkSession
+    return _write(rows, new_path(rows.sparkSession, "table"))
+
+
+def only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the tables that it wrote on the way."""
     path = new_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with short_lived(spark):
+        return _write(compute(), path)
 
 
 def measure(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
