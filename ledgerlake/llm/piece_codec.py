@@ -44,7 +44,7 @@ class PieceCodec:
         self._costs = {piece: -library.get_score(n) for piece, n in self._ids.items()}
         # Without byte pieces, all of these are the unknown id.
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._cache = WordCache(lambda segments: list(map(self.merge, segments)))
+        self._cache = WordCache()
 
         # No merge crosses two bytes that never touch inside a piece, so texts can be cut there.
         self._may_cut = np.ones((256, 256), bool)
@@ -92,7 +92,7 @@ class PieceCodec:
         return Words.of_lists(lists(segments, np.searchsorted(cuts, offsets)))
 
     def encode(self, texts: list[str], add_end: bool, check: bool) -> pa.ListArray:
-        ids, offsets = self._cache.encode(self._segments(texts))
+        ids, offsets = self._cache.encode(self._segments(texts), self.merge)
         if (unknown := ids == self.library.unk_id()).any():
             # A run of unknown characters within a text is one unknown piece.
             stays = np.concatenate([[True], ~(unknown[1:] & unknown[:-1]), [True]])

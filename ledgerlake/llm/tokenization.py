@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.columns import annotate, whole_text
-from ledgerlake.llm.words import Words, append_to_each, binaries, offsets_of, ranges
+from ledgerlake.llm.words import Words, append_to_each, binaries, offsets_of
 from ledgerlake.llm.workers import PerWorker, WordCache
 
 ID_BYTES = 4
@@ -29,18 +29,21 @@ class TextTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._cache = WordCache(self._ids)
+        self._cache = WordCache()
         added = [token.content for token in self._library.get_added_tokens_decoder().values()]
         self._added = "|".join(rf"\Q{token}\E" for token in added)
         probe = pa.array([_PROBE + " ".join(added)])
-        by_word = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
-        self.encode = self._by_word if by_word else self._by_text
+        self._is_wordwise = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [self._library.encode(text, add_special_tokens=False).ids for text in texts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets between the texts."""
+        return self._by_word(texts) if self._is_wordwise else self._by_text(texts)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._library.encode(text, add_special_tokens=False).ids
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = self._ids(texts.to_pylist())
+        found = list(map(self._ids, texts.to_pylist()))
         lengths = np.fromiter(map(len, found), np.int64)
         return np.fromiter(chain.from_iterable(found), np.int32), offsets_of(lengths)
 
@@ -51,10 +54,7 @@ class TextTokenizer:
         if self._added:
             is_special = pc.match_substring_regex(words.distinct, self._added, ignore_case=True)
             plain = pc.if_else(is_special, words.distinct, plain)
-        ids, offsets = self._cache.encode(Words.of(plain))
-        lengths = np.diff(offsets)
-        picks = ranges(offsets[words.places], lengths[words.places])
-        return ids[picks], offsets_of(words.total(lengths))
+        return words.spell_out(*self._cache.encode(Words.of(plain), self._ids))
 
 
 def tokenize(

@@ -117,6 +117,12 @@ class Words:
         """Sum a number that is known for each distinct word over each text."""
         return run_sums(per_distinct[self.places], self.offsets)
 
+    def spell_out(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the ids of the distinct words and the offsets between them, those of the texts."""
+        lengths = np.diff(offsets)
+        picks = ranges(offsets[self.places], lengths[self.places])
+        return ids[picks], offsets_of(self.total(lengths))
+
     def without_repeats(self) -> Words:
         """Each text's words once, in no particular order."""
         pairs = np.sort(self.owners << 32 | self.places)

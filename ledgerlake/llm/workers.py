@@ -9,7 +9,7 @@ from typing import Any, Generic, TypeVar
 import numpy as np
 from pyspark.sql import SparkSession
 
-from ledgerlake.llm.words import CHUNK_ROWS, Words, offsets_of, ranges
+from ledgerlake.llm.words import Words, offsets_of
 
 T = TypeVar("T")
 
@@ -33,29 +33,27 @@ class PerWorker(Generic[T]):
 
 
 class WordCache:
-    """Turns words into token ids, and remembers those of a bounded number of short words."""
+    """Remembers the token ids of a bounded number of short words."""
 
     MAX_WORDS = 1_000_000
     MAX_WORD_LENGTH = 32
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self._encode = encode
+    def __init__(self):
         self._known: dict[str, bytes] = {}
 
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, words: Words, encode_new: Callable[[str], list[int]]
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between the texts."""
         spellings = words.distinct.to_pylist()
         packed = list(map(self._known.get, spellings))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         if len(self._known) + len(missing) > self.MAX_WORDS:
             self._known.clear()
-        for first in range(0, len(missing), CHUNK_ROWS):
-            places = missing[first : first + CHUNK_ROWS]
-            found = self._encode([spellings[place] for place in places])
-            for place, ids in zip(places, found, strict=True):
-                packed[place] = array("i", ids).tobytes()
-                if len(spellings[place]) <= self.MAX_WORD_LENGTH:
-                    self._known[spellings[place]] = packed[place]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        picks = ranges(offsets_of(lengths)[words.places], lengths[words.places])
-        return np.frombuffer(b"".join(packed), np.int32)[picks], offsets_of(words.total(lengths))
+        for place in missing:
+            packed[place] = array("i", encode_new(spellings[place])).tobytes()
+            if len(spellings[place]) <= self.MAX_WORD_LENGTH:
+                self._known[spellings[place]] = packed[place]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
+        return words.spell_out(ids, offsets_of(sizes // ids.itemsize))
