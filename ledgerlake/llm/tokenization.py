@@ -60,7 +60,7 @@ class TextTokenizer:
 def tokenize(
     docs: DataFrame, tokenizer_path: str, end_id: int, text_column: str = "text"
 ) -> DataFrame:
-    """Add ``ids``: the text's ids and then ``end_id``, as little-endian unsigned 32-bit numbers.
+    """Replace the text by its ``ids`` and then ``end_id``, as little-endian unsigned 32-bit numbers.
 
     The tokenizer adds no special tokens of its own. A null or empty text has only ``end_id``.
     """
@@ -71,4 +71,4 @@ def tokenize(
         ids, offsets = append_to_each(*tokenizer.get().encode(texts), end_id)
         return [binaries(ids.astype("<u4"), offsets * ID_BYTES)]
 
-    return annotate(docs, whole_text(text_column), encode, "ids binary")
+    return annotate(docs, whole_text(text_column), encode, "ids binary").drop(text_column)
