@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 MAX_CONCURRENT_JOBS = 4
 
+_FAILURES = (PySparkException, Py4JJavaError, OSError, ValueError, LookupError)
+
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """The jobs' results in order. All of them have ended before a failure is raised."""
@@ -19,3 +26,14 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         inheriting = map(inheritable_thread_target(spark), jobs)
         futures = [pool.submit(copy_context().run, job) for job in inheriting]
     return [future.result() for future in futures]
+
+
+def attempt(name: str, job: Callable[..., Any], *arguments: Any) -> tuple[Any, str | None]:
+    """A job's result and None or, if it fails, None and a line that says why."""
+    try:
+        return job(*arguments), None
+    except _FAILURES as error:
+        message = str(error.java_exception) if isinstance(error, Py4JJavaError) else str(error)
+        reason = f"{type(error).__name__}: {message.strip()}".splitlines()[0]
+        log.error("%s failed: %s", name, reason)
+        return None, reason

@@ -75,7 +75,8 @@ def land_files(
     """Copy every waiting file to its ``landing_key``, and return each one's ``outcome``.
 
     The outcome is ``request_failed``, ``upload_failed`` or ``landed``. A file leaves the outbox
-    only after it has landed and been logged, so the next run sends just what is still missing.
+    only after it has landed and been logged, so the next run sends just what is still missing. One
+    that ``awaits_removal`` has been retired but still lies there for the outbox's owner to delete.
     """
     waiting = list_outbox(outbox)
     if not waiting.count:
@@ -107,7 +108,8 @@ def land_files(
     _log_arrivals(results, raw, run_ts)
     if clear_outbox:
         outbox.retire(waiting.with_files(results.where("outcome = 'landed'")))
-    return waiting.with_files(results)
+    stays = (F.col("outcome") == "landed") & F.lit(clear_outbox and not outbox.deletes)
+    return waiting.with_files(results.withColumn("awaits_removal", stays))
 
 
 def upload_report(uploads: Manifest, outbox: Store, raw: Store) -> DataFrame:

@@ -7,6 +7,7 @@ the optimizer a true size where an estimate would be far off, as after a file li
 from __future__ import annotations
 
 import atexit
+import logging
 import os
 import tempfile
 import threading
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.sources.filesystem import OwnedTree
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, OwnedTree] = {}
@@ -59,12 +62,20 @@ def run_folder(spark: SparkSession) -> str:
         if shared not in _run_folders:
             _run_folders[shared] = OwnedTree(qualify(spark, shared), "ledgerlake")
             atexit.register(_run_folders[shared].discard)
+            is_guessed = _run_folders[shared].root.startswith("file:") and ":" not in shared
+            if is_guessed and not spark.sparkContext.master.startswith("local"):
+                log.warning("%s is taken to be mounted on every executor; give a URI", shared)
         return _run_folders[shared].root
 
 
+def current_folder(spark: SparkSession) -> str:
+    """The folder of the innermost ``short_lived`` block, or else the run's."""
+    return _scope.get() or run_folder(spark)
+
+
 def new_path(spark: SparkSession, label: str) -> str:
     """A path in the run's folder that nothing has used yet."""
-    return f"{_scope.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{current_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -7,9 +7,12 @@ a pattern, and can't copy. A lake has to keep all of those files, so tasks go th
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyarrow import fs
 INTERNAL_FOLDER = "_ledgerlake/"
 
 CHUNK_BYTES = 8 << 20
+PAGE_ENTRIES = 1_000
 
 # File systems that copy an object by themselves, all at once, up to a size that they all allow.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
@@ -69,14 +73,19 @@ class FileTree:
     def _folder(self, key: str) -> str:
         return self._file(key).rpartition("/")[0]
 
+    def _scan(self, path: str) -> Iterator[fs.FileInfo]:
+        """A mounted folder is read page by page. Arrow lists any other only as a whole."""
+        with suppress(FileNotFoundError, NotADirectoryError):
+            if self._fs.type_name != "local":
+                yield from self._fs.get_file_info(fs.FileSelector(path))
+                return
+            with os.scandir(path) as entries:
+                while page := [entry.path for entry in islice(entries, PAGE_ENTRIES)]:
+                    yield from self._fs.get_file_info(page)
+
     def children(self, folder: str) -> Iterator[Entry]:
         """The entries directly inside a folder; none if there is no such folder."""
-        selector = fs.FileSelector(self._folder(folder), allow_not_found=True)
-        try:
-            found = self._fs.get_file_info(selector)
-        except NotADirectoryError:
-            return
-        for info in found:
+        for info in self._scan(self._folder(folder)):
             key = folder + _key_segment(info.base_name)
             if info.is_file:
                 yield Entry(key, info.size, info.mtime_ns // 1000)
@@ -103,14 +112,17 @@ class FileTree:
     def make_folder(self, folder: str) -> None:
         self._fs.create_dir(self._folder(folder))
 
+    def _stream_to(self, key: str, chunks: Iterable[bytes]) -> None:
+        with self._fs.open_output_stream(self._file(key), compression=None) as file:
+            for chunk in chunks:
+                file.write(chunk)
+
     def write(self, key: str, chunks: Iterable[bytes]) -> None:
         """Write a file under a draft name and then rename it, so that nobody sees half of it."""
         draft = f"{INTERNAL_FOLDER}drafts/{uuid.uuid4().hex}"
         self.make_folder(draft)
         try:
-            with self._fs.open_output_stream(self._file(draft), compression=None) as file:
-                for chunk in chunks:
-                    file.write(chunk)
+            self._stream_to(draft, chunks)
             self.move(draft, key)
         except (OSError, ValueError):
             if self.stat(draft):
@@ -118,13 +130,19 @@ class FileTree:
             raise
 
     def copy_from(self, source: FileTree, key: str, dest_key: str) -> None:
-        """Copy a file here. Within one object store, its bytes don't pass through this process."""
-        if self._fs.type_name in _OBJECT_STORES and self._fs.equals(source._fs):
-            entry = source.stat(key)
-            if entry and entry.size_bytes <= _MAX_REMOTE_COPY_BYTES:
-                self._fs.copy_file(source._file(key), self._file(dest_key))
-                return
-        self.write(dest_key, source.chunks(key))
+        """Copy a file here.
+
+        An object store shows an upload only once it is closed, and renames by copying, so there no
+        draft is made. Where it can copy the file by itself, the bytes don't pass through here.
+        """
+        if self._fs.type_name not in _OBJECT_STORES:
+            self.write(dest_key, source.chunks(key))
+        elif not (entry := source.stat(key)):
+            raise FileNotFoundError(source._file(key))
+        elif entry.size_bytes <= _MAX_REMOTE_COPY_BYTES and self._fs.equals(source._fs):
+            self._fs.copy_file(source._file(key), self._file(dest_key))
+        else:
+            self._stream_to(dest_key, source.chunks(key))
 
     def move(self, key: str, dest_key: str) -> None:
         """Rename a file. Doing it again, as a retried task does, changes nothing."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -82,23 +83,30 @@ def for_each_file(
     inputs: Sequence[str],
     outputs: str,
     drop: Sequence[str] = (),
+    threads: int = 1,
 ) -> DataFrame:
     """Call ``action`` on the executors with each row's ``inputs``, and append what it returns.
 
     Tasks are retried, so an action must be safe to repeat. The result is lazy: materialize it if
-    the action changes anything.
+    the action changes anything. ``threads`` is for actions that mostly wait and return little.
     """
     added = StructType.fromDDL(outputs)
     kept = [field for field in files.schema if field.name not in drop]
     kept_names = [field.name for field in kept]
     added_schema = to_arrow_schema(added)
 
+    def apply(batch: pa.RecordBatch) -> Iterable[tuple]:
+        arguments = [batch[name].to_pylist() for name in inputs]
+        if threads == 1:
+            return map(action, *arguments)
+        with ThreadPoolExecutor(threads) as pool:
+            return list(pool.map(action, *arguments))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results, held_bytes = [], 0
-            arguments = zip(*(batch[name].to_pylist() for name in inputs))
-            for done, row in enumerate(arguments, start=1):
-                results.append(action(*row))
+            for done, result in enumerate(apply(batch), start=1):
+                results.append(result)
                 held_bytes += sum(len(value) for value in results[-1] if isinstance(value, bytes))
                 if done == batch.num_rows or held_bytes >= _BATCH_BYTES:
                     sources = batch.select(kept_names).slice(done - len(results), len(results))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.scratch import literal_frame, measure, qualify, run_folder
+from ledgerlake.scratch import current_folder, literal_frame, measure, qualify
 from ledgerlake.sources.filesystem import INTERNAL_FOLDER, Entry, FileTree, OwnedTree
 from ledgerlake.sources.manifest import Manifest, for_each_file, share_out
 
@@ -75,6 +75,8 @@ class Store:
     disappears from all listings and is entered in a removal list for the store's owner.
     """
 
+    deletes = False
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.tree = FileTree(qualify(spark, root))
@@ -237,8 +239,10 @@ class WorkingCopy(Store):
     All its files were made by this run, so here retiring a file deletes it.
     """
 
+    deletes = True
+
     def __init__(self, spark: SparkSession, label: str = "store"):
-        self._owned = OwnedTree(run_folder(spark), label)
+        self._owned = OwnedTree(current_folder(spark), label)
         super().__init__(spark, self._owned.root)
 
     def retire(self, manifest: Manifest) -> None:

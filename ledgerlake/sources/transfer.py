@@ -14,6 +14,9 @@ from ledgerlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Copies that a task has under way at once, so that a remote store's latency doesn't add up.
+COPY_THREADS = 4
+
 
 def copy_files(plan: Manifest, source: Store, target: Store, keep_going: bool = False) -> DataFrame:
     """Copy each ``object_key`` of ``source`` to its ``dest_key`` in ``target``.
@@ -38,7 +41,7 @@ def copy_files(plan: Manifest, source: Store, target: Store, keep_going: bool =
     copies = plan.files.groupBy("dest_key").agg(F.max("object_key").alias("copied_from"))
     copies = plan.with_files(copies).spread("dest_key")
     results, totals = measure(
-        for_each_file(copies, copy, ["copied_from", "dest_key"], "error string"),
+        for_each_file(copies, copy, ["copied_from", "dest_key"], "error string", (), COPY_THREADS),
         tried=F.count("*"),
         failed=F.count("error"),
     )
