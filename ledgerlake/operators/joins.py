@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -26,7 +26,12 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _row_bytes(schema: StructType) -> Column:
+def broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def row_bytes(schema: StructType) -> Column:
+    """About what a row takes in memory, and never much less."""
     size = F.lit(_FIELD_BYTES * (len(schema) + 1)).cast("bigint")
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType, StructType, ArrayType, MapType)):
@@ -49,11 +54,11 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, on: Sequence[str], **totals: Column) -> Lookup:
         """Compute the table now. ``totals`` are further aggregates to take in the same pass."""
-        limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        limit = broadcast_bytes(table.sparkSession)
         table, found = measure(
-            table, rows=F.count("*"), bytes=F.sum(_row_bytes(table.schema)), **totals
+            table, rows=F.count("*"), bytes=F.sum(row_bytes(table.schema)), **totals
         )
-        return cls(table, list(on), (found["bytes"] or 0) <= int(limit), found)
+        return cls(table, list(on), (found["bytes"] or 0) <= limit, found)
 
     def transform(self, step: Callable[[DataFrame], DataFrame], on: Sequence[str] = ()) -> Lookup:
         """Apply a step that adds no rows and at most a few short columns, and maybe new keys."""
@@ -138,11 +143,12 @@ def left_join_extract(
 ) -> DataFrame:
     """A left join that keeps every column of both sides, the keys included.
 
-    Right-hand names that the left side also has get ``suffix``. Null keys match nothing and
-    repeated keys multiply rows.
+    Right-hand names that the left side also has get ``suffix``, which may be empty. Null keys match
+    nothing and repeated keys multiply rows.
     """
     taken = {name.lower() for name in left.columns}
-    names = {name: name + suffix if name.lower() in taken else name for name in right.columns}
-    renamed = right.select(*on, *(F.col(old).alias(new) for old, new in names.items()))
+    names = [name + suffix if name.lower() in taken else name for name in right.columns]
+    places = {name: f"_right_{place}" for place, name in enumerate(right.columns)}
+    renamed = right.select(*on, *(F.col(old).alias(new) for old, new in places.items()))
     joined = salted_join(left, renamed, on, "left", may_broadcast=True)
-    return joined.select(*left.columns, *names.values())
+    return joined.select(*left.columns, *places.values()).toDF(*left.columns, *names)

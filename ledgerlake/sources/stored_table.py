@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlake.operators.joins import broadcast_bytes, row_bytes
 from ledgerlake.scratch import literal_frame
 from ledgerlake.sources.filesystem import INTERNAL_FOLDER
 from ledgerlake.sources.store import Store
@@ -43,6 +45,7 @@ class StoredTable:
     such as a cut-off time, take effect together with their rows. There is one writer at a time.
 
     Of two rows with the same key, the greater by ``newest_by`` counts, and then the later written.
+    A row whose boolean column ``removed_by`` is true takes its key out of the table.
     """
 
     def __init__(
@@ -52,11 +55,12 @@ class StoredTable:
         schema: StructType | str,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
+        removed_by: str | None = None,
     ):
         self._store = store
         self._folder = f"{_TABLES_FOLDER}{name}/"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._keys, self._newest_by = list(keys), list(newest_by)
+        self._keys, self._newest_by, self._removed_by = list(keys), list(newest_by), removed_by
 
     def _state(self) -> dict[str, Any]:
         return _read_state(self._store, self._folder)
@@ -67,7 +71,10 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes don't affect the result."""
-        return self._merge(self._state()["layers"])
+        return self._live(self._merge(self._state()["layers"]))
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{self._removed_by} IS NOT TRUE") if self._removed_by else rows
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, at most one per key, or replace those that have the same key."""
@@ -78,7 +85,8 @@ class StoredTable:
             sizes = [layer["bytes"] for layer in layers]
             outgrown = (i for i in range(len(sizes)) if sizes[i] <= sum(sizes[i + 1 :]))
             start = min(next(outgrown, len(sizes)), len(sizes) - 2)
-            layers[start:] = [self._write(self._merge(layers[start:]))]
+            folded = self._merge(layers[start:])
+            layers[start:] = [self._write(folded if start else self._live(folded))]
         self._commit(layers, notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -92,21 +100,40 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, Any]:
         tree, folder = self._store.tree, f"{self._folder}{uuid.uuid4().hex}/"
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        rows.select(*typed).write.parquet(tree.uri(folder))
-        return {"folder": folder, "bytes": sum(size or 0 for _, size, _ in tree.children(folder))}
+        # Sorted keys let a reader of some tenants pass over the others' row groups.
+        rows, weighed = rows.select(*typed).sortWithinPartitions(*self._keys), Observation()
+        key_bytes = F.sum(row_bytes(rows.select(*self._keys).schema)).alias("keys")
+        rows.observe(weighed, key_bytes).write.parquet(tree.uri(folder))
+        size = sum(size or 0 for _, size, _ in tree.children(folder))
+        return {"folder": folder, "bytes": size, "key_bytes": weighed.get["keys"] or 0}
 
     def _commit(self, layers: list[dict[str, Any]], notes: dict[str, Any]) -> None:
         state = {"layers": layers, "notes": {**self.notes, **notes}}
         self._store.tree.write(self._folder + _STATE_FILE, [json.dumps(state).encode()])
 
     def _merge(self, layers: list[dict[str, Any]]) -> DataFrame:
-        spark, names = self._store.spark, self._schema.names
+        spark = self._store.spark
         parts = [
             spark.read.schema(self._schema).parquet(self._store.pattern(layer["folder"]))
             for layer in layers
         ]
         if len(parts) <= 1:
             return parts[0] if parts else literal_frame(spark, [], self._schema.toDDL())
+        if sum(layer.get("key_bytes", math.inf) for layer in layers[1:]) > broadcast_bytes(spark):
+            return self._newest(parts)
+
+        # Only the rows that later layers touch are shuffled; the rest of the base is just scanned.
+        base, *later = parts
+        key = F.struct(*self._keys)
+        touched = F.broadcast(reduce(DataFrame.union, later).select(key.alias("_key")))
+        matches = key == F.col("_key")
+        rivals = [base.join(touched, matches, "left_semi")] if self._newest_by else []
+        return base.join(touched, matches, "left_anti").union(self._newest([*rivals, *later]))
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
+        names = self._schema.names
         numbered = (part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts))
         values = F.struct("_layer", *(name for name in names if name not in self._keys))
         return (

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions.text import from_instant, time_literal, to_instant
+from ledgerlake.functions.text import time_literal
 from ledgerlake.operators.joins import Lookup
 from ledgerlake.operators.requests import (
     ACCEPTED,
     PERMIT_SECONDS,
     REQUEST_ORDER,
+    REQUEST_SCHEMA,
     accepted_requests,
     validate_ingest_requests,
 )
 from ledgerlake.operators.routing import BATCH
 from ledgerlake.plans.triggers import TenantJob, TriggerLog
+from ledgerlake.scratch import literal_frame, materialize
+from ledgerlake.sources.filesystem import INTERNAL_FOLDER
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.streaming import micro_batches
@@ -35,46 +39,64 @@ def process_completed_batches(
 ) -> StreamingQuery:
     """Run ``job`` for a tenant whenever a request closes one of its batches.
 
-    Triggers that arrive together share a run. Rejected and unflagged requests start nothing.
+    Triggers that arrive together share a run. Rejected and unflagged requests start nothing. An
+    incomplete export is tried again when the stream starts, and with every later micro-batch.
     """
+    served.serve(literal_frame(drive.spark, [], REQUEST_SCHEMA), job, drive, tenants)
     return micro_batches.start(
         requests, lambda batch, _: served.serve(batch, job, drive, tenants), checkpoint, every
     )
 
 
 class HourlyIngestHealth:
-    """Requests, rejections, triggers, failed uploads and stored bytes per tenant and hour."""
+    """Requests, rejections, triggers, failed uploads and stored bytes per tenant and hour.
+
+    Each request counts once, in its own hour, however late or often it arrives. That needs no
+    streaming state: requests are appended to a table with a folder per day, and the hours that a
+    micro-batch touches are counted again from their folders.
+    """
+
+    _HOUR = ["client_id", "hour_start"]
+    _SEEN = f"{INTERNAL_FOLDER}hourly_requests/"
 
     def __init__(self, store: Store):
         schema = (
             "client_id string, hour_start timestamp_ntz, requests bigint, rejected bigint, "
             "triggers bigint, failed_uploads bigint, stored_bytes bigint"
         )
-        self._table = StoredTable(
-            store, "hourly_ingest_health", schema, ["client_id", "hour_start"]
-        )
+        self._store = store
+        self._table = StoredTable(store, "hourly_ingest_health", schema, self._HOUR)
 
     def start(
-        self,
-        requests: DataFrame,
-        checkpoint: str,
-        every: str | None = None,
-        max_lateness: str | None = None,
+        self, requests: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
-        """Count each request once, in its own hour, however late or often it arrives.
-
-        That takes an entry of state per request. ``max_lateness``, such as ``"30 days"``, bounds
-        the state, at the price of ignoring requests that are later still.
-        """
-        requests = validate_ingest_requests(requests)
-        requests = requests.withColumn("instant", to_instant(F.col("received_at")))
-        if max_lateness:
-            requests = requests.withWatermark("instant", max_lateness)
+        return micro_batches.start(requests, self.write, checkpoint, every)
 
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        day = F.col("received_at").cast("date")
+        hour = day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("received_at"))
+        arrived = validate_ingest_requests(batch).select(
+            "request_id",
+            "client_id",
+            *("status_code", "starts_workflow", "stored", "upload_bytes"),
+            hour.alias("hour_start"),
+            F.unix_date(day).alias("day"),
+        )
+        hours = arrived.select(*self._HOUR, "day").distinct()
+        touched = Lookup.of(hours, self._HOUR, days=F.collect_set("day").cast("string"))
+        if not touched.totals["rows"]:
+            return
+        by_day = arrived.hint("rebalance", "day").write.partitionBy("day")
+        by_day.parquet(self._store.tree.uri(self._SEEN), "append")
+
+        days = json.loads(touched.totals["days"])
+        folders = [self._store.pattern(f"{self._SEEN}day={number}/") for number in days]
+        seen = self._store.spark.read.schema(arrived.drop("day").schema).parquet(*folders)
         accepted = F.col("status_code") == ACCEPTED
-        hours = (
-            requests.dropDuplicates(["request_id", "instant"])
-            .groupBy("client_id", F.window("instant", "1 hour"))
+        self._table.upsert(
+            touched.join(seen, "left_semi")
+            .distinct()
+            .groupBy(*self._HOUR)
             .agg(
                 F.count("*").alias("requests"),
                 F.count_if(~accepted).alias("rejected"),
@@ -82,10 +104,6 @@ class HourlyIngestHealth:
                 F.count_if(accepted & ~F.col("stored")).alias("failed_uploads"),
                 F.expr("coalesce(sum(IF(stored, upload_bytes, NULL)), 0) AS stored_bytes"),
             )
-            .withColumn("hour_start", from_instant(F.col("window.start")))
-        )
-        return micro_batches.start(
-            hours, lambda changed, _: self._table.upsert(changed), checkpoint, every
         )
 
     def read(self) -> DataFrame:
@@ -103,9 +121,10 @@ class OpenBatches:
     def __init__(self, store: Store):
         schema = (
             "request_id bigint, received_at timestamp_ntz, client_id string, source_system string, "
-            "starts_workflow boolean"
+            "starts_workflow boolean, closed boolean"
         )
-        self._requests = StoredTable(store, "open_requests", schema, ["request_id"])
+        key = [*BATCH, "request_id"]
+        self._requests = StoredTable(store, "open_requests", schema, key, removed_by="closed")
 
     def start(
         self, requests: DataFrame, checkpoint: str, every: str | None = None
@@ -113,13 +132,19 @@ class OpenBatches:
         return micro_batches.start(requests, self.write, checkpoint, every)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        known = accepted_requests(batch, "starts_workflow").unionByName(self._requests.read())
+        """Store the requests that are newly open, and strike out those that are now closed."""
+        arrived = materialize(accepted_requests(batch, "starts_workflow"))
+        touched = Lookup.of(arrived.select(*BATCH).distinct(), BATCH)
+        stored = touched.join(self._requests.read(), "left_semi").select(*arrived.columns)
+        known = materialize(
+            arrived.withColumn("is_new", F.lit(True)).union(stored.withColumn("_", F.lit(False)))
+        )
         position = F.struct(*REQUEST_ORDER)
         triggers = known.where("starts_workflow").groupBy(*BATCH)
         last_triggers = Lookup.of(triggers.agg(F.max(position).alias("last_trigger")), BATCH)
-        still_needed = F.col("last_trigger").isNull() | (position >= F.col("last_trigger"))
-        kept = last_triggers.join(known).where(still_needed).select(*known.columns)
-        self._requests.replace(kept.distinct())
+        closed = (position < F.col("last_trigger")).eqNullSafe(True)
+        changes = last_triggers.join(known).withColumn("closed", closed).where("closed != is_new")
+        self._requests.upsert(changes)
 
     def read(self, as_of: datetime) -> DataFrame:
         """One row per open batch. It is ``stalled`` once its last upload permit has run out."""

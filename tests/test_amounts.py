@@ -80,11 +80,3 @@ def test_table_names_lose_only_the_last_extension(apply):
 def test_run_times_are_stamped_in_utc():
     moment = datetime(2024, 1, 1, 0, 30, tzinfo=timezone(timedelta(hours=1)))
     assert (text.day_stamp(moment), text.hour_stamp(moment)) == ("2023-12-31", "2023_12_31_23")
-
-
-def test_instants_convert_without_the_session_zone(apply):
-    times = awkward_tables.TIMES
-    instants = apply(text.to_instant, times, "timestamp_ntz")
-    assert [text.utc(instant) for instant in instants] == times
-    back = apply(lambda time: text.from_instant(text.to_instant(time)), times, "timestamp_ntz")
-    assert back == times

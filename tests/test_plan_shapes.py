@@ -14,6 +14,7 @@ from ledgerlake.queries.tables import raw_orders, read_table
 from ledgerlake.sources import datasets
 from ledgerlake.sources.csv_blocks import whole_files
 from ledgerlake.sources.csv_records import read_records
+from ledgerlake.sources.stored_table import StoredTable
 from tests.support import RUN, Stopped
 
 SHUFFLE = r"Exchange (hash|range|Single|RoundRobin)"
@@ -65,3 +66,11 @@ def test_a_past_state_skips_later_snapshots_in_the_scan(spark, sample_dir, plan_
 def test_prefixes_are_matched_by_an_equi_join(spark, sample_dir, plan_of):
     plan = plan_of(storage.tenant_isolation_audit(spark, sample_dir))
     assert not re.search("NestedLoop|Cartesian", plan)
+
+
+def test_a_small_upsert_doesnt_make_readers_shuffle_the_table(spark, store, plan_of):
+    table = StoredTable(store, "t", "id bigint, v int", ["id"])
+    table.upsert(spark.range(10_000).selectExpr("id", "1 AS v"))
+    table.upsert(spark.range(3).selectExpr("id", "2 AS v"))
+    assert not re.search(SHUFFLE, plan_of(table.read()))
+    assert table.read().groupBy().sum("v").first()[0] == 10_003

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake import scratch
 from ledgerlake.concurrency import concurrently
+from ledgerlake.operators.joins import BROADCAST_SETTING
+from ledgerlake.sources import filesystem, stored_table
 from ledgerlake.sources import store as store_module
-from ledgerlake.sources import stored_table
 from ledgerlake.sources.datasets import ALREADY_GROUPED, DATASET, write_datasets
 from ledgerlake.sources.manifest import MIN_TASKS, TASK_BYTES, Manifest, for_each_file
 from ledgerlake.sources.store import WorkingCopy
@@ -47,6 +49,7 @@ def test_a_missing_folder_is_empty(store, frame):
 
 def test_a_walk_that_fans_out_finds_each_file_once(store, monkeypatch):
     monkeypatch.setattr(store_module, "WALK_SECONDS", 0)
+    monkeypatch.setattr(filesystem, "PAGE_ENTRIES", 2)
     wanted = [f"t{tenant}/zone/{depth}f" for tenant in range(5) for depth in ("", "a/", "a/b/")]
     put(store, dict.fromkeys([*wanted, "top", "t1/zone2/f", "t1/file"], "xy"))
     listing = store.list_files(levels=(None, ["zone"]))
@@ -146,6 +149,17 @@ def test_a_failed_copy_fails_the_job_or_is_recorded(store, new_store):
     assert [path.name for path in folder_of(target).rglob("*") if path.is_file()] == ["good"]
 
 
+def test_a_large_file_reaches_an_object_store_without_a_rename(store, monkeypatch):
+    put(store, {"small": "1", "large": "123"})
+    bucket = Mock(wraps=store.tree._fs, type_name="s3", equals=lambda other: True)
+    monkeypatch.setattr(store.tree, "_fs", bucket)
+    monkeypatch.setattr(filesystem, "_MAX_REMOTE_COPY_BYTES", 2)
+    for name in ("small", "large"):
+        store.tree.copy_from(store.tree, name, f"copy of {name}")
+    assert on_disk(store, "copy") == {"copy of small": b"1", "copy of large": b"123"}
+    assert (bucket.copy_file.call_count, bucket.move.call_count) == (1, 0)
+
+
 def test_a_repeated_move_changes_nothing(store):
     put(store, {"a": "1"})
     store.tree.move("a", "b")
@@ -170,12 +184,16 @@ def test_datasets_are_replaced_one_by_one(spark, store, frame):
     assert not list((folder_of(store) / "_ledgerlake" / "staging").iterdir())
 
 
-def test_a_stored_table_keeps_the_last_row_of_each_key_through_folding(store, frame, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_a_stored_table_keeps_the_last_row_of_each_key_through_folding(
+    store, frame, monkeypatch, configure, broadcast_bytes
+):
+    configure(BROADCAST_SETTING, broadcast_bytes)
     monkeypatch.setattr(stored_table, "MAX_LAYERS", 2)
     table, expected = StoredTable(store, "t", "k int, v int", ["k"]), {}
     assert table.read().count() == 0
     for step in range(5):
-        changes = {step: step, 0: None if step % 2 == 0 else step}
+        changes = {step: step, None: step, 0: None if step % 2 == 0 else step}
         table.upsert(frame(changes.items(), "k int, v int"), step=step)
         expected |= changes
         assert bag(table.read()) == bag(expected.items())

@@ -16,7 +16,7 @@ from ledgerlake.streaming import micro_batches
 from ledgerlake.streaming.orders import CleanOrderStream, LatestOrderValues
 from ledgerlake.streaming.requests import HourlyIngestHealth, OpenBatches, process_completed_batches
 from ledgerlake.streaming.staging import StagedFiles
-from tests.support import RUN, Stopped, bag, duckdb_over, parquet_rows
+from tests.support import RUN, Stopped, bag, duckdb_over, folder_of, parquet_rows
 
 PIECES = 3
 
@@ -85,11 +85,30 @@ def test_older_files_never_replace_a_staged_one(spark, feed, assert_equals_sql,
     assert_equals_sql(staged, streams.STREAM_STAGE_LANDED_FILES_SQL)
 
 
-@pytest.mark.parametrize("max_lateness", [None, "400 days"])
-def test_late_and_repeated_requests_count_once(feed, assert_equals_sql, store, max_lateness):
+def test_late_and_repeated_requests_count_once(feed, assert_equals_sql, store, tmp_path):
     job = HourlyIngestHealth(store)
-    feed("ingest_requests", lambda rows, at: job.start(rows, at, max_lateness=max_lateness))
+    feed("ingest_requests", job.start)
     assert_equals_sql(job.read(), streams.STREAM_HOURLY_INGEST_HEALTH_SQL)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_a_micro_batch_writes_only_the_open_requests_that_it_changes(frame, store):
+    def requests(*rows):
+        logged = [(n, RUN, "t", source, "f", flag, 204, RUN, 1) for n, source, flag in rows]
+        return frame(logged, SCHEMAS["ingest_requests"])
+
+    def files():
+        return set(folder_of(store).rglob("*.parquet"))
+
+    batches = OpenBatches(store)
+    batches.write(requests((1, "idle", None), (2, "busy", None), (4, "busy", None)), 0)
+    before = files()
+    batches.write(requests((3, "busy", "True")), 1)
+
+    written = pq.read_table(list(map(str, files() - before)), columns=["request_id", "closed"])
+    assert bag(written) == bag([(2, True), (3, False)])
+    still_open = batches.read(RUN).select("source_system", "open_requests")
+    assert bag(still_open) == bag([("idle", 1), ("busy", 1)])
 
 
 def test_late_triggers_close_only_the_requests_before_them(feed, assert_equals_sql, store):
