@@ -6,31 +6,32 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Quantifiers are possessive, which keeps matching linear and off the stack for long values.
-_QUOTED = r'"(?:[^"]++|"")*+"?'
+_REST_OF_QUOTED = r'(?:[^"]++|"")*+"?'
 
 
-def _record_pattern(separator: str) -> Column:
-    return F.lit(rf'(?:[^"\r\n]++|(?<![^{separator}\r\n]){_QUOTED}|")++')
+def _quoted_field(separator: str) -> str:
+    return rf'"(?<![^{separator}\r\n]"){_REST_OF_QUOTED}'
 
 
 def split_records(text: Column, separator: str) -> Column:
     """The records of a text, without their line ends and without blank lines."""
-    return F.regexp_extract_all(text, _record_pattern(separator), 0)
-
-
-def first_record(text: Column, separator: str) -> Column:
-    """The first of ``split_records``; null if there is none."""
-    return F.regexp_substr(text, _record_pattern(separator))
+    return F.regexp_extract_all(text, F.lit(rf'(?:[^"\r\n]++|{_quoted_field(separator)}|")++'), 0)
 
 
 def split_fields(record: Column, separator: str) -> Column:
     """The fields of a record, each still in its quotes."""
-    field = rf"[{separator}]((?:{_QUOTED})?+[^{separator}]*+)"
+    field = rf'[{separator}]((?:"{_REST_OF_QUOTED})?+[^{separator}]*+)'
     return F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(field), 1)
 
 
-def field_count(record: Column, separator: str) -> Column:
-    """The number of ``split_fields``, which a record without quotes needn't be split for."""
-    separators = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(separator)))
-    quoted = F.size(split_fields(record, separator))
-    return F.when(record.contains('"'), quoted).otherwise(separators + 1)
+def mask_quoted(text: Column, separator: str) -> Column:
+    """The text with one letter for each quoted field, so that every line is a record."""
+    return F.regexp_replace(text, _quoted_field(separator), "q")
+
+
+def separator_counts(masked: Column, separator: str) -> Column:
+    """How many separators each record of a masked text has."""
+    return F.transform(
+        F.regexp_extract_all(masked, F.lit(r"[^\r\n]++"), 0),
+        lambda line: F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator))),
+    )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import delimited
 from ledgerlake.functions.evaluation import let
+from ledgerlake.scratch import materialize
+from ledgerlake.sources.csv_blocks import with_quote_state
 from ledgerlake.sources.csv_dialect import BOM
 
 # The first bytes of binary formats. Office files of the newer kind are zip archives.
@@ -17,112 +19,197 @@ _SIGNATURES = {
     b"\xd0\xcf\x11\xe0": "xls",
     b"%PDF-": "pdf",
 }
-# In the order in which ties are decided: a decimal comma must not pass for a separator.
+# In the order in which ties are decided.
 SEPARATORS = (";", "\t", "|", ",")
 
-# A separator must split at least this share of the records as it splits the first, or else
-# give every record this many fields.
+# A separator must split at least this share of the records as it splits the first, or give every
+# record this many fields, or split the first into plain names.
 _MIN_CONSISTENCY = 0.5
 _CLEARLY_A_TABLE = 3
-# Numbers, amounts, dates and times, which a column is hardly ever named by.
-_LOOKS_LIKE_DATA = r'^["\s+-]*\d["\d\s.,:/T+-]*\z'
+# Decimal commas are regular too, so the comma wins only if it is this much more consistent.
+_COMMA_HANDICAP = 0.25
+# The first record is compared with so many below it to tell whether it is a header.
+_HEADER_WITNESSES = 20
 
 
-def _vote(separator: str) -> Column:
-    """A block read with one separator: its first record, and its records' widths with counts."""
-    text, is_first = F.col("text"), F.col("is_first")
-    first = delimited.first_record(text, separator)
-    widths = F.transform(
-        delimited.split_records(text, separator),
-        lambda record: delimited.field_count(record, separator),
+def _shape(field: Column) -> Column:
+    """``y`` for a year; otherwise ``9`` for each run of digits and ``a`` for each of letters."""
+    bare = F.btrim(field, F.lit('" '))
+    runs = F.regexp_replace(F.regexp_replace(bare, r"[\p{L}_]+", "a"), r"\d+", "9")
+    return F.when(bare.rlike(r"^(19|20)\d\d\z"), "y").otherwise(runs)
+
+
+def _heading(separator: str) -> Column:
+    """Whether the first record is a header, and whether it consists of plain names or numbers.
+
+    It is data if a field is a number other than a year, or has digits as most values below it do.
+    """
+    records = F.slice(delimited.split_records(F.col("start"), separator), 1, _HEADER_WITNESSES + 1)
+    shapes = F.transform(
+        records, lambda record: F.transform(delimited.split_fields(record, separator), _shape)
     )
 
-    def tally(found: Column) -> Column:
-        def count(width: Column) -> Column:
-            records = F.size(found) - F.size(F.array_remove(found, width))
-            return F.struct(width.alias("width"), records.alias("records"))
+    def judge(rows: Column) -> Column:
+        def is_data(shape: Column, place: Column) -> Column:
+            alike = F.size(F.filter(rows, lambda row: F.get(row, place) == shape)) - 1
+            like_below = shape.rlike("[9y]") & (2 * alike > F.size(rows) - 1)
+            return shape.rlike(r"^[+-]?9[9 .,:/+-]*\z") | like_below
+
+        first = F.get(rows, 0)
+        return F.struct(
+            (F.size(F.filter(first, is_data)) == 0).alias("has_header"),
+            F.forall(first, lambda shape: shape.rlike(r"^[a9y][a9.-]*\z")).alias("is_plain"),
+        )
+
+    return let(shapes, judge)
+
 
-        return F.transform(F.array_distinct(found), count)
+def _outline(text: Column, separator: str) -> Column:
+    """The ``records`` of whole lines, their separators, and whether a quote stays ``open``.
+
+    The first and last record may go on in other blocks, so each is a part with its ``place``. The
+    others are only tallied.
+    """
 
-    vote = F.struct(
+    def part(place: Column | int | None, separators: Column, records: Column | int) -> Column:
+        return F.struct(
+            F.lit(place).cast("int").alias("place"),
+            separators.alias("separators"),
+            F.lit(records).alias("tally"),
+        )
+
+    def summary(masked: Column, found: Column) -> Column:
+        size = F.size(found)
+        inner = F.slice(found, 2, F.greatest(size - 2, F.lit(0)))
+        ends = F.slice(F.array(F.lit(0), size - 1), 1, F.least(size, F.lit(2)))
+        parts = F.concat(
+            F.transform(ends, lambda place: part(place, F.get(found, place), 1)),
+            F.transform(
+                F.array_distinct(inner),
+                lambda n: part(None, n, F.size(inner) - F.size(F.array_remove(inner, n))),
+            ),
+        )
+        # Only an unclosed quote swallows the last line break.
+        is_open = text.endswith("\n") & ~masked.endswith("\n")
+        return F.struct(size.alias("records"), is_open.alias("open"), parts.alias("parts"))
+
+    return let(
+        delimited.mask_quoted(text, separator),
+        lambda masked: let(
+            delimited.separator_counts(masked, separator), lambda found: summary(masked, found)
+        ),
+    )
+
+
+def _reading(separator: str) -> Column:
+    """A block read with one separator, as if it began outside quotes and as if inside."""
+    text, is_first = F.col("text"), F.col("block_no") == 0
+    reading = F.struct(
         F.lit(separator).alias("separator"),
-        F.when(is_first, delimited.split_fields(first, separator)).alias("first"),
-        let(widths, tally).alias("counts"),
+        F.when(is_first, _heading(separator)).alias("heading"),
+        _outline(text, separator).alias("_outside"),
+        F.when(~is_first, _outline(F.concat(F.lit('"'), text), separator)).alias("_inside"),
     )
-    # A separator that the first record lacks can't win. The usual one is tried anyway, as its count
-    # tells whether there are records at all.
-    return F.when(F.lit(separator == SEPARATORS[0]) | ~is_first | first.contains(separator), vote)
+    # A separator that the first record lacks can't win, except the usual one for a single column.
+    in_first = delimited.mask_quoted(F.col("start"), separator).rlike(rf"^[\r\n]*+.*?[{separator}]")
+    return F.when((F.lit(separator == SEPARATORS[0]) | in_first) & (text != ""), reading)
 
 
 def _examine_blocks(blocks: DataFrame) -> DataFrame:
-    """One row per block, separator and record width, with what else the block gives away."""
-    body, text, is_first = F.col("body"), F.col("text"), F.col("is_first")
+    """One small row per block, with its ``readings`` and what else it gives away."""
+    opening, start, text = F.col("opening"), F.col("start"), F.col("text")
     signature = F.coalesce(
-        *(F.when(F.startswith(body, F.lit(mark)), name) for mark, name in _SIGNATURES.items()),
-        F.when(text.startswith("ORC") & text.contains("\0"), "orc"),
-        F.when(text.rlike(r"^\s*+<[?!\p{L}]"), "xml"),
-        F.when(text.rlike(r'^\s*+(?:\{\s*+["}]|\[\s*+[\[\]{"\d])'), "json"),
+        *(F.when(F.startswith(opening, F.lit(mark)), name) for mark, name in _SIGNATURES.items()),
+        F.when(start.startswith("ORC") & start.contains("\0"), "orc"),
+        F.when(start.rlike(r"^\s*+<[?!\p{L}]"), "xml"),
+        F.when(start.rlike(r'^\s*+(?:\{\s*+["}]|\[\s*+[\[\]{"\d])'), "json"),
     )
-    has_bom = is_first & F.startswith(body, F.lit(BOM.encode()))
-    content = F.substr(body, F.when(has_bom, len(BOM.encode()) + 1).otherwise(1))
-    return (
-        blocks.withColumn("text", F.make_valid_utf8(content.cast("string")))
-        .select(
-            "object_key",
-            "compression",
-            "wide_encoding",
-            "error",
-            F.when(is_first, signature).alias("signature"),
-            has_bom.alias("has_bom"),
-            (~F.is_valid_utf8(body.cast("string"))).alias("not_utf8"),
-            text.rlike(r"[\x00-\x08\x0e-\x19]").alias("not_text"),
-            text.rlike(r"(?m)^(?!\{.*\}\s*$).*\S").alias("not_json_lines"),
-            F.array(*map(_vote, SEPARATORS)).alias("votes"),
-        )
-        .select("*", F.inline_outer("votes"))
-        .select("*", F.inline_outer("counts"))
-        .drop("votes", "counts")
+    has_bom = F.startswith(opening, F.lit(BOM.encode()))
+
+    def decoded(content: Column, is_start: Column) -> Column:
+        skipped = F.when(has_bom & is_start, len(BOM.encode())).otherwise(0)
+        return F.make_valid_utf8(F.substr(content, skipped + 1).cast("string"))
+
+    texts = {
+        "start": decoded(opening, F.lit(True)),
+        "text": decoded(F.col("body"), F.col("block_no") == 0),
+    }
+    return blocks.withColumns(texts).select(
+        "object_key",
+        "block_no",
+        "compression",
+        "wide_encoding",
+        "error",
+        signature.alias("signature"),
+        has_bom.eqNullSafe(True).alias("has_bom"),
+        (~F.is_valid_utf8(F.col("body").cast("string"))).alias("not_utf8"),
+        text.rlike(r"[\x00-\x08\x0e-\x19]").alias("not_text"),
+        text.rlike(r"(?md)^(?!\{.*\}\s*$).*\S").alias("not_json_lines"),
+        F.array(*map(_reading, SEPARATORS)).alias("readings"),
     )
 
 
-def classify_formats(blocks: DataFrame) -> DataFrame:
-    """Describe each file whose ``blocks`` come from ``sources.unpacking``.
-
-    ``format`` is ``csv``, ``json``, ``jsonl``, ``xml``, ``text``, a known binary format,
-    ``binary``, ``empty``, or ``damaged`` if it can't be unpacked. For CSV, the ``separator`` is the
-    one that gives the greatest share of all records, the ``consistency``, as many fields as the
-    first. ``fits_raw_dialect`` says whether the catalog can take all of the file as it is.
-    """
-    traits = ("compression", "wide_encoding", "error", "signature", "has_bom")
-    traits += ("not_utf8", "not_text", "not_json_lines")
-    any_block = [F.max(name).alias(name) for name in traits]
+def _best_readings(examined: DataFrame) -> DataFrame:
+    """Per file, its number of ``lines`` and the ``best`` separator's figures, if one splits it."""
+    tried = ["object_key", "separator"]
+    in_file = Window.partitionBy(*tried).orderBy("block_no")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    readings = examined.select("object_key", "block_no", F.inline("readings"))
+    readings = readings.withColumn("_inside", F.coalesce("_inside", "_outside"))
+    continued = F.expr("int(_quoted)")
+    begun = F.coalesce(F.sum(F.col("outline.records") - continued).over(before), F.lit(0))
     per_separator = (
-        _examine_blocks(blocks)
-        .groupBy("object_key", "separator", "width")
+        with_quote_state(readings.where("separator IS NOT NULL"), before)
+        .withColumn("outline", F.expr("IF(_quoted, _inside, _outside)"))
+        .withColumn("first_record", begun - continued)
+        .select(*tried, "heading", "first_record", F.inline_outer("outline.parts"))
+        .groupBy(
+            *tried,
+            F.expr("first_record + place AS record"),
+            F.expr("IF(place IS NULL, separators, NULL) AS tallied"),
+        )
+        .agg(F.max("heading").alias("heading"), F.sum("separators"), F.sum("tally"))
+        .toDF(*tried, "record", "tallied", "heading", "separators", "tally")
+        .groupBy(*tried, F.expr("int(coalesce(tallied, separators)) + 1 AS width"))
         .agg(
-            *any_block,
-            F.sum("records").alias("records"),
-            F.expr("max(IF(size(first) = width, first, NULL)) AS first"),
+            F.max("heading").alias("heading"),
+            F.expr("sum(IF(record IS NULL, tally, 1)) AS records"),
+            F.expr("bool_or(record <=> 0) AS as_first"),
         )
-        .groupBy("object_key", "separator")
+        .groupBy(*tried)
         .agg(
-            *any_block,
-            F.max("first").alias("first"),
+            F.max("heading").alias("heading"),
             F.sum("records").alias("records"),
             F.min("width").alias("narrowest"),
-            F.expr("sum(IF(first IS NULL, 0, records)) / sum(records) AS consistency"),
+            F.expr("max(width) FILTER (WHERE as_first) AS width"),
+            F.expr("sum(records) FILTER (WHERE as_first) / sum(records) AS consistency"),
         )
     )
-    is_consistent = (F.array_size("first") > 1) & (F.col("consistency") >= _MIN_CONSISTENCY)
-    splits = is_consistent | (F.col("narrowest") >= _CLEARLY_A_TABLE)
-    preference = -F.array_position(F.lit(list(SEPARATORS)), F.col("separator"))
+    is_consistent, is_plain = F.col("consistency") >= _MIN_CONSISTENCY, F.col("heading.is_plain")
+    is_table = is_consistent | is_plain | (F.col("narrowest") >= _CLEARLY_A_TABLE)
+    splits = F.when(F.col("width") > 1, is_table).otherwise(is_consistent & is_plain)
     reading = F.struct(
-        "consistency", preference.alias("preference"), "separator", "first", "records"
+        F.expr("width > 1 AS has_columns"),
+        F.expr(f"consistency - IF(separator = ',', {_COMMA_HANDICAP}, 0) AS merit"),
+        (-F.array_position(F.lit(list(SEPARATORS)), F.col("separator"))).alias("preference"),
+        *("separator", "heading.has_header", "width", "records", "consistency"),
     )
-    files = per_separator.groupBy("object_key").agg(
-        *any_block, F.max(F.when(splits, reading)).alias("best"), F.max("records").alias("lines")
+    return per_separator.groupBy("object_key").agg(
+        F.max(F.when(splits, reading)).alias("best"), F.max("records").alias("lines")
     )
 
+
+def classify_formats(blocks: DataFrame) -> DataFrame:
+    """Describe each file whose ``blocks`` come from ``sources.unpacking``, however they were cut.
+
+    ``format`` is ``csv``, ``json``, ``jsonl``, ``xml``, ``text``, a known binary format,
+    ``binary``, ``empty``, or ``damaged`` if it can't be unpacked. For CSV, the ``separator`` is the
+    one that gives the greatest share of all records, the ``consistency``, as many fields as the
+    first. ``fits_raw_dialect`` says whether the catalog can take all of the file as it is.
+    """
+    examined = materialize(_examine_blocks(blocks))
+    traits = examined.drop("object_key", "block_no", "readings").columns
+    files = examined.groupBy("object_key").agg(*(F.max(name).alias(name) for name in traits))
     kind = (
         F.when(F.col("error").isNotNull(), "damaged")
         .when((F.col("signature") == "json") & ~F.col("not_json_lines"), "jsonl")
@@ -134,12 +221,12 @@ def classify_formats(blocks: DataFrame) -> DataFrame:
     )
     is_text = F.col("format").isin("csv", "json", "jsonl", "xml", "text")
     encoding = F.expr("coalesce(wide_encoding, IF(not_utf8, 'iso-8859-1', 'utf-8'))")
-    has_header = F.forall("csv.first", lambda name: ~name.rlike(_LOOKS_LIKE_DATA))
     is_raw_csv = F.expr(
         "(compression, encoding, separator, has_header) = ('none', 'utf-8', ';', true)"
     )
     return (
-        files.withColumn("format", kind)
+        files.join(_best_readings(examined), "object_key", "left")
+        .withColumn("format", kind)
         .withColumn("csv", F.expr("IF(format = 'csv', best, NULL)"))
         .select(
             "object_key",
@@ -148,9 +235,9 @@ def classify_formats(blocks: DataFrame) -> DataFrame:
             F.when(is_text, encoding).alias("encoding"),
             "has_bom",
             "csv.separator",
-            has_header.alias("has_header"),
-            F.array_size("csv.first").alias("column_count"),
-            (F.col("csv.records") - has_header.cast("int")).alias("record_count"),
+            "csv.has_header",
+            F.col("csv.width").alias("column_count"),
+            F.expr("csv.records - int(csv.has_header) AS record_count"),
             "csv.consistency",
         )
         .withColumn("fits_raw_dialect", is_raw_csv & (F.col("consistency") == 1))

@@ -15,10 +15,10 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.csv_dialect import BOM, Outline, outline
+from ledgerlake.sources.csv_dialect import BOM, SEPARATOR, Outline, outline
 from ledgerlake.sources.filesystem import FileTree
 from ledgerlake.sources.manifest import Manifest, expand_files, for_each_file
 from ledgerlake.sources.store import Store
@@ -40,6 +40,7 @@ class Blocks:
     table: DataFrame
     source: Sequence[str]
     read: Callable[..., bytes]
+    separator: str = SEPARATOR
 
     def first_only(self) -> Blocks:
         return replace(self, table=self.table.where("block_no = 0"))
@@ -91,41 +92,46 @@ def _blank_out_bom(start: bytes) -> bytes:
 
 
 def _outline_chunk(
-    tree: FileTree, key: str, chunk: int, size: int
+    tree: FileTree, key: str, chunk: int, size: int, separator: str
 ) -> tuple[int, Outline | None, Outline | None]:
     """A chunk's offset, and its outline if it begins outside quotes and if it begins inside."""
     with io.BufferedReader(tree.open(key), 1 << 16) as file:
         start, lines = lines_between(file, chunk * size, (chunk + 1) * size)
     lines = lines if start else _blank_out_bom(lines)
-    return (start, outline(lines), outline(b'"' + lines)) if lines else (start, None, None)
+    if not lines:
+        return start, None, None
+    return start, outline(lines, separator), outline(b'"' + lines, separator)
 
 
-def _outline_chunks(store: Store, files: Manifest, size: int) -> DataFrame:
+def _outline_chunks(store: Store, files: Manifest, size: int, separator: str) -> DataFrame:
     tree, numbers = store.tree, F.expr(f"sequence(0, size_bytes DIV {size})")
     chunks = files.with_files(files.files.withColumn("_chunk", F.explode(numbers)))
     return for_each_file(
         chunks.spread("object_key", "_chunk"),
-        lambda key, chunk: _outline_chunk(tree, key, chunk, size),
+        lambda key, chunk: _outline_chunk(tree, key, chunk, size, separator),
         ["object_key", "_chunk"],
         f"_offset bigint, _outside {_OUTLINE}, _inside {_OUTLINE}",
     )
 
 
-def _cut_large_files(store: Store, files: Manifest, size: int) -> DataFrame:
-    """Byte ranges that begin with a record, each with the end of its file's header."""
-    in_file = Window.partitionBy("object_key").orderBy("_chunk")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-
+def with_quote_state(chunks: DataFrame, before: WindowSpec) -> DataFrame:
+    """Add whether a chunk begins ``_quoted``, from the outlines of the chunks ``before`` it."""
     # A chunk either fixes the state at its end, or flips the state it is given, or passes it on.
     # So a chunk begins in the state last fixed, flipped once for each flip since.
     from_outside, from_inside = F.expr("int(_outside.open)"), F.expr("int(_inside.open)")
     flips = F.count_if(from_outside > from_inside).over(before)
     fixed = F.when(from_outside == from_inside, from_outside - F.col("_flips"))
     last_fixed = F.coalesce(F.last(fixed, ignorenulls=True).over(before), F.lit(0))
+    quoted = F.pmod(last_fixed + F.col("_flips"), 2) == 1
+    return chunks.withColumn("_flips", flips).withColumn("_quoted", quoted)
+
+
+def _cut_large_files(store: Store, files: Manifest, size: int, separator: str) -> DataFrame:
+    """Byte ranges that begin with a record, each with the end of its file's header."""
+    in_file = Window.partitionBy("object_key").orderBy("_chunk")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
-        _outline_chunks(store, files, size)
-        .withColumn("_flips", flips)
-        .withColumn("_quoted", F.pmod(last_fixed + F.col("_flips"), 2) == 1)
+        with_quote_state(_outline_chunks(store, files, size, separator), before)
         .withColumn("_begun", F.expr("IF(_quoted, _inside.records - 1, _outside.records)"))
         .where("_begun > 0")
         .withColumn("block_no", F.row_number().over(in_file) - 1)
@@ -144,21 +150,21 @@ def _cut_large_files(store: Store, files: Manifest, size: int) -> DataFrame:
     )
 
 
-def read_blocks(store: Store, files: Manifest) -> Blocks:
+def read_blocks(store: Store, files: Manifest, separator: str = SEPARATOR) -> Blocks:
     """The blocks of the listed files, each with its file's manifest columns."""
     tree, size = store.tree, block_bytes(store.spark)
     is_large = F.col("size_bytes") > size
     ranges = _uncut(files.files.where(~is_large))
     ranges = ranges.selectExpr("*", "0L AS _start", "bigint(NULL) AS _end", "0L AS _header_end")
     if files.largest > size:
-        ranges = ranges.unionByName(_cut_large_files(store, files.where(is_large), size))
+        ranges = ranges.unionByName(_cut_large_files(store, files.where(is_large), size, separator))
 
     def read(key: str, start: int, end: int | None, header_end: int | None) -> bytes:
         header = tree.read(key, 0, header_end) + b"\n" if header_end else b""
         return header + tree.read(key, start, end)
 
     spread = files.with_files(ranges).spread("object_key", "block_no")
-    return Blocks(spread, ["object_key", "_start", "_end", "_header_end"], read)
+    return Blocks(spread, ["object_key", "_start", "_end", "_header_end"], read, separator)
 
 
 def header_blocks(store: Store, files: Manifest) -> Blocks:

@@ -2,7 +2,8 @@
 
 UTF-8 with an optional BOM, ``;`` between fields, a header first and blank lines skipped. A field
 that starts with ``"`` is quoted, doubles its quotes and may span lines. A quote anywhere else is
-plain text, and an unclosed quote runs to the end.
+plain text, and an unclosed quote runs to the end. Outside quotes a record ends at LF, CRLF or a
+lone CR, as it does for Spark, Arrow and pandas, whose writers quote any value that holds one.
 
 Spark's CSV reader can't split a file whose values span lines, matches columns by position across
 files, and hides how many fields a record had. Landed files need all three, so their blocks are
@@ -15,8 +16,8 @@ import csv
 import io
 import re
 from collections import Counter
-from collections.abc import Collection
-from typing import NamedTuple
+from collections.abc import Collection, Iterator
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,8 +29,8 @@ SEPARATOR = ";"
 _MAX_FIELD_CHARS = 2**31 - 1
 # In long values Arrow overlooks a separator or quote just after a NUL byte, so it is shown none.
 _ESCAPES = ((b"\x01", b"\x01\x02"), (b"\x00", b"\x01\x03"))
-_QUOTED_FIELD = re.compile(rb'"(?<![^;\r\n]")(?:[^"]++|"")*+"?')
-_RECORD = re.compile(rb'(?:[^"\r\n]++|%s|")++' % _QUOTED_FIELD.pattern)
+_QUOTED_FIELD = rb'"(?<![^%s\r\n]")(?:[^"]++|"")*+"?'
+_RECORD = rb'(?:[^"\r\n]++|%s|")++'
 
 
 class Outline(NamedTuple):
@@ -40,20 +41,26 @@ class Outline(NamedTuple):
     open: bool
 
 
-def outline(lines: bytes) -> Outline:
-    masked = _QUOTED_FIELD.sub(b"q", lines)
-    records, first = masked.splitlines(), _RECORD.search(lines)
+def outline(lines: bytes, separator: str = SEPARATOR) -> Outline:
+    quoted_field = _QUOTED_FIELD % re.escape(separator.encode())
+    masked = re.sub(quoted_field, b"q", lines)
+    records, first = masked.splitlines(), re.search(_RECORD % quoted_field, lines)
     # Only an unclosed quote swallows the last line break.
     is_open = lines.endswith(b"\n") and not masked.endswith(b"\n")
     return Outline(len(records) - records.count(b""), first and first.end(), is_open)
 
 
-def read_header(body: bytes) -> list[str]:
-    """The lower-cased names in the first record; none if there is no record."""
+def stream_records(file: BinaryIO, separator: str = SEPARATOR) -> Iterator[list[str]]:
+    """A file's records one by one, the header included, for reading only its start."""
     csv.field_size_limit(_MAX_FIELD_CHARS)
-    text = io.TextIOWrapper(io.BytesIO(body.removeprefix(BOM.encode())), "utf-8", "replace", "")
-    first = next(filter(None, csv.reader(text, delimiter=SEPARATOR)), [])
-    return [name.lower() for name in first]
+    file.seek(len(BOM.encode()) if file.read(len(BOM.encode())) == BOM.encode() else 0)
+    text = io.TextIOWrapper(file, "utf-8", "replace", "")
+    return filter(None, csv.reader(text, delimiter=separator))
+
+
+def read_header(body: bytes, separator: str = SEPARATOR) -> list[str]:
+    """The lower-cased names in the first record; none if there is no record."""
+    return [name.lower() for name in next(stream_records(io.BytesIO(body), separator), [])]
 
 
 def number_repeats(names: list[str]) -> list[str]:
@@ -80,7 +87,9 @@ def _restore_escaped(values: pa.Array) -> pa.Array:
     return values
 
 
-def read_values(body: bytes, width: int, places: Collection[int]) -> Records:
+def read_values(
+    body: bytes, width: int, places: Collection[int], separator: str = SEPARATOR
+) -> Records:
     """Read the fields at ``places`` of a block whose header has ``width`` names.
 
     Empty fields are null and bad bytes become U+FFFD.
@@ -104,7 +113,7 @@ def read_values(body: bytes, width: int, places: Collection[int]) -> Records:
             column_names=list(map(str, range(width))), block_size=len(text) + 1, use_threads=False
         ),
         arrow_csv.ParseOptions(
-            delimiter=SEPARATOR, newlines_in_values=True, invalid_row_handler=note_ragged
+            delimiter=separator, newlines_in_values=True, invalid_row_handler=note_ragged
         ),
         arrow_csv.ConvertOptions(
             include_columns=wanted,

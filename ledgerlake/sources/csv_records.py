@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.csv_blocks import Blocks
-from ledgerlake.sources.csv_dialect import BOM, number_repeats, read_header, read_values
+from ledgerlake.sources.csv_dialect import (
+    BOM,
+    number_repeats,
+    read_header,
+    read_values,
+    stream_records,
+)
+from ledgerlake.sources.manifest import Manifest, expand_files
+from ledgerlake.sources.store import Store
 
 # The types a column can be given, narrowest first, with the spelling of their values.
 _INTEGER = r"-?(0|[1-9][0-9]{0,17})"
@@ -35,12 +44,12 @@ def read_records(
     record with more or fewer fields than its header is ``malformed`` and has only nulls. ``into``
     gives the columns other names in the result.
     """
-    names = [name.lower() for name in columns]
+    names, separator = [name.lower() for name in columns], blocks.separator
 
     def records(body: bytes, records_before: int) -> Iterator[list]:
-        header = number_repeats(read_header(body))
+        header = number_repeats(read_header(body, separator))
         places = {name: header.index(name) for name in names if name in header}
-        found = read_values(body, len(header), places.values())
+        found = read_values(body, len(header), places.values(), separator)
         malformed = np.zeros(found.count, bool)
         malformed[found.ragged] = True
         rows = pa.array(np.cumsum(~malformed) - 1, mask=malformed)
@@ -54,11 +63,26 @@ def read_records(
     return rows.toDF(*keep, "record_no", "malformed", *(into or columns))
 
 
+def first_well_formed(store: Store, files: Manifest, count: int, keep: Sequence[str]) -> DataFrame:
+    """The ``record_no`` of each file's first well-formed records. It is read no further."""
+    tree = store.tree
+
+    def find(key: str) -> Iterator[list]:
+        with tree.open(key) as file:
+            records = stream_records(file)
+            width = len(next(records, []))
+            numbers = (number for number, fields in enumerate(records, 1) if len(fields) == width)
+            yield [list(islice(numbers, count))]
+
+    return expand_files(files.spread("object_key"), find, ["object_key"], keep, "record_no bigint")
+
+
 def read_headers(blocks: Blocks, keep: Sequence[str]) -> DataFrame:
     """The lower-cased ``header`` of each file that has one. Only first blocks are read."""
+    separator = blocks.separator
 
     def header(body: bytes) -> Iterator[list]:
-        if names := read_header(body):
+        if names := read_header(body, separator):
             yield [[names]]
 
     return blocks.first_only().expand(header, [], keep, "header array<string>")
@@ -69,10 +93,11 @@ def count_records(blocks: Blocks, by: Sequence[str]) -> DataFrame:
 
     ``record_count`` takes in the ``ragged_records``, whose fields don't match their header's.
     """
+    separator = blocks.separator
 
     def count(body: bytes) -> Iterator[list]:
-        width = len(read_header(body))
-        found = read_values(body, width, [])
+        width = len(read_header(body, separator))
+        found = read_values(body, width, [], separator)
         facts = body.startswith(BOM.encode()), found.is_utf8, width, found.count, len(found.ragged)
         yield [[fact] for fact in facts]
 
@@ -121,11 +146,13 @@ def describe_columns(blocks: Blocks, by: Sequence[str], pool_repeats: bool = Fal
 
     A name that is repeated in a header is numbered, unless ``pool_repeats`` makes it one column.
     """
+    separator = blocks.separator
 
     def describe(body: bytes, block_no: int) -> Iterator[list]:
-        header = read_header(body) if pool_repeats else number_repeats(read_header(body))
+        header = read_header(body, separator)
+        header = header if pool_repeats else number_repeats(header)
         places = range(len(header))
-        found = read_values(body, len(header), places)
+        found = read_values(body, len(header), places, separator)
         filled = [found.values[place].drop_null() for place in places]
         yield [
             header,

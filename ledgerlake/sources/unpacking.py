@@ -1,10 +1,14 @@
-"""Read uploads of unknown kind as blocks of plain bytes, undoing compression and UTF-16."""
+"""Read uploads of unknown kind as plain bytes, undoing compression and UTF-16."""
 
 from __future__ import annotations
 
 import io
 import lzma
+import re
+import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import count
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -17,49 +21,91 @@ from ledgerlake.sources.filesystem import FileTree
 from ledgerlake.sources.manifest import Manifest, expand_files
 from ledgerlake.sources.store import Store
 
-# The first bytes of compressed streams and of text in two-byte encodings.
+# What reading a cut-off or garbled file raises.
+DAMAGE = (OSError, ValueError, EOFError, lzma.LZMAError, zipfile.BadZipFile, zlib.error)
+
+# How much of a file's start comes with each of its blocks, for its signature and header.
+OPENING_BYTES = 64 << 10
+
+# How compressed streams begin, and text in two-byte encodings: with a BOM or with two ASCII signs.
 _COMPRESSIONS = {
-    b"\x1f\x8b": "gzip",
-    b"BZh": "bz2",
-    b"\x28\xb5\x2f\xfd": "zstd",
-    b"\x04\x22\x4d\x18": "lz4",
-    b"\xfd7zXZ\x00": "xz",
+    rb"\x1f\x8b": "gzip",
+    rb"BZh[1-9]": "bz2",
+    rb"\x28\xb5\x2f\xfd": "zstd",
+    rb"\x04\x22\x4d\x18": "lz4",
+    rb"\xfd7zXZ\x00": "xz",
+    rb"PK\x03\x04": "zip",
+}
+_WIDE_ENCODINGS = {
+    rb"\xff\xfe|(?:[\s!-~]\x00){2}|[\s!-~]\x00\Z": "utf-16le",
+    rb"\xfe\xff|(?:\x00[\s!-~]){2}|\x00[\s!-~]\Z": "utf-16be",
 }
-_WIDE_ENCODINGS = {b"\xff\xfe": "utf-16le", b"\xfe\xff": "utf-16be"}
 
-_SCHEMA = "is_first boolean, compression string, wide_encoding string, body binary, error string"
+_SCHEMA = (
+    "block_no bigint, compression string, wide_encoding string, opening binary, body binary, "
+    "error string"
+)
+
+
+def _buffered(stream: BinaryIO) -> io.BufferedReader:
+    return io.BufferedReader(stream, OPENING_BYTES)
 
 
 def _recognize(stream: io.BufferedReader, marks: dict[bytes, str]) -> str | None:
-    start = stream.peek(8)
-    return next((name for mark, name in marks.items() if start.startswith(mark)), None)
+    start = stream.peek()[:8]
+    return next((name for mark, name in marks.items() if re.match(mark, start)), None)
 
 
-def _decompressed(stream: BinaryIO, compression: str) -> io.BufferedReader:
+def _decompressed(stream: io.BufferedReader, compression: str) -> BinaryIO | None:
+    """None for a zip archive that isn't one plainly packed file, such as a spreadsheet."""
     if compression == "xz":
-        return io.BufferedReader(lzma.open(stream))
-    return io.BufferedReader(pa.CompressedInputStream(pa.PythonFile(stream, "r"), compression))
+        return lzma.open(stream)
+    if compression != "zip":
+        return pa.CompressedInputStream(pa.PythonFile(stream, "r"), compression)
+    archive = zipfile.ZipFile(stream)
+    members = [member for member in archive.infolist() if not member.is_dir()]
+    try:
+        return archive.open(members[0]) if len(members) == 1 else None
+    except RuntimeError:
+        return None
+
+
+def as_utf8(stream: BinaryIO, encoding: str) -> io.BufferedReader:
+    return _buffered(pa.transcoding_input_stream(pa.PythonFile(stream, "r"), encoding, "utf-8"))
+
+
+def unpacked(source: pa.NativeFile, undone: dict[str, str]) -> io.BufferedReader:
+    """A file's plain content. Its ``compression`` and ``wide_encoding`` are noted in ``undone``."""
+    stream = _buffered(source)
+    if compression := _recognize(stream, _COMPRESSIONS):
+        undone["compression"] = compression
+        if (content := _decompressed(stream, compression)) is None:
+            del undone["compression"]
+            stream.seek(0)
+        else:
+            stream = _buffered(content)
+    if encoding := _recognize(stream, _WIDE_ENCODINGS):
+        undone["wide_encoding"], stream = encoding, as_utf8(stream, encoding)
+    return stream
 
 
 def _blocks(source: pa.NativeFile, chunk: int | None, size: int) -> Iterator[dict]:
     """One chunk of a plain file, or all of a file that can only be read from its start."""
-    block = {"is_first": not chunk}
+    undone: dict[str, str] = {}
     try:
-        stream = io.BufferedReader(source)
-        if compression := _recognize(stream, _COMPRESSIONS):
-            block["compression"], stream = compression, _decompressed(stream, compression)
-        if encoding := _recognize(stream, _WIDE_ENCODINGS):
-            as_utf8 = pa.transcoding_input_stream(pa.PythonFile(stream, "r"), encoding, "utf-8")
-            block["wide_encoding"], stream = encoding, io.BufferedReader(as_utf8)
-
-        if chunk is not None and not (compression or encoding):
-            yield {**block, "body": lines_between(stream, chunk * size, (chunk + 1) * size)[1]}
+        stream = unpacked(source, undone)
+        shared = {**undone, "opening": stream.peek()[:OPENING_BYTES]}
+        if chunk is not None and not undone:
+            _, body = lines_between(stream, chunk * size, (chunk + 1) * size)
+            yield {**shared, "block_no": chunk, "body": body}
         elif not chunk:
-            while (body := stream.read(size) + stream.readline(size)) or block["is_first"]:
-                yield {**block, "body": body}
-                block["is_first"] = False
-    except (OSError, ValueError, EOFError, lzma.LZMAError) as error:
-        yield {**block, "body": b"", "error": f"{type(error).__name__}: {error}"}
+            for block_no in count():
+                body = stream.read(size) + stream.readline()
+                if block_no and not body:
+                    break
+                yield {**shared, "block_no": block_no, "body": body}
+    except DAMAGE as error:
+        yield {**undone, "error": f"{type(error).__name__}: {error}"}
 
 
 def _unpack(chunks: DataFrame, tree: FileTree | None) -> DataFrame:
@@ -74,10 +120,10 @@ def _unpack(chunks: DataFrame, tree: FileTree | None) -> DataFrame:
 
 
 def unpack_files(store: Store, files: Manifest) -> DataFrame:
-    """All of each file's content, in blocks of whole lines. Every file gives at least one block.
+    """All of each file's content, in blocks of whole lines. Every file gives at least one row.
 
-    A block has the ``body``, whether it ``is_first`` in its file, the ``compression`` and
-    ``wide_encoding`` that were undone, and an ``error`` if that failed at this point.
+    A block has its ``block_no``, its ``body``, the file's ``opening``, and the ``compression`` and
+    ``wide_encoding`` that were undone. If that fails, a last row has the ``error``.
     """
     numbers = F.expr(f"sequence(0, size_bytes DIV {block_bytes(store.spark)})")
     chunks = files.files.select("object_key", F.explode(numbers).alias("chunk"))
