@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple, Protocol
@@ -12,7 +14,7 @@ from typing import NamedTuple, Protocol
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +28,7 @@ DEFAULT_READERS = 8
 _PARTS_PER_READER = 64
 _MAX_REFINEMENTS = 8
 
+_SPARK_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 _UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z")
 # What shows in an error that arose while a connection was being opened.
 _NO_CONNECTION = re.compile("ConnectionProvider|No suitable driver|ClassNotFoundException")
@@ -58,9 +61,7 @@ class Database:
         readers: int = DEFAULT_READERS,
     ):
         self.spark, self.url, self.readers = spark, url, readers
-        self._properties = {
-            "fetchsize": "10000", "preferTimestampNTZ": "true", **(properties or {})
-        }
+        self._properties = {**_SPARK_OPTIONS, **(properties or {})}
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
@@ -88,14 +89,24 @@ class Database:
     def read_sql_source(self, table_or_query: str, split_by: str | None = None) -> DataFrame:
         """Every row of a table or of a ``SELECT``. Filters on the result reach the database.
 
-        With ``split_by``, an integer column spelled as the database does, readers take ranges that
-        hold about equally many rows. The ranges are open at both ends and take in nulls, so no row
-        is lost or doubled. Each reader has its own transaction: read a source that is at rest.
+        With ``split_by``, an integer column, readers take ranges that hold about equally many rows.
+        Nulls, or one value, that are too many for a reader are divided by the other integer
+        columns. No row is lost or doubled, but each reader has its own transaction: read a source
+        that is at rest. A query's result may repeat column names.
         """
         is_query = re.match(r"\s*(select|with)\s", table_or_query, re.IGNORECASE)
         relation = f"({table_or_query}) extract_source" if is_query else table_or_query
-        shares = self._shares(relation, split_by) if split_by and self.readers > 1 else None
-        rows = self._read(relation, shares)
+        labels = self._labels(table_or_query) if is_query else []
+        if len({label.lower() for label in labels}) < len(labels):
+            relation += f" ({', '.join(f'c{place}' for place in range(len(labels)))})"
+        rows, shares = self._read(relation), None
+        labels = labels or rows.columns
+        if split_by and self.readers > 1:
+            first = rows.columns[[label.lower() for label in labels].index(split_by.lower())]
+            integers = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType)]
+            columns = list(map(self._quoted, dict.fromkeys([first, *integers])))
+            shares = self._shares(relation, columns, self.readers)
+            rows = self._read(relation, shares)
 
         times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
         if times and self.jvm_zone not in _UTC_NAMES:
@@ -104,7 +115,19 @@ class Database:
             as_text = StructType([StructField(name, StringType()) for name in times])
             rows = self._read(relation, shares, customSchema=as_text.toDDL())
             rows = rows.withColumns({name: rows[name].cast("timestamp_ntz") for name in times})
-        return rows
+        return rows.toDF(*labels).coalesce(self.readers)
+
+    def _labels(self, query: str) -> list[str]:
+        """A query's column names. Spark would ask through a subselect, which can't repeat one."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for name in self._properties.keys() - _SPARK_OPTIONS.keys() - {"driver"}:
+            properties.setProperty(name, self._properties[name])
+        # Spark loads the driver for this.
+        self.check_connection()
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            result = connection.prepareStatement(query).getMetaData()
+            return [result.getColumnLabel(place + 1) for place in range(result.getColumnCount())]
 
     @cached_property
     def jvm_zone(self) -> str:
@@ -115,15 +138,41 @@ class Database:
         properties = {**self._properties, **options}
         return self.spark.read.jdbc(self.url, relation, predicates=shares, properties=properties)
 
-    def _shares(self, relation: str, split_by: str) -> list[str] | None:
-        """One condition per reader. Every row meets exactly one of them."""
+    def _quoted(self, name: str) -> str:
         quote = "`" if re.match("jdbc:(mysql|mariadb)", self.url) else '"'
-        column = quote + split_by.replace(quote, quote * 2) + quote
-        cuts = self._cuts(relation, column)
-        if not cuts:
-            return None
-        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-        return [f"{column} < {cuts[0]} OR {column} IS NULL", *ranges, f"{column} >= {cuts[-1]}"]
+        return quote + name.replace(quote, quote * 2) + quote
+
+    def _shares(self, relation: str, columns: Sequence[str], readers: int) -> list[str]:
+        """About one condition per reader. Every row meets exactly one of them."""
+        if not columns:
+            return ["1 = 1"]
+        column, *others = columns
+        total = self._read(f"(SELECT COUNT(*) AS tally FROM {relation}) counted").first()[0]
+        share = max(total / readers, 1)
+        ranges = self._even_ranges(relation, column, share)
+        crowded = [part for part in ranges if part.low == part.high and part.rows > share]
+        crowds = {f"{column} = {part.low}": part.rows for part in crowded}
+        crowds[f"{column} IS NULL"] = total - sum(part.rows for part in ranges)
+
+        cuts, rows_before = [], 0
+        for part in sorted({*ranges} - {*crowded}):
+            if rows_before >= share * (len(cuts) + 1):
+                cuts.append(part.low)
+            rows_before += part.rows
+        shares = []
+        for low, high in pairwise([None, *cuts, None]):
+            tests = ["IS NOT NULL", *(f"<> {part.low}" for part in crowded)]
+            bounds = {">=": low, "<": high}
+            tests += [f"{sign} {cut}" for sign, cut in bounds.items() if cut is not None]
+            shares.append(" AND ".join(f"{column} {test}" for test in tests))
+        for crowd, rows in crowds.items():
+            if rows <= share:
+                shares[-1] += f" OR {crowd}"
+                continue
+            members = f"(SELECT * FROM {relation} WHERE {crowd}) crowd"
+            parts = self._shares(members, others, math.ceil(rows / share))
+            shares += [f"{crowd} AND ({part})" for part in parts]
+        return shares
 
     def _id_ranges(self, relation: str, column: str, within: _IdRange | None) -> list[_IdRange]:
         """The occupied parts of a range of ids, or all ids as one range. The database counts."""
@@ -140,10 +189,9 @@ class Database:
         found = self._read(f"({query}) id_ranges").collect()
         return [_IdRange(*map(int, row)) for row in found if row[2]]
 
-    def _cuts(self, relation: str, column: str) -> list[int]:
-        """The ids at which readers take over. Even strides would fail on ids with wide gaps."""
+    def _even_ranges(self, relation: str, column: str, share: float) -> list[_IdRange]:
+        """Ranges of ids, refined where they exceed a share. Even strides would fail on gaps."""
         ranges = self._id_ranges(relation, column, None)
-        share = sum(part.rows for part in ranges) / self.readers
         for _ in range(_MAX_REFINEMENTS):
             crowded = [part for part in ranges if part.rows > share and part.low < part.high]
             if not crowded:
@@ -151,10 +199,4 @@ class Database:
             fullest = max(crowded, key=lambda part: part.rows)
             ranges.remove(fullest)
             ranges += self._id_ranges(relation, column, fullest)
-
-        cuts, rows_before = [], 0
-        for part in sorted(ranges):
-            if rows_before >= share * (len(cuts) + 1):
-                cuts.append(part.low)
-            rows_before += part.rows
-        return cuts
+        return ranges

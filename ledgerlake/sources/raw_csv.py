@@ -22,19 +22,16 @@ from ledgerlake.sources.datasets import (
 from ledgerlake.sources.filesystem import FileTree
 from ledgerlake.sources.store import Store
 
-# More names than this mean that the files aren't one table, or aren't CSV at all.
-MAX_COLUMNS = 4_096
+# More names than this usually mean that the files aren't one table, or aren't CSV at all.
+MAX_COLUMNS_SETTING = "spark.ledgerlake.maxColumns"
+DEFAULT_MAX_COLUMNS = 4_096
 
 # Times in raw files have no zone.
 _READ_AS = {"timestamp": "timestamp_ntz"}
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _as_text(field: StructField) -> Column:
-    value = _column(field.name)
+    value = F.col(field.name)
     if isinstance(field.dataType, BooleanType):
         return F.when(value, "True").when(~value, "False")
     return F.hex(value) if isinstance(field.dataType, BinaryType) else value.cast("string")
@@ -56,8 +53,10 @@ class RawCsvParts:
     always_present = True
 
     def save(self, rows: DataFrame, path: str) -> None:
+        # A join may repeat a name, so the columns are addressed by position.
+        names = rows.drop(STAGING_COLUMN).columns
+        rows = rows.toDF(*(f"_{place}" for place in range(len(names))), STAGING_COLUMN)
         fields = rows.drop(STAGING_COLUMN).schema.fields
-        names = [field.name for field in fields]
         if any(re.search(r'[;"\r\n]', name) for name in names):
             raise ValueError(f"column names can't hold separators, quotes or line breaks: {names}")
         # Spark has no encoding with a BOM, so the mark goes in front of the first name.
@@ -113,9 +112,10 @@ def write_raw_csv(rows: DataFrame, store: Store, table: str) -> DataFrame:
 
 def schema_of(columns: DataFrame, infer: bool) -> StructType:
     """The schema for the output of ``describe_columns``, in header order."""
-    found = columns.orderBy("position", "column_name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files name more than {MAX_COLUMNS} different columns")
+    limit = int(columns.sparkSession.conf.get(MAX_COLUMNS_SETTING, str(DEFAULT_MAX_COLUMNS)))
+    found = columns.orderBy("position", "column_name").take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"the files name over {limit} columns; {MAX_COLUMNS_SETTING} allows more")
     types = [_READ_AS.get(row.data_type, row.data_type) if infer else "string" for row in found]
     return StructType(
         [StructField(row.column_name, DataType.fromDDL(kind)) for row, kind in zip(found, types)]

@@ -6,11 +6,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.plans import extract
 from ledgerlake.plans.extract import (
+    TENANT_EXTRACTS,
     Extract,
     extract_and_land,
     extract_changes,
     extract_tables,
+    extract_tenant,
     verify_extracts,
 )
 from ledgerlake.plans.raw_zone import crawl_raw_catalog
@@ -28,7 +31,11 @@ def database(spark) -> Database:
 @pytest.fixture
 def load(database, frame):
     def run(name: str, rows, schema: str) -> None:
-        frame(rows, schema).coalesce(1).write.jdbc(database.url, name, mode="overwrite")
+        writer = frame(rows, schema).coalesce(1).write
+        if "client_id" in schema:
+            # Derby can't compare the large text type that Spark would choose.
+            writer = writer.option("createTableColumnTypes", "client_id varchar(40)")
+        writer.jdbc(database.url, name, mode="overwrite")
 
     return run
 
@@ -47,6 +54,16 @@ def test_readers_share_ids_with_gaps_evenly_and_lose_no_nulls(database, load):
     assert max(rows.rdd.glom().map(len).collect()) < len(ids) / 3
 
 
+def test_nulls_and_a_frequent_id_are_shared_among_readers(database, load):
+    rows = list(zip([None] * 150 + [7] * 150 + list(range(100)), range(400)))
+    load("t", rows, "id bigint, line int")
+    database.readers = 8
+    found = database.table("t", split_by="id")
+    shares = found.rdd.glom().map(len).collect()
+    assert bag(found) == bag(rows)
+    assert len(shares) <= 8 and max(shares) <= 100
+
+
 @pytest.mark.parametrize("ids", [[], [None], [5, 5, None], [1, 2]])
 def test_tables_too_small_to_share_are_read_whole(database, load, ids):
     load("t", zip(ids), "id bigint")
@@ -132,6 +149,37 @@ def test_landing_again_replaces_each_tenants_extracts(database, load, store, ten
     assert bag(crawl_raw_catalog(store).table("Beta", "t", infer=True)) == bag([("Beta", 5)])
 
 
+def test_a_tenants_own_database_needs_no_tenant_column(database, load, store):
+    load("customer_masters", [(1,)], "customer_id bigint")
+    load("finance_accounts", [], "account_id bigint")
+    load("transaction_details", [(1, "stranger")], "transaction_id bigint, client_id string")
+    load("complex_table", [(1, 10), (2, 20), (None, 30)], "id bigint, n int")
+    load("simple_table", [(1, 5), (1, 6), (None, 7)], "id bigint, n int")
+    query = 'SELECT * FROM complex_table c LEFT JOIN simple_table s ON c."id" = s."id"'
+
+    for _ in range(2):
+        extracts = [*TENANT_EXTRACTS, Extract.of("query", query, "id")]
+        landed = extract_tenant(database, "Acme", "erp", store, RUN, extracts)
+
+    assert [(row.row_count, row.last_file) for row in landed.sort("file_no").collect()] == [
+        (1, False), (0, False), (1, False), (4, False), (4, True)
+    ]
+    for name in ("complex_join_demo", "query"):
+        parts = list(map(csv_rows, on_disk(store, f"Acme/raw_data/erp/{name}.csv/").values()))
+        assert {";".join(part[0]) for part in parts} == {"id;n;id;n"}
+        records = sorted(";".join(record) for part in parts for record in part[1:])
+        assert records == ["1;10;1;5", "1;10;1;6", "2;20;;", ";30;;"]
+
+
+def test_the_tenant_filter_reaches_a_shared_database(
+    database, load, store, tenants, monkeypatch, capsys
+):
+    load("t", [("Beta", 1)], "client_id string, id bigint")
+    monkeypatch.setattr(extract, "write_datasets", lambda _, rows, *rest: rows.explain())
+    extract_and_land(database, tenants, store, RUN, [Extract.of("t")])
+    assert "PushedFilters: [*In(client_id" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("first", "expected"),
     [("t", [("a.csv", "False"), ("b.csv", "True")]), ("gone", [("b.csv", "False")])],

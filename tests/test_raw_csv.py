@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from ledgerlake.sources import csv_blocks, csv_dialect
 from ledgerlake.sources.csv_blocks import BLOCK_SETTING, Blocks, read_blocks, whole_files
 from ledgerlake.sources.csv_records import describe_columns, read_headers, read_records
-from ledgerlake.sources.raw_csv import read_raw_csv, write_raw_csv
+from ledgerlake.sources.raw_csv import MAX_COLUMNS_SETTING, read_raw_csv, schema_of, write_raw_csv
 from tests import awkward_tables
 from tests.by_hand import CsvFile, csv_rows
 from tests.support import bag, on_disk, put
@@ -147,3 +147,17 @@ def test_the_strict_reader_refuses_bad_records(store, body, problem):
     put(store, {"t/a": body})
     with pytest.raises(PySparkException, match=problem):
         read_raw_csv(store, "t/", StructType.fromDDL("id int")).collect()
+
+
+def test_a_lone_carriage_return_ends_a_record_unless_it_is_quoted(store):
+    put(store, {"t/a": 'a\r1\r"2\r3"\n'})
+    assert bag(read_raw_csv(store, "t/")) == bag([("1",), ("2\r3",)])
+
+
+def test_the_guard_against_wide_tables_can_be_lifted(store, configure):
+    put(store, {"t/a": ";".join(f"c{number}" for number in range(4_097))})
+    columns = describe_columns(read_blocks(store, store.list_files()), [])
+    with pytest.raises(ValueError, match=MAX_COLUMNS_SETTING):
+        schema_of(columns, infer=False)
+    configure(MAX_COLUMNS_SETTING, 5_000)
+    assert len(schema_of(columns, infer=False)) == 4_097
