@@ -7,28 +7,21 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import Lookup
-from ledgerlake.scratch import literal_frame, measure
+from ledgerlake.operators.joins import Lookup, salted_join
+from ledgerlake.scratch import materialize, measure
 
 log = logging.getLogger(__name__)
 
-# The model has a weight per account code and hashed feature. Bounding their product bounds what is
-# sent to the executors, whatever the size of the ledger or its vocabulary.
-MAX_WEIGHTS = 1 << 22
-MAX_FEATURES = 1 << 14
-MIN_FEATURES = 1 << 8
+SMOOTHING = 0.01
 
 _ACCOUNT = ["client_id", "account_id"]
 
 
-def _with_features(lines: DataFrame, size: int) -> DataFrame:
-    """The words of the memo, the kind of line, and its order of magnitude."""
+def _features() -> dict[str, Column]:
+    """The ``words`` of the memo, and as ``traits`` the kind of line and its order of magnitude."""
     words = F.regexp_extract_all(F.lower(F.coalesce("memo", F.lit(""))), F.lit(r"\p{L}+"), 0)
     traits = F.expr(
         """array(
@@ -36,41 +29,74 @@ def _with_features(lines: DataFrame, size: int) -> DataFrame:
             concat_ws(' ', 'size of', floor(2 * log10(abs(amount))))
         )"""
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
-    return hashing.transform(lines.withColumn("terms", F.concat(words, traits)))
+    return {"words": F.sort_array(F.array_distinct(words)), "traits": traits}
 
 
 @dataclass(frozen=True)
 class AccountModel:
-    """A naive Bayes classifier from a line's memo, amount and links to an account code."""
+    """Naive Bayes from a line's memo, amount and links to an account code.
 
-    codes: DataFrame
-    classifier: NaiveBayesModel | None
+    The model is a table of the terms and codes that were seen together, and lines are scored by
+    joining it. Neither the vocabulary nor the chart of accounts has a limit.
+    """
+
+    weights: DataFrame
+    codes: Lookup
+    vocabulary: int
 
     @classmethod
     def fit(cls, lines: DataFrame) -> AccountModel:
         """Learn from lines that all have a ``booked_code``."""
-        max_codes = MAX_WEIGHTS // MIN_FEATURES
-        found = sorted(lines.select("booked_code").distinct().take(max_codes + 1))
-        if len(found) > max_codes:
-            raise ValueError(f"over {max_codes} account codes: fit a model per chart of accounts")
-        labels = [(row.booked_code, float(label)) for label, row in enumerate(found)]
-        codes = F.broadcast(literal_frame(lines.sparkSession, labels, "code string, label double"))
-        if not found:
-            return cls(codes, None)
-        size = min(MAX_FEATURES, MAX_WEIGHTS // len(found))
-        labelled = lines.join(codes, F.col("booked_code") == F.col("code"))
-        return cls(codes, NaiveBayes(smoothing=0.01).fit(_with_features(labelled, size)))
+        terms = F.explode(F.concat(*_features().values())).alias("term")
+        seen = lines.select(F.col("booked_code").alias("code"), terms)
+        counts = materialize(seen.groupBy("term", "code").count())
+        codes = counts.groupBy("code").agg(
+            F.sum("count").alias("terms"),
+            F.expr("sum(count) FILTER (WHERE startswith(term, 'kind ')) AS lines"),
+        )
+        return cls(
+            counts.select("term", "code", F.log1p(F.col("count") / SMOOTHING).alias("weight")),
+            Lookup.of(codes, ["code"], usual=F.max(F.struct("lines", "code"))["code"]),
+            counts.select("term").distinct().count(),
+        )
+
+    def _evidence(self, kinds: DataFrame, feature: str) -> DataFrame:
+        """For each value of a feature and each code seen with a term of it, their summed weight."""
+        terms = kinds.select(feature).distinct().withColumn("term", F.explode(feature))
+        matches = salted_join(materialize(terms), self.weights, ["term"], "inner")
+        weight = F.sum("weight").alias(f"by_{feature}")
+        return materialize(matches.groupBy(feature, "code").agg(weight))
+
+    def _best(self, candidates: DataFrame, by: list[str], evidence: str, into: str) -> Lookup:
+        length = F.size(F.concat(*by)) * F.log(F.col("terms") + SMOOTHING * self.vocabulary)
+        # Rounding keeps the order of a sum from deciding a tie.
+        score = F.round(F.log("lines") + F.expr(evidence) - length, 9)
+        best = F.struct(
+            F.max(F.struct("odds", "code"))["code"].alias("code"),
+            (1 / F.sum("odds")).alias("confidence"),
+        )
+        odds = F.exp(score - F.max(score).over(Window.partitionBy(*by)))
+        scored = self.codes.join(candidates).withColumn("odds", odds)
+        return Lookup.of(scored.groupBy(*by).agg(best.alias(into)), by)
 
     def predict(self, lines: DataFrame) -> DataFrame:
-        """Add ``suggested_code`` and the model's ``confidence`` in it."""
-        if self.classifier is None:
-            return lines.selectExpr("*", "string(NULL) AS suggested_code", "0D AS confidence")
-        scored = self.classifier.transform(_with_features(lines, self.classifier.numFeatures))
-        return scored.join(self.codes, F.col("prediction") == F.col("label"), "left").select(
+        """Add ``suggested_code`` and the model's ``confidence`` in it.
+
+        The candidates are the codes seen with a word of the memo, else those seen with one of its
+        traits, else the most frequent code. Lines with equal features are scored once.
+        """
+        described = lines.withColumns(_features())
+        kinds = materialize(described.select("words", "traits").distinct())
+        by_traits = self._evidence(kinds, "traits")
+        by_words = salted_join(kinds, self._evidence(kinds, "words"), ["words"], "inner")
+        by_both = Lookup.of(by_traits, ["traits", "code"]).join(by_words)
+        first = self._best(by_both, kinds.columns, "by_words + coalesce(by_traits, 0)", "first")
+        second = self._best(by_traits, ["traits"], "by_traits", "second")
+        usual = F.lit(self.codes.totals["usual"]).cast("string")
+        return second.join(first.join(described)).select(
             *lines.columns,
-            F.col("code").alias("suggested_code"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+            F.coalesce("first.code", "second.code", usual).alias("suggested_code"),
+            F.coalesce("first.confidence", "second.confidence", F.lit(0.0)).alias("confidence"),
         )
 
 

@@ -1,72 +1,19 @@
 """Roll amounts up parent links, to any depth and in the presence of loops.
 
-No pairs of ancestors and descendants are ever formed. A tenant's tree that is of checked, modest
-size is peeled leaf by leaf inside one task. Larger ones are handled by joins in which every node's
-pointer doubles its reach, so the number of steps is logarithmic in the depth.
+No pairs of ancestors and descendants are ever formed. In each step every node's pointer doubles
+its reach by a join, so the number of steps is logarithmic in the depth.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from decimal import localcontext
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import TOTAL
-from ledgerlake.operators.joins import Lookup, hot_key_rows
-from ledgerlake.scratch import measure
+from ledgerlake.operators.joins import Lookup
+from ledgerlake.scratch import materialize
 
 _NODE = ["client_id", "node"]
-_RESULT = (
-    f"client_id string, node bigint, amount {TOTAL}, "
-    f"depth int, in_loop boolean, total {TOTAL}, size bigint"
-)
-
-
-def _roll_up_in_memory(tree: pa.Table) -> pa.Table:
-    nodes = tree["node"].to_pylist()
-    total = dict(zip(nodes, tree["amount"].to_pylist()))
-    parent = {node: up for node, up in zip(nodes, tree["parent"].to_pylist()) if up in total}
-    size, depth = dict.fromkeys(nodes, 1), dict.fromkeys(nodes, 0)
-    children_left = Counter(parent.values())
-
-    with localcontext(prec=38):
-        peeled = [node for node in parent if not children_left[node]]
-        for node in peeled:
-            up = parent[node]
-            total[up] += total[node]
-            size[up] += size[node]
-            children_left[up] -= 1
-            if not children_left[up] and up in parent:
-                peeled.append(up)
-
-        # What couldn't be peeled lies on loops, whose members are all each other's ancestors.
-        in_loops = parent.keys() - set(peeled)
-        unvisited = set(in_loops)
-        while unvisited:
-            loop = [unvisited.pop()]
-            while parent[loop[-1]] != loop[0]:
-                loop.append(parent[loop[-1]])
-            unvisited.difference_update(loop)
-            shared = sum(map(total.get, loop)), sum(map(size.get, loop)), len(loop) - 1
-            for node in loop:
-                total[node], size[node], depth[node] = shared
-
-    for node in reversed(peeled):
-        depth[node] = depth[parent[node]] + 1
-    return pa.table(
-        {
-            "client_id": tree["client_id"],
-            "node": tree["node"],
-            "amount": tree["amount"],
-            "depth": pa.array(depth.values(), pa.int32()),
-            "in_loop": [node in in_loops for node in nodes],
-            "total": pa.array(total.values(), tree["amount"].type),
-            "size": pa.array(size.values(), pa.int64()),
-        }
-    )
 
 
 def _with_target(state: Lookup) -> DataFrame:
@@ -94,7 +41,13 @@ def _loop_members(links: DataFrame) -> DataFrame:
     return state.table.drop("jump")
 
 
-def _roll_up_by_doubling(trees: DataFrame) -> DataFrame:
+def roll_up(trees: DataFrame) -> DataFrame:
+    """Sum the rows ``(client_id, node, parent, amount)`` over each node and all its descendants.
+
+    Adds that ``total``, the ``size`` of the subtree, the node's ``depth`` as its number of other
+    ancestors, and whether it is ``in_loop``. A null or unknown parent ends a chain.
+    """
+    trees = materialize(trees.select(*_NODE, "parent", F.col("amount").cast(TOTAL)))
     known = Lookup.of(trees.selectExpr("client_id", "node AS parent"), ["client_id", "parent"])
     links = known.join(trees, "left_semi").select(*_NODE, "parent")
     members = _loop_members(links)
@@ -143,25 +96,3 @@ def _roll_up_by_doubling(trees: DataFrame) -> DataFrame:
             "IF(in_loop, whole.size, size) AS size",
         )
     )
-
-
-def roll_up(trees: DataFrame) -> DataFrame:
-    """Sum the rows ``(client_id, node, parent, amount)`` over each node and all its descendants.
-
-    Adds that ``total``, the ``size`` of the subtree, the node's ``depth`` as its number of other
-    ancestors, and whether it is ``in_loop``. A null or unknown parent ends a chain.
-    """
-    amount = F.col("amount").cast(TOTAL)
-    trees, totals = measure(trees.select(*_NODE, "parent", amount), rows=F.count("*"))
-    limit = hot_key_rows(trees)
-
-    def in_memory(modest: DataFrame) -> DataFrame:
-        return modest.groupBy("client_id").applyInArrow(_roll_up_in_memory, _RESULT)
-
-    if totals["rows"] <= limit:
-        return in_memory(trees)
-    sizes = trees.groupBy("client_id").count()
-    large = Lookup.of(sizes.where(F.col("count") > limit), ["client_id"])
-    return in_memory(large.join(trees, "left_anti")).unionByName(
-        _roll_up_by_doubling(large.join(trees, "left_semi"))
-    )

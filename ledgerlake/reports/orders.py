@@ -11,7 +11,7 @@ from ledgerlake.functions.amounts import MONEY, total
 from ledgerlake.functions.text import parse_day
 from ledgerlake.operators.cleaning import ORDER_ID, QUOTE, VALUE
 from ledgerlake.operators.joins import Lookup
-from ledgerlake.operators.sequences import exact_medians
+from ledgerlake.operators.sequences import exact_medians, running
 from ledgerlake.scratch import materialize
 
 _CUSTOMER = ["client_id", "customer_code"]
@@ -104,6 +104,16 @@ def top_customers_by_value(orders: DataFrame, customers: DataFrame, top: int = 1
     )
 
 
+def _exact_quantiles(orders: DataFrame, percents: Sequence[int]) -> DataFrame:
+    values = orders.groupBy("client_id", VALUE).count()
+    return (
+        running(values, ["client_id"], [VALUE], "sum", F.col("count"), "up_to", "order_count")
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where("greatest(pct * order_count, 1) BETWEEN 100 * (up_to - count) + 1 AND 100 * up_to")
+        .select("client_id", "order_count", "pct", F.col(VALUE).alias("approx_value"))
+    )
+
+
 def approx_order_value_quantiles(
     orders: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
@@ -116,13 +126,13 @@ def approx_order_value_quantiles(
         tenants.select("client_id", "order_count", by_percent), [], largest=F.max("near")
     )
 
-    found = quantiles.table.withColumn("approx_value", F.col("near").try_cast(MONEY))
+    found = quantiles.table.withColumn("approx_value", F.col("near").try_cast(MONEY)).drop("near")
     if (quantiles.totals["largest"] or 0) >= _EXACT_IN_DOUBLE:
-        # The sketch has lost the cents of such amounts, so they are looked up again.
-        key = ["client_id", "near"]
-        wanted = quantiles.transform(lambda table: table.select(*key).distinct(), on=key)
-        exact = wanted.join(orders.withColumn("near", as_double), "left_semi").groupBy(*key)
-        found = quantiles.table.join(exact.agg(F.min(VALUE).alias("approx_value")), key)
+        # The sketch has lost the cents of such amounts, so their tenants are ranked exactly.
+        coarse = quantiles.table.where(F.col("near") >= _EXACT_IN_DOUBLE).select("client_id")
+        coarse = Lookup.of(coarse.distinct(), ["client_id"])
+        exact = _exact_quantiles(coarse.join(orders, "left_semi"), percents)
+        found = coarse.join(found, "left_anti").unionByName(exact)
     return found.select("client_id", "pct", "order_count", "approx_value")
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.models.anomalies import score_order_anomalies
 from ledgerlake.models.order_values import estimate_order_values
-from ledgerlake.models.posting_accounts import suggest_posting_accounts
+from ledgerlake.models.posting_accounts import AccountModel, suggest_posting_accounts
 from ledgerlake.queries import ledger, orders
 from ledgerlake.queries.sql_parts import CLEAN_ORDERS, PARSED_ORDERS, day_of
 from ledgerlake.queries.tables import LEARN_BEFORE, TableFolder, raw_orders
+from ledgerlake.reports.orders import approx_order_value_quantiles
 from tests.support import bag, duckdb_over
 
 RECENT_QUOTES = f"""(
@@ -54,6 +55,16 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
         assert below <= (pct / 100 + 0.002) * count + 1 and up_to >= (pct / 100 - 0.002) * count - 1
 
 
+def test_quantiles_tell_apart_amounts_that_share_a_double(frame):
+    base, cent = Decimal(9 * 10**15), Decimal("0.01")
+    rows = [("vast", base + n * cent) for n in range(40)] + [("small", cent)]
+    amounts = frame(rows, "client_id string, valore_ordine decimal(18,2)")
+    assert bag(approx_order_value_quantiles(amounts, (1, 50, 99))) == bag(
+        [("vast", pct, 40, base + n * cent) for pct, n in ((1, 0), (50, 19), (99, 39))]
+        + [("small", pct, 1, cent) for pct in (1, 50, 99)]
+    )
+
+
 def test_every_recent_quote_gets_a_finite_estimate(spark, data_dir):
     estimates = orders.estimate_order_values(spark, data_dir)
     expected = duckdb_over(data_dir).sql(
@@ -122,6 +133,18 @@ def test_the_account_model_copes_with_no_code_and_with_one(spark, awkward_dir):
         assert set(bag(found.lines.select("suggested_code"))) == {(code,)}
 
 
+def test_the_account_model_learns_twenty_thousand_codes(spark):
+    lines = spark.range(20_000).selectExpr(
+        "string(id) AS booked_code",
+        "translate(id, '0123456789', 'abcdefghij') AS memo",
+        "id + 1 AS amount",
+        "id AS customer_id",
+        "string(NULL) AS idcommessa",
+    )
+    suggested = AccountModel.fit(lines).predict(lines)
+    assert suggested.where("suggested_code = booked_code").count() == 20_000
+
+
 def test_every_clean_order_gets_a_finite_score(spark, data_dir):
     scores = orders.score_order_anomalies(spark, data_dir).collect()
     expected = duckdb_over(data_dir).sql(

@@ -116,9 +116,7 @@ def test_components_follow_long_chains_and_stay_within_a_tenant(frame, configure
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("task_rows", [30, 10**6])
-def test_trees_roll_up_through_depth_loops_and_missing_parents(frame, configure, task_rows):
-    configure(HOT_KEY_SETTING, task_rows)
+def test_trees_roll_up_through_depth_loops_and_missing_parents(frame):
     rng = random.Random(7)
     charts = {
         "deep": {node: node + 1 for node in range(70)},
