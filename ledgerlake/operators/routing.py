@@ -85,7 +85,7 @@ def route_raw_keys(landed: DataFrame, run_ts: datetime) -> DataFrame:
 def route_clean_keys(files: DataFrame, tenants: DataFrame, run_ts: datetime) -> DataFrame:
     """One row per tenant and file of its clean folder, with ``export_key`` and ``history_key``.
 
-    Tenants that share a folder both get its files, except those tagged as the other one's.
+    Tenants that share a folder both get all its files.
     """
     client_id, name = F.col("client_id"), F.col("file_name")
     owners = tenants.select(
@@ -93,7 +93,6 @@ def route_clean_keys(files: DataFrame, tenants: DataFrame, run_ts: datetime) ->
     )
     return (
         files.join(owners, "tenant_folder")
-        .where(keys.tag_of_file(name).isin(F.lit(""), keys.tenant_tag(client_id)))
         .withColumns(
             {
                 "export_key": keys.join(F.col("export_root"), name),

@@ -1,8 +1,12 @@
 """Merge the small Parquet files that pile up in the clean zone.
 
-The merged files are first written out of sight. Then a journal is stored that names them and the
-files they replace, and only then is it carried out. A run that finds a journal finishes it first,
-so a stop at any point neither loses nor doubles a row.
+Merged files must never lie beside their inputs, or a plain Parquet reader counts every row twice.
+Nothing is deleted from a given store, so such a store is merged into another one, which each run
+rebuilds as a copy for readers.
+
+A working copy is merged in place. The merged files are first written out of sight. Then a journal
+is stored that names them and the files they replace, and only then is it carried out. A run that
+finds a journal finishes it first, so a stop at any point neither loses nor doubles a row.
 """
 
 from __future__ import annotations
@@ -29,18 +33,17 @@ from ledgerlake.sources.datasets import (
     new_staging,
     publish_parts,
     stage_parts,
+    write_datasets,
 )
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.parquet_files import decode_files, file_findings, read_rows
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
+from ledgerlake.sources.transfer import copy_files
 from ledgerlake.sources.zones import list_zones
 
 log = logging.getLogger(__name__)
 
-# A file of this size gains nothing from being merged.
-LARGE_FILE_BYTES = 32 << 20
-
 _COMPACTED = "compacted-"
 
 
@@ -77,7 +80,17 @@ def _merged_prefix(key: Column) -> Column:
     )
 
 
-def _carry_out(journal: StoredTable, clean: Store, schema: str) -> None:
+def _journal(store: Store) -> StoredTable:
+    return StoredTable(store, "compaction", f"{MOVE}, version string", ["object_key"])
+
+
+def compacted_from(store: Store) -> str | None:
+    """The root of the store whose files were merged into this one, if any were."""
+    return _journal(store).notes.get("source")
+
+
+def _carry_out(clean: Store, schema: str) -> None:
+    journal = _journal(clean)
     if not journal.notes.get("pending"):
         return
     steps = Manifest.of(journal.read())
@@ -86,45 +99,84 @@ def _carry_out(journal: StoredTable, clean: Store, schema: str) -> None:
     journal.note(pending=False)
 
 
-def compact_clean_files(
-    clean: Store, run_ts: datetime, tenants: Tenants = None, amount_type: AmountType = "float"
-) -> DataFrame:
-    """Rewrite each tenant folder's small files as a few large ones with the five clean columns.
-
-    Every row is kept as it is. Files that can't be read, or whose values don't fit ``amount_type``,
-    stay in place; they are returned with the ``problem``.
-    """
-    schema = clean_schema(amount_type)
-    journal = StoredTable(clean, "compaction", f"{MOVE}, version string", ["object_key"])
-    _carry_out(journal, clean, schema)
-
-    small = list_clean_parquet(clean, tenants).where(F.col("size_bytes") < LARGE_FILE_BYTES)
-    small = Manifest.of(_settled(small.files, run_ts))
-    findings = file_findings(decode_files(clean, small, schema, with_rows=False))
-    problem = F.coalesce("error", F.when(~F.col("convertible"), "values of other types"))
+def _check(clean: Store, files: Manifest, schema: str) -> tuple[Manifest, RowLayout]:
+    """Add each file's ``problem``, whether it is ``readable`` even so, and its merged dataset."""
+    findings = file_findings(decode_files(clean, files, schema, with_rows=False)).withColumns(
+        {
+            "problem": F.coalesce("error", F.when(~F.col("convertible"), "values of other types")),
+            "readable": F.col("error").isNull(),
+            DATASET: _merged_prefix(F.col("object_key")),
+        }
+    )
     checked, totals = measure(
-        small.files.join(findings.withColumn("problem", problem), "object_key"),
+        files.files.join(findings, "object_key"),
         rows=F.sum("row_count"),
-        files=F.count("*"),
         problems=F.count("problem"),
     )
     if totals["problems"]:
         log.warning("%(problems)d clean files can't be merged and stay in place", totals)
+    return files.with_files(checked), RowLayout(totals["rows"] or 0)
+
 
-    if totals["files"] > totals["problems"]:
-        inputs = checked.where("problem IS NULL")
-        rows = read_rows(clean, small.with_files(inputs), schema)
-        dataset = _merged_prefix(F.col("object_key"))
-        rows = rows.withColumn(DATASET, dataset).drop("object_key")
-        prefix = F.concat(DATASET, F.lit(f"{_COMPACTED}{uuid.uuid4().hex}-"))
-        folders = inputs.select(dataset.alias(DATASET)).distinct().withColumn("prefix", prefix)
-
-        # The staged files have to outlive a failure: once journaled, they are the only way forward.
-        staging = new_staging(clean)
-        moves = stage_parts(clean, staging, rows, folders, layout=RowLayout(totals["rows"]))
-        retirements = inputs.select("object_key", "size_bytes", "version")
-        steps = moves.files.unionByName(retirements, allowMissingColumns=True)
-        journal.replace(steps, pending=True)
-        _carry_out(journal, clean, schema)
-        staging.discard()
-    return checked.where("problem IS NOT NULL").select("object_key", "tenant_folder", "problem")
+def _mergeable_rows(clean: Store, files: Manifest, schema: str) -> DataFrame:
+    rows = read_rows(clean, files.where("problem IS NULL"), schema)
+    return rows.withColumn(DATASET, _merged_prefix(F.col("object_key"))).drop("object_key")
+
+
+def _datasets(files: Manifest, label: str) -> DataFrame:
+    return files.files.select(DATASET, F.concat(DATASET, F.lit(label)).alias("prefix")).distinct()
+
+
+def _merge_in_place(clean: Store, files: Manifest, schema: str, layout: RowLayout) -> None:
+    # The staged files have to outlive a failure: once journaled, they are the only way forward.
+    staging, datasets = new_staging(clean), _datasets(files, f"{_COMPACTED}{uuid.uuid4().hex}-")
+    rows = _mergeable_rows(clean, files, schema)
+    moves = stage_parts(clean, staging, rows, datasets, layout=layout)
+    inputs = files.files.where("problem IS NULL").select("object_key", "size_bytes", "version")
+    steps = moves.files.unionByName(inputs, allowMissingColumns=True)
+    _journal(clean).replace(steps, pending=True, source=clean.tree.root)
+    _carry_out(clean, schema)
+    staging.discard()
+
+
+def _merge_into(
+    target: Store, clean: Store, files: Manifest, schema: str, layout: RowLayout
+) -> None:
+    if compacted_from(target) != clean.tree.root and any(target.tree.children(f"{keys.CLEAN}/")):
+        raise ValueError(f"{target.tree.root} already has clean files of its own")
+    _journal(target).note(source=clean.tree.root)
+    rows = _mergeable_rows(clean, files, schema)
+    write_datasets(target, rows, _datasets(files, _COMPACTED), layout=layout)
+    # These are named like parts of their dataset, so that the next run replaces them too.
+    name = F.format_string(f"%s{_COMPACTED}%s-0000000.parquet", DATASET, F.sha2("object_key", 256))
+    unmerged = files.files.where("readable AND problem IS NOT NULL").withColumn("dest_key", name)
+    copy_files(files.with_files(unmerged), clean, target)
+
+
+def compact_clean_files(
+    clean: Store,
+    run_ts: datetime,
+    tenants: Tenants = None,
+    amount_type: AmountType = "float",
+    target: Store | None = None,
+) -> DataFrame:
+    """Rewrite each tenant folder's files as a few large ones with the five clean columns.
+
+    They go to ``target``, which only a working copy can do without. Every file is checked, whatever
+    its size, and every row is kept as it is. Files that aren't ``readable``, or whose values don't
+    fit ``amount_type``, stay in place and are returned with their ``problem``; a target gets the
+    latter as they are. Deliveries go on from ``clean``: merged files are never exported.
+    """
+    if target.tree.root == clean.tree.root if target else not clean.deletes:
+        raise ValueError("nothing is deleted from this store, so name another as the target")
+    schema = clean_schema(amount_type)
+    if target:
+        files, layout = _check(clean, list_clean_parquet(clean, tenants), schema)
+        _merge_into(target, clean, files, schema, layout)
+    else:
+        _carry_out(clean, schema)
+        settled = Manifest.of(_settled(list_clean_parquet(clean, tenants).files, run_ts))
+        files, layout = _check(clean, settled, schema)
+        _merge_in_place(clean, files, schema, layout)
+    reported = ("object_key", "tenant_folder", "readable", "problem")
+    return files.files.where("problem IS NOT NULL").select(*reported)

@@ -16,6 +16,7 @@ from ledgerlake.concurrency import concurrently
 from ledgerlake.functions import keys
 from ledgerlake.functions.text import now
 from ledgerlake.operators.routing import clean_files, route_clean_keys
+from ledgerlake.plans.compaction import compacted_from
 from ledgerlake.scratch import materialize
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.store import Store
@@ -32,10 +33,13 @@ DELIVERED_STATUSES = (200, 201)
 # ``tries``, its answer ``status``, null where there is none.
 DriveAnswers = Callable[[DataFrame], DataFrame]
 
+# The deliveries that are still owed.
+FAILED = "NOT delivered AND NOT withheld"
+
 _DELIVERY = ["client_id", "object_key"]
 _RECORD_SCHEMA = (
     "client_id string, object_key string, version string, "
-    "tries int, status int, delivered boolean, history_key string"
+    "tries int, status int, delivered boolean, history_key string, withheld boolean"
 )
 
 
@@ -44,11 +48,21 @@ def accept_all(files: DataFrame) -> DataFrame:
     return files.withColumn("status", F.lit(DELIVERED_STATUSES[0]))
 
 
-def plan_export(clean: Store, tenants: DataFrame, run_ts: datetime) -> Manifest:
-    """A first try for each tenant and file of its clean folder."""
+def plan_export(
+    clean: Store, tenants: DataFrame, run_ts: datetime, own_only: bool = False
+) -> Manifest:
+    """A first try for each tenant and file of its clean folder.
+
+    Tenants that differ only in case share a folder. With ``own_only``, a file that this library
+    wrote for one of them is ``withheld`` from the others: it has a row but is never sent.
+    """
+    if source := compacted_from(clean):
+        raise ValueError(f"merged files would repeat rows that were delivered from {source}")
     listing = list_zones(clean, tenants, keys.CLEAN)
+    is_own = keys.tag_of_file(F.col("file_name")).isin("", keys.tenant_tag(F.col("client_id")))
     routed = route_clean_keys(clean_files(listing.files), tenants, run_ts)
-    return listing.with_files(routed.withColumn("tries", F.lit(1)))
+    routed = routed.withColumn("withheld", F.lit(own_only) & ~is_own)
+    return listing.with_files(routed.withColumn("tries", F.expr("int(NOT withheld)")))
 
 
 def _failed_copies(copies: DataFrame, key: str, into: str) -> DataFrame:
@@ -63,8 +77,9 @@ def export_clean(
     A file that fails doesn't stop the others. A drive that can't be reached at all stops the run.
     """
     drive.tree.make_folder("")
-    tried = Manifest.of(answers(plan.files))
-    accepted = F.coalesce(F.col("status").isin(*DELIVERED_STATUSES), F.lit(False))
+    offered, withheld = plan.files.where("NOT withheld"), plan.files.where("withheld")
+    tried = Manifest.of(answers(offered).unionByName(withheld, allowMissingColumns=True))
+    accepted = F.col("status").isin(*DELIVERED_STATUSES).eqNullSafe(True)
     sending = tried.files.where(accepted).withColumn("dest_key", F.col("export_key"))
     copies = copy_files(tried.with_files(sending), clean, drive, keep_going=True)
     results = tried.files.join(_failed_copies(copies, "export_key", "error"), "export_key", "left")
@@ -85,11 +100,15 @@ def archive_exported(deliveries: Manifest, clean: Store) -> Manifest:
 
 
 def _warn_of_gaps(deliveries: DataFrame, tenants: DataFrame) -> None:
-    counts = deliveries.groupBy("client_id").agg(F.expr("count_if(NOT delivered) AS failed"))
-    gaps = tenants.join(counts, "client_id", "left")
-    failed, idle = gaps.selectExpr("sum(failed)", "count_if(failed IS NULL)").first()
+    counts = deliveries.groupBy("client_id").agg(
+        F.count_if(F.expr(FAILED)).alias("failed"), F.count_if("withheld").alias("withheld")
+    )
+    totals = ("sum(failed)", "sum(withheld)", "count_if(failed IS NULL)")
+    failed, withheld, idle = tenants.join(counts, "client_id", "left").selectExpr(*totals).first()
     if failed:
         log.warning("%d files weren't delivered", failed)
+    if withheld:
+        log.info("%d files in shared folders were withheld as another tenant's", withheld)
     if idle:
         log.warning("%d tenants have no clean files to export", idle)
 
@@ -100,9 +119,10 @@ def export_clean_files(
     tenants: DataFrame,
     run_ts: datetime,
     answers: DriveAnswers = accept_all,
+    own_only: bool = False,
 ) -> Manifest:
     """Deliver all the tenants' clean files and archive the delivered ones. Clean files stay."""
-    deliveries = export_clean(plan_export(clean, tenants, run_ts), clean, drive, answers)
+    deliveries = export_clean(plan_export(clean, tenants, run_ts, own_only), clean, drive, answers)
     results, _ = concurrently(
         clean.spark,
         lambda: archive_exported(deliveries, clean),
@@ -117,13 +137,14 @@ def resume_export(
     tenants: DataFrame,
     run_ts: datetime,
     answers: DriveAnswers = accept_all,
+    own_only: bool = False,
 ) -> DataFrame:
     """Try only what the delivery record doesn't show as delivered, and return the updated record.
 
     A file that has been rewritten since its delivery is a new file and is sent again.
     """
     record = StoredTable(clean, "deliveries", _RECORD_SCHEMA, _DELIVERY)
-    plan = plan_export(clean, tenants, run_ts)
+    plan = plan_export(clean, tenants, run_ts, own_only)
     earlier = record.read().selectExpr(*_DELIVERY, "version", "delivered", "tries AS tries_before")
     pending = (
         plan.files.join(earlier, [*_DELIVERY, "version"], "left")
@@ -137,13 +158,15 @@ def resume_export(
     return record.read()
 
 
-def verify_exports(clean: Store, drive: Store, tenants: DataFrame) -> DataFrame:
+def verify_exports(
+    clean: Store, drive: Store, tenants: DataFrame, own_only: bool = False
+) -> DataFrame:
     """Compare each tenant's folder on the drive with its clean folder, byte for byte.
 
     Every ``export_key`` gets a ``finding``: ``current``, ``outdated``, ``missing``, or ``surplus``
-    if no clean file stands behind it, as after a compaction, so that its rows may count twice.
+    if no clean file stands behind it, so that its rows may count twice.
     """
-    plan = plan_export(clean, tenants, now())
+    plan = plan_export(clean, tenants, now(), own_only).where("NOT withheld")
     expected = plan.files.groupBy("client_id", "export_key")
     expected = plan.with_files(expected.agg(F.max("object_key").alias("object_key")))
     compared = materialize(compare_files(expected, clean, drive, "export_key"))

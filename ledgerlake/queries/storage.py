@@ -149,9 +149,9 @@ EXPIRE_LAKE_HISTORY_SQL = rf"""
 def compact_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all readable clean files after each folder's small files have been merged."""
     clean = TableFolder(spark, data_dir).store("clean_objects")
-    skipped = compaction.compact_clean_files(clean, RUN_TIME)
+    skipped = compaction.compact_clean_files(clean, RUN_TIME).where("NOT readable")
     files = compaction.list_clean_parquet(clean)
     readable = files.with_files(files.files.join(skipped, "object_key", "left_anti"))
-    rows = parquet_files.read_rows(clean, readable, clean_schema().lower())
+    rows = parquet_files.read_rows(clean, readable, clean_schema().lower(), nearest=True)
     folder = keys.segment(F.col("object_key"), 2).alias("tenant_folder")
     return rows.select(folder, "*").drop("object_key")

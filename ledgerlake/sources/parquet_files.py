@@ -35,23 +35,39 @@ def _signature(schema: pa.Schema) -> list[tuple[str, pa.DataType]]:
     return [(field.name.lower(), _plain_type(field.type)) for field in schema]
 
 
-def _convert(batch: pa.RecordBatch, wanted: pa.Schema) -> list[pa.Array] | None:
-    """The wanted columns by name, null where absent; None if a value would have to change."""
+def _cast(values: pa.Array, kind: pa.DataType) -> pa.Array:
+    """The nearest values of a type, null where there is none."""
+    # Only the way through text rounds a decimal correctly.
+    through_text = pa.types.is_decimal(values.type) or pa.types.is_boolean(values.type)
+    try:
+        return (values.cast(pa.string()) if through_text else values).cast(kind)
+    except pa.ArrowNotImplementedError:
+        return pa.nulls(len(values), kind)
+    except pa.ArrowInvalid:
+        if len(values) == 1:
+            return pa.nulls(1, kind)
+        middle = len(values) // 2
+        return pa.concat_arrays([_cast(values[:middle], kind), _cast(values[middle:], kind)])
+
+
+def _holds_exactly(converted: pa.Array, found: pa.Array) -> bool:
+    if _plain_type(found.type) in (converted.type, pa.null()):
+        return True
+    if pa.types.is_decimal(found.type) and pa.types.is_floating(converted.type):
+        return converted.to_pylist() == found.to_pylist()
+    return _cast(converted, found.type).equals(found)
+
+
+def _convert(batch: pa.RecordBatch, wanted: pa.Schema) -> tuple[list[pa.Array], bool]:
+    """The wanted columns by name, null where absent, and whether no value had to change."""
     names = [name.lower() for name in batch.schema.names]
-    columns = []
+    columns, exact = [], True
     for field in wanted:
-        if field.name.lower() not in names:
-            columns.append(pa.nulls(batch.num_rows, field.type))
-            continue
-        found = batch.column(names.index(field.name.lower()))
-        try:
-            columns.append(found.cast(field.type))
-            same_type = _plain_type(found.type) in (field.type, pa.null())
-            if not same_type and not columns[-1].cast(found.type).equals(found):
-                return None
-        except pa.ArrowException:
-            return None
-    return columns
+        name = field.name.lower()
+        found = batch.column(names.index(name)) if name in names else pa.nulls(batch.num_rows)
+        columns.append(found if found.type == field.type else _cast(found, field.type))
+        exact &= _holds_exactly(columns[-1], found)
+    return columns, exact
 
 
 def _decode(files: DataFrame, tree: FileTree | None, schema: str, with_rows: bool) -> DataFrame:
@@ -68,10 +84,10 @@ def _decode(files: DataFrame, tree: FileTree | None, schema: str, with_rows: boo
                 found["exact_schema"] = _signature(file.schema_arrow) == _signature(wanted)
                 groups = range(share, file.num_row_groups, shares)
                 for batch in file.iter_batches(row_groups=groups, use_threads=False):
-                    columns = _convert(batch, wanted)
+                    columns, exact = _convert(batch, wanted)
                     found["row_count"] += batch.num_rows
-                    found["convertible"] &= columns is not None
-                    if with_rows and columns:
+                    found["convertible"] &= exact
+                    if with_rows:
                         blanks = [pa.nulls(batch.num_rows, kind) for kind in findings.types]
                         yield [pa.repeat(True, batch.num_rows), *columns, *blanks]
         except MemoryError:
@@ -119,9 +135,12 @@ def file_findings(decoded: DataFrame, *row_aggregates: Column) -> DataFrame:
     )
 
 
-def read_rows(store: Store, files: Manifest, schema: str) -> DataFrame:
-    """The files' rows with their ``object_key``. A file that can't be read in full is an error."""
-    is_whole = F.expr("is_row OR (error IS NULL AND convertible)")
+def read_rows(store: Store, files: Manifest, schema: str, nearest: bool = False) -> DataFrame:
+    """The files' rows with their ``object_key``. A file that can't be read in full is an error.
+
+    So is a value that its type can't hold, unless the ``nearest`` one, or else null, will do.
+    """
+    is_whole = F.expr(f"is_row OR (error IS NULL AND (convertible OR {nearest}))")
     problem = F.concat_ws(" ", F.lit("can't read"), "object_key", "error")
     checked = F.when(is_whole, F.col("is_row")).otherwise(F.raise_error(problem))
     names = StructType.fromDDL(schema).names
