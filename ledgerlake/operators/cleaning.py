@@ -8,10 +8,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import text
 from ledgerlake.functions.amounts import MONEY, AmountType, parse_amount
 from ledgerlake.functions.evaluation import computed_first
-from ledgerlake.functions.text import day_stamp
-from ledgerlake.operators.leading_rows import LeadingRows, drop_leading_rows
+from ledgerlake.operators.leading_rows import (
+    POSITION,
+    SCAN_POSITION,
+    LeadingRows,
+    drop_leading_rows,
+    with_scan_position,
+)
 
 # The raw order table and the names its consumers have agreed on: the job order's id, its value
 # and the total of the sales quote.
@@ -56,36 +62,67 @@ def keep_positive(rows: DataFrame, column: str = VALUE) -> DataFrame:
     return rows.withColumn(column, computed_first(F.col(column))).where(is_positive(column))
 
 
-def stamp_lineage(rows: DataFrame, processed_date: Column | str) -> DataFrame:
-    """Record on every row whose it is and on which day it was processed."""
-    return rows.withColumns(
-        {"client_id_fk": F.col("client_id"), "processed_date": F.lit(processed_date)}
-    )
+def stamp_lineage(
+    rows: DataFrame, processed_date: Column | str, client_id: str | None = None
+) -> DataFrame:
+    """Record on which day each row was processed and whose it is, by default as the row says."""
+    owner = F.col("client_id") if client_id is None else F.lit(client_id)
+    return rows.withColumns({"client_id_fk": owner, "processed_date": F.lit(processed_date)})
+
+
+def _mapped(rows: DataFrame, mapping: Mapping[str, str] | None) -> DataFrame:
+    return rows.withColumns({name: text.column(old) for name, old in (mapping or {}).items()})
+
 
+def conform_columns(
+    rows: DataFrame, keep: Sequence[str] = (), mapping: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The five clean columns, in their order and spelling, followed by ``keep``.
 
-def conform_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The five clean columns, in their order and spelling, followed by ``keep``."""
-    rows = rows.withColumn(ORDER_ID, F.col(ORDER_ID).cast("string"))
+    ``mapping`` gives the source of each clean column that has another name in ``rows``.
+    """
+    rows = _mapped(rows, mapping).withColumn(ORDER_ID, F.col(ORDER_ID).cast("string"))
     return rows.select(*(F.col(name.lower()).alias(name) for name in CLEAN_COLUMNS), *keep)
 
 
+def as_raw_orders(
+    table: DataFrame, client_id: str | None = None, mapping: Mapping[str, str] | None = None
+) -> tuple[DataFrame, Sequence[str]]:
+    """A table in the form that cleaning takes, and the columns that order its rows.
+
+    With ``client_id``, all rows are that tenant's. ``mapping`` gives the source of each raw column
+    that has another name. Without ``file_name`` and ``line_no``, rows stand as in their files.
+    """
+    order_by = POSITION
+    if not {*POSITION} <= {name.lower() for name in table.columns}:
+        table, order_by = with_scan_position(table), SCAN_POSITION
+    if client_id is not None:
+        table = table.withColumn("client_id", F.lit(client_id))
+    return _mapped(table, mapping), order_by
+
+
 def clean_financials(
     raw: DataFrame,
     run_ts: datetime,
     amount_type: AmountType = "float",
     skip_rows: int = 1,
     keep: Sequence[str] = (),
+    client_id: str | None = None,
+    mapping: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Clean all tenants' raw orders at once.
+    """Clean all tenants' raw orders at once or, as ``as_raw_orders`` takes it, one tenant's table.
 
     Drops each tenant's first ``skip_rows`` rows, reads both amounts, keeps the orders with a
     positive value and stamps them. The quote isn't checked and repeated orders stay.
     """
+    if skip_rows:
+        raw, order_by = as_raw_orders(raw, client_id)
+        raw = drop_leading_rows(raw, order_by=order_by, n=skip_rows)
     return (
-        drop_leading_rows(raw, n=skip_rows)
+        _mapped(raw, mapping)
         .transform(parse_amounts, amount_type)
         .transform(keep_positive)
-        .transform(stamp_lineage, day_stamp(run_ts))
+        .transform(stamp_lineage, text.day_stamp(run_ts), client_id)
         .transform(conform_columns, keep)
     )
 

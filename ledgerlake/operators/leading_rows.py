@@ -7,10 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import column
 from ledgerlake.operators.joins import Lookup
 
 TENANT = ("client_id",)
 POSITION = ("file_name", "line_no")
+SCAN_POSITION = ("_file", "_block", "_row")
+
+
+def with_scan_position(table: DataFrame) -> DataFrame:
+    """Add columns that order a table's rows by file path, and then by their place in the file.
+
+    ``table`` must be a plain scan of files, which yields its rows in the same order every time.
+    """
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    places = path, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return table.select("*", *(place.alias(name) for place, name in zip(places, SCAN_POSITION)))
 
 
 def _cutoffs(rows: DataFrame, by: list[str], order_by: list[str], n: int) -> DataFrame:
@@ -84,8 +96,8 @@ class LeadingRows:
         deepest = cutoffs.totals["deepest"]
 
         def compared(rows: DataFrame) -> DataFrame:
-            is_leading = F.struct(*self._order_by) <= F.col("_cutoff")
-            return cutoffs.join(rows).select(*rows.columns, is_leading.alias("is_leading"))
+            is_leading = (F.struct(*self._order_by) <= F.col("_cutoff")).alias("is_leading")
+            return cutoffs.join(rows).select(*map(column, rows.columns), is_leading)
 
         others = self._rows.withColumn("is_leading", F.lit(False))
         if deepest is None:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.concurrency import concurrently
@@ -13,15 +14,24 @@ from ledgerlake.functions.amounts import AmountType
 from ledgerlake.functions.evaluation import computed_first
 from ledgerlake.functions.text import day_stamp
 from ledgerlake.operators.cleaning import (
+    AMOUNTS,
+    ORDER_ID,
     ORDER_TABLE,
+    as_raw_orders,
     clean_financials,
     parse_amounts,
     rejection_reason,
     with_dropped_rows,
 )
-from ledgerlake.operators.leading_rows import LeadingRows
+from ledgerlake.operators.leading_rows import POSITION, LeadingRows
 from ledgerlake.operators.tenants import Tenants, only_tenants, tenant_ids
+from ledgerlake.scratch import measure
+from ledgerlake.sources.catalog import RawCatalog
+from ledgerlake.sources.csv_blocks import read_blocks
+from ledgerlake.sources.csv_records import first_well_formed, read_records
 from ledgerlake.sources.datasets import RowLayout
+from ledgerlake.sources.manifest import Manifest
+from ledgerlake.sources.spark_catalog import read_catalog_table
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.tenant_tables import write_clean_parquet, write_tenant_table
 
@@ -30,15 +40,35 @@ log = logging.getLogger(__name__)
 ORDER_QUARANTINE = "quarantine/orders"
 
 
-def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """A table of Spark's catalog. The names may hold any character."""
-    return spark.table(".".join("`" + name.replace("`", "``") + "`" for name in (database, table)))
+def _tenants_to_write(found: DataFrame, tenants: Tenants) -> DataFrame:
+    """A tenant that was asked for but has no raw rows loses its earlier clean rows too."""
+    return tenant_ids(found.sparkSession, found if tenants is None else tenants)
 
 
-def _tenants_to_write(leading: LeadingRows, tenants: Tenants) -> DataFrame:
-    """A tenant that was asked for but has no raw rows loses its earlier clean rows too."""
-    found = leading.groups.table
-    return found if tenants is None else tenant_ids(found.sparkSession, tenants)
+def _write_and_audit(
+    rows: DataFrame,
+    checked: DataFrame,
+    layout: RowLayout,
+    clean: Store,
+    run_ts: datetime,
+    tenants: Tenants,
+    amount_type: AmountType = "float",
+    append: bool = False,
+) -> DataFrame:
+    """``rows`` have lost their leading ones, and ``checked`` has each tenant's ``rows_in``."""
+    parts, kept = write_clean_parquet(
+        clean_financials(rows, run_ts, amount_type, skip_rows=0),
+        clean,
+        _tenants_to_write(checked, tenants),
+        label=day_stamp(run_ts) if append else "",
+        layout=layout,
+    )
+    if kept < layout.rows:
+        log.warning("%d of %d rows failed validation", layout.rows - kept, layout.rows)
+
+    # Both counts were taken on the way, so the audit needs no further scan.
+    written = parts.groupBy("client_id").agg(F.sum("row_count").alias("rows_valid"))
+    return with_dropped_rows(checked.join(written, "client_id", "left").fillna(0))
 
 
 def clean_orders(
@@ -49,30 +79,19 @@ def clean_orders(
     amount_type: AmountType = "float",
     skip_rows: int = 1,
     append: bool = False,
+    order_by: Sequence[str] = POSITION,
 ) -> DataFrame:
     """Write the tenants' clean orders, and return how many rows each had checked and kept.
 
     The raw table is a full snapshot, so a run replaces a tenant's earlier rows. With ``append`` it
     replaces only those of the same day, and other days stay next to it.
     """
-    leading = LeadingRows(only_tenants(raw_orders, tenants), n=skip_rows)
-    orders = clean_financials(leading.dropped(), run_ts, amount_type, skip_rows=0)
-    parts, kept = write_clean_parquet(
-        orders,
-        clean,
-        _tenants_to_write(leading, tenants),
-        label=day_stamp(run_ts) if append else "",
-        layout=RowLayout(leading.remaining_rows, leading.rows_per_stretch),
-    )
-    if kept < leading.remaining_rows:
-        log.warning(
-            "%d of %d rows failed validation", leading.remaining_rows - kept, leading.remaining_rows
-        )
-
-    # Both counts were taken on the way, so the audit needs no further scan.
-    written = parts.groupBy("client_id").agg(F.sum("row_count").alias("rows_valid"))
+    leading = LeadingRows(only_tenants(raw_orders, tenants), order_by=order_by, n=skip_rows)
     checked = leading.groups.table.selectExpr("client_id", "remaining_rows AS rows_in")
-    return with_dropped_rows(checked.join(written, "client_id", "left").fillna(0))
+    layout = RowLayout(leading.remaining_rows, leading.rows_per_stretch)
+    return _write_and_audit(
+        leading.dropped(), checked, layout, clean, run_ts, tenants, amount_type, append
+    )
 
 
 def run_clean_job(
@@ -81,11 +100,68 @@ def run_clean_job(
     run_ts: datetime,
     tenants: Tenants = None,
     table: str = ORDER_TABLE,
+    mapping: Mapping[str, str] | None = None,
     **options,
 ) -> DataFrame:
-    """``clean_orders``, with its ``options``, for a raw table in Spark's catalog."""
-    raw_orders = read_catalog_table(clean.spark, database, table)
-    return clean_orders(raw_orders, clean, run_ts, tenants, **options)
+    """``clean_orders``, with its ``options``, for a table in Spark's catalog.
+
+    The table needs only the three data columns, under their own names or those in ``mapping``. If
+    it has no ``client_id``, it belongs to the one tenant in ``tenants``.
+    """
+    rows, client_id = read_catalog_table(clean.spark, database, table), None
+    if "client_id" not in map(str.lower, rows.columns):
+        named = [] if tenants is None else tenant_ids(clean.spark, tenants).take(2)
+        if len(named) != 1:
+            raise ValueError(f"{database}.{table} has no client_id, so name exactly one tenant")
+        client_id = named[0].client_id
+    rows, order_by = as_raw_orders(rows, client_id, mapping)
+    return clean_orders(rows, clean, run_ts, tenants, order_by=order_by, **options)
+
+
+def _with_leading_records(raw: Store, files: Manifest, skip_rows: int) -> Manifest:
+    """Add up to which record, ``junk_until``, a file holds its tenant's leading rows."""
+    firsts = first_well_formed(raw, files, skip_rows, ["client_id", "file_name", "object_key"])
+    rank = F.row_number().over(Window.partitionBy("client_id").orderBy("file_name", "record_no"))
+    leading = firsts.withColumn("rank", rank).where(F.col("rank") <= skip_rows)
+    ends = leading.groupBy("object_key").agg(F.max("record_no").alias("junk_until"))
+    return files.with_files(files.files.join(ends, "object_key", "left").fillna(0, "junk_until"))
+
+
+def clean_staged_orders(
+    raw: Store,
+    clean: Store,
+    run_ts: datetime,
+    tenants: Tenants = None,
+    skip_rows: int = 1,
+    staged: Manifest | None = None,
+    **options,
+) -> DataFrame:
+    """As ``clean_orders``, for the order tables that a crawl of the raw store has registered.
+
+    Leading rows are found from the starts of the files and counts come from the catalog, so the
+    rows are parsed, cleaned and written in one pass. ``staged`` saves listing the files again.
+    """
+    files = RawCatalog(raw).files(ORDER_TABLE, tenants, staged)
+    tables = files.files.select("client_id", "row_count", "skipped_records").distinct()
+    checked, totals = measure(
+        tables.withColumn("rows_in", F.greatest(F.col("row_count") - skip_rows, F.lit(0))),
+        rows=F.sum("rows_in"),
+        skipped=F.sum("skipped_records"),
+    )
+    if totals["skipped"]:
+        log.warning("%(skipped)d records with a wrong number of fields were skipped", totals)
+
+    blocks = read_blocks(raw, _with_leading_records(raw, files, skip_rows))
+    records = read_records(blocks, ["client_id", "junk_until"], [ORDER_ID, *AMOUNTS.values()])
+    return _write_and_audit(
+        records.where("NOT malformed AND record_no > junk_until"),
+        checked.where("row_count > 0").select("client_id", "rows_in"),
+        RowLayout(totals["rows"] or 0),
+        clean,
+        run_ts,
+        tenants,
+        **options,
+    )
 
 
 def clean_with_quarantine(
@@ -97,7 +173,7 @@ def clean_with_quarantine(
 ) -> None:
     """Write every raw row either to the clean zone or, with a ``reason``, to the quarantine."""
     leading = LeadingRows(only_tenants(raw_orders, tenants))
-    targets = _tenants_to_write(leading, tenants)
+    targets = _tenants_to_write(leading.groups.table, tenants)
     accepted = clean_financials(leading.dropped(), run_ts, amount_type, skip_rows=0)
     rejected = (
         parse_amounts(leading.marked(), amount_type)

@@ -14,6 +14,7 @@ from ledgerlake.functions.text import hour_stamp
 from ledgerlake.operators.routing import archived_copies, landed_files, route_raw_keys
 from ledgerlake.operators.tenants import Tenants
 from ledgerlake.scratch import materialize
+from ledgerlake.sources.archive_lists import record_archived
 from ledgerlake.sources.catalog import RawCatalog
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.store import Store
@@ -45,22 +46,40 @@ def _copy_to(raw: Store, files: Manifest, *destinations: str) -> Manifest:
 
 
 def _restage(raw: Store, tenants: Tenants, files: Manifest, *destinations: str) -> Manifest:
-    """As ``_copy_to``, and then retire the staged files that are no ``catalog_key`` of these."""
+    """As ``_copy_to``, and then retire the staged files that are no ``catalog_key`` of these.
+
+    ``awaiting_removal`` says how many of a tenant's files were retired but still lie there.
+    """
     copied, staged = concurrently(
         raw.spark,
         lambda: _copy_to(raw, files, *destinations),
         lambda: list_zones(raw, tenants, keys.STAGING),
     )
     wanted = files.files.select(F.col("catalog_key").alias("object_key")).distinct()
+    stale = staged.files.join(wanted, "object_key", "left_anti")
     if staged.count:
-        raw.retire(staged.with_files(staged.files.join(wanted, "object_key", "left_anti")))
-    return copied
+        raw.retire(staged.with_files(stale))
+    owners = stale.where(F.lit(not raw.deletes)).groupBy(keys.segment(F.col("object_key"), 1))
+    left = owners.count().toDF("client_id", "awaiting_removal")
+    counted = copied.files.join(left, "client_id", "left").fillna(0, "awaiting_removal")
+    return copied.with_files(counted)
+
+
+def staged_copies(landed: Manifest) -> Manifest:
+    """What staging these files has put into the table folders, without listing those again.
+
+    Each keeps its landed ``version``, so a file that is merely staged again counts as unchanged.
+    """
+    winners = landed.files.where("NOT overwritten")
+    return Manifest.of(winners.selectExpr("catalog_key AS object_key", "size_bytes", "version"))
 
 
 def archive_raw(raw: Store, run_ts: datetime, tenants: Tenants = None) -> Manifest:
     """Copy every landed file into raw history, under the run's hour."""
     landed = list_landed(raw, tenants)
-    return _copy_to(raw, landed.with_files(route_raw_keys(landed.files, run_ts)), "history_key")
+    copied = _copy_to(raw, landed.with_files(route_raw_keys(landed.files, run_ts)), "history_key")
+    record_archived(raw, landed, hour_stamp(run_ts))
+    return copied
 
 
 def stage_tables(raw: Store, tenants: Tenants = None) -> Manifest:
@@ -81,15 +100,17 @@ def organize_raw_zone(
     landed = list_landed(raw, tenants)
     routed = landed.with_files(route_raw_keys(landed.files, run_ts))
     if replace_staged:
-        return _restage(raw, tenants, routed, "history_key", "catalog_key")
-    return _copy_to(raw, routed, "history_key", "catalog_key")
+        copied = _restage(raw, tenants, routed, "history_key", "catalog_key")
+    else:
+        copied = _copy_to(raw, routed, "history_key", "catalog_key")
+    record_archived(raw, landed, hour_stamp(run_ts))
+    return copied
 
 
 def crawl_raw_catalog(raw: Store, tenants: Tenants = None) -> RawCatalog:
     """Stage what has landed and register every table that is found."""
-    stage_tables(raw, tenants)
     catalog = RawCatalog(raw)
-    catalog.register_raw_tables(tenants)
+    catalog.register_raw_tables(tenants, staged=staged_copies(stage_tables(raw, tenants)))
     return catalog
 
 
@@ -103,7 +124,8 @@ def archive_changed_files(raw: Store, run_ts: datetime, tenants: Tenants = None)
     """Archive only the landed files whose ``state`` is ``new`` or ``changed``.
 
     Files are compared byte for byte with their last copy from before the run's hour, so a restart
-    within the hour decides as the first run did.
+    within the hour decides as the first run did. The names of all landed files are recorded, so
+    that the hour can still be read as a whole snapshot.
     """
     hour = hour_stamp(run_ts)
     listing = list_zones(raw, tenants, keys.LANDING, keys.RAW_HISTORY)
@@ -127,6 +149,7 @@ def archive_changed_files(raw: Store, run_ts: datetime, tenants: Tenants = None)
     )
     changed = files.where("state != 'unchanged'").withColumn("dest_key", F.col("history_key"))
     copy_files(listing.with_files(changed), raw, raw)
+    record_archived(raw, listing.with_files(files), hour)
     return listing.with_files(files)
 
 
@@ -137,5 +160,4 @@ def restore_staging(raw: Store, as_of: datetime, tenants: Tenants = None) -> Man
     restored = materialize(
         _latest_copies(copies).withColumn("catalog_key", keys.catalog_key(*map(F.col, _FILE)))
     )
-    _restage(raw, tenants, history.with_files(restored), "catalog_key")
-    return history.with_files(restored)
+    return _restage(raw, tenants, history.with_files(restored), "catalog_key")

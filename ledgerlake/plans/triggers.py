@@ -15,12 +15,15 @@ from ledgerlake.sources.manifest import for_each_file
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
 
-# Processes and exports the tenants in a table of ``client_id`` and ``export_root``. It is run
-# again if its triggers couldn't be recorded, so it must be safe to repeat.
-TenantJob = Callable[[DataFrame], object]
+# Processes and exports the tenants in a table of ``client_id`` and ``export_root``, and returns
+# the files that it couldn't deliver, if any. It may be run again, so it must be safe to repeat.
+TenantJob = Callable[[DataFrame], DataFrame | None]
 
 _TRIGGER = ["request_id", "client_id", "received_at"]
-_SCHEMA = "request_id bigint, client_id string, received_at timestamp_ntz, exported_rows bigint"
+_SCHEMA = (
+    "request_id bigint, client_id string, received_at timestamp_ntz, exported_rows bigint, "
+    "complete boolean"
+)
 
 
 def _with_export_roots(due: DataFrame, tenants: DataFrame | None) -> DataFrame:
@@ -52,10 +55,10 @@ class TriggerLog:
     """The served triggers, each with the rows that its tenant's export held afterwards."""
 
     def __init__(self, store: Store):
-        self._served = StoredTable(store, "served_triggers", _SCHEMA, _TRIGGER)
+        self._triggers = StoredTable(store, "served_triggers", _SCHEMA, _TRIGGER)
 
     def read(self) -> DataFrame:
-        return self._served.read()
+        return self._triggers.read().where("complete IS NOT FALSE").drop("complete")
 
     def serve(
         self, requests: DataFrame, job: TenantJob, drive: Store, tenants: DataFrame | None = None
@@ -63,12 +66,13 @@ class TriggerLog:
         """Run ``job`` once for all tenants that have an unserved trigger among ``requests``.
 
         Triggers are recorded only after the job, and by their id, so a stop loses none and a replay
-        records none twice. ``tenants`` may give registered tenants' ``export_root``.
+        records none twice. A tenant whose export wasn't ``complete`` is due again at the next call.
+        ``tenants`` may give registered tenants' ``export_root``.
         """
-        triggers = validate_ingest_requests(requests).where("starts_workflow")
-        triggers, totals = measure(
-            triggers.select(*_TRIGGER).distinct(), oldest=F.min("received_at").cast("string")
-        )
+        triggers = validate_ingest_requests(requests).where("starts_workflow").select(*_TRIGGER)
+        if self._triggers.notes.get("unfinished"):
+            triggers = triggers.union(self._triggers.read().where("NOT complete").select(*_TRIGGER))
+        triggers, totals = measure(triggers.distinct(), oldest=F.min("received_at").cast("string"))
         if totals["oldest"] is None:
             return
         # A repeated request keeps its time, so earlier parts of the record needn't be read.
@@ -79,6 +83,9 @@ class TriggerLog:
         if not totals["count"]:
             return
         due = materialize(_with_export_roots(unserved.select("client_id").distinct(), tenants))
-        job(due)
+        failed = (job(due) or due.limit(0)).selectExpr("client_id", "false AS complete").distinct()
         served = unserved.join(count_exported_rows(drive, due), "client_id", "left")
-        self._served.upsert(served.fillna(0, "exported_rows"))
+        served = served.join(failed, "client_id", "left")
+        self._triggers.upsert(
+            served.fillna({"exported_rows": 0, "complete": True}), unfinished=not failed.isEmpty()
+        )

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.operators.cleaning import AMOUNTS, ORDER_ID
-from ledgerlake.plans.clean import clean_orders
-from ledgerlake.plans.export import DriveAnswers, accept_all, export_clean_files
-from ledgerlake.plans.raw_zone import organize_raw_zone
+from ledgerlake.concurrency import attempt, concurrently
+from ledgerlake.plans.clean import clean_orders, clean_staged_orders
+from ledgerlake.plans.export import FAILED, DriveAnswers, accept_all, export_clean_files
+from ledgerlake.plans.raw_zone import organize_raw_zone, staged_copies
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.plans.upload import Gateway, land_files, open_gateway
+from ledgerlake.scratch import literal_frame, short_lived
 from ledgerlake.sources.arrivals import ArrivalLog
 from ledgerlake.sources.catalog import RawCatalog
+from ledgerlake.sources.filesystem import INTERNAL_FOLDER
 from ledgerlake.sources.store import Store
+from ledgerlake.streaming.requests import process_completed_batches
+
+_UPLOAD_CHECKPOINT = f"{INTERNAL_FOLDER}checkpoints/uploads/"
+_TENANT = "client_id string, export_root string"
 
 
 class Lake(NamedTuple):
@@ -32,6 +39,15 @@ class WorkflowResult(NamedTuple):
     audit: DataFrame
     deliveries: DataFrame
 
+    @property
+    def undelivered(self) -> DataFrame:
+        """The files that a tenant is still owed. Until then its export may mix two runs."""
+        return self.deliveries.where(FAILED)
+
+
+def _export(lake: Lake, tenants: DataFrame, run_ts: datetime, answers: DriveAnswers) -> DataFrame:
+    return export_clean_files(lake.clean, lake.drive, tenants, run_ts, answers, own_only=True).files
+
 
 def clean_and_export(
     raw_orders: DataFrame,
@@ -43,8 +59,7 @@ def clean_and_export(
 ) -> WorkflowResult:
     """The second half of the workflow, for raw orders that are already a table."""
     audit = clean_orders(raw_orders, lake.clean, run_ts, tenants, **cleaning)
-    deliveries = export_clean_files(lake.clean, lake.drive, tenants, run_ts, answers)
-    return WorkflowResult(audit, deliveries.files)
+    return WorkflowResult(audit, _export(lake, tenants, run_ts, answers))
 
 
 def run_workflow(
@@ -57,13 +72,40 @@ def run_workflow(
     """Archive, stage, catalogue, clean and export, for ``client_id`` and ``export_root`` rows.
 
     Each stage handles all tenants together and replaces its own earlier output, so after a stop in
-    any stage the workflow is simply run again. ``cleaning`` holds options of ``clean_orders``.
+    any stage, or a failed delivery, the workflow is simply run again. Runs for different tenants
+    may overlap. ``cleaning`` holds options of ``clean_orders``.
     """
-    organize_raw_zone(lake.raw, run_ts, tenants, replace_staged=True)
-    catalog = RawCatalog(lake.raw)
-    catalog.register_raw_tables(tenants, profile=False)
-    raw_orders = catalog.raw_orders(tenants, [ORDER_ID, *AMOUNTS.values()])
-    return clean_and_export(raw_orders, lake, tenants, run_ts, answers, **cleaning)
+    staged = staged_copies(organize_raw_zone(lake.raw, run_ts, tenants, replace_staged=True))
+    RawCatalog(lake.raw).register_raw_tables(tenants, profile=False, staged=staged)
+    audit = clean_staged_orders(lake.raw, lake.clean, run_ts, tenants, staged=staged, **cleaning)
+    return WorkflowResult(audit, _export(lake, tenants, run_ts, answers))
+
+
+def run_side_by_side(
+    lake: Lake,
+    tenants: DataFrame,
+    run_ts: datetime,
+    answers: DriveAnswers = accept_all,
+    **cleaning,
+) -> DataFrame:
+    """Give each tenant a run of its own, a few at a time, so that one's failure stops no other.
+
+    That costs a set of Spark jobs per tenant, where ``run_workflow`` needs one for all. Returns
+    each tenant's number of ``undelivered`` files, or the ``error`` that ended its run.
+    """
+    spark = tenants.sparkSession
+
+    def run(client_id: str, export_root: str) -> int:
+        tenant = literal_frame(spark, [(client_id, export_root)], _TENANT)
+        with short_lived(spark):
+            return run_workflow(lake, tenant, run_ts, answers, **cleaning).undelivered.count()
+
+    def report(client_id: str, export_root: str) -> tuple:
+        return client_id, *attempt(f"the workflow of {client_id}", run, client_id, export_root)
+
+    settings = tenants.select("client_id", "export_root").toLocalIterator()
+    outcomes = concurrently(spark, *(partial(report, *tenant) for tenant in settings))
+    return literal_frame(spark, outcomes, "client_id string, undelivered bigint, error string")
 
 
 def upload_and_run(
@@ -75,13 +117,21 @@ def upload_and_run(
 ) -> DataFrame:
     """Land the waiting files, then run the workflow for tenants with a complete batch.
 
-    Triggers are read from the arrival log rather than from this upload, so those that a stopped run
-    left unserved are caught up. Returns each file's upload outcome.
+    Triggers come from a checkpointed stream over the arrival log. Only new arrivals are read, and
+    those that a stopped run left unserved are caught up, as are exports that were left incomplete.
+    Returns each file's upload outcome.
     """
+
+    def job(due: DataFrame) -> DataFrame:
+        return run_workflow(lake, due, run_ts).undelivered
+
     uploads = land_files(outbox, lake.raw, run_ts, gateway)
-    TriggerLog(lake.clean).serve(
-        ArrivalLog(lake.raw).read(), lambda due: run_workflow(
-            lake, due, run_ts
-        ), lake.drive, tenants
-    )
+    process_completed_batches(
+        ArrivalLog(lake.raw).stream(),
+        job,
+        TriggerLog(lake.clean),
+        lake.drive,
+        lake.clean.tree.uri(_UPLOAD_CHECKPOINT),
+        tenants,
+    ).awaitTermination()
     return uploads.files

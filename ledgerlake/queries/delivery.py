@@ -7,12 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.cleaning import clean_schema
+from ledgerlake.functions import keys
+from ledgerlake.operators.cleaning import ORDER_TABLE, clean_schema
 from ledgerlake.plans import export, workflow
 from ledgerlake.plans.raw_zone import list_landed
-from ledgerlake.plans.triggers import TriggerLog
+from ledgerlake.plans.triggers import TriggerLog, count_exported_rows
 from ledgerlake.queries.sql_parts import EXPORTS
 from ledgerlake.queries.tables import RUN_TIME, TableFolder
+from ledgerlake.scratch import materialize
+from ledgerlake.sources.catalog import RawCatalog
+from ledgerlake.sources.csv_blocks import read_blocks
+from ledgerlake.sources.csv_records import count_records
 from ledgerlake.sources.parquet_files import read_rows
 from ledgerlake.sources.store import Store, WorkingCopy
 
@@ -60,7 +65,7 @@ def retry_failed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     for hours in range(3):
         run_ts = RUN_TIME + timedelta(hours=hours)
         record = export.resume_export(clean, drive, tenants, run_ts, tables.drive_answers)
-    return record.drop("version").withColumnRenamed("status", "last_status")
+    return record.drop("version", "withheld").withColumnRenamed("status", "last_status")
 
 
 RETRY_FAILED_EXPORTS_SQL = f"""
@@ -93,6 +98,27 @@ VERIFY_EXPORTS_SQL = f"""
 """
 
 
+def audit_drive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the drive, as exports and people left it, differs from each tenant's clean folder."""
+    tables = TableFolder(spark, data_dir)
+    clean, drive = tables.store("clean_objects"), tables.store("drive_objects")
+    return export.verify_exports(clean, drive, tables.table("tenants"))
+
+
+AUDIT_DRIVE_SQL = f"""
+    SELECT client_id, export_key, object_key,
+           CASE WHEN object_key IS NULL THEN 'surplus' WHEN found IS NULL THEN 'missing'
+                WHEN found = wanted THEN 'current' ELSE 'outdated' END AS finding
+    FROM (SELECT client_id, export_key, max(e.object_key) AS object_key,
+                 arg_max(body, e.object_key) AS wanted
+          FROM {EXPORTS} e GROUP BY client_id, export_key)
+    FULL JOIN (SELECT client_id, object_key AS export_key, body AS found
+               FROM drive_objects
+               JOIN tenants ON regexp_extract(object_key, '(?s)^(.*)/[^/]+$', 1) = export_root)
+        USING (client_id, export_key)
+"""
+
+
 def landing_to_export_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on the drive after the whole workflow has run for every registered tenant."""
     tables = TableFolder(spark, data_dir)
@@ -101,6 +127,31 @@ def landing_to_export_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rows(lake.drive, lake.drive.list_files(), clean_schema().lower()).drop("object_key")
 
 
+def parallel_tenant_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each registered table, and those exported, after overlapping runs per tenant."""
+    tables = TableFolder(spark, data_dir)
+    lake, tenants = lake_around(tables.store("raw_objects")), tables.table("tenants")
+    outcomes = workflow.run_side_by_side(lake, tenants, RUN_TIME)
+    if failed := outcomes.where("error IS NOT NULL").first():
+        raise RuntimeError(f"the workflow of {failed.client_id} failed: {failed.error}")
+
+    entries = materialize(RawCatalog(lake.raw).tables())
+    listing = lake.raw.list_files(entries.select("location"))
+    files = listing.files.withColumn("location", keys.folder_of(F.col("object_key")))
+    counts = count_records(read_blocks(lake.raw, listing.with_files(files)), ["location"])
+    exported = count_exported_rows(lake.drive, tenants)
+    return (
+        entries.join(counts, "location")
+        .join(exported, "client_id", "left")
+        .selectExpr(
+            "client_id",
+            "table_name",
+            "record_count - ragged_records AS catalog_rows",
+            f"IF(table_name = '{ORDER_TABLE}', coalesce(exported_rows, 0), NULL) AS exported_rows",
+        )
+    )
+
+
 def upload_to_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the outbox through an empty lake, and show how far each tenant's files got."""
     tables, lake = TableFolder(spark, data_dir), lake_around(WorkingCopy(spark, "raw"))

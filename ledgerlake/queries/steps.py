@@ -379,7 +379,7 @@ def process_completed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     served = TriggerLog(lake.clean)
     request_streams.process_completed_batches(
         ArrivalLog(lake.raw).stream(),
-        lambda due: workflow.run_workflow(lake, due, RUN_TIME),
+        lambda due: workflow.run_workflow(lake, due, RUN_TIME).undelivered,
         served,
         lake.drive,
         new_path(spark, "checkpoint"),

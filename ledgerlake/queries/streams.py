@@ -37,8 +37,8 @@ def stream_triggered_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, checkpoint = _stream(spark, data_dir, "ingest_requests")
     served = TriggerLog(lake.clean)
 
-    def job(due: DataFrame) -> None:
-        clean_and_export(raw_orders, lake, due, RUN_TIME)
+    def job(due: DataFrame) -> DataFrame:
+        return clean_and_export(raw_orders, lake, due, RUN_TIME).undelivered
 
     process_completed_batches(requests, job, served, lake.drive, checkpoint).awaitTermination()
     return served.read()

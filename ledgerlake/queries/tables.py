@@ -69,6 +69,8 @@ SCHEMAS = {
     "ingest_requests": REQUEST_SCHEMA,
     "raw_objects": _OBJECT,
     "clean_objects": f"{_OBJECT}, drive_statuses array<int>",
+    "drive_objects": _OBJECT,
+    "mixed_uploads": _OBJECT,
 }
 
 

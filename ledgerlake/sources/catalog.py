@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys
 from ledgerlake.operators.cleaning import ORDER_TABLE, RAW_COLUMNS
 from ledgerlake.operators.routing import raw_zone_files
 from ledgerlake.operators.tenants import Tenants, tenant_ids
-from ledgerlake.scratch import measure
+from ledgerlake.scratch import literal_frame, materialize, measure
 from ledgerlake.sources.csv_blocks import header_blocks, read_blocks
 from ledgerlake.sources.csv_records import describe_columns, read_records
-from ledgerlake.sources.manifest import Manifest
+from ledgerlake.sources.filesystem import INTERNAL_FOLDER
+from ledgerlake.sources.manifest import Manifest, for_each_file
 from ledgerlake.sources.raw_csv import schema_of, typed_rows
+from ledgerlake.sources.spark_catalog import register_csv_table
 from ledgerlake.sources.store import Store
-from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.zones import list_zones
 
 log = logging.getLogger(__name__)
 
+_FOLDER = f"{INTERNAL_FOLDER}catalog/"
 _ENTRY = ["client_id", "table_name"]
 _PROFILE = ("data_type", "filled_count", "good_records", "skipped_records")
+# A row per column. A table whose files are all empty has one row without a column.
 _SCHEMA = (
-    "client_id string, table_name string, location string, column_name string, position int, "
-    "data_type string, file_count bigint, filled_count bigint, "
+    "client_id string, table_name string, fingerprint bigint, size_bytes bigint, "
+    "column_name string, position int, data_type string, file_count bigint, filled_count bigint, "
     "good_records bigint, skipped_records bigint"
 )
 
@@ -38,80 +42,154 @@ def _staged(listing: Manifest) -> Manifest:
         "table_name", keys.segment(F.col("object_key"), 3)
     )
     in_table_folder = F.size(F.split("object_key", "/")) > 3
-    columns = ("object_key", "size_bytes", "file_name", *_ENTRY)
+    columns = ("object_key", "size_bytes", "version", "file_name", *_ENTRY)
     return listing.with_files(files.where(in_table_folder).select(*columns))
 
 
+def _location(table: Column | str) -> Column:
+    return keys.join(F.col("client_id"), keys.STAGING, table, "").alias("location")
+
+
+def _entries_key() -> Column:
+    return F.concat(F.lit(_FOLDER), F.sha2("client_id", 256), F.lit(".json")).alias("object_key")
+
+
+def tenant_database(client_id: str, prefix: str = "tenant") -> str:
+    """A name for a tenant's database in Spark's catalog, which folds case and allows few signs."""
+    return f"{prefix}_{hashlib.sha256(client_id.encode()).hexdigest()[:16]}"
+
+
 class RawCatalog:
     """One entry per tenant and table, kept in the raw store itself.
 
-    Entries are rows rather than metastore tables. Names stay exact, so ``Beta`` and ``BETA`` never
-    share one, a single job registers any number of them, and a single scan reads a table for any
-    number of tenants.
+    A tenant's entries are one small file that is replaced whole, so crawls of different tenants
+    may overlap. Names stay exact, so ``Beta`` and ``BETA`` never share an entry, a single job
+    registers any number of them, and a single scan reads a table for any number of tenants.
     """
 
     def __init__(self, raw: Store):
         self._raw = raw
-        self._columns = StoredTable(raw, "catalog", _SCHEMA, [*_ENTRY, "column_name"])
 
-    def register_raw_tables(self, tenants: Tenants = None, profile: bool = True) -> None:
+    def _is_empty(self) -> bool:
+        return not any(self._raw.tree.children(_FOLDER))
+
+    def _rows(self, tenants: Tenants) -> DataFrame:
+        spark, tree = self._raw.spark, self._raw.tree
+        if tenants is None:
+            files = self._raw.list_files(literal_frame(spark, [(_FOLDER,)], "folder string"))
+            files = files.spread("object_key").select("object_key")
+        else:
+            files = tenant_ids(spark, tenants).select(_entries_key())
+
+        def read(key: str) -> tuple[bytes | None]:
+            return (tree.read(key) if tree.stat(key) else None,)
+
+        bodies = for_each_file(files, read, ["object_key"], "body binary")
+        entries = F.from_json(F.col("body").cast("string"), f"array<struct<{_SCHEMA}>>")
+        return bodies.select(F.inline(entries))
+
+    def register_raw_tables(
+        self, tenants: Tenants = None, profile: bool = True, staged: Manifest | None = None
+    ) -> None:
         """Crawl the tenants' staged files and put what is found in place of their entries.
 
-        Without ``profile`` only headers are read. That is enough to read a table by name, and
-        leaves its record counts and types null.
+        Without ``profile`` only headers are read, which leaves record counts and types null, except
+        for the order table, whose counts cleaning reports. A table whose files are unchanged keeps
+        its entry and isn't read again. ``staged`` saves listing the files if they are known.
         """
-        staged = _staged(list_zones(self._raw, tenants, keys.STAGING))
-        location = keys.join(F.col("client_id"), keys.STAGING, F.col("table_name"), "")
-        blocks = (read_blocks if profile else header_blocks)(self._raw, staged)
-        found = describe_columns(blocks, _ENTRY).withColumn("location", location)
+        spark = self._raw.spark
+        staged = _staged(staged or list_zones(self._raw, tenants, keys.STAGING))
+        tables = staged.files.groupBy(*_ENTRY).agg(
+            F.bit_xor(F.xxhash64("object_key", "version")).alias("fingerprint"),
+            F.sum("size_bytes").alias("size_bytes"),
+        )
+        known = kept = literal_frame(spark, [], _SCHEMA)
+        if not self._is_empty():
+            known = materialize(self._rows(tenants))
+            kept = known.where("data_type IS NOT NULL") if profile else known
+            kept = kept.join(tables, [*_ENTRY, "fingerprint"], "left_semi")
+        changed = staged.with_files(staged.files.join(kept, _ENTRY, "left_anti"))
+
+        in_full = F.lit(profile) | (F.col("table_name") == ORDER_TABLE)
+        found = describe_columns(read_blocks(self._raw, changed.where(in_full)), _ENTRY)
         if not profile:
-            found = found.withColumns(dict.fromkeys(_PROFILE, F.lit(None)))
-        if tenants is not None:
-            crawled = tenant_ids(self._raw.spark, tenants)
-            found = found.unionByName(self._columns.read().join(crawled, "client_id", "left_anti"))
-        self._columns.replace(found)
+            named = describe_columns(header_blocks(self._raw, changed.where(~in_full)), _ENTRY)
+            found = found.unionByName(named.drop(*_PROFILE), allowMissingColumns=True)
+        rows = tables.join(kept, _ENTRY, "left_anti").join(found, _ENTRY, "left").unionByName(kept)
+
+        crawled = tenant_ids(spark, known if tenants is None else tenants)
+        entries = F.collect_list(F.when(F.col("table_name").isNotNull(), F.struct(*rows.columns)))
+        self._raw.put(
+            rows.unionByName(crawled, allowMissingColumns=True)
+            .groupBy(_entries_key())
+            .agg(F.to_json(entries).cast("binary").alias("body"))
+        )
 
-    def tables(self) -> DataFrame:
+    def tables(self, tenants: Tenants = None) -> DataFrame:
         """The entries, each with its ``location``, ``row_count`` and ``skipped_records``."""
-        entries = self._columns.read().groupBy(*_ENTRY, "location")
-        return entries.agg(
+        columns = self._rows(tenants).where("column_name IS NOT NULL")
+        return columns.groupBy(*_ENTRY, _location(F.col("table_name"))).agg(
             F.sum("good_records").alias("row_count"),
             F.sum("skipped_records").alias("skipped_records"),
         )
 
-    def columns(self) -> DataFrame:
+    def columns(self, tenants: Tenants = None) -> DataFrame:
         """One row per registered column, with its ``ordinal`` from 1 and its table's row count."""
-        header_order = Window.partitionBy(*_ENTRY).orderBy("position", "column_name")
-        return (
-            self._columns.read()
-            .join(self.tables(), _ENTRY)
-            .select(
-                *_ENTRY,
-                F.row_number().over(header_order).alias("ordinal"),
-                "column_name",
-                "data_type",
-                "file_count",
-                "filled_count",
-                "row_count",
+        table = Window.partitionBy(*_ENTRY)
+        columns = self._rows(tenants).where("column_name IS NOT NULL")
+        return columns.select(
+            *_ENTRY,
+            F.row_number().over(table.orderBy("position", "column_name")).alias("ordinal"),
+            "column_name",
+            "data_type",
+            "file_count",
+            "filled_count",
+            F.sum("good_records").over(table).alias("row_count"),
+        )
+
+    def files(
+        self, table: str, tenants: Tenants = None, staged: Manifest | None = None
+    ) -> Manifest:
+        """The files of a table, each with its table's ``row_count`` and ``skipped_records``.
+
+        It is an error if a tenant has files that no crawl has seen, as it would otherwise pass for
+        a tenant without rows.
+        """
+        entries = (
+            self._rows(tenants)
+            .where(F.col("table_name") == table)
+            .groupBy("client_id", F.col("size_bytes").alias("crawled_bytes"))
+            .agg(
+                F.sum("good_records").alias("row_count"),
+                F.sum("skipped_records").alias("skipped_records"),
             )
         )
+        owners = tenant_ids(self._raw.spark, entries if tenants is None else tenants)
+        staged = _staged(staged or self._raw.list_files(owners.select(_location(table))))
+        files = staged.files.where(F.col("table_name") == table)
+        sizes = files.groupBy("client_id").agg(F.sum("size_bytes").alias("staged_bytes"))
+        files, totals = measure(
+            files.join(sizes.join(entries, "client_id", "left"), "client_id"),
+            uncrawled=F.expr("min(IF(staged_bytes <=> crawled_bytes, NULL, client_id))"),
+            **Manifest.volume(),
+        )
+        if (client_id := totals.pop("uncrawled")) is not None:
+            raise LookupError(f"tenant {client_id!r} has files of {table!r} that weren't crawled")
+        return Manifest(files.drop("staged_bytes", "crawled_bytes"), **totals)
 
     def read(self, table: str, columns: Sequence[str], tenants: Tenants = None) -> DataFrame:
         """The named text columns of a table, for all those tenants together.
 
         Each record comes with ``client_id``, ``file_name``, its ``line_no`` and ``malformed``.
         """
-        entries = self.tables().where(F.col("table_name") == table)
-        if tenants is not None:
-            entries = entries.join(tenant_ids(self._raw.spark, tenants), "client_id", "left_semi")
-        files = _staged(self._raw.list_files(entries.select("location")))
-        records = read_records(read_blocks(self._raw, files), ["client_id", "file_name"], columns)
+        blocks = read_blocks(self._raw, self.files(table, tenants))
+        records = read_records(blocks, ["client_id", "file_name"], columns)
         return records.withColumnRenamed("record_no", "line_no")
 
     def raw_orders(
         self, tenants: Tenants = None, columns: Sequence[str] = RAW_COLUMNS
     ) -> DataFrame:
-        """The well-formed records of the order tables, as cleaning and the reports take them.
+        """The well-formed records of the order tables, as the reports take them.
 
         They are parsed once into a written table, because those read their input more than once.
         """
@@ -122,15 +200,36 @@ class RawCatalog:
             log.warning("%(skipped)d records with a wrong number of fields were skipped", totals)
         return records.where("NOT malformed").drop("malformed")
 
+    def _columns_of(self, client_id: str, table: str) -> DataFrame:
+        is_column = (F.col("table_name") == table) & F.col("column_name").isNotNull()
+        columns = materialize(self._rows([client_id]).where(is_column))
+        if columns.isEmpty():
+            raise LookupError(f"tenant {client_id!r} has no table {table!r}")
+        return columns
+
     def table(self, client_id: str, table: str, infer: bool = False) -> DataFrame:
         """One tenant's table with all its columns, as text or in their inferred types."""
-        is_entry = (F.col("client_id") == client_id) & (F.col("table_name") == table)
-        columns = self._columns.read().where(is_entry)
-        some_column = columns.first()
-        if some_column is None:
-            raise LookupError(f"tenant {client_id!r} has no table {table!r}")
-        files = self._raw.list_files(self.tables().where(is_entry).select("location"))
-        blocks = read_blocks(self._raw, files)
-        if infer and some_column.data_type is None:
+        columns = self._columns_of(client_id, table)
+        blocks = read_blocks(self._raw, self.files(table, [client_id]))
+        if infer and columns.first().data_type is None:
             columns = describe_columns(blocks, [])
         return typed_rows(blocks, schema_of(columns, infer), skip_malformed=True)
+
+    def publish(self, client_id: str, database: str) -> list[str]:
+        """Make a tenant's tables external CSV tables of text columns in Spark's own catalog.
+
+        Any Spark job can then read them by name. Spark's reader insists that all files of a table
+        have the same header; ``table`` and ``read`` don't. Returns the names that were registered,
+        which leave out those that Spark's catalog doesn't allow or can't tell apart.
+        """
+        names = [row.table_name for row in self.tables([client_id]).collect()]
+        folded = [name.lower() for name in names]
+        allowed = [name for name in names if name.isascii() and name.replace("_", "a").isalnum()]
+        allowed = [name for name in allowed if folded.count(name.lower()) == 1]
+        if len(allowed) < len(names):
+            log.warning("Spark's catalog can't name the tables %s", sorted({*names} - {*allowed}))
+        for name in allowed:
+            schema = schema_of(self._columns_of(client_id, name), infer=False)
+            location = self._raw.pattern(f"{client_id}/{keys.STAGING}/{name}/")
+            register_csv_table(self._raw.spark, database, name, location, schema)
+        return allowed

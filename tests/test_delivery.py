@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.requests import REQUEST_SCHEMA
 from ledgerlake.plans import export, workflow
+from ledgerlake.plans.clean import clean_staged_orders
+from ledgerlake.plans.raw_zone import crawl_raw_catalog
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.sources import datasets
 from ledgerlake.sources.catalog import RawCatalog
@@ -56,6 +60,21 @@ def test_failed_deliveries_and_archive_copies_dont_stop_an_export(lake, tenants,
     assert "1 tenants have no clean files" in caplog.text
 
 
+@pytest.mark.parametrize("own_only", [False, True])
+def test_every_tenant_and_file_has_a_row_whatever_the_file_is_called(lake, tenants, own_only):
+    own, foreign = f"tenant-{sha256(b'Beta').hexdigest()[:16]}-0", f"tenant-{'0' * 16}-0"
+    put(lake.clean, {f"clean_data/beta/{name}": "x" for name in ("plain", own, foreign)})
+
+    results = export.export_clean_files(lake.clean, lake.drive, tenants, RUN, own_only=own_only)
+
+    planned = {f"{root}/{name}" for root in ("one", "two") for name in ("plain", own, foreign)}
+    sent = {"one/plain", "two/plain", f"one/{own}"} if own_only else planned
+    assert bag(results.files.select("export_key", "delivered", "withheld")) == bag(
+        (key, key in sent, key not in sent) for key in planned
+    )
+    assert set(on_disk(lake.drive)) == sent
+
+
 def test_a_drive_that_cant_be_reached_stops_the_export(lake, tenants):
     folder_of(lake.drive).write_text("a file where the drive should be")
     with pytest.raises(OSError):
@@ -137,3 +156,53 @@ def test_a_trigger_survives_a_stop_and_untriggered_tenants_only_land(lake, new_s
     assert bag(TriggerLog(lake.clean).read().select("client_id", "exported_rows")) == bag(
         [("whole", 1)]
     )
+
+
+def test_overlapping_runs_keep_all_entries_and_profiles_and_fail_alone(lake, tenants):
+    for tenant in ("Beta", "BETA", "idle"):
+        orders = f"{ORDER_HEADER}junk;1;1\n{tenant};1;\n"
+        put(lake.raw, {f"{tenant}/raw_data/e/{ORDERS}": orders, f"{tenant}/raw_data/e/n": "n\n1\n"})
+    catalog = crawl_raw_catalog(lake.raw, ["Beta"])
+    lake.raw.tree.make_folder("idle/data_catalog/n/n/")
+
+    outcomes = workflow.run_side_by_side(lake, tenants, RUN)
+
+    assert bag(outcomes.selectExpr("client_id", "undelivered", "error IS NULL")) == bag(
+        [("Beta", 0, True), ("BETA", 0, True), ("idle", None, False)]
+    )
+    numbers = catalog.columns().where("table_name = 'n'").select("client_id", "data_type")
+    assert bag(numbers) == bag([("Beta", "bigint"), ("BETA", None)])
+    assert parquet_rows(lake.drive, "", "IDCOMMESSA") == bag([("Beta",), ("BETA",)])
+
+
+def test_staged_orders_that_no_crawl_has_seen_dont_pass_for_none(lake):
+    folder = "t/data_catalog/sales_and_accounting_raw"
+    put(lake.raw, {f"{folder}/1": f"{ORDER_HEADER}ragged\na;1;\n", f"{folder}/2": ""})
+    put(lake.raw, {f"{folder}/3": ORDER_HEADER + "ragged\n" * 5_000 + "b;1;\nc;1;\n"})
+    with pytest.raises(LookupError, match="weren't crawled"):
+        clean_staged_orders(lake.raw, lake.clean, RUN, ["t"])
+    RawCatalog(lake.raw).register_raw_tables()
+    audit = clean_staged_orders(lake.raw, lake.clean, RUN, ["t"], skip_rows=2)
+    assert bag(audit) == bag([("t", 1, 1, 0, False)])
+    assert parquet_rows(lake.clean, "", "IDCOMMESSA") == bag("c")
+
+
+def test_a_trigger_stays_open_until_its_export_is_complete(lake, frame):
+    put(lake.raw, {f"t/raw_data/erp/{ORDERS}": f"{ORDER_HEADER}junk;1;1\na;1;\n"})
+    trigger = frame([(1, RUN, "t", "erp", ORDERS, "True", 204, RUN, 1)], REQUEST_SCHEMA)
+    served, owed = TriggerLog(lake.clean), []
+
+    def serve(requests, status):
+        def job(due):
+            result = workflow.run_workflow(
+                lake, due, RUN, lambda files: files.withColumn("status", F.lit(status))
+            )
+            owed.append(result.undelivered.count())
+            return result.undelivered
+
+        served.serve(requests, job, lake.drive)
+        return bag(served.read().select("request_id", "exported_rows"))
+
+    assert serve(trigger, 503) == bag([])
+    assert serve(trigger.limit(0), 201) == serve(trigger, 201) == bag([(1, 1)])
+    assert owed == [1, 0]
