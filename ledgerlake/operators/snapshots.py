@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.amounts import total
+from ledgerlake.functions.amounts import AmountType, total
 from ledgerlake.operators.cleaning import (
     ORDER_ID,
     QUOTE,
@@ -55,9 +55,9 @@ class OrderSnapshots:
             )
         )
 
-    def clean_rows(self) -> DataFrame:
-        """The rows that cleaning keeps, with both amounts in cents. Repeated orders stay."""
-        return self._leading.dropped().transform(parse_amounts).transform(keep_positive)
+    def clean_rows(self, amount_type: AmountType = "decimal") -> DataFrame:
+        """The rows that cleaning keeps, with both amounts. Repeated orders stay."""
+        return keep_positive(parse_amounts(self._leading.dropped(), amount_type))
 
     def latest(self) -> DataFrame:
         """The clean rows of each tenant's last snapshot."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys
-from ledgerlake.functions.amounts import MONEY
+from ledgerlake.functions.amounts import MONEY, AmountType
 from ledgerlake.operators.cleaning import (
     AMOUNTS,
     ORDER_ID,
@@ -20,14 +22,18 @@ from ledgerlake.operators.joins import Lookup
 from ledgerlake.operators.routing import archived_copies
 from ledgerlake.operators.snapshots import ORDER, SNAPSHOT, OrderSnapshots
 from ledgerlake.operators.tenants import Tenants
-from ledgerlake.scratch import materialize
+from ledgerlake.scratch import measure
+from ledgerlake.sources.archive_lists import whole_snapshots
 from ledgerlake.sources.csv_blocks import read_blocks
 from ledgerlake.sources.csv_records import read_records
 from ledgerlake.sources.datasets import DATASET, RowLayout, write_datasets
+from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.zones import list_zones
 
+log = logging.getLogger(__name__)
+
 _KEY_FIELDS = f"client_id string, {ORDER_ID} string"
 _AMOUNT_FIELDS = f"{VALUE} {MONEY}, {QUOTE} {MONEY}"
 
@@ -35,35 +41,43 @@ _AMOUNT_FIELDS = f"{VALUE} {MONEY}, {QUOTE} {MONEY}"
 def read_archived_orders(raw: Store, tenants: Tenants = None) -> DataFrame:
     """The order files of raw history as the snapshot rows that the jobs below take.
 
-    Malformed records are left out, as in the workflow. An hour is a full snapshot if it was
-    archived in full; one that holds only changed files is not.
+    Malformed records are left out, as in the workflow. Every hour is a whole snapshot: where
+    only changed files were archived, the others come from their last earlier copy.
     """
     listing = list_zones(raw, tenants, keys.RAW_HISTORY)
     files = archived_copies(listing.files).where(F.col("table_name") == ORDER_TABLE)
-    blocks = read_blocks(raw, listing.with_files(files))
+    blocks = read_blocks(raw, Manifest.of(whole_snapshots(raw, files)))
     records = read_records(blocks, [*SNAPSHOT, "file_name"], [ORDER_ID, *AMOUNTS.values()])
+    records, totals = measure(records, skipped=F.count_if("malformed"))
+    if totals["skipped"]:
+        log.warning("%(skipped)d records with a wrong number of fields were skipped", totals)
     well_formed = records.where("NOT malformed").drop("malformed")
-    return materialize(well_formed.withColumnRenamed("record_no", "line_no"))
+    return well_formed.withColumnRenamed("record_no", "line_no")
 
 
-def backfill_clean_history(history: DataFrame, clean: Store) -> DataFrame:
+def backfill_clean_history(
+    history: DataFrame, clean: Store, amount_type: AmountType = "decimal"
+) -> DataFrame:
     """Clean each snapshot into its own hour of clean history, dated by that hour's day.
 
     Only the snapshots in ``history`` are replaced, so filter it to redo some of them. The files
-    have the five clean columns and ``snapshot_hour``. Returns the written parts.
+    have the five clean columns. Returns the written parts.
     """
     snapshots = OrderSnapshots(history)
     client_id, hour = F.col("client_id"), F.col("snapshot_hour")
     dataset = keys.join(hour, client_id)
     orders = (
-        snapshots.clean_rows()
+        snapshots.clean_rows(amount_type)
         .withColumn(DATASET, dataset)
         .transform(stamp_lineage, F.translate(F.substring(hour, 1, 10), "_", "-"))
-        .transform(conform_columns, ["snapshot_hour", DATASET])
+        .transform(conform_columns, [DATASET])
     )
     prefix = keys.tenant_file_prefix(keys.clean_history_key(client_id, hour, ""), client_id)
     datasets = snapshots.calendar.table.withColumns({DATASET: dataset, "prefix": prefix})
-    parts, _ = write_datasets(clean, orders, datasets, layout=RowLayout(snapshots.checked_rows))
+    checked = snapshots.checked_rows
+    parts, kept = write_datasets(clean, orders, datasets, layout=RowLayout(checked))
+    if kept < checked:
+        log.warning("%d of %d rows failed validation", checked - kept, checked)
     return parts.drop(DATASET)
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys
+from ledgerlake.functions.amounts import AmountType
 from ledgerlake.functions.text import hour_stamp
 from ledgerlake.operators import snapshots
 from ledgerlake.operators.cleaning import clean_schema
 from ledgerlake.plans import history
 from ledgerlake.queries.sql_parts import CLEAN_HISTORY, PARSED_HISTORY
 from ledgerlake.queries.tables import AUDIT_TIME, raw_store, read_table
+from ledgerlake.sources.parquet_files import read_rows
 from ledgerlake.sources.store import WorkingCopy
 
 _NUMBERED_SNAPSHOTS = f"""
@@ -34,16 +36,26 @@ def _raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_archived_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of every archived order file, by tenant and hour."""
+    """The rows of every snapshot in raw history, by tenant and hour."""
     return history.read_archived_orders(raw_store(spark, data_dir))
 
 
+def _backfilled(rows: DataFrame, amount_type: AmountType) -> DataFrame:
+    clean = WorkingCopy(rows.sparkSession)
+    history.backfill_clean_history(rows, clean, amount_type)
+    written = read_rows(clean, clean.list_files(), clean_schema(amount_type).lower())
+    hour = keys.segment(F.col("object_key"), 3).alias("snapshot_hour")
+    return written.select(hour, "*").drop("object_key")
+
+
+def backfill_from_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean history as it is rebuilt from the archived CSV files themselves."""
+    return _backfilled(read_archived_orders(spark, data_dir), "float")
+
+
 def backfill_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean history after every archived snapshot has been cleaned into it."""
-    clean = WorkingCopy(spark)
-    history.backfill_clean_history(_raw_history(spark, data_dir), clean)
-    schema = f"snapshot_hour string, {clean_schema('decimal').lower()}"
-    return clean.read_parquet(f"{keys.CLEAN_HISTORY}/", schema)
+    return _backfilled(_raw_history(spark, data_dir), "decimal")
 
 
 BACKFILL_CLEAN_HISTORY_SQL = f"""

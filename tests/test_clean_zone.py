@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.cleaning import clean_financials
 from ledgerlake.plans import compaction
-from ledgerlake.plans.clean import clean_orders, clean_with_quarantine
-from ledgerlake.plans.history import OrderBook, backfill_clean_history
+from ledgerlake.plans.clean import clean_orders, clean_with_quarantine, run_clean_job
+from ledgerlake.plans.export import export_clean_files
+from ledgerlake.plans.history import OrderBook, backfill_clean_history, read_archived_orders
+from ledgerlake.plans.raw_zone import archive_changed_files
+from ledgerlake.queries import storage
 from ledgerlake.queries.history import UPSERT_CLEAN_ORDERS_SQL
 from ledgerlake.queries.tables import read_table
 from ledgerlake.sources import datasets, parquet_files
-from ledgerlake.sources.store import Store
+from ledgerlake.sources.store import WorkingCopy
 from ledgerlake.sources.stored_table import StoredTable
 from ledgerlake.sources.tenant_tables import read_clean_orders
 from ledgerlake.streaming.orders import CleanOrderStream
+from tests import awkward_tables
 from tests.support import (
+    ORDER_HEADER,
     RUN,
     Stopped,
     bag,
     clean_table,
     duckdb_over,
+    folder_of,
     listed,
     on_disk,
     parquet_bytes,
@@ -66,6 +75,27 @@ def test_clean_files_have_the_agreed_columns_and_drops_are_reported(orders, stor
     assert (schema.names, schema.types) == (clean_table().schema.names, clean_table().schema.types)
 
 
+def test_an_ordinary_csv_table_is_cleaned_for_the_named_tenant(spark, store, new_store, configure):
+    configure("spark.sql.files.maxPartitionBytes", 64)
+    source = new_store("source")
+    later = "".join(f"{number:03};1;\n" for number in range(100))
+    put(source, {"a b": f"junk;5;5\n{later}", "a!b": f"{later * 2}last;2,5;3\nfree;0;1\n"})
+    spark.sql(
+        "CREATE TABLE plain_orders (job string, `value.eur` string, quote string) USING csv "
+        f"OPTIONS (sep ';') LOCATION '{source.tree.root}'"
+    )
+    mapping = dict(zip(ORDER_HEADER.strip().split(";"), ["job", "value.eur", "quote"]))
+
+    audit = run_clean_job("default", store, RUN, ["Acme"], "plain_orders", mapping)
+    rows = clean_financials(spark.table("plain_orders"), RUN, client_id="Acme", mapping=mapping)
+
+    assert bag(audit) == bag([("Acme", 302, 301, 1, True)])
+    expected = bag([("Acme", f"{number:03}") for number in range(100)] * 3 + [("Acme", "last")])
+    assert _owned(store) == bag(rows.select("client_id_fk", "IDCOMMESSA")) == expected
+    with pytest.raises(ValueError, match="exactly one tenant"):
+        run_clean_job("default", store, RUN, table="plain_orders")
+
+
 def test_a_rerun_replaces_only_its_own_tenants_rows(orders, store):
     clean_orders(orders(Beta=["1", "2"], BETA=["3"], gone=["4"], invalid=["5"]), store, RUN)
     later = orders(Beta=["6"], BETA=["7"], invalid=["0"])
@@ -115,6 +145,23 @@ def test_redoing_one_snapshot_leaves_the_others(orders, store):
     assert _owned(store, f"historical_clean_data/t/{second}/") == bag([("T", "3"), ("t", "4")])
 
 
+def test_an_hour_of_changed_files_reads_as_a_whole_snapshot(store, new_store):
+    piece = "t/raw_data/erp/sales_and_accounting_raw.{}".format
+    bodies = {1: "junk;1;\na;1;\n", 2: "b;2;\n", 3: "withdrawn;3;\n"}
+    put(store, {piece(number): ORDER_HEADER + body for number, body in bodies.items()})
+    archive_changed_files(store, RUN - timedelta(hours=1))
+    put(store, {piece(2): f"{ORDER_HEADER}b;20;\n"})
+    store.retire(store.list_files().where(F.col("object_key") == piece(3)))
+    archive_changed_files(store, RUN)
+
+    book = OrderBook(new_store("clean"))
+    book.merge(read_archived_orders(store))
+
+    assert bag(book.read().select("idcommessa", "valore_ordine", "is_deleted")) == bag(
+        [("a", 1, False), ("b", 20, False), ("withdrawn", 3, True)]
+    )
+
+
 def test_snapshots_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, store):
     history = read_table(spark, str(awkward_dir), "historical_raw_orders")
     book = OrderBook(store)
@@ -137,12 +184,13 @@ def test_snapshots_merge_in_any_order_and_any_number_of_times(spark, awkward_dir
     [
         (StoredTable, "replace"),
         (compaction, "publish_parts"),
-        (Store, "retire"),
+        (WorkingCopy, "retire"),
         (StoredTable, "note"),
     ],
     ids=lambda stop: stop[1],
 )
-def test_a_stopped_compaction_neither_loses_nor_doubles_rows(store, stop):
+def test_a_stopped_compaction_neither_loses_nor_doubles_rows(spark, stop):
+    store = WorkingCopy(spark)
     small = {f"clean_data/t/{name}.parquet": clean_table((name, 1, "t")) for name in "abc"}
     put(store, {key: parquet_bytes(table) for key, table in small.items()})
     with stopping_at(*stop):
@@ -153,7 +201,8 @@ def test_a_stopped_compaction_neither_loses_nor_doubles_rows(store, stop):
     assert bag(read_clean_orders(store).select("idcommessa")) == bag("abc")
 
 
-def test_compaction_leaves_files_that_it_cant_keep_whole(store):
+def test_compaction_leaves_files_that_it_cant_keep_whole(spark):
+    store = WorkingCopy(spark)
     good = clean_table(("a", 1, "t"))
     doubles = [good.set_column(1, "VALORE_ORDINE", pa.array([value])) for value in (0.1, 0.5)]
     # The cut-off file is made up for the test.
@@ -167,7 +216,8 @@ def test_compaction_leaves_files_that_it_cant_keep_whole(store):
     assert parquet_rows(store, "clean_data/t/compacted", "VALORE_ORDINE") == bag([(0.5,), (1.0,)])
 
 
-def test_compaction_spares_what_a_rerun_would_replace(orders, store):
+def test_compaction_spares_what_a_rerun_would_replace(spark, orders):
+    store = WorkingCopy(spark)
     clean_orders(orders(daily=["1"]), store, RUN - timedelta(days=2), append=True)
     clean_orders(orders(daily=["2"]), store, RUN - timedelta(days=1), append=True)
     for _ in range(2):
@@ -178,7 +228,8 @@ def test_compaction_spares_what_a_rerun_would_replace(orders, store):
     assert len(listed(store)) == 3
 
 
-def test_compaction_keeps_tenants_apart_and_spares_a_streams_last_batch(orders, store):
+def test_compaction_keeps_tenants_apart_and_spares_a_streams_last_batch(spark, orders):
+    store = WorkingCopy(spark)
     stream = CleanOrderStream(store)
     for batch_id in (0, 1, 2, 2):
         rows = orders(Beta=[str(batch_id + 1)], BETA=[str(batch_id + 5)]).where("line_no > 1")
@@ -190,6 +241,47 @@ def test_compaction_keeps_tenants_apart_and_spares_a_streams_last_batch(orders,
     assert bag(stream.read().select("idcommessa")) == bag("123567")
 
 
+def test_compaction_returns_every_readable_row_and_skips_a_large_broken_file(spark, tmp_path):
+    amounts = {"float": pa.array([1], pa.float32()), "double": [0.1], "text": ["n/d"]}
+    amounts["cents"] = [Decimal("16777217.01")]
+    bodies = {
+        name: parquet_bytes(pa.table({"IDCOMMESSA": [name], "VALORE_ORDINE": values}))
+        for name, values in amounts.items()
+    }
+    # The broken file is made up for the test.
+    bodies["broken"] = b"PAR1" + bytes(33 << 20)
+    files = [(f"clean_data/t/{name}.parquet", RUN, body, None) for name, body in bodies.items()]
+    awkward_tables.write(tmp_path, {"clean_objects": files})
+    rows = storage.compact_clean_files(spark, tmp_path)
+    assert bag(rows.select("idcommessa", "valore_ordine")) == bag(
+        [("float", 1.0), ("double", 0.10000000149011612), ("text", None), ("cents", 16777218.0)]
+    )
+
+
+def test_compacting_a_given_store_doubles_no_row_for_any_reader(spark, frame, store, new_store):
+    target, drive, copy = map(new_store, ("target", "drive", "copy"))
+    tenants = frame([("t", "out")], "client_id string, export_root string")
+    tables = {name: clean_table((name, 1, "t")) for name in "abc"}
+    inexact = tables["c"].set_column(1, "VALORE_ORDINE", pa.array([0.1]))
+    with pytest.raises(ValueError, match="name another"):
+        compaction.compact_clean_files(store, RUN)
+
+    for version in (tables | {"c": inexact}, tables):
+        put(store, {f"clean_data/t/{n}.parquet": parquet_bytes(t) for n, t in version.items()})
+        export_clean_files(store, drive, tenants, RUN)
+        compaction.compact_clean_files(store, RUN, target=target)
+        assert parquet_rows(target, "", "IDCOMMESSA") == bag("abc")
+    with pytest.raises(ValueError, match="would repeat rows"):
+        export_clean_files(target, drive, tenants, RUN)
+    shutil.copytree(folder_of(target), folder_of(copy), copy_function=shutil.copyfile)
+
+    for lake in (store, target, copy):
+        plain = spark.read.parquet(lake.tree.uri("clean_data/t/"))
+        assert bag(plain.select("IDCOMMESSA")) == bag("abc")
+        assert bag(read_clean_orders(lake).select("idcommessa")) == bag("abc")
+    assert parquet_rows(drive, "", "IDCOMMESSA") == bag("abc")
+
+
 def test_a_large_parquet_file_is_shared_out_by_row_group(store, monkeypatch):
     monkeypatch.setattr(parquet_files, "SHARE_BYTES", 500)
     put(store, {"a.parquet": parquet_bytes(pa.table({"N": range(100)}), row_group_size=7)})
