@@ -8,6 +8,7 @@ from ledgerlake.functions import keys
 from ledgerlake.operators.cleaning import ORDER_TABLE, RAW_COLUMNS
 from ledgerlake.operators.routing import landed_files
 from ledgerlake.plans import landed, raw_zone
+from ledgerlake.plans.conversion import convert_uploads
 from ledgerlake.queries.sql_parts import ARCHIVED, LANDED
 from ledgerlake.queries.tables import AUDIT_TIME, RUN_TIME, TableFolder, raw_store
 from ledgerlake.reports import contents
@@ -118,3 +119,16 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_landed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The format, compression, encoding, separator and header of every landed file."""
     return classify_formats(unpack_bodies(_landed_bodies(spark, data_dir)))
+
+
+def convert_mixed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that other tools uploaded, read back after their conversion to raw CSV."""
+    raw = WorkingCopy(spark, "raw")
+    convert_uploads(TableFolder(spark, data_dir).store("mixed_uploads"), raw)
+    columns = ["upload_key", "upload_record_no", *RAW_COLUMNS]
+    return landed.read_landed_table(raw, ORDER_TABLE, columns).selectExpr(
+        "upload_key AS object_key",
+        "bigint(upload_record_no) AS record_no",
+        "client_id",
+        *RAW_COLUMNS,
+    )

@@ -5,6 +5,7 @@ All of it, including the damaged files and the mail addresses, is made up for th
 
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -60,6 +61,13 @@ BODIES = [
     f"{LEDGER_HEADER}-0.5;9223372036854775807;-1;\n1;9223372036854775808;;\n"
     "1;6\n1,5;7;;\n".encode(),
 ]
+UPLOADS = [
+    *BODIES[:6],
+    'Note\tIDCOMMESSA\n"a\tb"\t città\n'.encode("utf-16le"),
+    b'[{"idcommessa": 7.0}, {}, {"NOTE": "\\"\\r"}]',
+    b'{"note": "whole"}\n{"note": "cut',
+    parquet_bytes(clean_table(("1", 1.5, "t"))),
+]
 
 
 def _clean_bodies(tenant: str) -> list[bytes]:
@@ -174,6 +182,16 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
         "ingest_requests": requests + requests[:40],
         "raw_objects": [(key, *draw(TIMES, BODIES)) for key in raw_keys],
         "clean_objects": clean_objects,
+        "drive_objects": [
+            (f"drive {number}/{folder}/{name}", RUN, rng.choice(_clean_bodies("acme")))
+            for number, folder, name in some(30, range(4), [".out", ".out/a", ".out2"], clean_names)
+        ],
+        "mixed_uploads": [
+            (f"{tenant}/{folder}/{number}", RUN, rng.choice([bytes, gzip.compress])(body))
+            for tenant, folder, (number, body) in some(
+                40, TENANTS, ["raw_data/a", "raw_data/b", "other"], enumerate(UPLOADS)
+            )
+        ],
     }
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
 import io
+import json
 import math
 import re
+import zipfile
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -168,11 +172,64 @@ def read_catalog_table(data_dir: Path):
         yield file.client, file.name, number, malformed, *values
 
 
-def read_archived_orders(data_dir: Path):
+def _snapshots(data_dir: Path):
     archived = _raw_files(data_dir, r"[^/]*/historical_raw_data/[^/]*/[^/]+")
-    for file, number, malformed, values in _order_records(archived):
-        if not malformed:
-            yield file.client, file.key.split("/")[2], file.name, number, *values[:3]
+    orders = [file for file in archived if file.table == ORDERS]
+    held = defaultdict(dict)
+    hours = _grouped(orders, lambda file: (file.client, file.key.split("/")[2]))
+    for client, hour in sorted(hours):
+        held[client] |= {file.name: file for file in hours[client, hour]}
+        yield client, hour, list(held[client].values())
+
+
+def read_archived_orders(data_dir: Path):
+    for client, hour, files in _snapshots(data_dir):
+        for file, number, malformed, values in _order_records(files):
+            if not malformed:
+                yield client, hour, file.name, number, *values[:3]
+
+
+def backfill_from_raw_history(data_dir: Path):
+    for client, hour, files in _snapshots(data_dir):
+        for *order, _ in _cleaned(files, client):
+            yield hour, *order, hour[:10].replace("_", "-")
+
+
+def _upload_records(body: bytes) -> list[list[tuple]]:
+    """An upload's records as pairs of name and value. Order files are known by their header."""
+    if body[:2] == b"PK":
+        archive = zipfile.ZipFile(io.BytesIO(body))
+        body = archive.read(archive.namelist()[0])
+    body = {b"\x1f\x8b": gzip.decompress, b"BZ": bz2.decompress}.get(body[:2], bytes)(body)
+    if body[:4] == b"PAR1":
+        return [list(row.items()) for row in pq.read_table(pa.BufferReader(body)).to_pylist()]
+    if body[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        text = body.decode("utf-16")
+    elif 0 in body[:2]:
+        text = body.decode("utf-16le" if body[0] else "utf-16be")
+    else:
+        text = body.decode("latin-1" if "\ufffd" in body.decode(errors="replace") else "utf-8-sig")
+    if text.lstrip()[:1] in ("[", "{"):
+        lines = ",".join(line for line in text.split("\n") if line.strip())
+        array = text if text.lstrip()[0] == "[" else f"[{lines}]"
+        return json.loads(array, parse_float=str, parse_int=str, object_pairs_hook=list)
+    separator = max(";,|\t", key=text.lstrip().partition("\n")[0].count)
+    header, *rows = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator))
+    return [list(zip(header, row)) if len(row) == len(header) else [] for row in rows]
+
+
+def convert_mixed_uploads(data_dir: Path):
+    for row in table_rows(data_dir, "mixed_uploads"):
+        key = row["object_key"]
+        try:
+            is_landed = re.fullmatch(r"[^/]*/raw_data/.*[^/]", key)
+            records = _upload_records(row["body"]) if is_landed else []
+        except (ValueError, EOFError, OSError, zipfile.BadZipFile):
+            continue
+        for number, pairs in enumerate(records, 1):
+            fields = {name.lower(): str(value) for name, value in pairs[::-1] if value is not None}
+            if any(values := [fields.get(column) or None for column in ORDER_COLUMNS]):
+                yield key, number, key.split("/")[0], *values
 
 
 def load_landed_transactions(data_dir: Path):
@@ -242,6 +299,16 @@ def landing_to_export_workflow(data_dir: Path):
         yield from _cleaned(files, tenant["client_id"])
 
 
+def parallel_tenant_workflows(data_dir: Path):
+    registered = {tenant["client_id"] for tenant in table_rows(data_dir, "tenants")}
+    exported = Counter(order[3] for order in landing_to_export_workflow(data_dir))
+    return {
+        (client, table, rows, exported[client] if table == ORDERS else None)
+        for (client, table), _, _, _, rows, _ in _catalog(data_dir)
+        if client in registered
+    }
+
+
 def _uploads(data_dir: Path):
     """Per tenant: its landed files, its complete batches and the rows that a run exports."""
     files, complete = [], {}

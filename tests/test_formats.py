@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import io
 import lzma
+import zipfile
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
 
+from ledgerlake.plans.conversion import convert_uploads
+from ledgerlake.plans.landed import read_landed_table
 from ledgerlake.queries.raw_zone import classify_landed_formats
 from ledgerlake.reports.formats import classify_formats
+from ledgerlake.sources import foreign_records
 from ledgerlake.sources.csv_blocks import BLOCK_SETTING
 from ledgerlake.sources.unpacking import unpack_bodies, unpack_files
 from tests import by_hand
-from tests.support import clean_table, parquet_bytes, put
+from tests.support import bag, clean_table, on_disk, parquet_bytes, put
 
 TABLE = "id;città;amount\n" + "".join(f"{number};Roma;{number},50\n" for number in range(40))
+NOTE = '"' + 'a line; with "" and, more\n\n' * 9 + '"'
 COLUMNS = ("format", "compression", "encoding", "separator", "has_header", "record_count")
 
 
@@ -24,6 +31,13 @@ def _csv(compression="none", encoding="utf-8", separator=";", has_header=True):
     return "csv", compression, encoding, separator, has_header, 40
 
 
+def _zipped(*bodies: bytes) -> bytes:
+    with zipfile.ZipFile(sink := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
+        for number, body in enumerate(bodies):
+            archive.writestr(str(number), body)
+    return sink.getvalue()
+
+
 def _other(kind, compression="none", encoding=None):
     return kind, compression, encoding, None, None, None
 
@@ -42,6 +56,17 @@ FILES = {
     "bz2": (bz2.compress(TABLE.encode()), _csv("bz2")),
     "xz": (lzma.compress(TABLE.encode()), _csv("xz")),
     "zstd": (pa.compress(TABLE.encode(), "zstd", asbytes=True), _csv("zstd")),
+    "zip": (_zipped(TABLE.encode()), _csv("zip")),
+    "two in a zip": (_zipped(b"a", b"b"), _other("zip")),
+    "cut-off zip": (_zipped(TABLE.encode())[:-30], _other("damaged", "zip")),
+    "wide, no BOM": (TABLE.encode("utf-16be"), _csv(encoding="utf-16be")),
+    "notes": (("id;note;n\n" + f"1;{NOTE};5\" pipe\n" * 40).encode(), _csv()),
+    "packed notes": (gzip.compress(("a;b\n" + f"{NOTE};{NOTE}\n" * 40).encode()), _csv("gzip")),
+    "long lines": (bz2.compress(("a;b\n" + f"1;{'è' * 200}\n" * 40).encode()), _csv("bz2")),
+    "one column": (b"\n" * 120 + b"amount\n" + b"12,50\n" * 40, _csv()),
+    "years": (b"account;2022;2023\n" + b"Cash;1200;3,50\n" * 40, _csv()),
+    "years as data": (b"Cash;2022\n" * 40, _csv(has_header=False)),
+    "codes as data": (b"CM-7;Roma\n" * 40, _csv(has_header=False)),
     "cut off": (gzip.compress(TABLE.encode())[:-20], _other("damaged", "gzip")),
     "parquet": (parquet_bytes(clean_table(("a", 1, "t"))), _other("parquet")),
     "json": (b'[\n {"a": 1, "b": 2},\n {"a": 3, "b": 4}\n]', _other("json", encoding="utf-8")),
@@ -69,7 +94,44 @@ def test_files_are_recognised_from_all_their_content(store, frame, configure, so
 
     found = {row.object_key: tuple(row[column] for column in COLUMNS) for row in rows}
     assert found == {name: expected for name, (_, expected) in FILES.items()}
-    assert {row.object_key for row in rows if row.fits_raw_dialect is not False} == {"plain"}
+    fitting = {row.object_key for row in rows if row.fits_raw_dialect is not False}
+    assert fitting == {"plain", "notes", "one column", "years"}
+
+
+def test_uploads_are_converted_once_and_bad_ones_reported(store, new_store, configure, monkeypatch):
+    configure(BLOCK_SETTING, 20)
+    monkeypatch.setattr(foreign_records, "_READ_CHARS", 7)
+    monkeypatch.setattr(foreign_records, "_BATCH_RECORDS", 2)
+    bodies = {
+        "csv": _zipped('B,A,a\n"x,\ny", città ,no\nragged\n,,no\n4,,\n'.encode("latin-1")),
+        "array": '\n[{"A": 1.50, "a": 2}, 17, {"b": "]\\n"}, {"a": 1e3} ]\n'.encode("utf-16"),
+        "lines": gzip.compress(b'{"a": "007"}\r\n\n') + gzip.compress(b'{"b": true, "a": ""}'),
+        "parquet": parquet_bytes(pa.table({"A": [None, Decimal("0.00000010")]})),
+        "cut off": b'[{"a": 1}, {"a": 2}, {"a": 3}, {"a"',
+        "no header": b"1;2\n",
+    }
+    uploads = new_store("uploads")
+    put(uploads, {f"t/raw_data/{name}": body for name, body in bodies.items()})
+
+    for _ in range(2):
+        report = convert_uploads(uploads, store, table="pairs", columns=["a", "b"])
+
+    rows = read_landed_table(store, "pairs", ["upload_key", "upload_record_no", "a", "b"])
+    assert bag(rows.selectExpr("substr(upload_key, 12)", "upload_record_no", "a", "b")) == bag(
+        [
+            ("csv", "1", " città ", "x,\ny"),
+            ("csv", "4", None, "4"),
+            ("array", "1", "1.50", None),
+            ("array", "3", None, "]\n"),
+            ("array", "4", "1e3", None),
+            ("lines", "1", "007", None),
+            ("lines", "2", None, "true"),
+            ("parquet", "2", "0.00000010", None),
+        ]
+    )
+    totals = ("count(*)", "sum(converted_records)", "sum(skipped_records)", "count(error)")
+    assert tuple(report.selectExpr(*totals).first()) == (6, 8, 1, 1)
+    assert sorted(on_disk(uploads).values()) == sorted(bodies.values())
 
 
 def test_well_formed_landed_files_fit_the_dialect(spark, sample_dir):
