@@ -21,15 +21,24 @@ _STORES = {
     "drive": "root of the external drive",
     "outbox": "root of the outbox folders",
     "store": "root of any store",
+    "uploads": "root of the store that other tools upload to",
+    "target": "root of the store that takes the merged files",
     "output": "folder to write the extracts to",
 }
 _OPTIONS = {
     **{name: {"metavar": "URI", "help": text} for name, text in _STORES.items()},
     "registry": {"help": "Parquet table of client_id, source_system and export_root"},
     "tenants": {"nargs": "+", "metavar": "ID", "help": "only these tenants"},
+    "tenant": {"metavar": "ID", "help": "whose data it is"},
+    "source_system": {"help": "name of the tenant's source system"},
     "run_time": {"type": datetime.fromisoformat, "help": "UTC unless it has a zone; default now"},
     "as_of": {"type": datetime.fromisoformat, "help": "the time to go back to"},
-    "extracts": {"nargs": "+", "metavar": "NAME[:SPLIT_COLUMN][=SQL]", "help": "what to extract"},
+    "extracts": {
+        "nargs": "+",
+        "metavar": "NAME[:SPLIT_COLUMN][=SOURCE]",
+        "help": "what to extract: a table, a SELECT, or 'TABLE LEFT JOIN TABLE USING KEY,...'",
+    },
+    "columns": {"nargs": "+", "metavar": "RAW=SOURCE", "help": "raw columns of other names"},
     "database": {"help": "database in Spark's catalog"},
     "table": {"help": "name of the table"},
     "key": {"nargs": "+", "metavar": "COLUMN", "help": "the columns that identify a row"},
@@ -38,6 +47,8 @@ _OPTIONS = {
     "skip_rows": {"type": int, "help": "leading junk rows per tenant"},
     "append": {"action": "store_true", "help": "keep the rows of other days"},
     "resume": {"action": "store_true", "help": "send only what hasn't been delivered yet"},
+    "own_only": {"action": "store_true", "help": "withhold others' files in a shared folder"},
+    "side_by_side": {"action": "store_true", "help": "give each tenant a run of its own"},
     "days": {"type": int, "help": "how long history is kept"},
     "requests": {"metavar": "URI", "help": "folder of the upload request log, as Parquet"},
     "checkpoint": {"metavar": "URI", "help": "where the stream keeps its progress"},
@@ -78,7 +89,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("ledgerlake").setLevel(logging.INFO)
 
     spark = spark or build_session()
-    stores = {name: Store(spark, options[name]) for name in _STORES if name in options}
+    stores = {name: Store(spark, options[name]) for name in _STORES if options.get(name)}
     result = command(spark, **{**options, **stores})
     if report:
         result.write.parquet(report)

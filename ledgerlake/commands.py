@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -15,17 +16,19 @@ from ledgerlake.operators.requests import REQUEST_SCHEMA
 from ledgerlake.operators.tenants import Tenants, only_tenants
 from ledgerlake.plans import compaction, history, landed, raw_zone, retention
 from ledgerlake.plans import extract as extraction
-from ledgerlake.plans.clean import run_clean_job
+from ledgerlake.plans.clean import clean_staged_orders, run_clean_job
+from ledgerlake.plans.conversion import convert_uploads
 from ledgerlake.plans.export import export_clean_files, resume_export, verify_exports
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.plans.upload import land_files
-from ledgerlake.plans.workflow import Lake, run_workflow, upload_and_run
+from ledgerlake.plans.workflow import Lake, run_side_by_side, run_workflow, upload_and_run
 from ledgerlake.queries.registry import all_queries
 from ledgerlake.reports.contents import validate_clean_files
 from ledgerlake.reports.formats import classify_formats
 from ledgerlake.reports.inventory import lake_manifest, landing_file_counts
 from ledgerlake.scratch import literal_frame
 from ledgerlake.sources.arrivals import ArrivalLog
+from ledgerlake.sources.catalog import tenant_database
 from ledgerlake.sources.jdbc import Database
 from ledgerlake.sources.parquet_files import decode_files
 from ledgerlake.sources.store import Store
@@ -39,13 +42,19 @@ def _registered(spark: SparkSession, registry: str, tenants: Tenants = None) ->
     return only_tenants(spark.read.parquet(registry), tenants)
 
 
-def _extracts(specs: Sequence[str]) -> Sequence[extraction.Extract]:
+def _extracts(
+    specs: Sequence[str], default: Sequence[extraction.Extract] = extraction.ERP_EXTRACTS
+) -> Sequence[extraction.Extract]:
     def parse(spec: str) -> extraction.Extract:
         label, _, sql = spec.partition("=")
         name, _, split_by = label.partition(":")
+        if join := re.fullmatch(r"(\S+) LEFT JOIN (\S+) USING (\S+)", sql, re.IGNORECASE):
+            *tables, on = join.groups()
+            sides = (extraction.Extract.of(name, table, split_by or None) for table in tables)
+            return extraction.Extract.left_join(name, *sides, on.split(","), suffix="")
         return extraction.Extract.of(name, sql, split_by or None)
 
-    return list(map(parse, specs)) or extraction.ERP_EXTRACTS
+    return list(map(parse, specs)) or default
 
 
 def extract(spark: SparkSession, output: Store, extracts: Sequence[str] = ()) -> DataFrame:
@@ -71,6 +80,19 @@ def extract_and_land(
     return extraction.extract_and_land(source, registered, raw, run_time, _extracts(extracts))
 
 
+def extract_tenant(
+    spark: SparkSession,
+    raw: Store,
+    tenant: str,
+    source_system: str,
+    run_time: datetime,
+    extracts: Sequence[str] = (),
+) -> DataFrame:
+    """Extract one tenant's own database straight into the landing zone."""
+    source, wanted = Database.from_settings(spark), _extracts(extracts, extraction.TENANT_EXTRACTS)
+    return extraction.extract_tenant(source, tenant, source_system, raw, run_time, wanted)
+
+
 def extract_changes(
     spark: SparkSession, raw: Store, table: str, key: Sequence[str], split_by: str | None = None
 ) -> DataFrame:
@@ -95,6 +117,11 @@ def classify(spark: SparkSession, raw: Store, tenants: Tenants = None) -> DataFr
     return classify_formats(unpack_files(raw, raw_zone.list_landed(raw, tenants)))
 
 
+def convert(spark: SparkSession, uploads: Store, raw: Store, tenants: Tenants = None) -> DataFrame:
+    """Land the orders in other tools' uploads as raw CSV."""
+    return convert_uploads(uploads, raw, tenants)
+
+
 def check_landed(spark: SparkSession, raw: Store, tenants: Tenants = None) -> DataFrame:
     """Check the landed files against the CSV dialect and set the bad ones aside."""
     return landed.validate_landed_files(raw, tenants)
@@ -121,7 +148,15 @@ def restore(spark: SparkSession, raw: Store, as_of: datetime, tenants: Tenants =
 
 def crawl(spark: SparkSession, raw: Store, tenants: Tenants = None) -> DataFrame:
     """Stage the landed files and register their tables."""
-    return raw_zone.crawl_raw_catalog(raw, tenants).columns()
+    return raw_zone.crawl_raw_catalog(raw, tenants).columns(tenants)
+
+
+def publish(spark: SparkSession, raw: Store, tenant: str, database: str | None = None) -> DataFrame:
+    """Crawl one tenant's tables into a database of Spark's catalog."""
+    database = database or tenant_database(tenant)
+    names = raw_zone.crawl_raw_catalog(raw, [tenant]).publish(tenant, database)
+    tables = [(database, name) for name in names]
+    return literal_frame(spark, tables, "database string, name string")
 
 
 def load_ledger(
@@ -133,24 +168,33 @@ def load_ledger(
 
 def clean(
     spark: SparkSession,
-    database: str,
     clean: Store,
     run_time: datetime,
+    raw: Store | None = None,
+    database: str | None = None,
     tenants: Tenants = None,
     table: str = ORDER_TABLE,
+    columns: Sequence[str] = (),
     amount_type: AmountType = "float",
     skip_rows: int = 1,
     append: bool = False,
 ) -> DataFrame:
-    """Clean a raw order table of Spark's catalog."""
+    """Clean the order tables that a crawl has registered, or a table of Spark's catalog."""
     options = {"amount_type": amount_type, "skip_rows": skip_rows, "append": append}
-    return run_clean_job(database, clean, run_time, tenants, table, **options)
+    if (raw is None) == (database is None):
+        raise SystemExit("give either --raw or --database")
+    if raw:
+        return clean_staged_orders(raw, clean, run_time, tenants, **options)
+    mapping = dict(pair.split("=", 1) for pair in columns)
+    return run_clean_job(database, clean, run_time, tenants, table, mapping, **options)
 
 
-def check_clean(spark: SparkSession, clean: Store, tenants: Tenants = None) -> DataFrame:
+def check_clean(
+    spark: SparkSession, clean: Store, tenants: Tenants = None, amount_type: AmountType = "float"
+) -> DataFrame:
     """Check the clean files before they are exported."""
     files = compaction.list_clean_parquet(clean, tenants)
-    return validate_clean_files(decode_files(clean, files, clean_schema()))
+    return validate_clean_files(decode_files(clean, files, clean_schema(amount_type)))
 
 
 def export(
@@ -161,17 +205,25 @@ def export(
     run_time: datetime,
     tenants: Tenants = None,
     resume: bool = False,
+    own_only: bool = False,
 ) -> DataFrame:
     """Deliver the clean files and archive the delivered ones."""
     arguments = clean, drive, _registered(spark, registry, tenants), run_time
-    return resume_export(*arguments) if resume else export_clean_files(*arguments).files
+    if resume:
+        return resume_export(*arguments, own_only=own_only)
+    return export_clean_files(*arguments, own_only=own_only).files
 
 
 def check_export(
-    spark: SparkSession, clean: Store, drive: Store, registry: str, tenants: Tenants = None
+    spark: SparkSession,
+    clean: Store,
+    drive: Store,
+    registry: str,
+    tenants: Tenants = None,
+    own_only: bool = False,
 ) -> DataFrame:
     """Compare the tenants' folders on the drive with their clean folders."""
-    return verify_exports(clean, drive, _registered(spark, registry, tenants))
+    return verify_exports(clean, drive, _registered(spark, registry, tenants), own_only)
 
 
 def workflow(
@@ -184,11 +236,16 @@ def workflow(
     tenants: Tenants = None,
     amount_type: AmountType = "float",
     skip_rows: int = 1,
+    side_by_side: bool = False,
 ) -> DataFrame:
     """Archive, stage, catalogue, clean and export."""
-    registered = _registered(spark, registry, tenants)
+    arguments = Lake(raw, clean, drive), _registered(spark, registry, tenants), run_time
     options = {"amount_type": amount_type, "skip_rows": skip_rows}
-    return run_workflow(Lake(raw, clean, drive), registered, run_time, **options).audit
+    if side_by_side:
+        return run_side_by_side(*arguments, **options)
+    result = run_workflow(*arguments, **options)
+    owed = result.undelivered.groupBy("client_id").count().toDF("client_id", "undelivered")
+    return result.audit.join(owed, "client_id", "full").fillna(0)
 
 
 def upload_and_export(
@@ -217,7 +274,7 @@ def watch(
     lake, served = Lake(raw, clean, drive), TriggerLog(clean)
     process_completed_batches(
         ArrivalLog(raw).stream(),
-        lambda due: run_workflow(lake, due, now()),
+        lambda due: run_workflow(lake, due, now()).undelivered,
         served,
         drive,
         checkpoint,
@@ -243,9 +300,16 @@ def monitor(
     return batches.read(as_of=now())
 
 
-def backfill(spark: SparkSession, raw: Store, clean: Store, tenants: Tenants = None) -> DataFrame:
+def backfill(
+    spark: SparkSession,
+    raw: Store,
+    clean: Store,
+    tenants: Tenants = None,
+    amount_type: AmountType = "decimal",
+) -> DataFrame:
     """Clean every snapshot of raw history into clean history."""
-    return history.backfill_clean_history(history.read_archived_orders(raw, tenants), clean)
+    snapshots = history.read_archived_orders(raw, tenants)
+    return history.backfill_clean_history(snapshots, clean, amount_type)
 
 
 def merge_orders(
@@ -260,12 +324,13 @@ def merge_orders(
 def compact(
     spark: SparkSession,
     clean: Store,
+    target: Store,
     run_time: datetime,
     tenants: Tenants = None,
     amount_type: AmountType = "float",
 ) -> DataFrame:
-    """Merge the small files of the clean zone, and report those that can't be merged."""
-    return compaction.compact_clean_files(clean, run_time, tenants, amount_type)
+    """Copy the clean zone as a few large files, and report those that can't be merged."""
+    return compaction.compact_clean_files(clean, run_time, tenants, amount_type, target)
 
 
 def expire(
@@ -302,15 +367,18 @@ ALL = (
     extract,
     check_extract,
     extract_and_land,
+    extract_tenant,
     extract_changes,
     upload,
     waiting,
     classify,
+    convert,
     check_landed,
     organize,
     archive_changed,
     restore,
     crawl,
+    publish,
     load_ledger,
     clean,
     check_clean,

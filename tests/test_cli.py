@@ -43,6 +43,8 @@ def test_a_lake_is_run_step_by_step(run, new_store, tmp_path):
     assert run("archive-changed +raw")[0]["state"] == "unchanged"
     assert run("restore +raw --as-of 2024-02-01")[0]["snapshot_hour"] == HOUR
     assert len(run("crawl +raw")) == 3
+    assert run("clean +raw +clean --amount-type decimal")[0]["rows_valid"] == 1
+    assert run("check-clean +clean --amount-type decimal")[0]["verdict"] == "ok"
     assert run("load-ledger +raw +clean") == []
     assert run("watch +raw +clean +drive +registry +checkpoint")[0]["exported_rows"] == 1
     assert run("upload-and-export +outbox +raw +clean +drive +registry") == []
@@ -50,7 +52,7 @@ def test_a_lake_is_run_step_by_step(run, new_store, tmp_path):
     assert run("export +clean +drive +registry --resume")[0]["delivered"]
     assert run("check-export +clean +drive +registry")[0]["finding"] == "current"
     assert run("merge-orders +raw +clean")[0]["first_seen_hour"] == HOUR
-    assert run("compact +clean") == run("removal-list", f"--store={tmp_path}/clean") == []
+    assert run("compact +clean +target") == run("removal-list", f"--store={tmp_path}/clean") == []
     assert [old["snapshot_hour"] for old in run("expire +raw +clean") if old["expired"]] == [HOUR]
     assert any(
         HOUR in file["object_key"] for file in run("removal-list", f"--store={tmp_path}/raw")
@@ -67,9 +69,13 @@ def test_orders_go_from_a_database_to_the_drive(run, new_store, frame, configure
         [("T", 1, "junk", "1", RUN), ("T", 2, "a", "2,5", RUN)],
         "client_id string, id int, idcommessa string, valore_ordine_raw string, "
         "updated_at timestamp_ntz",
-    ).coalesce(1).write.jdbc(url, "job_orders")
+    ).coalesce(1).write.option("createTableColumnTypes", "client_id varchar(9)").jdbc(
+        url, "job_orders"
+    )
 
     assert run("extract +output --extracts job_orders:id")[0]["row_count"] == 2
+    joined = run("extract +output --extracts", "pairs=job_orders LEFT JOIN job_orders USING id")
+    assert (joined[0]["row_count"], joined[0]["column_count"]) == (2, 10)
     assert run("check-extract +output --extracts job_orders")[0]["same_rows"]
     assert len(run("extract-changes +raw --table job_orders --key id")) == 2
     run("extract-and-land +raw +registry --extracts", f"{ORDERS}=SELECT * FROM job_orders")
@@ -85,6 +91,17 @@ def test_a_catalog_table_is_cleaned_for_the_named_tenants(run, spark, new_store,
     assert all(key.startswith("clean_data/acme/") for key in on_disk(new_store("clean")))
 
 
+def test_a_converted_upload_is_published_and_cleaned_by_name(run, new_store):
+    lines = '{"idcommessa": "junk"}\n{"idcommessa": "007", "valore_ordine_raw": 1.50}\n'
+    put(new_store("uploads"), {"T/raw_data/shop/orders": lines})
+    assert run("convert +uploads +raw")[0]["converted_records"] == 2
+    for _ in range(2):
+        (table,) = run("publish +raw --tenant T")
+    run(f"clean --database {table['database']} +clean --tenants T")
+    cleaned = parquet_rows(new_store("clean"), "", "IDCOMMESSA", "VALORE_ORDINE")
+    assert cleaned == bag([("007", 1.5)])
+
+
 def test_a_request_log_is_monitored(run, frame, new_store, tmp_path):
     request = (1, RUN, "T", "erp", "a.csv", "False", 204, RUN, 5)
     frame([request], REQUEST_SCHEMA).write.parquet(str(tmp_path / "requests"))
