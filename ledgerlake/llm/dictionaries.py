@@ -184,7 +184,7 @@ class WindowCompressor:
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
     def gains(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes that the toxic dictionary saves on each window, and the offsets of the texts."""
+        """The bytes that the toxic dictionary saves on each window, and the texts' offsets."""
         words = plain_words(texts)
         counts = -(-words.counts // self._window_words)
         within = ranges(np.zeros_like(counts), counts) * self._window_words

@@ -13,7 +13,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import column, identity, keep_once, unused_name
+from ledgerlake.functions.text import column
+from ledgerlake.llm.columns import identity, keep_once, unused_name
 from ledgerlake.llm.stored import read_records, records
 from ledgerlake.operators.joins import salted_join
 from ledgerlake.scratch import materialize, qualify

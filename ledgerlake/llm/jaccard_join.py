@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import column, identity, keep_once
+from ledgerlake.functions.text import column
+from ledgerlake.llm.columns import identity, keep_once
 from ledgerlake.llm.components import component_labels, relabel
 from ledgerlake.llm.count_tree import merge_similar
 from ledgerlake.llm.jaccard_cells import cell_members, count_blocks, first_tiles, remaining_tiles
@@ -33,8 +34,8 @@ BLOCK_SHINGLES = 500_000
 def _screen(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row its ``identity``, ``size`` and ``digest``, and whether it is proven to be ``alone``.
 
-    A set is alone if more of its shingles are unique in the corpus than a partner may lack. Counting
-    a fixed part of the hash range, over all documents, is enough to prove that for most of them.
+    A set is alone if more of its shingles are unique in the corpus than a partner may lack. For
+    most sets it is enough to count a fixed part of the hash range, over all documents, to prove it.
     """
     share = min(1.5 * (100 - percent) / 100, 1.0)
     rows = materialize(
@@ -137,8 +138,8 @@ def jaccard_components(
     """For every row, only its id, ``n_shingles`` and ``component_id``.
 
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of
-    ``percent`` or more, and ``component_id`` is the least id that links reach. Null, empty and blank
-    texts link with nothing. Repeated rows each get a row. A null id takes part, but names a
+    ``percent`` or more, and ``component_id`` is the least id that links reach. Null, empty and
+    blank texts link with nothing. Repeated rows each get a row. A null id takes part, but names a
     component only if all of its ids are null. ``block_shingles`` sizes tasks, not results.
     """
     return _first_of_group(docs, id_column, text_column, width, percent, block_shingles).select(
@@ -156,7 +157,7 @@ def drop_near_duplicates(
     percent: int = MIN_PERCENT,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Of each of the ``jaccard_components``, the one row with the least id, with all its columns."""
+    """Of each of the ``jaccard_components``, one whole row: that with the least id."""
     rows = _first_of_group(docs, id_column, text_column, width, percent, block_shingles)
     kept = rows.where("identity = first").select("identity")
     return keep_once(docs, identity(id_column, text_column), kept)

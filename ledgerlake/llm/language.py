@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import annotate, column, whole_text
+from ledgerlake.functions.text import column
+from ledgerlake.llm.columns import annotate, whole_text
 from ledgerlake.llm.words import chunks, offsets_of, run_starts, run_sums
 
 UNDETERMINED = "und"
@@ -82,8 +83,9 @@ class _Letters(NamedTuple):
         rotated = _letter_vectors(self.alphabet, dimensions, length)
         for first in range(0, len(example), _GRAMS_AT_ONCE):
             spots = example[first : first + _GRAMS_AT_ONCE]
+            letters = [vectors[self.places[spots + i]] for i, vectors in enumerate(rotated)]
             # On bits, multiplying signs is exclusive or.
-            bound = np.bitwise_xor.reduce([v[self.places[spots + i]] for i, v in enumerate(rotated)])
+            bound = np.bitwise_xor.reduce(letters)
             signs = (1 - 2 * np.unpackbits(bound, axis=1).view(np.int8)).astype(np.float32)
             block = slice(*np.searchsorted(pairs, [first << 32, (first + len(spots)) << 32]))
             users, rows = np.unique(pairs[block] & 0xFFFFFFFF, return_inverse=True)

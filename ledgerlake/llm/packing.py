@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import column, other_columns, unused_name
+from ledgerlake.functions.text import column
+from ledgerlake.llm.columns import other_columns, unused_name
 from ledgerlake.llm.packing_plan import Pattern, plan_windows
 from ledgerlake.llm.tokenization import ID_BYTES
 from ledgerlake.operators.sequences import running
@@ -24,8 +25,8 @@ WINDOW = 4_096
 def cut_pieces(tokenized: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per piece, with its ``start``, ``length`` and ``ids``, and its ``doc_tokens``.
 
-    A document is cut only if it is longer than a window: into full windows and a remainder. Its other
-    columns are repeated for each piece. A row without ids has no piece.
+    A document is cut only if it is longer than a window: into full windows and a remainder. Its
+    other columns are repeated for each piece. A row without ids has no piece.
     """
     own = other_columns(tokenized, "ids", "start", "length", "doc_tokens")
     tokens = F.expr(f"octet_length(ids) DIV {ID_BYTES}")

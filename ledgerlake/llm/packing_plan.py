@@ -22,7 +22,7 @@ class Pattern(NamedTuple):
 
 
 def combinations(total: int, depth: int, lengths: list[int]) -> Iterator[tuple[int, ...]]:
-    """All ways to reach ``total`` with at most ``depth`` of the ascending lengths, padded with 0."""
+    """All ways to reach ``total`` with up to ``depth`` of the ascending lengths, padded with 0."""
     present = set(lengths)
 
     def extend(left: int, parts: int, first: int) -> Iterator[tuple[int, ...]]:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ledgerlake.llm.columns import annotate, column, whole_text
+from ledgerlake.functions.text import column
+from ledgerlake.llm.columns import annotate, whole_text
 from ledgerlake.llm.words import Words, append_to_each, binaries, bytes_of, lists, offsets_of
 from ledgerlake.llm.workers import PerWorker, WordCache
 
@@ -101,7 +102,7 @@ class PieceCodec:
         if check:
             expected = self.library.encode(texts, num_threads=1)
             if not lists(ids, offsets).equals(pa.array(expected, pa.list_(pa.int32()))):
-                raise ValueError("the sentencepiece library encodes otherwise: not a plain BPE model")
+                raise ValueError("the library encodes otherwise: this is no plain BPE model")
         if add_end:
             ids, offsets = append_to_each(ids, offsets, self.library.eos_id())
         return lists(ids, offsets)
@@ -142,7 +143,7 @@ def encode_pieces(
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_column: str = "ids") -> DataFrame:
-    """Add the ``decoded`` text. Null ids are skipped, and a null or empty list is the empty text."""
+    """Add the ``decoded`` text. Null ids are skipped, and a null list is an empty text."""
     codec = _codec(rows, model_path)
     ids = F.coalesce(F.array_compact(column(ids_column)), F.array()).cast("array<int>")
     return annotate(rows, ids, lambda batch: [codec.get().decode(batch)], "decoded string")

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import column, other_columns, unused_name
+from ledgerlake.functions.text import column
+from ledgerlake.llm.columns import other_columns, unused_name
 from ledgerlake.llm.robust_covariance import chi_square_quantile, fit_covariances, squared_distance
 from ledgerlake.llm.text_statistics import text_statistics
 from ledgerlake.operators.joins import Lookup

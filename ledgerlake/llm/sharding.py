@@ -13,7 +13,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import column, other_columns, unused_name
+from ledgerlake.functions.text import column
+from ledgerlake.llm.columns import other_columns, unused_name
 from ledgerlake.llm.stored import read_records, records
 
 DEFAULT_SLOTS = 4_096

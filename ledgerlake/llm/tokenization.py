@@ -60,7 +60,7 @@ class TextTokenizer:
 def tokenize(
     docs: DataFrame, tokenizer_path: str, end_id: int, text_column: str = "text"
 ) -> DataFrame:
-    """Replace the text by its ``ids`` and then ``end_id``, as little-endian unsigned 32-bit numbers.
+    """Replace the text by its ``ids`` and ``end_id``, as little-endian unsigned 32-bit numbers.
 
     The tokenizer adds no special tokens of its own. A null or empty text has only ``end_id``.
     """

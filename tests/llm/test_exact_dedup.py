@@ -20,7 +20,9 @@ def test_later_batches_meet_the_stored_index_and_a_repeat_changes_nothing(spark,
     first = [(1, "Old"), (2, "oLD"), (3, None), (4, "É")]
     second = [(9, "old"), (8, ""), (7, "é"), (7, "é")]
     for _ in range(2):
-        assert add(first) == bag([(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True), (4, 4, 1, True)])
+        assert add(first) == bag(
+            [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True), (4, 4, 1, True)]
+        )
         assert add(second) == bag(
             [(9, 2, 1, False), (8, 3, 1, False), (7, 7, 2, True), (7, 7, 2, False)]
         )

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.quality import fit_quality, judge_quality
 from ledgerlake.llm.queries import quality_verdicts, read_table
@@ -92,5 +93,5 @@ def test_what_is_normal_depends_on_the_source(frame):
 def test_labelled_junk_goes_and_good_documents_stay(spark, sample_dir):
     verdicts = quality_verdicts(spark, str(sample_dir)).where("NOT base_failed")
     labelled = verdicts.join(read_table(spark, str(sample_dir), "labels"), "doc_id")
-    kept = dict(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[0] < 0.1 and kept[1] > 0.99

@@ -24,7 +24,7 @@ def test_every_document_gets_a_gapless_place(spark, corpus_dir, capsys):
     result = shard_assignments(spark, str(corpus_dir))
     docs = pq.read_table(corpus_dir / "documents.parquet").to_pylist()
     bodies = {doc["doc_id"]: (doc["text"] or "").encode() for doc in docs}
-    expected = [(doc_id, len(body) + 8, zlib.crc32(body), "bytes") for doc_id, body in bodies.items()]
+    expected = [(doc, len(body) + 8, zlib.crc32(body), "bytes") for doc, body in bodies.items()]
     assert bag(result.select("doc_id", "size", "text_crc32", "law")) == bag(expected)
 
     shards = defaultdict(list)
