@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus's
 tables. All but the last return those of their rows that stay, with the columns they were given,
 whatever these are called. A stage that is given no rows returns none.
 """
