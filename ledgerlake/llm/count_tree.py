@@ -78,31 +78,43 @@ class CountTree:
         return self._order[boxes]
 
 
-def merge_similar(sets: pa.ListArray, labels: np.ndarray, percent: int) -> np.ndarray:
-    """Give all sets that a chain of similar ones or of equal labels connects their least label.
-
-    What survives the tree is verified on its tokens, unless it is connected already. A crowd of
-    near copies thus costs about one comparison each.
-    """
-    tokens, sizes = sets.flatten(), sets.value_lengths().to_numpy().astype(np.int64)
-    points = count_vectors(tokens.to_numpy(), sizes)
-    tree, labels, offsets = CountTree(points), labels.copy(), offsets_of(sizes)
-    numbered = tokens.dictionary_encode()
-    places, is_own = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), bool)
-    for member in range(len(sizes)):
-        if (labels[member:] == labels[member]).all():
-            break
-        others = tree.search(points[member], percent)
+class SetIndex:
+    """Sets of hashed tokens, indexed by their count vectors."""
+
+    def __init__(self, sets: pa.ListArray, percent: int):
+        tokens, numbered = sets.flatten(), sets.flatten().dictionary_encode()
+        self.sizes, self._percent = sets.value_lengths().to_numpy().astype(np.int64), percent
+        self._points = count_vectors(tokens.to_numpy(), self.sizes)
+        self._tree, self._offsets = CountTree(self._points), offsets_of(self.sizes)
+        self._places = numbered.indices.to_numpy()
+        self._is_own = np.zeros(len(numbered.dictionary), bool)
+
+    def partners(self, member: int, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The later sets of another label that are similar to one, and what each shares with it.
+
+        The tree proposes them, and they are verified on their tokens.
+        """
+        others = self._tree.search(self._points[member], self._percent)
         others = others[(others > member) & (labels[others] != labels[member])]
-        if not len(others):
-            continue
-        own = places[offsets[member] : offsets[member + 1]]
-        is_own[own] = True
-        hits = is_own[places[ranges(offsets[others], sizes[others])]]
-        is_own[own] = False
-        shared = run_sums(hits, offsets_of(sizes[others]))
-        linked = others[is_similar(shared, sizes[member], sizes[others], percent)]
-        if len(linked):
-            joined = labels[np.append(linked, member)]
-            labels[np.isin(labels, joined)] = joined.min()
-    return labels
+        own = self._places[self._offsets[member] : self._offsets[member + 1]]
+        self._is_own[own] = True
+        hits = self._is_own[self._places[ranges(self._offsets[others], self.sizes[others])]]
+        self._is_own[own] = False
+        shared = run_sums(hits, offsets_of(self.sizes[others]))
+        verified = is_similar(shared, self.sizes[member], self.sizes[others], self._percent)
+        return others[verified], shared[verified]
+
+    def merge(self, labels: np.ndarray) -> np.ndarray:
+        """Give all sets that a chain of similar ones or of equal labels connects their least label.
+
+        Sets that are connected already aren't compared, so a crowd of near copies costs about one
+        comparison each.
+        """
+        labels = labels.copy()
+        for member in range(len(labels)):
+            if (labels[member:] == labels[member]).all():
+                break
+            joined = labels[np.append(self.partners(member, labels)[0], member)]
+            if len(joined) > 1:
+                labels[np.isin(labels, joined)] = joined.min()
+        return labels

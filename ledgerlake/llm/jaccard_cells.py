@@ -85,6 +85,21 @@ def count_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     return Lookup.of(cells.where("members > 1").drop("members"), ["cell"]).join(members, "inner")
 
 
+def _paired(members: DataFrame, own: Column, partners: Column, blocks: Column) -> DataFrame:
+    """Put each member into the tiles of its ``own`` block with each of the first ``partners``."""
+    tile = F.least("own", "partner") * blocks + F.greatest("own", "partner")
+    return (
+        members.withColumn("own", own)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select("cell", tile.alias("tile"), "node", "label")
+    )
+
+
+def all_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every two members of a cell meet."""
+    return _paired(members, _block("blocks", 0), F.col("blocks"), F.col("blocks"))
+
+
 def first_tiles(members: DataFrame) -> DataFrame:
     """A small cell is one tile. A member of a large one lies in two tiles drawn at random.
 
@@ -105,12 +120,6 @@ def remaining_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     others, crowd = F.col("other_blocks"), F.col("crowd_blocks")
     in_crowd = F.col("label") == F.col("crowd")
     own = F.when(in_crowd, others + _block("crowd_blocks", 2)).otherwise(_block("other_blocks", 2))
-    partners = F.sequence(F.lit(0), F.when(in_crowd, others).otherwise(others + crowd) - 1)
-    tile = F.least("own", "partner") * (others + crowd) + F.greatest("own", "partner")
-    return (
-        Lookup.of(cells.where(others > 0), ["cell"])
-        .join(members, "inner")
-        .withColumn("own", own)
-        .withColumn("partner", F.explode(partners))
-        .select("cell", tile.alias("tile"), "node", "label")
-    )
+    partners = F.when(in_crowd, others).otherwise(others + crowd)
+    mixed = Lookup.of(cells.where(others > 0), ["cell"]).join(members, "inner")
+    return _paired(mixed, own, partners, others + crowd)

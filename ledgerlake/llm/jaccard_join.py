@@ -3,7 +3,7 @@
 1. Equal sets become one *node*. Nodes with too many shingles that nobody else has are set aside.
 2. ``jaccard_cells`` deals the others out to tiles of bounded size.
 3. In each tile, ``count_tree`` proposes pairs by their count vectors and verifies them. It is the
-   only place where two different sets are linked, and it returns a spanning forest, not all pairs.
+   only place where two different sets are linked. For groups it returns just a spanning forest.
 4. The links are contracted to components. Cells that needed several tiles are then searched again,
    in full, for links between members that are still apart.
 
@@ -12,6 +12,9 @@ Each filter is a bound, so no link is lost, short of two shingles sharing a 64-b
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,8 +23,14 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import column
 from ledgerlake.llm.columns import identity, keep_once
 from ledgerlake.llm.components import component_labels, relabel
-from ledgerlake.llm.count_tree import merge_similar
-from ledgerlake.llm.jaccard_cells import cell_members, count_blocks, first_tiles, remaining_tiles
+from ledgerlake.llm.count_tree import SetIndex
+from ledgerlake.llm.jaccard_cells import (
+    all_tiles,
+    cell_members,
+    count_blocks,
+    first_tiles,
+    remaining_tiles,
+)
 from ledgerlake.llm.shingles import shingle_sets
 from ledgerlake.operators.joins import Lookup, salted_join
 from ledgerlake.scratch import materialize, measure, only_result
@@ -64,50 +73,30 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return sets.select("node", "size", "shingles").dropDuplicates(["node"])
 
 
-def _links(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``(a, b)`` between the labels that turn out to be connected within some tile."""
-
-    def search(tile: pa.Table) -> pa.Table:
-        before = tile["label"].to_numpy()
-        after = merge_similar(tile["shingles"].combine_chunks(), before, percent)
-        moved = np.flatnonzero(before != after)
-        return pa.table({"a": after[moved], "b": before[moved]})
-
-    filled = tiles.join(sets.select("node", "shingles").hint("merge"), "node")
-    return filled.groupBy("cell", "tile").applyInArrow(search, "a bigint, b bigint")
-
+class _Join:
+    """The written tables that a join starts from.
 
-def _connect(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """``(node, label)`` for all sets."""
-    spark = sets.sparkSession
-    members = only_result(spark, lambda: cell_members(sets, percent))
-    members, totals = measure(
-        count_blocks(members, block_shingles).withColumn("label", F.col("node")),
-        divided=F.count_if(F.col("blocks") > 1),
-    )
-    labels = component_labels(_links(first_tiles(members), sets, percent))
-    nodes = relabel(sets.selectExpr("node", "node AS label"), "label", labels)
-    if totals["divided"]:
-        divided = materialize(relabel(members.where("blocks > 1"), "label", labels))
-        tiles = remaining_tiles(divided, block_shingles)
-        nodes = relabel(nodes, "label", component_labels(_links(tiles, sets, percent)))
-    return nodes.select("node", "label")
-
-
-def _first_of_group(
-    docs: DataFrame, id_column: str, text_column: str, width: int, percent: int, block_shingles: int
-) -> DataFrame:
-    """Per row its ``identity`` and ``size``, and the least identity of its group as ``first``."""
-    if not 0 < percent <= 100:
-        raise ValueError("percent must lie between 1 and 100")
-    spark = docs.sparkSession
-    docs = docs.select(identity(id_column, text_column), column(text_column))
-    docs = docs.toDF("identity", "text")
+    They are the ``rows`` of ``_screen``, the ``nodes`` with their least identity, the ``sets`` of
+    the nodes that may have a partner, and the ``members`` of cells.
+    """
 
-    def group() -> DataFrame:
-        rows = only_result(spark, lambda: _screen(docs, width, percent))
-        nodes = materialize(
-            rows.where("size > 0")
+    def __init__(
+        self,
+        docs: DataFrame,
+        id_column: str,
+        text_column: str,
+        width: int,
+        percent: int,
+        block_shingles: int,
+    ):
+        if not 0 < percent <= 100:
+            raise ValueError("percent must lie between 1 and 100")
+        spark, self._percent, self._block_shingles = docs.sparkSession, percent, block_shingles
+        docs = docs.select(identity(id_column, text_column), column(text_column))
+        docs = docs.toDF("identity", "text")
+        self.rows = only_result(spark, lambda: _screen(docs, width, percent))
+        self.nodes = materialize(
+            self.rows.where("size > 0")
             .groupBy("digest")
             .agg(
                 F.min("row").alias("node"),
@@ -115,16 +104,99 @@ def _first_of_group(
                 F.bool_and("alone").alias("alone"),
             )
         )
-        sets = materialize(_whole_sets(docs, nodes.where("NOT alone"), width))
-        labels = Lookup.of(_connect(sets, percent, block_shingles), ["node"])
-        nodes = materialize(relabel(nodes, "node", labels))
+        self.sets = materialize(_whole_sets(docs, self.nodes.where("NOT alone"), width))
+        members = only_result(spark, lambda: cell_members(self.sets, percent))
+        self.members, totals = measure(
+            count_blocks(members, block_shingles).withColumn("label", F.col("node")),
+            divided=F.count_if(F.col("blocks") > 1),
+        )
+        self._has_divided_cells = totals["divided"] > 0
+
+    def search(
+        self, tiles: DataFrame, report: Callable[[SetIndex, np.ndarray], dict], schema: str
+    ) -> DataFrame:
+        """The columns that ``report`` makes of each tile's index and its members' labels."""
+        percent = self._percent
+
+        def in_tile(tile: pa.Table) -> pa.Table:
+            index = SetIndex(tile["shingles"].combine_chunks(), percent)
+            return pa.table(report(index, tile["label"].to_numpy()))
+
+        filled = tiles.join(self.sets.select("node", "shingles").hint("merge"), "node")
+        return filled.groupBy("cell", "tile").applyInArrow(in_tile, schema)
+
+    def _connect(self, tiles: DataFrame) -> Lookup:
+        def forest(index: SetIndex, before: np.ndarray) -> dict:
+            after = index.merge(before)
+            return {"a": after[before != after], "b": before[before != after]}
+
+        return component_labels(self.search(tiles, forest, "a bigint, b bigint"))
+
+    def components(self) -> DataFrame:
+        """The nodes, each renamed after its component."""
+        labels = self._connect(first_tiles(self.members))
+        nodes = relabel(self.nodes, "node", labels)
+        if self._has_divided_cells:
+            divided = materialize(relabel(self.members.where("blocks > 1"), "label", labels))
+            further = self._connect(remaining_tiles(divided, self._block_shingles))
+            nodes = relabel(nodes, "node", further)
+        return materialize(nodes)
+
+    def with_first(self, nodes: DataFrame) -> DataFrame:
+        """Per row its ``identity`` and ``size``, and as ``first`` its node's least identity."""
         firsts = materialize(nodes.groupBy("node").agg(F.min("identity").alias("first")))
-        by_digest = salted_join(nodes.select("node", "digest"), firsts, ["node"], "inner")
-        worded = salted_join(rows.where("size > 0"), materialize(by_digest), ["digest"], "inner")
-        wordless = rows.where("size = 0").selectExpr("identity", "size", "identity AS first")
+        by_digest = materialize(salted_join(nodes["node", "digest"], firsts, ["node"], "inner"))
+        worded = salted_join(self.rows.where("size > 0"), by_digest, ["digest"], "inner")
+        wordless = self.rows.where("size = 0").selectExpr("identity", "size", "identity AS first")
         return worded.select(wordless.columns).union(wordless)
 
-    return only_result(spark, group)
+
+def _first_of_group(docs: DataFrame, *settings: str | int) -> DataFrame:
+    def group() -> DataFrame:
+        join = _Join(docs, *settings)
+        return join.with_first(join.components())
+
+    return only_result(docs.sparkSession, group)
+
+
+class SimilarPairs(NamedTuple):
+    """``members`` has each row's id and its ``class_id``, the least id with the very same set.
+    ``links`` has each two similar classes once: ``a``, ``b`` and their ``similarity``."""
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_pairs(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> SimilarPairs:
+    """The links behind ``jaccard_components``, for looking into them. Odd rows count as there.
+
+    Copies aren't expanded, but a crowd of near copies does have a link for every two of them.
+    """
+
+    def pairs(index: SetIndex, nodes: np.ndarray) -> dict:
+        partners, shares = zip(*(index.partners(member, nodes) for member in range(len(nodes))))
+        a = np.repeat(np.arange(len(nodes)), list(map(len, partners)))
+        b, shared = np.concatenate(partners), np.concatenate(shares)
+        similarity = shared / (index.sizes[a] + index.sizes[b] - shared)
+        return {"a": nodes[a], "b": nodes[b], "similarity": similarity}
+
+    join = _Join(docs, id_column, text_column, width, percent, block_shingles)
+    links = join.search(all_tiles(join.members), pairs, "a bigint, b bigint, similarity double")
+    for end in "ab":
+        names = join.nodes.selectExpr(f"node AS {end}", f"identity AS {end}_identity")
+        links = salted_join(materialize(links), names, [end], "inner")
+    ordered = links.selectExpr("sort_array(array(a_identity, b_identity)) AS ends", "similarity")
+    return SimilarPairs(
+        join.with_first(join.nodes).select("identity.id", "first.id").toDF(id_column, "class_id"),
+        ordered.distinct().selectExpr("ends[0].id AS a", "ends[1].id AS b", "similarity"),
+    )
 
 
 def jaccard_components(

@@ -65,9 +65,11 @@ def pack_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both run from 0 without gaps.
 
     For planning, lengths are rounded up to ``grain`` tokens, which costs half a grain of padding
-    per piece. Least squares combines up to ``depth`` pieces per sequence; ``solved`` is false where
-    a sequence was packed greedily from what remained. Pieces of one length are dealt out by a hash
-    of their id, which may be null. Repeated rows are each placed; no rows give no sequences.
+    per piece. Least squares chooses among all combinations of up to ``depth`` pieces, at most
+    124,000 by default; ``solved`` is false where a sequence was packed greedily from what remained.
+
+    Pieces of one length are dealt out by a hash of their id, which may be null. Repeated rows are
+    each placed, and no rows give no sequences.
     """
     if window % grain:
         raise ValueError("the window must be a multiple of the grain")

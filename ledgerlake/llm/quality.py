@@ -101,7 +101,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The documents that a model fitted on themselves keeps, with their columns as they were.
 
-    The texts are scanned twice, to fit and to judge, so that they need never be shuffled.
+    The texts are scanned twice, to fit and to judge, which spares shuffling them to their verdicts.
     """
     doc, keys = unused_name("doc"), [unused_name("key") for _ in by]
     named = docs.select(F.struct("*"), column(text_column), *map(column, by))

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.components import component_labels
 from ledgerlake.llm.count_tree import CountTree, is_similar
 from ledgerlake.llm.jaccard_cells import count_blocks, first_tiles, remaining_tiles
-from ledgerlake.llm.jaccard_join import jaccard_components
+from ledgerlake.llm.jaccard_join import jaccard_components, jaccard_pairs
 from ledgerlake.operators.joins import BROADCAST_SETTING, HOT_KEY_SETTING
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, prose, words_of
 from tests.support import bag
 
 
-def _all_pairs(texts: list[str | None], width: int = 5, percent: int = 75) -> list[tuple]:
-    sets = []
-    for text in texts:
-        words = words_of(ascii_lower(text))
-        starts = range(max(len(words) - width + 1, min(len(words), 1)))
-        sets.append({tuple(words[start : start + width]) for start in starts})
-    labels = np.arange(len(texts))
+def _shingles(text: str | None, width: int = 5) -> set[tuple]:
+    words = words_of(ascii_lower(text))
+    starts = range(max(len(words) - width + 1, min(len(words), 1)))
+    return {tuple(words[start : start + width]) for start in starts}
+
+
+def _all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
+    sets, labels = [_shingles(text, width) for text in texts], np.arange(len(texts))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if labels[i] != labels[j] and a and 100 * len(a & b) >= percent * len(a | b):
             labels[labels == labels[[i, j]].max()] = labels[[i, j]].min()
@@ -54,6 +55,19 @@ def test_components_equal_those_of_all_pairs(numbered, width, percent, block_shi
     assert bag(found) == bag(_all_pairs(texts, width, percent))
 
 
+def test_every_link_between_different_sets_is_listed_once(numbered):
+    texts = _borderline_texts(random.Random(1))
+    sets = list(map(_shingles, texts))
+    classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    compared = [
+        (a, b, len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1))
+        for a, b in combinations(sorted(set(classes)), 2)
+    ]
+    members, links = jaccard_pairs(numbered(texts), block_shingles=20_000)
+    assert bag(members) == bag(enumerate(classes))
+    assert bag(links) == bag(link for link in compared if link[2] >= 0.75)
+
+
 def test_the_threshold_is_exact_also_when_nothing_is_broadcast(numbered, configure):
     configure(BROADCAST_SETTING, 0)
     configure(HOT_KEY_SETTING, 3)
