@@ -26,8 +26,8 @@ from ledgerlake.scratch import measure
 
 # A segment is typical of toxic text if its rate there is so many times its ordinary rate, and if
 # the likelihood-ratio statistic says that this is no accident.
-MIN_LIFT = 8
-MIN_SIGNIFICANCE = 20
+MIN_LIFT = 16
+MIN_SIGNIFICANCE = 15
 
 # Shorter matches are mostly coincidence.
 _MIN_MATCH = 6

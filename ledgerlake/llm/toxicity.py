@@ -104,7 +104,7 @@ def train_toxicity(
     docs: DataFrame,
     label_column: str = "toxic",
     text_column: str = "text",
-    window_words: int = 16,
+    window_words: int = 8,
     dictionary_bytes: int = 100_000,
     candidates: int = 60_000,
     folds: int = 5,

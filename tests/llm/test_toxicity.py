@@ -38,7 +38,7 @@ def test_new_texts_are_told_apart(model, numbered):
 
 def test_windows_reach_the_end_of_a_long_text(model, numbered):
     (row,) = score_toxicity(numbered(["so " * 16_000 + "BLOCKHEAD"]), model).collect()
-    assert (row.n_windows, row.n_flagged) == (1_001, 1)
+    assert (row.n_windows, row.n_flagged) == (2_001, 1)
 
 
 def test_copies_of_a_toxic_text_dont_make_its_other_words_toxic(model):
