@@ -25,7 +25,6 @@ from ledgerlake.operators.cleaning import (
 )
 from ledgerlake.operators.leading_rows import POSITION, LeadingRows
 from ledgerlake.operators.tenants import Tenants, only_tenants, tenant_ids
-from ledgerlake.scratch import measure
 from ledgerlake.sources.catalog import RawCatalog
 from ledgerlake.sources.csv_blocks import read_blocks
 from ledgerlake.sources.csv_records import first_well_formed, read_records
@@ -123,8 +122,9 @@ def _with_leading_records(raw: Store, files: Manifest, skip_rows: int) -> Manife
     firsts = first_well_formed(raw, files, skip_rows, ["client_id", "file_name", "object_key"])
     rank = F.row_number().over(Window.partitionBy("client_id").orderBy("file_name", "record_no"))
     leading = firsts.withColumn("rank", rank).where(F.col("rank") <= skip_rows)
-    ends = leading.groupBy("object_key").agg(F.max("record_no").alias("junk_until"))
-    return files.with_files(files.files.join(ends, "object_key", "left").fillna(0, "junk_until"))
+    file = ["client_id", "object_key"]
+    ends = leading.groupBy(*file).agg(F.max("record_no").alias("junk_until"))
+    return files.with_files(files.files.join(ends, file, "left").fillna(0, "junk_until"))
 
 
 def clean_staged_orders(
@@ -141,22 +141,19 @@ def clean_staged_orders(
     Leading rows are found from the starts of the files and counts come from the catalog, so the
     rows are parsed, cleaned and written in one pass. ``staged`` saves listing the files again.
     """
-    files = RawCatalog(raw).files(ORDER_TABLE, tenants, staged)
-    tables = files.files.select("client_id", "row_count", "skipped_records").distinct()
-    checked, totals = measure(
-        tables.withColumn("rows_in", F.greatest(F.col("row_count") - skip_rows, F.lit(0))),
-        rows=F.sum("rows_in"),
-        skipped=F.sum("skipped_records"),
+    rows_in = F.greatest(F.col("row_count") - skip_rows, F.lit(0))
+    files, tables = RawCatalog(raw).look_up(
+        ORDER_TABLE, tenants, staged, checked=F.sum(rows_in), skipped=F.sum("skipped_records")
     )
-    if totals["skipped"]:
-        log.warning("%(skipped)d records with a wrong number of fields were skipped", totals)
+    if tables.totals["skipped"]:
+        log.warning("%(skipped)d records with a wrong number of fields were skipped", tables.totals)
 
     blocks = read_blocks(raw, _with_leading_records(raw, files, skip_rows))
     records = read_records(blocks, ["client_id", "junk_until"], [ORDER_ID, *AMOUNTS.values()])
     return _write_and_audit(
         records.where("NOT malformed AND record_no > junk_until"),
-        checked.where("row_count > 0").select("client_id", "rows_in"),
-        RowLayout(totals["rows"] or 0),
+        tables.table.where("row_count > 0").select("client_id", rows_in.alias("rows_in")),
+        RowLayout(tables.totals["checked"] or 0),
         clean,
         run_ts,
         tenants,

@@ -17,7 +17,7 @@ from ledgerlake.functions import keys
 from ledgerlake.functions.text import now
 from ledgerlake.operators.routing import clean_files, route_clean_keys
 from ledgerlake.plans.compaction import compacted_from
-from ledgerlake.scratch import materialize
+from ledgerlake.scratch import materialize, measure
 from ledgerlake.sources.manifest import Manifest
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.stored_table import StoredTable
@@ -78,8 +78,18 @@ def export_clean(
     """
     drive.tree.make_folder("")
     offered, withheld = plan.files.where("NOT withheld"), plan.files.where("withheld")
-    tried = Manifest.of(answers(offered).unionByName(withheld, allowMissingColumns=True))
     accepted = F.col("status").isin(*DELIVERED_STATUSES).eqNullSafe(True)
+    answered, totals = measure(
+        answers(offered).unionByName(withheld, allowMissingColumns=True),
+        refused=F.count_if(~accepted & ~F.col("withheld")),
+        withheld=F.count_if("withheld"),
+        **Manifest.volume(),
+    )
+    if count := totals.pop("refused"):
+        log.warning("%d files weren't taken by the drive", count)
+    if count := totals.pop("withheld"):
+        log.info("%d files in shared folders were withheld as another tenant's", count)
+    tried = Manifest(answered, **totals)
     sending = tried.files.where(accepted).withColumn("dest_key", F.col("export_key"))
     copies = copy_files(tried.with_files(sending), clean, drive, keep_going=True)
     results = tried.files.join(_failed_copies(copies, "export_key", "error"), "export_key", "left")
@@ -99,17 +109,8 @@ def archive_exported(deliveries: Manifest, clean: Store) -> Manifest:
     return deliveries.with_files(results.withColumn("history_key", archived))
 
 
-def _warn_of_gaps(deliveries: DataFrame, tenants: DataFrame) -> None:
-    counts = deliveries.groupBy("client_id").agg(
-        F.count_if(F.expr(FAILED)).alias("failed"), F.count_if("withheld").alias("withheld")
-    )
-    totals = ("sum(failed)", "sum(withheld)", "count_if(failed IS NULL)")
-    failed, withheld, idle = tenants.join(counts, "client_id", "left").selectExpr(*totals).first()
-    if failed:
-        log.warning("%d files weren't delivered", failed)
-    if withheld:
-        log.info("%d files in shared folders were withheld as another tenant's", withheld)
-    if idle:
+def _warn_of_idle(planned: DataFrame, tenants: DataFrame) -> None:
+    if idle := tenants.join(planned, "client_id", "left_anti").count():
         log.warning("%d tenants have no clean files to export", idle)
 
 
@@ -122,11 +123,12 @@ def export_clean_files(
     own_only: bool = False,
 ) -> Manifest:
     """Deliver all the tenants' clean files and archive the delivered ones. Clean files stay."""
-    deliveries = export_clean(plan_export(clean, tenants, run_ts, own_only), clean, drive, answers)
+    plan = plan_export(clean, tenants, run_ts, own_only)
+    deliveries = export_clean(plan, clean, drive, answers)
     results, _ = concurrently(
         clean.spark,
         lambda: archive_exported(deliveries, clean),
-        lambda: _warn_of_gaps(deliveries.files, tenants),
+        lambda: _warn_of_idle(plan.files, tenants),
     )
     return results
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.concurrency import concurrently
 from ledgerlake.functions import keys
 from ledgerlake.functions.text import hour_stamp
 from ledgerlake.operators.routing import archived_copies, landed_files, route_raw_keys
@@ -26,55 +26,61 @@ log = logging.getLogger(__name__)
 _FILE = ["client_id", "file_name"]
 
 
-def list_landed(raw: Store, tenants: Tenants = None) -> Manifest:
-    """The landed files at any depth, with ``client_id``, ``file_name`` and ``table_name``."""
-    listing = list_zones(raw, tenants, keys.LANDING)
+@dataclass(frozen=True)
+class Organized(Manifest):
+    """What became of some files. ``copies`` spares the next stage a listing of their new keys.
+
+    Each copy keeps its source's ``version``, so a file that is staged again counts as unchanged.
+    """
+
+    copies: Manifest
+
+
+def _landed(raw: Store, listing: Manifest) -> Manifest:
     if not listing.count:
         log.warning("no files have landed in %s", raw.tree.root)
     return listing.with_files(landed_files(listing.files))
 
 
-def _copy_to(raw: Store, files: Manifest, *destinations: str) -> Manifest:
+def list_landed(raw: Store, tenants: Tenants = None) -> Manifest:
+    """The landed files at any depth, with ``client_id``, ``file_name`` and ``table_name``."""
+    return _landed(raw, list_zones(raw, tenants, keys.LANDING))
+
+
+def _copy_to(raw: Store, files: Manifest, *destinations: str) -> Organized:
     """Copy files to the keys in those columns, and mark those ``overwritten`` by a namesake."""
     plan = files.files.withColumn("dest_key", F.explode(F.array(*destinations)))
-    copies = copy_files(files.with_files(plan), raw, raw)
+    copies = copy_files(files.with_files(plan), raw, raw, keep=["size_bytes", "version"])
     winners = copies.selectExpr(
         f"dest_key AS {destinations[0]}", "copied_from AS object_key", "false AS overwritten"
     )
     marked = files.files.join(winners, ["object_key", destinations[0]], "left")
-    return files.with_files(marked.fillna(True, "overwritten"))
+    return Organized(
+        marked.fillna(True, "overwritten"),
+        files.count,
+        files.total_bytes,
+        files.largest,
+        files.with_files(copies.selectExpr("dest_key AS object_key", "size_bytes", "version")),
+    )
 
 
-def _restage(raw: Store, tenants: Tenants, files: Manifest, *destinations: str) -> Manifest:
-    """As ``_copy_to``, and then retire the staged files that are no ``catalog_key`` of these.
+def _retire_others(raw: Store, listing: Manifest, copied: Organized) -> Organized:
+    """Retire the staged files of an earlier listing that aren't among the new copies.
 
     ``awaiting_removal`` says how many of a tenant's files were retired but still lie there.
     """
-    copied, staged = concurrently(
-        raw.spark,
-        lambda: _copy_to(raw, files, *destinations),
-        lambda: list_zones(raw, tenants, keys.STAGING),
-    )
-    wanted = files.files.select(F.col("catalog_key").alias("object_key")).distinct()
-    stale = staged.files.join(wanted, "object_key", "left_anti")
-    if staged.count:
-        raw.retire(staged.with_files(stale))
-    owners = stale.where(F.lit(not raw.deletes)).groupBy(keys.segment(F.col("object_key"), 1))
+    key = F.col("object_key")
+    staged = listing.files.where(keys.in_zone(key, keys.STAGING))
+    stale = staged.join(copied.copies.files, "object_key", "left_anti")
+    if listing.count:
+        raw.retire(listing.with_files(stale))
+    owners = stale.where(F.lit(not raw.deletes)).groupBy(keys.segment(key, 1))
     left = owners.count().toDF("client_id", "awaiting_removal")
     counted = copied.files.join(left, "client_id", "left").fillna(0, "awaiting_removal")
-    return copied.with_files(counted)
-
-
-def staged_copies(landed: Manifest) -> Manifest:
-    """What staging these files has put into the table folders, without listing those again.
-
-    Each keeps its landed ``version``, so a file that is merely staged again counts as unchanged.
-    """
-    winners = landed.files.where("NOT overwritten")
-    return Manifest.of(winners.selectExpr("catalog_key AS object_key", "size_bytes", "version"))
+    return replace(copied, files=counted)
 
 
-def archive_raw(raw: Store, run_ts: datetime, tenants: Tenants = None) -> Manifest:
+def archive_raw(raw: Store, run_ts: datetime, tenants: Tenants = None) -> Organized:
     """Copy every landed file into raw history, under the run's hour."""
     landed = list_landed(raw, tenants)
     copied = _copy_to(raw, landed.with_files(route_raw_keys(landed.files, run_ts)), "history_key")
@@ -82,41 +88,40 @@ def archive_raw(raw: Store, run_ts: datetime, tenants: Tenants = None) -> Manife
     return copied
 
 
-def stage_tables(raw: Store, tenants: Tenants = None) -> Manifest:
+def stage_tables(raw: Store, tenants: Tenants = None) -> Organized:
     """Make the table folders hold the landed files, and nothing that was staged before."""
-    landed = list_landed(raw, tenants)
+    listing = list_zones(raw, tenants, keys.LANDING, keys.STAGING)
+    landed = _landed(raw, listing)
     routed = landed.files.withColumn("catalog_key", keys.catalog_key(*map(F.col, _FILE)))
-    return _restage(raw, tenants, landed.with_files(routed), "catalog_key")
+    return _retire_others(raw, listing, _copy_to(raw, landed.with_files(routed), "catalog_key"))
 
 
 def organize_raw_zone(
     raw: Store, run_ts: datetime, tenants: Tenants = None, replace_staged: bool = False
-) -> Manifest:
+) -> Organized:
     """Archive and stage every landed file in one pass. A copy that fails, fails the run.
 
     Landed files and earlier archives stay, and so do earlier staged files of other names unless
     ``replace_staged`` is set. Of a tenant's files with one name, the greatest key is kept.
     """
-    landed = list_landed(raw, tenants)
+    listing = list_zones(raw, tenants, keys.LANDING, *([keys.STAGING] if replace_staged else []))
+    landed = _landed(raw, listing)
     routed = landed.with_files(route_raw_keys(landed.files, run_ts))
-    if replace_staged:
-        copied = _restage(raw, tenants, routed, "history_key", "catalog_key")
-    else:
-        copied = _copy_to(raw, routed, "history_key", "catalog_key")
+    copied = _copy_to(raw, routed, "history_key", "catalog_key")
     record_archived(raw, landed, hour_stamp(run_ts))
-    return copied
+    return _retire_others(raw, listing, copied) if replace_staged else copied
 
 
 def crawl_raw_catalog(raw: Store, tenants: Tenants = None) -> RawCatalog:
     """Stage what has landed and register every table that is found."""
     catalog = RawCatalog(raw)
-    catalog.register_raw_tables(tenants, staged=staged_copies(stage_tables(raw, tenants)))
+    catalog.register_raw_tables(tenants, staged=stage_tables(raw, tenants).copies)
     return catalog
 
 
 def _latest_copies(copies: DataFrame) -> DataFrame:
-    """For each tenant and file name, the ``snapshot_hour`` and ``object_key`` of its last copy."""
-    latest = F.max(F.struct("snapshot_hour", "object_key")).alias("copy")
+    """For each tenant and file name, the ``snapshot_hour`` and listing of its last copy."""
+    latest = F.max(F.struct("snapshot_hour", "object_key", "size_bytes", "version")).alias("copy")
     return copies.groupBy(*_FILE).agg(latest).select(*_FILE, "copy.*")
 
 
@@ -133,7 +138,7 @@ def archive_changed_files(raw: Store, run_ts: datetime, tenants: Tenants = None)
     landed = namesakes.agg(F.max("object_key").alias("object_key"))
     previous = _latest_copies(
         archived_copies(listing.files).where(F.col("snapshot_hour") < hour)
-    ).toDF(*_FILE, "previous_hour", "previous_key")
+    ).selectExpr(*_FILE, "snapshot_hour AS previous_hour", "object_key AS previous_key")
 
     pairs = listing.with_files(landed.join(previous, _FILE, "left"))
     state = F.expr("CASE WHEN same THEN 'unchanged' WHEN NOT same THEN 'changed' ELSE 'new' END")
@@ -155,9 +160,9 @@ def archive_changed_files(raw: Store, run_ts: datetime, tenants: Tenants = None)
 
 def restore_staging(raw: Store, as_of: datetime, tenants: Tenants = None) -> Manifest:
     """Rebuild the table folders from each file's last archived copy at or before an hour."""
-    history = list_zones(raw, tenants, keys.RAW_HISTORY)
-    copies = archived_copies(history.files).where(F.col("snapshot_hour") <= hour_stamp(as_of))
+    listing = list_zones(raw, tenants, keys.RAW_HISTORY, keys.STAGING)
+    copies = archived_copies(listing.files).where(F.col("snapshot_hour") <= hour_stamp(as_of))
     restored = materialize(
         _latest_copies(copies).withColumn("catalog_key", keys.catalog_key(*map(F.col, _FILE)))
     )
-    return _restage(raw, tenants, history.with_files(restored), "catalog_key")
+    return _retire_others(raw, listing, _copy_to(raw, listing.with_files(restored), "catalog_key"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ledgerlake.concurrency import attempt, concurrently
 from ledgerlake.plans.clean import clean_orders, clean_staged_orders
 from ledgerlake.plans.export import FAILED, DriveAnswers, accept_all, export_clean_files
-from ledgerlake.plans.raw_zone import organize_raw_zone, staged_copies
+from ledgerlake.plans.raw_zone import organize_raw_zone
 from ledgerlake.plans.triggers import TriggerLog
 from ledgerlake.plans.upload import Gateway, land_files, open_gateway
 from ledgerlake.scratch import literal_frame, short_lived
@@ -75,7 +75,7 @@ def run_workflow(
     any stage, or a failed delivery, the workflow is simply run again. Runs for different tenants
     may overlap. ``cleaning`` holds options of ``clean_orders``.
     """
-    staged = staged_copies(organize_raw_zone(lake.raw, run_ts, tenants, replace_staged=True))
+    staged = organize_raw_zone(lake.raw, run_ts, tenants, replace_staged=True).copies
     RawCatalog(lake.raw).register_raw_tables(tenants, profile=False, staged=staged)
     audit = clean_staged_orders(lake.raw, lake.clean, run_ts, tenants, staged=staged, **cleaning)
     return WorkflowResult(audit, _export(lake, tenants, run_ts, answers))

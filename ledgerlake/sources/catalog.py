@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import keys
 from ledgerlake.operators.cleaning import ORDER_TABLE, RAW_COLUMNS
+from ledgerlake.operators.joins import Lookup
 from ledgerlake.operators.routing import raw_zone_files
 from ledgerlake.operators.tenants import Tenants, tenant_ids
 from ledgerlake.scratch import literal_frame, materialize, measure
@@ -28,7 +30,7 @@ log = logging.getLogger(__name__)
 _FOLDER = f"{INTERNAL_FOLDER}catalog/"
 _ENTRY = ["client_id", "table_name"]
 _PROFILE = ("data_type", "filled_count", "good_records", "skipped_records")
-# A row per column. A table whose files are all empty has one row without a column.
+# A table has one row about its files, which has no ``column_name``, and one row per column.
 _SCHEMA = (
     "client_id string, table_name string, fingerprint bigint, size_bytes bigint, "
     "column_name string, position int, data_type string, file_count bigint, filled_count bigint, "
@@ -106,16 +108,17 @@ class RawCatalog:
         known = kept = literal_frame(spark, [], _SCHEMA)
         if not self._is_empty():
             known = materialize(self._rows(tenants))
-            kept = known.where("data_type IS NOT NULL") if profile else known
-            kept = kept.join(tables, [*_ENTRY, "fingerprint"], "left_semi")
-        changed = staged.with_files(staged.files.join(kept, _ENTRY, "left_anti"))
+            unchanged = tables.join(known, [*_ENTRY, "fingerprint"], "left_semi")
+            usable = known.where(F.col("data_type" if profile else "column_name").isNotNull())
+            kept = materialize(usable.join(unchanged, _ENTRY, "left_semi"))
+            staged = staged.with_files(staged.files.join(kept, _ENTRY, "left_anti"))
 
         in_full = F.lit(profile) | (F.col("table_name") == ORDER_TABLE)
-        found = describe_columns(read_blocks(self._raw, changed.where(in_full)), _ENTRY)
+        found = [tables, describe_columns(read_blocks(self._raw, staged.where(in_full)), _ENTRY)]
         if not profile:
-            named = describe_columns(header_blocks(self._raw, changed.where(~in_full)), _ENTRY)
-            found = found.unionByName(named.drop(*_PROFILE), allowMissingColumns=True)
-        rows = tables.join(kept, _ENTRY, "left_anti").join(found, _ENTRY, "left").unionByName(kept)
+            headers = header_blocks(self._raw, staged.where(~in_full))
+            found.append(describe_columns(headers, _ENTRY).drop(*_PROFILE))
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found, kept)
 
         crawled = tenant_ids(spark, known if tenants is None else tenants)
         entries = F.collect_list(F.when(F.col("table_name").isNotNull(), F.struct(*rows.columns)))
@@ -147,42 +150,41 @@ class RawCatalog:
             F.sum("good_records").over(table).alias("row_count"),
         )
 
-    def files(
-        self, table: str, tenants: Tenants = None, staged: Manifest | None = None
-    ) -> Manifest:
-        """The files of a table, each with its table's ``row_count`` and ``skipped_records``.
+    def look_up(
+        self, table: str, tenants: Tenants = None, staged: Manifest | None = None, **totals: Column
+    ) -> tuple[Manifest, Lookup]:
+        """A table's files, and each tenant's ``row_count`` and ``skipped_records`` with ``totals``.
 
         It is an error if a tenant has files that no crawl has seen, as it would otherwise pass for
         a tenant without rows.
         """
-        entries = (
-            self._rows(tenants)
-            .where(F.col("table_name") == table)
-            .groupBy("client_id", F.col("size_bytes").alias("crawled_bytes"))
+        entries = self._rows(tenants).where(F.col("table_name") == table)
+        owners = tenant_ids(self._raw.spark, entries if tenants is None else tenants)
+        staged = _staged(staged or self._raw.list_files(owners.select(_location(table))))
+        staged = staged.where(F.col("table_name") == table)
+        sizes = staged.files.selectExpr("client_id", "size_bytes AS staged_bytes")
+        summary = Lookup.of(
+            entries.unionByName(sizes, allowMissingColumns=True)
+            .groupBy("client_id")
             .agg(
                 F.sum("good_records").alias("row_count"),
                 F.sum("skipped_records").alias("skipped_records"),
-            )
-        )
-        owners = tenant_ids(self._raw.spark, entries if tenants is None else tenants)
-        staged = _staged(staged or self._raw.list_files(owners.select(_location(table))))
-        files = staged.files.where(F.col("table_name") == table)
-        sizes = files.groupBy("client_id").agg(F.sum("size_bytes").alias("staged_bytes"))
-        files, totals = measure(
-            files.join(sizes.join(entries, "client_id", "left"), "client_id"),
-            uncrawled=F.expr("min(IF(staged_bytes <=> crawled_bytes, NULL, client_id))"),
-            **Manifest.volume(),
+                F.expr("sum(staged_bytes) <=> sum(size_bytes) AS is_current"),
+            ),
+            ["client_id"],
+            uncrawled=F.expr("min(IF(is_current, NULL, client_id))"),
+            **totals,
         )
-        if (client_id := totals.pop("uncrawled")) is not None:
+        if (client_id := summary.totals["uncrawled"]) is not None:
             raise LookupError(f"tenant {client_id!r} has files of {table!r} that weren't crawled")
-        return Manifest(files.drop("staged_bytes", "crawled_bytes"), **totals)
+        return staged, summary
 
     def read(self, table: str, columns: Sequence[str], tenants: Tenants = None) -> DataFrame:
         """The named text columns of a table, for all those tenants together.
 
         Each record comes with ``client_id``, ``file_name``, its ``line_no`` and ``malformed``.
         """
-        blocks = read_blocks(self._raw, self.files(table, tenants))
+        blocks = read_blocks(self._raw, self.look_up(table, tenants)[0])
         records = read_records(blocks, ["client_id", "file_name"], columns)
         return records.withColumnRenamed("record_no", "line_no")
 
@@ -210,7 +212,7 @@ class RawCatalog:
     def table(self, client_id: str, table: str, infer: bool = False) -> DataFrame:
         """One tenant's table with all its columns, as text or in their inferred types."""
         columns = self._columns_of(client_id, table)
-        blocks = read_blocks(self._raw, self.files(table, [client_id]))
+        blocks = read_blocks(self._raw, self.look_up(table, [client_id])[0])
         if infer and columns.first().data_type is None:
             columns = describe_columns(blocks, [])
         return typed_rows(blocks, schema_of(columns, infer), skip_malformed=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
@@ -18,12 +19,15 @@ log = logging.getLogger(__name__)
 COPY_THREADS = 4
 
 
-def copy_files(plan: Manifest, source: Store, target: Store, keep_going: bool = False) -> DataFrame:
+def copy_files(
+    plan: Manifest, source: Store, target: Store, keep_going: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Copy each ``object_key`` of ``source`` to its ``dest_key`` in ``target``.
 
     Where several files share a destination, only the greatest key is copied, which is the one that
     would be left by copying them all in listing order. Returns one row per ``dest_key`` with
-    ``copied_from`` and ``error``, as a written table, so reading it never copies again.
+    ``copied_from``, that file's ``keep`` columns and ``error``, as a written table, so reading it
+    never copies again.
 
     A copy that fails, fails the job, unless ``keep_going`` asks to record it in ``error``.
     """
@@ -38,7 +42,8 @@ def copy_files(plan: Manifest, source: Store, target: Store, keep_going: bool =
             return (f"{type(error).__name__}: {error}",)
         return (None,)
 
-    copies = plan.files.groupBy("dest_key").agg(F.max("object_key").alias("copied_from"))
+    kept = (F.max_by(name, "object_key").alias(name) for name in keep)
+    copies = plan.files.groupBy("dest_key").agg(F.max("object_key").alias("copied_from"), *kept)
     copies = plan.with_files(copies).spread("dest_key")
     results, totals = measure(
         for_each_file(copies, copy, ["copied_from", "dest_key"], "error string", (), COPY_THREADS),
