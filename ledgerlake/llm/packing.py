@@ -79,6 +79,7 @@ def pack_pieces(
             F.struct(*own).alias("piece"),
             F.ceil(F.col("length") / grain).alias("size"),
             F.xxhash64(column(id_column), "start", "length").alias("draw"),
+            F.spark_partition_id().alias("origin"),
         )
     )
     histogram = np.zeros(window // grain + 1, np.int64)
@@ -95,7 +96,7 @@ def pack_pieces(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        running(sized, ["size"], ["draw"], "sum", F.lit(1), "rank")
+        running(sized, ["size"], ["draw", "origin"], "sum", F.lit(1), "rank")
         .join(F.broadcast(places), "size")
         .where("rank > first_rank AND rank <= end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank - 1) DIV each"))

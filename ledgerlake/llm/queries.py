@@ -19,7 +19,7 @@ from ledgerlake.llm.language import identify_languages, learn_languages
 from ledgerlake.llm.packing import cut_pieces, pack_pieces
 from ledgerlake.llm.piece_codec import encode_pieces
 from ledgerlake.llm.quality import fit_quality, judge_quality
-from ledgerlake.llm.sharding import SlotMapStore, assign_shards
+from ledgerlake.llm.sharding import SlotMapStore, assign_shards, number_records
 from ledgerlake.llm.text_statistics import STATISTICS, text_statistics
 from ledgerlake.llm.token_counts import WordPieces, count_tokens
 from ledgerlake.llm.tokenization import tokenize
@@ -233,7 +233,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     key = ["doc_id", "text_crc32"]
     slot_map = SlotMapStore(spark, new_path(spark, "slots")).rebalance(sized, key, "size", SHARDS)
-    return assign_shards(sized, key, slot_map).selectExpr(
+    return number_records(assign_shards(sized, key, slot_map), key).selectExpr(
         *sized.columns,
         "'bytes' AS law",
         "shard",

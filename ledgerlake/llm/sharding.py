@@ -7,15 +7,17 @@ changes, so rebalancing moves whole slots and leaves every other record where it
 from __future__ import annotations
 
 import heapq
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import column
-from ledgerlake.llm.columns import other_columns, unused_name
+from ledgerlake.llm.columns import other_columns
 from ledgerlake.llm.stored import read_records, records
+from ledgerlake.operators.sequences import running
 
 DEFAULT_SLOTS = 4_096
 
@@ -39,12 +41,6 @@ def virtual_slot(key: Sequence[str], slots: int) -> Column:
     return F.pmod(F.xxhash64(*map(column, key)), F.lit(slots)).cast("int")
 
 
-def _slot_totals(rows: DataFrame, key: Sequence[str], slots: int, value: Column) -> list[int]:
-    """One number per slot, which is all that ever leaves the executors."""
-    found = dict(rows.groupBy(virtual_slot(key, slots)).agg(F.sum(value)).collect())
-    return [found.get(slot) or 0 for slot in range(slots)]
-
-
 def balance(sizes: list[int], shards: int, before: list[int] | None, tolerance: float) -> list[int]:
     """Each slot's shard, changing ``before`` as little as near-equal sizes allow.
 
@@ -92,8 +88,8 @@ def balance(sizes: list[int], shards: int, before: list[int] | None, tolerance:
 class SlotMapStore:
     """All versions of a slot map. Each is one appended file, so it appears whole or not at all.
 
-    ``slots`` counts only for the first version. Choose it for the largest size the data will
-    reach, since one task numbers the records of a slot. Rebalance from one job at a time.
+    ``slots`` counts only for the first version, so choose it far above any number of shards to
+    come. Rebalance from one job at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, slots: int = DEFAULT_SLOTS):
@@ -118,7 +114,8 @@ class SlotMapStore:
         slots = len(latest.shard_of) if latest else self._slots
         if not 0 < shards <= slots:
             raise ValueError(f"shards must lie between 1 and the {slots} slots")
-        sizes = _slot_totals(rows, key, slots, column(size))
+        totals = dict(rows.groupBy(virtual_slot(key, slots)).agg(F.sum(column(size))).collect())
+        sizes = [totals.get(slot) or 0 for slot in range(slots)]
         shard_of = balance(sizes, shards, latest and latest.shard_of, tolerance)
         if latest and (latest.shards, latest.shard_of) == (shards, shard_of):
             return latest
@@ -128,34 +125,36 @@ class SlotMapStore:
 
 
 def assign_shards(rows: DataFrame, key: Sequence[str], slot_map: SlotMap) -> DataFrame:
-    """Add ``virtual_slot``, ``shard`` and ``position``, which runs from 0 in each shard.
+    """Add ``virtual_slot`` and ``shard``, without a shuffle.
+
+    Null is a key like any other. Rows with equal keys, repeated rows too, share a shard, so shards
+    are even only with a key that tells records apart.
+    """
+    slot = virtual_slot(key, len(slot_map.shard_of))
+    shard_of = F.from_json(F.lit(json.dumps(slot_map.shard_of)), "array<int>")
+    own = other_columns(rows, "virtual_slot", "shard")
+    return rows.select(*own, slot.alias("virtual_slot"), shard_of[slot].alias("shard"))
+
 
-    A shard is ordered by virtual slot and key, and each slot is numbered by itself, so no task
-    sees a whole shard. Null is a key like any other. Rows with equal keys, repeated rows too, lie
-    next to each other, so choose a key that tells records apart.
+def _in_order(assigned: DataFrame, key: Sequence[str], *replaced: str) -> DataFrame:
+    """Each ``row`` with what orders it. The partition number spreads a frequent key over tasks."""
+    row = F.struct(*other_columns(assigned, *replaced))
+    order = F.struct("virtual_slot", F.struct(*map(column, key)), F.spark_partition_id())
+    return assigned.select(row.alias("row"), "shard", order.alias("order"))
+
+
+def number_records(assigned: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its shard, from 0, by virtual slot and key.
+
+    No task sees a whole shard or slot. Rows with equal keys lie next to each other.
     """
-    slots = len(slot_map.shard_of)
-    start, filled, entries = unused_name("start"), [0] * slot_map.shards, []
-    for slot, count in enumerate(_slot_totals(rows, key, slots, F.lit(1))):
-        shard = slot_map.shard_of[slot]
-        entries.append({"virtual_slot": slot, "shard": shard, start: filled[shard]})
-        filled[shard] += count
-    starts = records(rows.sparkSession, entries, f"virtual_slot int, shard int, {start} bigint")
-
-    own, order = other_columns(rows, "virtual_slot", "shard", "position"), unused_name("key")
-    slotted = rows.select(
-        *own,
-        virtual_slot(key, slots).alias("virtual_slot"),
-        F.struct(*map(column, key)).alias(order),
-    )
-    rank = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(order))
-    return slotted.join(F.broadcast(starts), "virtual_slot").select(
-        *own, "virtual_slot", "shard", (F.col(start) + rank - 1).alias("position")
-    )
-
-
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder, with ordered files for each shard."""
-    in_order = ["shard", "position"]
-    ranged = assigned.repartitionByRange(*in_order).sortWithinPartitions(*in_order)
-    ranged.write.partitionBy("shard").parquet(path)
+    ordered = _in_order(assigned, key, "position")
+    ranked = running(ordered, ["shard"], ["order"], "sum", F.lit(1), "rank")
+    return ranked.selectExpr("row.*", "rank - 1 AS position")
+
+
+def write_shards(assigned: DataFrame, key: Sequence[str], path: str) -> None:
+    """Write to a new folder, with a subfolder per shard whose files follow the positions."""
+    ranged = _in_order(assigned, key, "shard").repartitionByRange("shard", "order")
+    rows = ranged.sortWithinPartitions("shard", "order").select("row.*", "shard")
+    rows.write.partitionBy("shard").parquet(path)

@@ -15,7 +15,7 @@ from ledgerlake.llm.packing import cut_pieces, pack_pieces
 from ledgerlake.llm.piece_codec import encode_pieces
 from ledgerlake.llm.quality import drop_low_quality
 from ledgerlake.llm.queries import END_ID, PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
-from ledgerlake.llm.sharding import SlotMapStore, assign_shards
+from ledgerlake.llm.sharding import SlotMapStore, assign_shards, number_records
 from ledgerlake.llm.token_counts import WordPieces, count_tokens
 from ledgerlake.llm.tokenization import tokenize
 from ledgerlake.llm.toxicity import score_toxicity, train_toxicity
@@ -46,8 +46,8 @@ CLASHING = (
 
 def _shard(docs):
     store = SlotMapStore(docs.sparkSession, new_path(docs.sparkSession, "slots"))
-    sized = docs.withColumn("bytes", F.octet_length("text"))
-    return assign_shards(sized, ["doc_id"], store.rebalance(sized, ["doc_id"], "bytes", 3))
+    sized, key = docs.withColumn("bytes", F.octet_length("text")), ["doc_id"]
+    return number_records(assign_shards(sized, key, store.rebalance(sized, key, "bytes", 3)), key)
 
 
 def _deduplicate(docs):

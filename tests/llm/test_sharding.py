@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.queries import shard_assignments
-from ledgerlake.llm.sharding import SlotMapStore, assign_shards, balance, write_shards
+from ledgerlake.llm.sharding import (
+    SlotMap,
+    SlotMapStore,
+    assign_shards,
+    balance,
+    number_records,
+    write_shards,
+)
 from tests.support import bag
 
 
@@ -62,10 +69,19 @@ def test_a_slot_too_large_to_balance_gets_a_shard_to_itself():
     assert sorted(map(shard_of.count, range(4))) == [1, 10, 10, 10]
 
 
-def test_shard_files_are_in_order(spark, tmp_path):
+def test_a_frequent_key_is_numbered_by_several_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(0, 8_000, 1, 32).selectExpr("bigint(NULL) AS id")
+    numbered = number_records(assign_shards(rows, ["id"], SlotMap(1, 2, [0, 1])), ["id"])
+    assert bag(numbered.select("position")) == bag(zip(range(8_000)))
+    assert max(numbered.rdd.glom().map(len).collect()) <= 4_000
+
+
+def test_shard_files_follow_the_positions(spark, tmp_path):
     rows = spark.range(500).selectExpr("id", "1 AS size")
     slot_map = SlotMapStore(spark, str(tmp_path / "map")).rebalance(rows, ["id"], "size", 2)
-    write_shards(assign_shards(rows, ["id"], slot_map), str(tmp_path / "shards"))
+    numbered = number_records(assign_shards(rows, ["id"], slot_map), ["id"])
+    write_shards(numbered, ["id"], str(tmp_path / "shards"))
     for shard in range(2):
         files = sorted((tmp_path / f"shards/shard={shard}").glob("*.parquet"))
         found = [p for file in files for p in pq.read_table(file)["position"].to_pylist()]
