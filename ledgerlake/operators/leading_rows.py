@@ -29,12 +29,12 @@ def _cutoffs(rows: DataFrame, by: list[str], order_by: list[str], n: int) -> Dat
     """Per group: its size, the position of its n-th row and the greatest line among those n."""
     *coarse, line = order_by
     # The first step keeps only numbers per stretch of a file, so it hashes rather than sorts.
-    stretches = rows.groupBy(*by, *coarse, F.spark_partition_id()).agg(
+    stretches = rows.groupBy(*by, *coarse, F.spark_partition_id().alias("_partition")).agg(
         F.min(line).alias(line), F.count("*").alias("_rows")
     )
     groups = stretches.groupBy(*by).agg(
         F.sum("_rows").alias("row_count"),
-        F.count("*").alias("_stretches"),
+        F.approx_count_distinct("_partition", 0.2).alias("_stretches"),
         F.min(F.struct(*order_by)).alias("_cutoff"),
     )
     if n == 1:
@@ -87,7 +87,7 @@ class LeadingRows:
 
     @property
     def rows_per_stretch(self) -> float:
-        """How many rows of one file an input partition holds, on average, if it holds any."""
+        """How many rows of one group an input partition holds, on average, if it holds any."""
         return self._cutoffs.totals["stretch"] or 0.0
 
     def marked(self) -> DataFrame:

@@ -86,7 +86,7 @@ class RawCatalog:
         def read(key: str) -> tuple[bytes | None]:
             return (tree.read(key) if tree.stat(key) else None,)
 
-        bodies = for_each_file(files, read, ["object_key"], "body binary")
+        bodies = for_each_file(files, read, ["object_key"], "body binary", waits=True)
         entries = F.from_json(F.col("body").cast("string"), f"array<struct<{_SCHEMA}>>")
         return bodies.select(F.inline(entries))
 

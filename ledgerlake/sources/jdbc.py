@@ -96,11 +96,18 @@ class Database:
         """
         is_query = re.match(r"\s*(select|with)\s", table_or_query, re.IGNORECASE)
         relation = f"({table_or_query}) extract_source" if is_query else table_or_query
-        labels = self._labels(table_or_query) if is_query else []
-        if len({label.lower() for label in labels}) < len(labels):
+        try:
+            rows = self._read(relation)
+            labels = rows.columns
+        except (PySparkException, Py4JJavaError):
+            if not is_query:
+                raise
+            # A subselect can't repeat a name, unless its columns are given new ones by position.
+            labels = self._labels(table_or_query)
             relation += f" ({', '.join(f'c{place}' for place in range(len(labels)))})"
-        rows, shares = self._read(relation), None
-        labels = labels or rows.columns
+            rows = self._read(relation)
+
+        shares = None
         if split_by and self.readers > 1:
             first = rows.columns[[label.lower() for label in labels].index(split_by.lower())]
             integers = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType)]
@@ -118,13 +125,11 @@ class Database:
         return rows.toDF(*labels).coalesce(self.readers)
 
     def _labels(self, query: str) -> list[str]:
-        """A query's column names. Spark would ask through a subselect, which can't repeat one."""
+        """A query's column names, asked of the database without the subselect that Spark adds."""
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name in self._properties.keys() - _SPARK_OPTIONS.keys() - {"driver"}:
             properties.setProperty(name, self._properties[name])
-        # Spark loads the driver for this.
-        self.check_connection()
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             result = connection.prepareStatement(query).getMetaData()
             return [result.getColumnLabel(place + 1) for place in range(result.getColumnCount())]

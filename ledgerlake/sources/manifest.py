@@ -22,6 +22,8 @@ TASK_FILES = 2_000
 # Below this many files, starting a further task costs more than it saves.
 MIN_TASK_FILES = 64
 MIN_TASKS = 2
+# Requests that a task has under way at once, so that a remote store's latency doesn't add up.
+WAITING_THREADS = 4
 
 # Results are handed back to Spark as soon as they reach this size.
 _BATCH_BYTES = 4 << 20
@@ -83,12 +85,12 @@ def for_each_file(
     inputs: Sequence[str],
     outputs: str,
     drop: Sequence[str] = (),
-    threads: int = 1,
+    waits: bool = False,
 ) -> DataFrame:
     """Call ``action`` on the executors with each row's ``inputs``, and append what it returns.
 
     Tasks are retried, so an action must be safe to repeat. The result is lazy: materialize it if
-    the action changes anything. ``threads`` is for actions that mostly wait and return little.
+    the action changes anything. One that mostly ``waits``, and returns little, runs in threads.
     """
     added = StructType.fromDDL(outputs)
     kept = [field for field in files.schema if field.name not in drop]
@@ -97,9 +99,9 @@ def for_each_file(
 
     def apply(batch: pa.RecordBatch) -> Iterable[tuple]:
         arguments = [batch[name].to_pylist() for name in inputs]
-        if threads == 1:
+        if not waits:
             return map(action, *arguments)
-        with ThreadPoolExecutor(threads) as pool:
+        with ThreadPoolExecutor(WAITING_THREADS) as pool:
             return list(pool.map(action, *arguments))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

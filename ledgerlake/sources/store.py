@@ -172,7 +172,9 @@ class Store:
             return (True,)
 
         columns = ["object_key", "body"]
-        written = for_each_file(objects.select(*columns), write, columns, "done boolean", columns)
+        written = for_each_file(
+            objects.select(*columns), write, columns, "done boolean", drop=columns, waits=True
+        )
         written.write.format("noop").mode("append").save()
 
     def read_parquet(self, folder: str, schema: str) -> DataFrame:

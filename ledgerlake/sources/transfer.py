@@ -15,9 +15,6 @@ from ledgerlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Copies that a task has under way at once, so that a remote store's latency doesn't add up.
-COPY_THREADS = 4
-
 
 def copy_files(
     plan: Manifest, source: Store, target: Store, keep_going: bool = False, keep: Sequence[str] = ()
@@ -46,7 +43,7 @@ def copy_files(
     copies = plan.files.groupBy("dest_key").agg(F.max("object_key").alias("copied_from"), *kept)
     copies = plan.with_files(copies).spread("dest_key")
     results, totals = measure(
-        for_each_file(copies, copy, ["copied_from", "dest_key"], "error string", (), COPY_THREADS),
+        for_each_file(copies, copy, ["copied_from", "dest_key"], "error string", waits=True),
         tried=F.count("*"),
         failed=F.count("error"),
     )
