@@ -72,7 +72,7 @@ ARCHIVE_CHANGED_FILES_SQL = f"""
 def restore_staging_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that the table folders hold after being put back to an earlier hour."""
     raw = raw_store(spark, data_dir)
-    restored = raw_zone.restore_staging(raw, AUDIT_TIME).files
+    restored = raw_zone.restore_staging(raw, AUDIT_TIME).files.drop("size_bytes")
     staged = list_zones(raw, None, keys.STAGING)
     found = staged.files.withColumnRenamed("object_key", "catalog_key")
     found = found.join(restored, "catalog_key", "left").select(
