@@ -21,6 +21,8 @@ ESTIMATES = {
     "score_order_anomalies",
     "suggest_posting_accounts",
 }
+# The longest comes first, so that the others run beside it.
+EXACT = sorted(all_queries().keys() - ESTIMATES, key=lambda name: ("parallel" not in name, name))
 
 
 def _check(spark, data_dir: Path, name: str) -> None:
@@ -54,7 +56,7 @@ class TestResults:
         }
         pool.shutdown(cancel_futures=True)
 
-    @pytest.mark.parametrize("name", sorted(all_queries().keys() - ESTIMATES))
+    @pytest.mark.parametrize("name", EXACT)
     @pytest.mark.parametrize("tables", ["sample", "awkward"])
     def test_query_gives_the_expected_rows(self, checks, tables, name):
         checks[tables, name].result()
