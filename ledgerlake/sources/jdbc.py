@@ -89,7 +89,8 @@ class Database:
     def read_sql_source(self, table_or_query: str, split_by: str | None = None) -> DataFrame:
         """Every row of a table or of a ``SELECT``. Filters on the result reach the database.
 
-        With ``split_by``, an integer column, readers take ranges that hold about equally many rows.
+        Readers take ranges of the integer column ``split_by`` that hold about equally many rows. A
+        table's first one is the default; a query, which each reader would run anew, has none.
         Nulls, or one value, that are too many for a reader are divided by the other integer
         columns. No row is lost or doubled, but each reader has its own transaction: read a source
         that is at rest. A query's result may repeat column names.
@@ -108,10 +109,11 @@ class Database:
             rows = self._read(relation)
 
         shares = None
-        if split_by and self.readers > 1:
-            first = rows.columns[[label.lower() for label in labels].index(split_by.lower())]
-            integers = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType)]
-            columns = list(map(self._quoted, dict.fromkeys([first, *integers])))
+        integers = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType)]
+        if split_by:
+            integers.insert(0, rows.columns[list(map(str.lower, labels)).index(split_by.lower())])
+        if integers and self.readers > 1 and (split_by or not is_query):
+            columns = list(map(self._quoted, dict.fromkeys(integers)))
             shares = self._shares(relation, columns, self.readers)
             rows = self._read(relation, shares)
 

@@ -74,8 +74,9 @@ def test_orders_go_from_a_database_to_the_drive(run, new_store, frame, configure
     )
 
     assert run("extract +output --extracts job_orders:id")[0]["row_count"] == 2
-    joined = run("extract +output --extracts", "pairs=job_orders LEFT JOIN job_orders USING id")
-    assert (joined[0]["row_count"], joined[0]["column_count"]) == (2, 10)
+    join = "pairs=job_orders LEFT JOIN job_orders USING id"
+    assert run("extract +output --extracts", join)[0]["column_count"] == 10
+    assert run("check-extract +output --extracts", join)[0]["same_rows"]
     assert run("check-extract +output --extracts job_orders")[0]["same_rows"]
     assert len(run("extract-changes +raw --table job_orders --key id")) == 2
     run("extract-and-land +raw +registry --extracts", f"{ORDERS}=SELECT * FROM job_orders")
