@@ -31,6 +31,8 @@ def chunks(values: pa.Array) -> Iterator[slice]:
         stop = min(max(fitting, start + 1), start + CHUNK_ROWS)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and Arrow would otherwise keep all that the chunks have used.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

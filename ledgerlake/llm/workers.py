@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable
 from typing import Any, Generic, TypeVar
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from ledgerlake.llm.words import Words, offsets_of
+from ledgerlake.llm.words import Words
 
 T = TypeVar("T")
 
@@ -33,27 +34,32 @@ class PerWorker(Generic[T]):
 
 
 class WordCache:
-    """Remembers the token ids of a bounded number of short words."""
+    """Remembers the token ids of words in two Arrow arrays, and starts afresh once it is full."""
 
-    MAX_WORDS = 1_000_000
-    MAX_WORD_LENGTH = 32
+    MAX_BYTES = 48 << 20
 
     def __init__(self):
-        self._known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(
         self, words: Words, encode_new: Callable[[str], list[int]]
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between the texts."""
-        spellings = words.distinct.to_pylist()
-        packed = list(map(self._known.get, spellings))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > self.MAX_WORDS:
-            self._known.clear()
-        for place in missing:
-            packed[place] = array("i", encode_new(spellings[place])).tobytes()
-            if len(spellings[place]) <= self.MAX_WORD_LENGTH:
-                self._known[spellings[place]] = packed[place]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return words.spell_out(ids, offsets_of(sizes // ids.itemsize))
+        if self._words.nbytes + self._ids.nbytes > self.MAX_BYTES:
+            self._forget()
+        wanted = words.distinct.cast(pa.string())
+        # Asking this way round builds the hash table from the smaller side.
+        places = pc.index_in(self._words, wanted)
+        rows = np.full(len(wanted), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+
+        new = wanted.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        new_ids = pa.array(map(encode_new, new.to_pylist()), self._ids.type)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        found = self._ids.take(rows)
+        return words.spell_out(found.values.to_numpy(), found.offsets.to_numpy())

@@ -26,7 +26,7 @@ def codec() -> PieceCodec:
 
 
 def test_the_agenda_merges_as_the_library_does(codec, library, monkeypatch):
-    monkeypatch.setattr(WordCache, "MAX_WORDS", 500)
+    monkeypatch.setattr(WordCache, "MAX_BYTES", 50_000)
     rng = random.Random(1)
     parts = [library.id_to_piece(rng.randrange(32_000)) for _ in range(300)]
     parts += [*" \n\r\t\x00▁a=-.\U0001f9ff", "  ", "    "] * 20
