@@ -100,8 +100,8 @@ class PieceCodec:
             stays[offsets] = True
             ids, offsets = ids[stays[:-1]], offsets_of(stays)[offsets]
         if check:
-            expected = self.library.encode(texts, num_threads=1)
-            if not lists(ids, offsets).equals(pa.array(expected, pa.list_(pa.int32()))):
+            expected = self.library.encode_as_numpy(texts, num_threads=1)
+            if not all(map(np.array_equal, np.split(ids, offsets[1:-1]), expected)):
                 raise ValueError("the library encodes otherwise: this is no plain BPE model")
         if add_end:
             ids, offsets = append_to_each(ids, offsets, self.library.eos_id())
@@ -110,7 +110,7 @@ class PieceCodec:
     def decode(self, ids: pa.ListArray) -> list[str]:
         flat, offsets = ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
         return [
-            self.library.decode(flat[start:end].tolist()) if end > start else ""
+            self.library.decode(flat[start:end]) if end > start else ""
             for start, end in pairwise(offsets.tolist())
         ]
 
