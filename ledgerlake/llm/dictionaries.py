@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import annotate
@@ -33,6 +33,7 @@ MIN_SIGNIFICANCE = 15
 _MIN_MATCH = 6
 _STEM_LENGTH = 5
 _MAX_SEGMENT_BYTES = 64
+_GRADES_PER_LOG = 16
 
 # zstandard stores a short input raw and doesn't search its last bytes; a run at the end stops both.
 _PADDING = " " + "\x01" * 32
@@ -63,6 +64,18 @@ class SegmentCounts(NamedTuple):
     totals: np.ndarray
 
 
+def _among_the_best(segments: DataFrame, merit: Column, count: int) -> Column:
+    """A test that at most ``count`` segments pass, found from a histogram of their merit.
+
+    Sorting with a limit would instead send so many from every partition to a single task.
+    """
+    grade = F.floor(F.log1p(merit) * _GRADES_PER_LOG)
+    histogram = sorted(segments.where(merit > 0).groupBy(grade).count().collect(), reverse=True)
+    reached = accumulate(size for _, size in histogram)
+    passing = [row[0] for row, size in zip(histogram, reached) if size <= count]
+    return (merit > 0) & grade.isin(passing)
+
+
 def count_segments(labelled: DataFrame, folds: int, candidates: int) -> SegmentCounts:
     """Count over all of ``(text, text_hash, toxic)``, and fetch each class's best ``candidates``.
 
@@ -104,11 +117,9 @@ def count_segments(labelled: DataFrame, folds: int, candidates: int) -> SegmentC
     totals = np.array([totals[name] for name in cells]).reshape(2, folds)
     in_ordinary, in_toxic = F.expr("+".join(cells[:folds])), F.expr("+".join(cells[folds:]))
     expected = (in_ordinary + 0.5) * float(totals[1].sum() / max(totals[0].sum(), 1))
-    best = [
-        segments.orderBy(F.desc(merit), "segment").limit(candidates)
-        for merit in (in_toxic - MIN_LIFT / 2 * expected, in_ordinary)
-    ]
-    found = best[0].union(best[1]).distinct().toArrow().sort_by("segment")
+    may_be_toxic = _among_the_best(segments, in_toxic - MIN_LIFT / 2 * expected, candidates)
+    is_common = _among_the_best(segments, in_ordinary, candidates)
+    found = segments.where(may_be_toxic | is_common).toArrow().sort_by("segment")
     counts = np.column_stack([found[name].to_numpy() for name in cells]).reshape(-1, 2, folds)
     return SegmentCounts([s.encode() for s in found["segment"].to_pylist()], counts, totals)
 
