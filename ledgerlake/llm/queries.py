@@ -23,9 +23,8 @@ from ledgerlake.llm.sharding import SlotMapStore, assign_shards, number_records
 from ledgerlake.llm.text_statistics import STATISTICS, text_statistics
 from ledgerlake.llm.token_counts import WordPieces, count_tokens
 from ledgerlake.llm.tokenization import tokenize
-from ledgerlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from ledgerlake.llm.toxicity import ToxicityModel, labelled_texts, score_toxicity, train_toxicity
 from ledgerlake.llm.url_filter import SOFT_TERMS, STRICT_TERMS, Rule, judge_urls
-from ledgerlake.operators.joins import Lookup
 from ledgerlake.scratch import materialize, new_path, short_lived
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -63,10 +62,9 @@ def _held_out(folds: int, fold: int) -> Column:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """A model of the labelled documents, but for the fifth of them that is held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out(5, 0))
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents")
     with short_lived(spark):
-        return train_toxicity(materialize(Lookup.of(labels, ["doc_id"]).join(texts, "inner")))
+        return train_toxicity(materialize(labelled_texts(docs, labels)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,13 @@ from ledgerlake.llm.dictionaries import (
 )
 from ledgerlake.llm.words import chunks, run_sums
 from ledgerlake.llm.workers import PerWorker
+from ledgerlake.operators.joins import Lookup
 
 MARGINS = range(1, 7)
 
+# So many labels can be broadcast, which spares shuffling the whole corpus to meet them.
+TRAINING_LABELS = 500_000
+
 # Logarithms of counts are rounded to so many steps per unit, which bounds their histogram.
 _STEPS = 8
 
@@ -100,6 +104,30 @@ def _out_of_fold_histogram(
     return np.array(sorted(cells.collect()), float).reshape(-1, 5)
 
 
+def labelled_texts(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    label_column: str = "toxic",
+    text_column: str = "text",
+    training_labels: int = TRAINING_LABELS,
+) -> DataFrame:
+    """The ``text`` and ``toxic`` label of the documents to learn from.
+
+    If more than ``training_labels`` ids have a label, a hash of the id draws about that many, alike
+    from both classes and in every run. An id is toxic if any of its labels says so. Null ids and
+    null labels teach nothing, and repeated documents each get a row.
+    """
+    named = labels.select(column(id_column), column(label_column).cast("boolean"))
+    verdicts = named.toDF("id", "toxic").dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
+    known = Lookup.of(verdicts, ["id"])
+    if known.totals["rows"] > training_labels:
+        is_drawn = F.pmod(F.xxhash64("id"), F.lit(known.totals["rows"])) < training_labels
+        known = Lookup.of(known.table.where(is_drawn), ["id"])
+    texts = docs.select(column(id_column), column(text_column)).toDF("id", "text")
+    return known.join(texts, "inner").select("text", "toxic")
+
+
 def train_toxicity(
     docs: DataFrame,
     label_column: str = "toxic",

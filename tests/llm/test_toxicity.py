@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.queries import read_table, toxicity_model, toxicity_scores
-from ledgerlake.llm.toxicity import score_toxicity, train_toxicity
+from ledgerlake.llm.toxicity import labelled_texts, score_toxicity, train_toxicity
+from ledgerlake.operators.joins import BROADCAST_SETTING
 from ledgerlake.scratch import literal_frame
 from tests.llm.corpus import ODD_TEXTS, duckdb_over, prose
 from tests.support import bag
@@ -53,6 +54,26 @@ def test_without_labels_nothing_is_toxic(numbered):
     assert bag(scored.select("score", "predicted")) == bag([(0.25, 0)] * 2)
 
 
+def test_any_toxic_label_counts_and_null_labels_and_ids_dont(frame):
+    rows = [(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")]
+    docs = frame(rows, "doc_id bigint, text string").withColumn("toxic", F.lit("clash"))
+    labels = frame([(1, 0), (1, 1), (2, 0), (3, None), (None, 1)], "doc_id bigint, toxic int")
+    assert bag(labelled_texts(docs, labels)) == bag([("a", True), ("a", True), (None, False)])
+    assert labelled_texts(docs, labels.limit(0)).isEmpty()
+
+
+def test_many_labels_are_thinned_evenly_so_that_no_text_is_shuffled(spark, configure, capsys):
+    configure(BROADCAST_SETTING, 100_000)
+    columns = ["id AS doc_id", "string(id) AS text", "id < 4000 AS toxic"]
+    rows = spark.range(20_000).selectExpr(*columns)
+    drawn = labelled_texts(rows, rows, training_labels=1_000)
+    drawn.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    count, share = drawn.selectExpr("count(*)", "avg(int(toxic))").first()
+    assert 900 < count < 1_100 and 0.15 < share < 0.25
+    assert bag(labelled_texts(rows, rows.repartition(3), training_labels=1_000)) == bag(drawn)
+
+
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     data_dir = sample_dir.with_name("sf0.1")
     scores = toxicity_scores(spark, str(data_dir)).toArrow()
