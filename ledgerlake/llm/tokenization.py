@@ -31,7 +31,8 @@ class TextTokenizer:
         self._library.no_padding()
         self._cache = WordCache()
         added = [token.content for token in self._library.get_added_tokens_decoder().values()]
-        self._added = "|".join(rf"\Q{token}\E" for token in added)
+        # Case matters in added tokens, and before a mark that only the small letter composes with.
+        self._verbatim = "|".join([r"\p{M}", *(rf"\Q{token}\E" for token in added)])
         probe = pa.array([_PROBE + " ".join(added)])
         self._is_wordwise = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
@@ -51,9 +52,8 @@ class TextTokenizer:
         words = Words.of(texts)
         plain = pc.ascii_lower(words.distinct)
         plain = pc.replace_substring_regex(plain, r"^(\p{Ll}+)([!-&(-/:;?]+)$", r"\1 \2")
-        if self._added:
-            is_special = pc.match_substring_regex(words.distinct, self._added, ignore_case=True)
-            plain = pc.if_else(is_special, words.distinct, plain)
+        is_verbatim = pc.match_substring_regex(words.distinct, self._verbatim, ignore_case=True)
+        plain = pc.if_else(is_verbatim, words.distinct, plain)
         return words.spell_out(*self._cache.encode(Words.of(plain), self._ids))
 
 

@@ -43,6 +43,12 @@ def test_ids_are_those_of_the_library(numbered, name):
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == _library_ids(texts, name)
 
 
+def test_a_capital_doesnt_compose_with_a_mark_as_its_small_letter_would(numbered):
+    texts = ["J̌ak", "ǰak", "T̈ W̊? H̱"]
+    rows = tokenize(numbered(texts), tokenizer_file(WORD_TOKENIZER), END_ID).sort("doc_id")
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows.collect()] == _library_ids(texts)
+
+
 def test_every_id_lies_in_exactly_one_piece(spark, corpus_dir):
     pieces = packed_pieces(spark, str(corpus_dir)).collect()
     docs = pq.read_table(corpus_dir / "documents.parquet").to_pydict()
