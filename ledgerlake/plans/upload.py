@@ -94,7 +94,7 @@ def land_files(
         .otherwise("landed")
     )
     results, totals = measure(
-        answered.join(copies, "dest_key", "left").select(
+        answered.join(copies.where("error IS NOT NULL"), "dest_key", "left").select(
             *waiting.files.columns,
             F.col("dest_key").alias("landing_key"),
             outcome.alias("outcome"),

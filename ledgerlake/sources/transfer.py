@@ -47,8 +47,10 @@ def copy_files(
         tried=F.count("*"),
         failed=F.count("error"),
     )
-    if totals["failed"]:
-        log.warning("%(failed)d of %(tried)d copies failed", totals)
+    if not totals["failed"]:
+        # A constant lets the optimizer drop every join that only looks for failed copies.
+        return results.withColumn("error", F.lit(None).cast("string"))
+    log.warning("%(failed)d of %(tried)d copies failed", totals)
     return results
 
 

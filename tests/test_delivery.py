@@ -75,6 +75,16 @@ def test_every_tenant_and_file_has_a_row_whatever_the_file_is_called(lake, tenan
     assert set(on_disk(lake.drive)) == sent
 
 
+def test_an_export_without_failures_isnt_joined_back_to_its_copies(lake, tenants, capsys):
+    put(lake.clean, {"clean_data/idle/a": "a"})
+    results = export.export_clean_files(lake.clean, lake.drive, tenants, RUN).files
+    results.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert bag(results.select("delivered", "history_key", "error", "archive_error")) == bag(
+        [(True, f"historical_clean_data/idle/{HOUR}/a", None, None)]
+    )
+
+
 def test_a_drive_that_cant_be_reached_stops_the_export(lake, tenants):
     folder_of(lake.drive).write_text("a file where the drive should be")
     with pytest.raises(OSError):
