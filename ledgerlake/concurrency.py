@@ -15,14 +15,16 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-MAX_CONCURRENT_JOBS = 4
+CONCURRENCY_SETTING = "spark.ledgerlake.concurrentJobs"
+DEFAULT_CONCURRENT_JOBS = 8
 
 _FAILURES = (PySparkException, Py4JJavaError, OSError, ValueError, LookupError)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """The jobs' results in order. All of them have ended before a failure is raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    at_once = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
+    with ThreadPoolExecutor(at_once) as pool:
         inheriting = map(inheritable_thread_target(spark), jobs)
         futures = [pool.submit(copy_context().run, job) for job in inheriting]
     return [future.result() for future in futures]
