@@ -17,6 +17,7 @@ from ledgerlake.functions.amounts import (
 from ledgerlake.functions.evaluation import computed_first
 from ledgerlake.functions.text import fold_code, parse_day
 from ledgerlake.operators.cleaning import ORDER_ID, RAW_COLUMNS, RAW_QUOTE, RAW_VALUE, VALUE
+from ledgerlake.operators.frequencies import value_counts
 from ledgerlake.operators.joins import Lookup
 from ledgerlake.operators.leading_rows import POSITION
 
@@ -114,11 +115,7 @@ def amount_format_profile(
 def raw_column_profile(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Nulls, blanks, distinct values, longest and most frequent value per tenant and column."""
     value, rows = F.col("value"), F.col("rows")
-    frequencies = (
-        raw.unpivot("client_id", list(columns), "column_name", "value")
-        .groupBy("client_id", "column_name", "value")
-        .agg(F.count("*").alias("rows"))
-    )
+    frequencies = value_counts(raw, columns)
     top = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("rarity"), value)))
     return frequencies.groupBy("client_id", "column_name").agg(
         F.sum(rows).alias("row_count"),
