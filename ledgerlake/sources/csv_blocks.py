@@ -1,6 +1,7 @@
 """Cut raw CSV files into blocks that tasks can parse independently.
 
-A small file is one block, and every block is read with its file's header in front.
+A small file is one block. Parsing takes many times the memory of its text, so a task goes through a
+block in short pieces of whole records, each with its file's header in front.
 
 Values may span lines, so a large file can't simply be cut at a line break. But a line starts in one
 of only two states, inside or outside quotes. Every chunk is therefore outlined under both
@@ -11,14 +12,14 @@ et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMO
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.csv_dialect import BOM, SEPARATOR, Outline, outline
+from ledgerlake.sources.csv_dialect import BOM, SEPARATOR, Outline, finished_records, outline
 from ledgerlake.sources.filesystem import FileTree
 from ledgerlake.sources.manifest import Manifest, expand_files, for_each_file
 from ledgerlake.sources.store import Store
@@ -26,10 +27,27 @@ from ledgerlake.sources.store import Store
 BLOCK_SETTING = "spark.ledgerlake.csvBlockBytes"
 DEFAULT_BLOCK_BYTES = 16 << 20
 
+_PIECE_BYTES = 1 << 20
 _HEADER_GUESS_BYTES = 4 << 10
 _OUTLINE = "struct<records: int, first_end: int, open: boolean>"
 
 
+def _in_pieces(chunks: Iterable[bytes], size: int, separator: str) -> Iterator[bytes]:
+    """A block as one or more pieces of about ``size`` bytes, or longer where a record is."""
+    held, carried = bytearray(), 0
+    for chunk in chunks:
+        for offset in range(0, len(chunk), size):
+            # A long record is searched again only once it has doubled, which keeps the work linear.
+            if len(held) >= max(size, 2 * carried):
+                done = finished_records(_blank_out_bom(bytes(held)), separator)
+                if done.start < done.stop:
+                    yield bytes(held[: done.stop])
+                    del held[done]
+                carried = len(held)
+            held += chunk[offset : offset + size]
+    yield bytes(held)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A table with a row per block, and the way a task gets from its ``source`` to its bytes.
@@ -39,7 +57,7 @@ class Blocks:
 
     table: DataFrame
     source: Sequence[str]
-    read: Callable[..., bytes]
+    read: Callable[..., Iterable[bytes]]
     separator: str = SEPARATOR
 
     def first_only(self) -> Blocks:
@@ -52,13 +70,13 @@ class Blocks:
         keep: Sequence[str],
         outputs: str,
     ) -> DataFrame:
-        """As ``expand_files``, with each block's bytes as the action's first argument."""
-        read, count = self.read, len(self.source)
+        """As ``expand_files``. The action's first argument is an iterator of a block's pieces."""
+        read, count, separator = self.read, len(self.source), self.separator
 
-        def on_bytes(*row) -> Iterable[Sequence]:
-            return action(read(*row[:count]), *row[count:])
+        def on_pieces(*row) -> Iterable[Sequence]:
+            return action(_in_pieces(read(*row[:count]), _PIECE_BYTES, separator), *row[count:])
 
-        return expand_files(self.table, on_bytes, [*self.source, *inputs], keep, outputs)
+        return expand_files(self.table, on_pieces, [*self.source, *inputs], keep, outputs)
 
 
 def _uncut(files: DataFrame) -> DataFrame:
@@ -67,7 +85,7 @@ def _uncut(files: DataFrame) -> DataFrame:
 
 def whole_files(files: DataFrame) -> Blocks:
     """Blocks from a table that already holds each file's ``body``."""
-    return Blocks(_uncut(files), ["body"], bytes)
+    return Blocks(_uncut(files), ["body"], lambda body: [bytes(body)])
 
 
 def block_bytes(spark: SparkSession) -> int:
@@ -159,9 +177,10 @@ def read_blocks(store: Store, files: Manifest, separator: str = SEPARATOR) -> Bl
     if files.largest > size:
         ranges = ranges.unionByName(_cut_large_files(store, files.where(is_large), size, separator))
 
-    def read(key: str, start: int, end: int | None, header_end: int | None) -> bytes:
-        header = tree.read(key, 0, header_end) + b"\n" if header_end else b""
-        return header + tree.read(key, start, end)
+    def read(key: str, start: int, end: int | None, header_end: int | None) -> Iterator[bytes]:
+        if header_end:
+            yield tree.read(key, 0, header_end) + b"\n"
+        yield from tree.chunks(key, start, end)
 
     spread = files.with_files(ranges).spread("object_key", "block_no")
     return Blocks(spread, ["object_key", "_start", "_end", "_header_end"], read, separator)
@@ -171,13 +190,13 @@ def header_blocks(store: Store, files: Manifest) -> Blocks:
     """One block per file that holds only its header, however long. The rest isn't read."""
     tree = store.tree
 
-    def read(key: str, size_bytes: int) -> bytes:
+    def read(key: str, size_bytes: int) -> list[bytes]:
         length = _HEADER_GUESS_BYTES
         while True:
             start = tree.read(key, 0, min(length, size_bytes))
             found = outline(_blank_out_bom(start))
             if found.records > 1 or length >= size_bytes:
-                return start[: found.first_end or 0]
+                return [start[: found.first_end or 0]]
             length *= 4
 
     return Blocks(_uncut(files.spread("object_key")), ["object_key", "size_bytes"], read)

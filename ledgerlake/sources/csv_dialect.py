@@ -50,6 +50,13 @@ def outline(lines: bytes, separator: str = SEPARATOR) -> Outline:
     return Outline(len(records) - records.count(b""), first and first.end(), is_open)
 
 
+def finished_records(start: bytes, separator: str = SEPARATOR) -> slice:
+    """Where the start of a file has data records that no further bytes can belong to."""
+    record = _RECORD % (_QUOTED_FIELD % re.escape(separator.encode()))
+    found = re.match(rb"[\r\n]*+%s[\r\n]((?>%s[\r\n]|[\r\n])*+)" % (record, record), start)
+    return slice(*found.span(1)) if found else slice(0, 0)
+
+
 def stream_records(file: BinaryIO, separator: str = SEPARATOR) -> Iterator[list[str]]:
     """A file's records one by one, the header included, for reading only its start."""
     csv.field_size_limit(_MAX_FIELD_CHARS)
@@ -87,6 +94,15 @@ def _restore_escaped(values: pa.Array) -> pa.Array:
     return values
 
 
+def _is_utf8(body: bytes) -> bool:
+    """Decoding and encoding again would tell too, but fragments a worker's heap as it reads on."""
+    try:
+        pa.array([body], pa.large_binary()).cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
 def read_values(
     body: bytes, width: int, places: Collection[int], separator: str = SEPARATOR
 ) -> Records:
@@ -94,8 +110,8 @@ def read_values(
 
     Empty fields are null and bad bytes become U+FFFD.
     """
-    text = body.decode(errors="replace").encode()
-    is_utf8, has_nul = text == body, b"\0" in text
+    is_utf8, has_nul = _is_utf8(body), b"\0" in body
+    text = body if is_utf8 else body.decode(errors="replace").encode()
     if not width:
         return Records(0, [], {}, is_utf8)
     for byte, escape in _ESCAPES if has_nul else ():

@@ -46,16 +46,18 @@ def read_records(
     """
     names, separator = [name.lower() for name in columns], blocks.separator
 
-    def records(body: bytes, records_before: int) -> Iterator[list]:
-        header = number_repeats(read_header(body, separator))
-        places = {name: header.index(name) for name in names if name in header}
-        found = read_values(body, len(header), places.values(), separator)
-        malformed = np.zeros(found.count, bool)
-        malformed[found.ragged] = True
-        rows = pa.array(np.cumsum(~malformed) - 1, mask=malformed)
-        absent = pa.nulls(found.count, pa.string())
-        values = [found.values[places[n]].take(rows) if n in places else absent for n in names]
-        yield [records_before + 1 + np.arange(found.count), malformed, *values]
+    def records(pieces: Iterator[bytes], records_before: int) -> Iterator[list]:
+        for body in pieces:
+            header = number_repeats(read_header(body, separator))
+            places = {name: header.index(name) for name in names if name in header}
+            found = read_values(body, len(header), places.values(), separator)
+            malformed = np.zeros(found.count, bool)
+            malformed[found.ragged] = True
+            rows = pa.array(np.cumsum(~malformed) - 1, mask=malformed)
+            absent = pa.nulls(found.count, pa.string())
+            values = [found.values[places[n]].take(rows) if n in places else absent for n in names]
+            yield [records_before + 1 + np.arange(found.count), malformed, *values]
+            records_before += found.count
 
     # Header names may be anything, so the columns get theirs only at the end.
     fields = "".join(f", _{place} string" for place in range(len(names)))
@@ -81,8 +83,8 @@ def read_headers(blocks: Blocks, keep: Sequence[str]) -> DataFrame:
     """The lower-cased ``header`` of each file that has one. Only first blocks are read."""
     separator = blocks.separator
 
-    def header(body: bytes) -> Iterator[list]:
-        if names := read_header(body, separator):
+    def header(pieces: Iterator[bytes]) -> Iterator[list]:
+        if names := read_header(next(pieces), separator):
             yield [[names]]
 
     return blocks.first_only().expand(header, [], keep, "header array<string>")
@@ -95,15 +97,16 @@ def count_records(blocks: Blocks, by: Sequence[str]) -> DataFrame:
     """
     separator = blocks.separator
 
-    def count(body: bytes) -> Iterator[list]:
-        width = len(read_header(body, separator))
-        found = read_values(body, width, [], separator)
-        facts = body.startswith(BOM.encode()), found.is_utf8, width, found.count, len(found.ragged)
-        yield [[fact] for fact in facts]
+    def count(pieces: Iterator[bytes]) -> Iterator[list]:
+        for body in pieces:
+            has_bom, width = body.startswith(BOM.encode()), len(read_header(body, separator))
+            found = read_values(body, width, [], separator)
+            facts = has_bom, found.is_utf8, width, found.count, len(found.ragged)
+            yield [[fact] for fact in facts]
 
     schema = "bom boolean, utf8 boolean, width int, records bigint, ragged bigint"
-    per_block = blocks.expand(count, [], by, schema)
-    return per_block.groupBy(*by).agg(
+    per_piece = blocks.expand(count, [], by, schema)
+    return per_piece.groupBy(*by).agg(
         F.bool_and("bom").alias("has_bom"),
         F.bool_and("utf8").alias("is_utf8"),
         F.max("width").alias("column_count"),
@@ -148,22 +151,26 @@ def describe_columns(blocks: Blocks, by: Sequence[str], pool_repeats: bool = Fal
     """
     separator = blocks.separator
 
-    def describe(body: bytes, block_no: int) -> Iterator[list]:
+    def describe_piece(body: bytes, starts_file: bool) -> list:
         header = read_header(body, separator)
         header = header if pool_repeats else number_repeats(header)
         places = range(len(header))
         found = read_values(body, len(header), places, separator)
         filled = [found.values[place].drop_null() for place in places]
-        yield [
+        return [
             header,
             [place + 1 for place in places],
-            [block_no == 0 and header.index(header[place]) == place for place in places],
+            [starts_file and header.index(header[place]) == place for place in places],
             [len(values) for values in filled],
             [_narrowest_type(values) for values in filled],
             [0 if place else found.count - len(found.ragged) for place in places],
             [0 if place else len(found.ragged) for place in places],
         ]
 
+    def describe(pieces: Iterator[bytes], block_no: int) -> Iterator[list]:
+        for piece_no, body in enumerate(pieces):
+            yield describe_piece(body, block_no == piece_no == 0)
+
     schema = (
         "column_name string, position int, new_file boolean, filled bigint, kind string, "
         "good bigint, skipped bigint"
@@ -174,9 +181,9 @@ def describe_columns(blocks: Blocks, by: Sequence[str], pool_repeats: bool = Fal
         .when(F.sort_array(kinds) == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    # A block is reduced to one row per column before anything is shuffled.
-    per_block = blocks.expand(describe, ["block_no"], by, schema)
-    return per_block.groupBy(*by, "column_name").agg(
+    # A piece is reduced to one row per column before anything is shuffled.
+    per_piece = blocks.expand(describe, ["block_no"], by, schema)
+    return per_piece.groupBy(*by, "column_name").agg(
         F.min("position").alias("position"),
         F.count_if("new_file").alias("file_count"),
         F.sum("filled").alias("filled_count"),
