@@ -19,7 +19,14 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.csv_dialect import BOM, SEPARATOR, Outline, finished_records, outline
+from ledgerlake.sources.csv_dialect import (
+    BOM,
+    SEPARATOR,
+    Outline,
+    extend_outline,
+    finished_records,
+    outline,
+)
 from ledgerlake.sources.filesystem import FileTree
 from ledgerlake.sources.manifest import Manifest, expand_files, for_each_file
 from ledgerlake.sources.store import Store
@@ -92,15 +99,24 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
-def lines_between(file: BinaryIO, start: int, end: int) -> tuple[int, bytes]:
-    """The offset of the first line that begins in a byte range, and all such lines in full."""
+def _seek_line(file: BinaryIO, start: int, end: int) -> int:
     if start:
         file.seek(start - 1)
         start += len(file.readline(end - start + 1)) - 1
-    lines = file.read(end - start)
+    return start
+
+
+def _read_lines(file: BinaryIO, length: int) -> bytes:
+    lines = file.read(max(length, 0))
     if lines and not lines.endswith(b"\n"):
         lines += file.readline()
-    return start, lines
+    return lines
+
+
+def lines_between(file: BinaryIO, start: int, end: int) -> tuple[int, bytes]:
+    """The offset of the first line that begins in a byte range, and all such lines in full."""
+    start = _seek_line(file, start, end)
+    return start, _read_lines(file, end - start)
 
 
 def _blank_out_bom(start: bytes) -> bytes:
@@ -113,12 +129,17 @@ def _outline_chunk(
     tree: FileTree, key: str, chunk: int, size: int, separator: str
 ) -> tuple[int, Outline | None, Outline | None]:
     """A chunk's offset, and its outline if it begins outside quotes and if it begins inside."""
+    end = (chunk + 1) * size
+    # Inside quotes, the chunk is outlined as if one stood in front of it.
+    outside, inside, length = Outline(0, None, False), Outline(1, 1, True), 0
     with io.BufferedReader(tree.open(key), 1 << 16) as file:
-        start, lines = lines_between(file, chunk * size, (chunk + 1) * size)
-    lines = lines if start else _blank_out_bom(lines)
-    if not lines:
-        return start, None, None
-    return start, outline(lines, separator), outline(b'"' + lines, separator)
+        start = _seek_line(file, chunk * size, end)
+        while lines := _read_lines(file, min(_PIECE_BYTES, end - start - length)):
+            lines = lines if start + length else _blank_out_bom(lines)
+            outside = extend_outline(outside, length, lines, separator)
+            inside = extend_outline(inside, length + 1, lines, separator)
+            length += len(lines)
+    return (start, outside, inside) if length else (start, None, None)
 
 
 def _outline_chunks(store: Store, files: Manifest, size: int, separator: str) -> DataFrame:

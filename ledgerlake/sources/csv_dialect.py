@@ -50,6 +50,16 @@ def outline(lines: bytes, separator: str = SEPARATOR) -> Outline:
     return Outline(len(records) - records.count(b""), first and first.end(), is_open)
 
 
+def extend_outline(found: Outline, length: int, lines: bytes, separator: str) -> Outline:
+    """The outline of ``length`` bytes, which was ``found``, once more lines follow them."""
+    # A record that is still open is taken up by a quote, and mustn't be counted again.
+    reopened = int(found.open)
+    more = outline(b'"' * reopened + lines, separator)
+    has_first = more.records and found.records == reopened
+    first_end = length - reopened + more.first_end if has_first else found.first_end
+    return Outline(found.records - reopened + more.records, first_end, more.open)
+
+
 def finished_records(start: bytes, separator: str = SEPARATOR) -> slice:
     """Where the start of a file has data records that no further bytes can belong to."""
     record = _RECORD % (_QUOTED_FIELD % re.escape(separator.encode()))

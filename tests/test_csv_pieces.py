@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import random
 import tracemalloc
 
@@ -79,3 +80,25 @@ def test_pieces_give_what_whole_files_give(
         for file in map(CsvFile, files, bodies)
         for number, record in enumerate(file.records, 1)
     )
+
+
+def test_outlining_a_chunk_takes_less_memory_than_its_text(store):
+    body = LINE * 300_000
+    put(store, {"t": body})
+
+    found, peak = _traced(lambda: csv_blocks._outline_chunk(store.tree, "t", 0, len(body), ";"))
+
+    assert found[:2] == (0, (300_000, len(LINE) - 1, False))
+    assert peak < len(body)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 9])
+def test_an_outline_made_in_pieces_is_that_of_the_whole_chunk(store, monkeypatch, piece_bytes):
+    monkeypatch.setattr(csv_blocks, "_PIECE_BYTES", piece_bytes)
+    for body in _random_bodies(1_000, seed=piece_bytes):
+        put(store, {"t": body})
+        for chunk in range(len(body) // 40 + 1):
+            start, lines = csv_blocks.lines_between(io.BytesIO(body), chunk * 40, chunk * 40 + 40)
+            lines = lines if start else csv_blocks._blank_out_bom(lines)
+            whole = [csv_dialect.outline(quote + lines) if lines else None for quote in (b"", b'"')]
+            assert csv_blocks._outline_chunk(store.tree, "t", chunk, 40, ";") == (start, *whole)
