Size a run's tasks by its own files, not by the cluster

Symptom: parallel_tenant_workflows spent most of its CPU starting tasks that had little or nothing to do, and more of them the more cores there were.
Evidence: Each tenant's run dealt one or two folder names over every core and shuffled short file lists several times: 1,953 stages and 5,898 tasks for 40 tenants and 40,000 objects.
Fix: A few folders or datasets are named in the plan instead of shuffled, a list of up to 1,000 files and 8 MiB stays in one task, and catalog and export steps skip joins that have nothing to add. Larger lists are shared out by volume as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2387 -> 1476 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7379 -> 4269 s, shuffle 0.72 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.80 GB, longest task 88 -> 106 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2102 -> 1248 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -89,7 +89,7 @@ def export_clean(
         log.warning("%d files weren't taken by the drive", count)
     if count := totals.pop("withheld"):
         log.info("%d files in shared folders were withheld as another tenant's", count)
-    tried = Manifest(answered, **totals)
+    tried = Manifest.written(answered, **totals)
     sending = tried.files.where(accepted).withColumn("dest_key", F.col("export_key"))
     copies = copy_files(tried.with_files(sending), clean, drive, keep_going=True)
     results = tried.files.join(_failed_copies(copies, "export_key", "error"), "export_key", "left")
@@ -128,7 +128,7 @@ def export_clean_files(
     results, _ = concurrently(
         clean.spark,
         lambda: archive_exported(deliveries, clean),
-        lambda: _warn_of_idle(plan.files, tenants),
+        lambda: _warn_of_idle(deliveries.files, tenants),
     )
     return results
 

@@ -106,8 +106,10 @@ class RawCatalog:
             F.sum("size_bytes").alias("size_bytes"),
         )
         known = kept = literal_frame(spark, [], _SCHEMA)
+        totals = {"known": 0}
         if not self._is_empty():
-            known = materialize(self._rows(tenants))
+            known, totals = measure(self._rows(tenants), known=F.count("*"))
+        if totals["known"]:
             unchanged = tables.join(known, [*_ENTRY, "fingerprint"], "left_semi")
             usable = known.where(F.col("data_type" if profile else "column_name").isNotNull())
             kept = materialize(usable.join(unchanged, _ENTRY, "left_semi"))

@@ -24,9 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerlake.operators.joins import hot_key_rows
-from ledgerlake.scratch import measure
+from ledgerlake.scratch import literal_frame, measure
 from ledgerlake.sources.filesystem import INTERNAL_FOLDER, FileTree, OwnedTree
-from ledgerlake.sources.manifest import Manifest, expand_files, for_each_file
+from ledgerlake.sources.manifest import FEW_FOLDERS, Manifest, expand_files, for_each_file
 from ledgerlake.sources.store import Store
 
 MIN_ROWS_PER_FILE = 250_000
@@ -102,22 +102,30 @@ def _staging_name() -> Column:
     return F.xxhash64(DATASET).alias(STAGING_COLUMN)
 
 
-def _with_staging_names(datasets: DataFrame) -> DataFrame:
-    """Two datasets with one number would mix their rows, so that is ruled out, however unlikely."""
-    cores = datasets.sparkSession.sparkContext.defaultParallelism
-    named = datasets.select(DATASET, "prefix", _staging_name()).repartition(cores, STAGING_COLUMN)
+def _with_staging_names(datasets: DataFrame) -> tuple[DataFrame, int]:
+    """The datasets with their numbers, and the tasks to deal their rows to if those are few.
+
+    Two datasets with one number would mix their rows, so that is ruled out, however unlikely.
+    """
+    spark = datasets.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    named = datasets.select(DATASET, "prefix", _staging_name())
+    few = named.take(FEW_FOLDERS + 1)
+    if len({row[STAGING_COLUMN] for row in few}) == len(few) <= FEW_FOLDERS:
+        return literal_frame(spark, few, named.schema.toDDL()), 1 if len(few) == 1 else cores
+    named = named.repartition(cores, STAGING_COLUMN)
     is_alone = F.count("*").over(Window.partitionBy(STAGING_COLUMN)) == 1
     problem = F.raise_error(F.concat(F.lit("not a dataset of its own: "), DATASET))
-    return named.withColumn("prefix", F.when(is_alone, F.col("prefix")).otherwise(problem))
+    return named.withColumn("prefix", F.when(is_alone, F.col("prefix")).otherwise(problem)), cores
 
 
-def _arrange(rows: DataFrame, layout: RowLayout) -> DataFrame:
+def _arrange(rows: DataFrame, layout: RowLayout, tasks: int) -> DataFrame:
     """Bring each dataset's rows together, unless they already make files of a fair size."""
     if layout.stretch >= MIN_ROWS_PER_FILE:
         return rows
     if layout.rows <= hot_key_rows(rows):
         # So few rows would be merged into one task, which would then open every file in turn.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, STAGING_COLUMN)
+        return rows.repartition(tasks, STAGING_COLUMN)
     # Rebalancing also splits a dataset that is too large for one task.
     return rows.hint("rebalance", STAGING_COLUMN)
 
@@ -136,8 +144,9 @@ def stage_parts(
     layout: RowLayout = UNKNOWN_LAYOUT,
 ) -> Manifest:
     """Write the new parts out of sight, and return the moves that would publish them."""
+    named, tasks = _with_staging_names(datasets)
     rows = rows.select("*", _staging_name()).drop(DATASET)
-    parts.save(_arrange(rows, layout), staging.uri("parts/"))
+    parts.save(_arrange(rows, layout, tasks), staging.uri("parts/"))
 
     tree, suffix, always_present = store.tree, parts.suffix, parts.always_present
     staged_folder = f"{_STAGING_FOLDER}{staging.name}/parts/{STAGING_COLUMN}="
@@ -155,7 +164,6 @@ def stage_parts(
         yield [[part.key for part in staged], fresh, [part.size_bytes for part in staged]]
         yield [[None] * len(emptied), emptied, [0] * len(emptied)]
 
-    named = _with_staging_names(datasets)
     return Manifest.of(expand_files(named, moves, ["prefix", STAGING_COLUMN], [DATASET], MOVE))
 
 

@@ -19,9 +19,13 @@ from ledgerlake.scratch import measure
 # What one task is given on average, so that a lost task is cheap to redo.
 TASK_BYTES = 256 << 20
 TASK_FILES = 2_000
-# Below this many files, starting a further task costs more than it saves.
-MIN_TASK_FILES = 64
-MIN_TASKS = 2
+# Below this much, starting a further task costs more than the work that it takes over.
+MIN_TASK_BYTES = 8 << 20
+MIN_TASK_FILES = 1_000
+MIN_TASK_FOLDERS = 8
+MIN_TASKS = 1
+# Up to this many folders are named in the plan, which needs no shuffle and starts no idle task.
+FEW_FOLDERS = 1_000
 # Requests that a task has under way at once, so that a remote store's latency doesn't add up.
 WAITING_THREADS = 4
 
@@ -62,7 +66,27 @@ class Manifest:
     def of(cls, files: DataFrame) -> Manifest:
         """Materialize and measure a table of files that has ``size_bytes``."""
         files, volume = measure(files, **cls.volume())
-        return cls(files, **volume)
+        return cls.written(files, **volume)
+
+    @classmethod
+    def written(cls, files: DataFrame, count: int, total_bytes: int, largest: int) -> Manifest:
+        """A materialized table. If it is one task's work, it is read as one partition.
+
+        Spark then groups and sorts it without further shuffles.
+        """
+        manifest = cls(files, count, total_bytes, largest)
+        if manifest.tasks > 1:
+            return manifest
+        is_whole = len(files.inputFiles()) == 1
+        return manifest.with_files(files.coalesce(1) if is_whole else files.repartition(1))
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks the files call for."""
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        needed = max(self.total_bytes / TASK_BYTES, self.count / TASK_FILES)
+        useful = max(self.total_bytes / MIN_TASK_BYTES, self.count / MIN_TASK_FILES)
+        return math.ceil(max(needed, min(useful, cores), MIN_TASKS))
 
     def with_files(self, files: DataFrame) -> Manifest:
         """Another table about the same files or some of them."""
@@ -72,11 +96,9 @@ class Manifest:
         return self.with_files(self.files.where(condition))
 
     def spread(self, *by: str) -> DataFrame:
-        """The table, shuffled into as many tasks as its files call for."""
-        cores = self.files.sparkSession.sparkContext.defaultParallelism
-        needed = max(self.total_bytes / TASK_BYTES, self.count / TASK_FILES)
-        useful = needed * TASK_FILES / MIN_TASK_FILES
-        return share_out(self.files, math.ceil(max(needed, min(useful, cores), MIN_TASKS)), *by)
+        """The table in as many tasks as its files call for. Only several need a shuffle."""
+        tasks = self.tasks
+        return self.files.coalesce(1) if tasks == 1 else share_out(self.files, tasks, *by)
 
 
 def for_each_file(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 import re
 import time
 import uuid
@@ -17,9 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.scratch import current_folder, literal_frame, measure, qualify
+from ledgerlake.scratch import current_folder, literal_frame, materialize, measure, qualify
 from ledgerlake.sources.filesystem import INTERNAL_FOLDER, Entry, FileTree, OwnedTree
-from ledgerlake.sources.manifest import Manifest, for_each_file, share_out
+from ledgerlake.sources.manifest import (
+    FEW_FOLDERS,
+    MIN_TASK_FOLDERS,
+    Manifest,
+    for_each_file,
+    share_out,
+)
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +99,21 @@ class Store:
         large.
         """
         listing = self._list_all(folders, levels, recursive)
-        return listing.with_files(self._without_retired(listing.files))
+        if not self._has_retired():
+            return listing
+        # The retired files may be many, so the one task of a short listing mustn't match them all.
+        return listing.with_files(materialize(self._without_retired(listing.files)))
+
+    def _starts(self, folders: DataFrame | None, cores: int) -> DataFrame:
+        """The folders that a walk starts from, with all repeats of one in the same task."""
+        if folders is None:
+            return literal_frame(self.spark, [("",)], "object_key string")
+        starts = folders.select(folders[0].alias("object_key"))
+        few = starts.take(FEW_FOLDERS + 1)
+        if len(few) > FEW_FOLDERS:
+            return share_out(starts, cores, "object_key")
+        tasks = max(math.ceil(len(few) / MIN_TASK_FOLDERS), 1)
+        return literal_frame(self.spark, dict.fromkeys(few), "object_key string").coalesce(tasks)
 
     def _list_all(self, folders: DataFrame | None, levels: Levels, recursive: bool) -> Manifest:
         tree, seconds = self.tree, WALK_SECONDS
@@ -107,12 +128,7 @@ class Store:
                 yield pa.record_batch(list(map(pa.array, columns, types)), names=names)
 
         cores = self.spark.sparkContext.defaultParallelism
-        if folders is None:
-            frontier = literal_frame(self.spark, [("",)], "object_key string")
-        else:
-            starts = folders.select(folders[0].alias("object_key"))
-            frontier = share_out(starts, cores, "object_key")
-
+        frontier = self._starts(folders, cores)
         found: list[Manifest] = []
         while True:
             entries, totals = measure(
@@ -125,7 +141,7 @@ class Store:
             frontier = entries.where("size_bytes IS NULL").select("object_key")
             frontier = share_out(frontier, min(unvisited, 4 * cores), "object_key")
 
-        return Manifest(
+        return Manifest.written(
             reduce(DataFrame.unionByName, (part.files for part in found)),
             sum(part.count for part in found),
             sum(part.total_bytes for part in found),

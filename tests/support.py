@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -14,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.queries.tables import SCHEMAS
 from ledgerlake.sources.filesystem import INTERNAL_FOLDER
@@ -44,6 +45,22 @@ def stopping_at(owner: object, name: str, after_calls: int = 0) -> Iterator[None
         yield
 
 
+@contextmanager
+def counting_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that afterwards has the number of tasks of each stage that ran inside."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    tasks += [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.12g}")
