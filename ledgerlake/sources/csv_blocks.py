@@ -1,7 +1,8 @@
 """Cut raw CSV files into blocks that tasks can parse independently.
 
 A small file is one block. Parsing takes many times the memory of its text, so a task goes through a
-block in short pieces of whole records, each with its file's header in front.
+block in short pieces of whole records, each with its file's header in front. Starting a parser
+costs more than running it on a very short block, so those that have the same header share a piece.
 
 Values may span lines, so a large file can't simply be cut at a line break. But a line starts in one
 of only two states, inside or outside quotes. Every chunk is therefore outlined under both
@@ -12,10 +13,14 @@ et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMO
 from __future__ import annotations
 
 import io
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import BinaryIO
+from itertools import accumulate, pairwise
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -28,13 +33,15 @@ from ledgerlake.sources.csv_dialect import (
     outline,
 )
 from ledgerlake.sources.filesystem import FileTree
-from ledgerlake.sources.manifest import Manifest, expand_files, for_each_file
+from ledgerlake.sources.manifest import Bulk, Manifest, expand_files, for_each_file
 from ledgerlake.sources.store import Store
 
 BLOCK_SETTING = "spark.ledgerlake.csvBlockBytes"
 DEFAULT_BLOCK_BYTES = 16 << 20
 
 _PIECE_BYTES = 1 << 20
+# A block is short if a piece has room for this many like it.
+_SHORT_BLOCKS = 32
 _HEADER_GUESS_BYTES = 4 << 10
 _OUTLINE = "struct<records: int, first_end: int, open: boolean>"
 
@@ -55,16 +62,75 @@ def _in_pieces(chunks: Iterable[bytes], size: int, separator: str) -> Iterator[b
     yield bytes(held)
 
 
+class Piece(NamedTuple):
+    """A header and whole records, and the record, from 0, at which each of its blocks begins."""
+
+    body: bytes
+    starts: Sequence[int] = (0,)
+
+    @property
+    def blocks(self) -> range:
+        return range(len(self.starts))
+
+    def tally(self, records: Sequence[int]) -> list[int]:
+        """How many of some records, given in rising order, each block has."""
+        bounds = [*(bisect_left(records, start) for start in self.starts), len(records)]
+        return [end - start for start, end in pairwise(bounds)]
+
+
+def _split_off_header(body: bytes, separator: str) -> tuple[bytes, bytes, int] | None:
+    """A block's header, the lines after it and their number of records.
+
+    None if it has no header, or has bad bytes or an open quote that would affect other blocks.
+    """
+    try:
+        body.decode()
+    except UnicodeDecodeError:
+        return None
+    lines = body + b"\n"
+    found = outline(_blank_out_bom(lines), separator)
+    if found.open or not found.records:
+        return None
+    return lines[: found.first_end], lines[found.first_end :], found.records - 1
+
+
+def _shared_pieces(
+    bodies: Iterable[bytes], size: int, separator: str
+) -> Iterator[tuple[Sequence[int], Piece]]:
+    """Join short blocks by header, about ``size`` bytes at a time. Gives their places too."""
+    by_header, held = defaultdict(list), 0
+
+    def joined() -> Iterator[tuple[Sequence[int], Piece]]:
+        while by_header:
+            header, blocks = by_header.popitem()
+            places, lines, counts = zip(*blocks)
+            yield places, Piece(b"".join([header, *lines]), [0, *accumulate(counts[:-1])])
+
+    for place, body in enumerate(bodies):
+        if parts := _split_off_header(body, separator):
+            header, lines, count = parts
+            by_header[header].append((place, lines, count))
+            held += len(body)
+        else:
+            yield [place], Piece(body)
+        if held >= size:
+            yield from joined()
+            held = 0
+    yield from joined()
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A table with a row per block, and the way a task gets from its ``source`` to its bytes.
 
     A row has its file's columns, its ``block_no`` from 0 and the ``records_before`` it in the file.
+    ``most_bytes`` tells from the ``source`` how long the block's records can be.
     """
 
     table: DataFrame
     source: Sequence[str]
     read: Callable[..., Iterable[bytes]]
+    most_bytes: Callable[..., int]
     separator: str = SEPARATOR
 
     def first_only(self) -> Blocks:
@@ -72,18 +138,38 @@ class Blocks:
 
     def expand(
         self,
-        action: Callable[..., Iterable[Sequence]],
+        action: Callable[..., Iterable[tuple[Sequence[int], Sequence]]],
         inputs: Sequence[str],
         keep: Sequence[str],
         outputs: str,
     ) -> DataFrame:
-        """As ``expand_files``. The action's first argument is an iterator of a block's pieces."""
-        read, count, separator = self.read, len(self.source), self.separator
+        """As ``expand_files``, for the pieces of one block or the one piece of several.
+
+        The action gets an iterator of those pieces and, for each of ``inputs``, a tuple with a
+        value per block. In front of the columns it yields the block that each row belongs to.
+        """
+        read, most_bytes = self.read, self.most_bytes
+        count, separator = len(self.source), self.separator
+
+        def inputs_of(rows: Iterable[tuple]) -> Iterator[tuple]:
+            return zip(*(row[count:] for row in rows))
 
         def on_pieces(*row) -> Iterable[Sequence]:
-            return action(_in_pieces(read(*row[:count]), _PIECE_BYTES, separator), *row[count:])
+            pieces = map(Piece, _in_pieces(read(*row[:count]), _PIECE_BYTES, separator))
+            return (columns for _, columns in action(pieces, *inputs_of([row])))
+
+        def is_short(*row) -> bool:
+            return most_bytes(*row[:count]) * _SHORT_BLOCKS <= _PIECE_BYTES
+
+        def on_shared_pieces(rows: list[tuple]) -> Iterator[tuple[np.ndarray, Sequence]]:
+            bodies = (b"".join(read(*row[:count])) for row in rows)
+            # Joining copies the blocks, so half a piece's size takes a whole one's memory.
+            for places, piece in _shared_pieces(bodies, _PIECE_BYTES // 2, separator):
+                for blocks, columns in action(iter([piece]), *inputs_of(rows[at] for at in places)):
+                    yield np.take(places, blocks), columns
 
-        return expand_files(self.table, on_pieces, [*self.source, *inputs], keep, outputs)
+        bulk = Bulk(is_short, on_shared_pieces)
+        return expand_files(self.table, on_pieces, [*self.source, *inputs], keep, outputs, bulk)
 
 
 def _uncut(files: DataFrame) -> DataFrame:
@@ -92,7 +178,7 @@ def _uncut(files: DataFrame) -> DataFrame:
 
 def whole_files(files: DataFrame) -> Blocks:
     """Blocks from a table that already holds each file's ``body``."""
-    return Blocks(_uncut(files), ["body"], lambda body: [bytes(body)])
+    return Blocks(_uncut(files), ["body"], lambda body: [bytes(body)], len)
 
 
 def block_bytes(spark: SparkSession) -> int:
@@ -198,13 +284,14 @@ def read_blocks(store: Store, files: Manifest, separator: str = SEPARATOR) -> Bl
     if files.largest > size:
         ranges = ranges.unionByName(_cut_large_files(store, files.where(is_large), size, separator))
 
-    def read(key: str, start: int, end: int | None, header_end: int | None) -> Iterator[bytes]:
+    def read(_, key: str, start: int, end: int | None, header_end: int | None) -> Iterator[bytes]:
         if header_end:
             yield tree.read(key, 0, header_end) + b"\n"
         yield from tree.chunks(key, start, end)
 
     spread = files.with_files(ranges).spread("object_key", "block_no")
-    return Blocks(spread, ["object_key", "_start", "_end", "_header_end"], read, separator)
+    source = ["size_bytes", "object_key", "_start", "_end", "_header_end"]
+    return Blocks(spread, source, read, lambda size_bytes, *_: size_bytes, separator)
 
 
 def header_blocks(store: Store, files: Manifest) -> Blocks:
@@ -220,4 +307,5 @@ def header_blocks(store: Store, files: Manifest) -> Blocks:
                 return [start[: found.first_end or 0]]
             length *= 4
 
-    return Blocks(_uncut(files.spread("object_key")), ["object_key", "size_bytes"], read)
+    headers = _uncut(files.spread("object_key"))
+    return Blocks(headers, ["object_key", "size_bytes"], read, lambda *_: 0)

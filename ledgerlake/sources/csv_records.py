@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from functools import cache
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.csv_blocks import Blocks
+from ledgerlake.sources.csv_blocks import Blocks, Piece
 from ledgerlake.sources.csv_dialect import (
     BOM,
     number_repeats,
@@ -46,18 +47,21 @@ def read_records(
     """
     names, separator = [name.lower() for name in columns], blocks.separator
 
-    def records(pieces: Iterator[bytes], records_before: int) -> Iterator[list]:
-        for body in pieces:
-            header = number_repeats(read_header(body, separator))
+    def records(pieces: Iterator[Piece], records_before: Sequence[int]) -> Iterator[tuple]:
+        for piece in pieces:
+            header = number_repeats(read_header(piece.body, separator))
             places = {name: header.index(name) for name in names if name in header}
-            found = read_values(body, len(header), places.values(), separator)
+            found = read_values(piece.body, len(header), places.values(), separator)
             malformed = np.zeros(found.count, bool)
             malformed[found.ragged] = True
             rows = pa.array(np.cumsum(~malformed) - 1, mask=malformed)
             absent = pa.nulls(found.count, pa.string())
             values = [found.values[places[n]].take(rows) if n in places else absent for n in names]
-            yield [records_before + 1 + np.arange(found.count), malformed, *values]
-            records_before += found.count
+            counts = piece.tally(range(found.count))
+            shifts = np.subtract(records_before, piece.starts).repeat(counts)
+            numbers = shifts + 1 + np.arange(found.count)
+            yield np.repeat(piece.blocks, counts), [numbers, malformed, *values]
+            records_before = np.add(records_before, counts)
 
     # Header names may be anything, so the columns get theirs only at the end.
     fields = "".join(f", _{place} string" for place in range(len(names)))
@@ -83,9 +87,10 @@ def read_headers(blocks: Blocks, keep: Sequence[str]) -> DataFrame:
     """The lower-cased ``header`` of each file that has one. Only first blocks are read."""
     separator = blocks.separator
 
-    def header(pieces: Iterator[bytes]) -> Iterator[list]:
-        if names := read_header(next(pieces), separator):
-            yield [[names]]
+    def header(pieces: Iterator[Piece]) -> Iterator[tuple]:
+        piece = next(pieces)
+        if names := read_header(piece.body, separator):
+            yield piece.blocks, [[names] * len(piece.blocks)]
 
     return blocks.first_only().expand(header, [], keep, "header array<string>")
 
@@ -97,12 +102,13 @@ def count_records(blocks: Blocks, by: Sequence[str]) -> DataFrame:
     """
     separator = blocks.separator
 
-    def count(pieces: Iterator[bytes]) -> Iterator[list]:
-        for body in pieces:
+    def count(pieces: Iterator[Piece]) -> Iterator[tuple]:
+        for piece in pieces:
+            body, blocks = piece.body, piece.blocks
             has_bom, width = body.startswith(BOM.encode()), len(read_header(body, separator))
             found = read_values(body, width, [], separator)
-            facts = has_bom, found.is_utf8, width, found.count, len(found.ragged)
-            yield [[fact] for fact in facts]
+            shared = [[fact] * len(blocks) for fact in (has_bom, found.is_utf8, width)]
+            yield blocks, [*shared, piece.tally(range(found.count)), piece.tally(found.ragged)]
 
     schema = "bom boolean, utf8 boolean, width int, records bigint, ragged bigint"
     per_piece = blocks.expand(count, [], by, schema)
@@ -124,19 +130,35 @@ def _are_real_days(values: pa.Array) -> bool:
     return not pc.min(days).as_py().startswith("0000")
 
 
-def _narrowest_type(values: pa.Array) -> str | None:
-    """None if there are no values. Only the types that the first value fits are tried on all."""
-    if not len(values):
-        return None
-    first = values[0].as_py()
-    for name, spelling in _SPELLINGS.items():
-        if (
-            re.fullmatch(spelling, first)
-            and pc.match_substring_regex(values, f"^(?:{spelling})$").false_count == 0
-            and (not spelling.startswith(_DAY) or _are_real_days(values))
-        ):
-            return name
-    return "string"
+def _narrowest_types(values: pa.Array, counts: list[int]) -> list[str | None]:
+    """The type of each run of ``counts`` values; None for an empty one.
+
+    Only the types that a run's first value fits are tried, and each just once for all runs.
+    """
+
+    @cache
+    def matches(spelling: str) -> pa.Array:
+        return pc.match_substring_regex(values, f"^(?:{spelling})$")
+
+    @cache
+    def has_false_days(spelling: str) -> bool:
+        return spelling.startswith(_DAY) and not _are_real_days(values.filter(matches(spelling)))
+
+    def fits(spelling: str, start: int, count: int) -> bool:
+        if matches(spelling).slice(start, count).false_count:
+            return False
+        return not has_false_days(spelling) or _are_real_days(values.slice(start, count))
+
+    def narrowest(start: int, count: int) -> str | None:
+        if not count:
+            return None
+        first = values[start].as_py()
+        for name, spelling in _SPELLINGS.items():
+            if re.fullmatch(spelling, first) and fits(spelling, start, count):
+                return name
+        return "string"
+
+    return list(map(narrowest, accumulate(counts, initial=0), counts))
 
 
 def describe_columns(blocks: Blocks, by: Sequence[str], pool_repeats: bool = False) -> DataFrame:
@@ -151,25 +173,32 @@ def describe_columns(blocks: Blocks, by: Sequence[str], pool_repeats: bool = Fal
     """
     separator = blocks.separator
 
-    def describe_piece(body: bytes, starts_file: bool) -> list:
-        header = read_header(body, separator)
+    def describe_piece(piece: Piece, starts_file: list[bool]) -> tuple[np.ndarray, list]:
+        header = read_header(piece.body, separator)
         header = header if pool_repeats else number_repeats(header)
-        places = range(len(header))
-        found = read_values(body, len(header), places, separator)
-        filled = [found.values[place].drop_null() for place in places]
-        return [
-            header,
-            [place + 1 for place in places],
-            [starts_file and header.index(header[place]) == place for place in places],
-            [len(values) for values in filled],
-            [_narrowest_type(values) for values in filled],
-            [0 if place else found.count - len(found.ragged) for place in places],
-            [0 if place else len(found.ragged) for place in places],
+        places, blocks = range(len(header)), piece.blocks
+        found = read_values(piece.body, len(header), places, separator)
+        skipped = piece.tally(found.ragged)
+        good = [total - bad for total, bad in zip(piece.tally(range(found.count)), skipped)]
+        runs, filled, kinds = list(zip(accumulate(good, initial=0), good)), [], []
+        for values in found.values.values():
+            counts = [count - values.slice(start, count).null_count for start, count in runs]
+            filled += counts
+            kinds += _narrowest_types(values.drop_null(), counts)
+        is_new = [header.index(header[place]) == place for place in places]
+        return np.tile(blocks, len(header)), [
+            [name for name in header for _ in blocks],
+            [place + 1 for place in places for _ in blocks],
+            [new and starts for new in is_new for starts in starts_file],
+            filled,
+            kinds,
+            [0 if place else count for place in places for count in good],
+            [0 if place else count for place in places for count in skipped],
         ]
 
-    def describe(pieces: Iterator[bytes], block_no: int) -> Iterator[list]:
-        for piece_no, body in enumerate(pieces):
-            yield describe_piece(body, block_no == piece_no == 0)
+    def describe(pieces: Iterator[Piece], block_no: Sequence[int]) -> Iterator[tuple]:
+        for piece_no, piece in enumerate(pieces):
+            yield describe_piece(piece, [number == piece_no == 0 for number in block_no])
 
     schema = (
         "column_name string, position int, new_file boolean, filled bigint, kind string, "
@@ -181,7 +210,7 @@ def describe_columns(blocks: Blocks, by: Sequence[str], pool_repeats: bool = Fal
         .when(F.sort_array(kinds) == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    # A piece is reduced to one row per column before anything is shuffled.
+    # A piece is reduced to one row per block and column before anything is shuffled.
     per_piece = blocks.expand(describe, ["block_no"], by, schema)
     return per_piece.groupBy(*by, "column_name").agg(
         F.min("position").alias("position"),

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -143,12 +144,24 @@ def for_each_file(
     return files.mapInArrow(run, StructType(kept + added.fields))
 
 
+class Bulk(NamedTuple):
+    """A cheaper way through the files whose inputs it ``takes``: many of them at a time.
+
+    ``action`` gets a list of their inputs. In front of each piece it yields, for every row of that
+    piece, the place of its file in the list.
+    """
+
+    takes: Callable[..., bool]
+    action: Callable[[list[tuple]], Iterable[tuple[np.ndarray, Sequence]]]
+
+
 def expand_files(
     files: DataFrame,
     action: Callable[..., Iterable[Sequence]],
     inputs: Sequence[str],
     keep: Sequence[str],
     outputs: str,
+    bulk: Bulk | None = None,
 ) -> DataFrame:
     """Turn each row into any number of rows, which begin with its ``keep`` columns.
 
@@ -158,22 +171,33 @@ def expand_files(
     added = StructType.fromDDL(outputs)
     added_schema, keep = to_arrow_schema(added), list(keep)
 
-    def joined(batch: pa.RecordBatch, owners: list[int], pieces: list) -> pa.RecordBatch:
-        rows = np.repeat(owners, [piece.num_rows for piece in pieces])
+    def expand(batch: pa.RecordBatch) -> Iterator[tuple[int | np.ndarray, Sequence]]:
+        rows, taken = list(zip(*(batch[name].to_pylist() for name in inputs))), []
+        for owner, row in enumerate(rows):
+            if bulk and bulk.takes(*row):
+                taken.append(owner)
+            else:
+                yield from ((owner, columns) for columns in action(*row))
+        if taken:
+            owners = np.array(taken)
+            for places, columns in bulk.action([rows[owner] for owner in taken]):
+                yield owners[places], columns
+
+    def joined(batch: pa.RecordBatch, owners: list[np.ndarray], pieces: list) -> pa.RecordBatch:
+        rows = np.concatenate(owners)
         columns = [batch[name].take(rows) for name in keep] + pa.concat_batches(pieces).columns
         return pa.record_batch(columns, names=keep + added_schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, pieces, held_bytes = [], [], 0
-            for owner, row in enumerate(zip(*(batch[name].to_pylist() for name in inputs))):
-                for columns in action(*row):
-                    owners.append(owner)
-                    pieces.append(pa.record_batch(list(columns), schema=added_schema))
-                    held_bytes += pieces[-1].get_total_buffer_size()
-                    if held_bytes >= _BATCH_BYTES:
-                        yield joined(batch, owners, pieces)
-                        owners, pieces, held_bytes = [], [], 0
+            for owner, columns in expand(batch):
+                pieces.append(pa.record_batch(list(columns), schema=added_schema))
+                owners.append(np.broadcast_to(owner, pieces[-1].num_rows))
+                held_bytes += pieces[-1].get_total_buffer_size()
+                if held_bytes >= _BATCH_BYTES:
+                    yield joined(batch, owners, pieces)
+                    owners, pieces, held_bytes = [], [], 0
             if pieces:
                 yield joined(batch, owners, pieces)
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import io
 import random
 import tracemalloc
+from functools import partial
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
-from ledgerlake.sources import csv_blocks, csv_dialect
+from ledgerlake.sources import csv_blocks, csv_dialect, csv_records
 from ledgerlake.sources.csv_blocks import BLOCK_SETTING, read_blocks, whole_files
 from ledgerlake.sources.csv_records import count_records, describe_columns, read_records
 from tests.by_hand import CsvFile
@@ -102,3 +105,49 @@ def test_an_outline_made_in_pieces_is_that_of_the_whole_chunk(store, monkeypatch
             lines = lines if start else csv_blocks._blank_out_bom(lines)
             whole = [csv_dialect.outline(quote + lines) if lines else None for quote in (b"", b'"')]
             assert csv_blocks._outline_chunk(store.tree, "t", chunk, 40, ";") == (start, *whole)
+
+
+def _task_of(reader, frame, monkeypatch):
+    """What a task of the reader does with some files, as a function that runs in this process."""
+    files, map_in_arrow = frame([], "body binary"), Mock()
+    monkeypatch.setattr(type(files), "mapInArrow", map_in_arrow)
+    reader(whole_files(files), [])
+
+    def run(bodies: list[bytes]) -> int:
+        zeros = [0] * len(bodies)
+        batch = pa.record_batch({"body": bodies, "block_no": zeros, "records_before": zeros})
+        return sum(result.num_rows for result in map_in_arrow.call_args.args[0]([batch]))
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "reader", [count_records, describe_columns, partial(read_records, columns=["a"])]
+)
+def test_short_files_start_one_parser_per_header(frame, monkeypatch, reader):
+    parser = Mock(wraps=csv_records.read_values)
+    monkeypatch.setattr(csv_records, "read_values", parser)
+    assert _task_of(reader, frame, monkeypatch)([b"a\n1\n", b'b\n"2"'] * 100) == 200
+    assert parser.call_count == 2
+
+
+def test_short_files_arent_held_beyond_the_size_of_a_piece():
+    body, size = b"a;b;c\n" + LINE, 1_000
+    pieces = list(csv_blocks._shared_pieces([body] * 500, size, ";"))
+    assert sorted(place for places, _ in pieces for place in places) == list(range(500))
+    assert max(len(piece.body) for _, piece in pieces) < size + len(body)
+
+
+def test_files_that_share_a_piece_give_what_each_gives_alone(frame, monkeypatch):
+    values = [b"", b"1", b"01", b"2.5", b"True", b"2024-02-29", b"2023-02-29", b'"open', b"\xe0"]
+    bodies = [b"a;b\n%s;\n%s;1" % (one, other) for one in values for other in values]
+    bodies += _random_bodies(500, seed=0)
+    keys = [None, "twice", "twice", *map(str, range(len(bodies) - 3))]
+    blocks = whole_files(frame(zip(keys, bodies), "object_key string, body binary"))
+    records = partial(read_records, columns=["a", "b"])
+    readers = (count_records, describe_columns, csv_records.read_headers, records)
+
+    shared = [bag(reader(blocks, ["object_key"])) for reader in readers]
+    monkeypatch.setattr(csv_blocks, "_SHORT_BLOCKS", csv_blocks._PIECE_BYTES + 1)
+
+    assert [bag(reader(blocks, ["object_key"])) for reader in readers] == shared
