@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,13 +15,15 @@ from ledgerlake.plans.extract import (
     extract_changes,
     extract_tables,
     extract_tenant,
+    profile_landed,
     verify_extracts,
 )
 from ledgerlake.plans.raw_zone import crawl_raw_catalog
 from ledgerlake.sources.arrivals import ArrivalLog
+from ledgerlake.sources.csv_blocks import BLOCK_SETTING
 from ledgerlake.sources.jdbc import SETTINGS_PREFIX, Database
 from tests.by_hand import csv_rows
-from tests.support import RUN, bag, on_disk, put
+from tests.support import RUN, bag, counting_tasks, on_disk, put
 
 
 @pytest.fixture
@@ -171,6 +174,30 @@ def test_a_tenants_own_database_needs_no_tenant_column(database, load, store):
         assert records == ["1;10;1;5", "1;10;1;6", "2;20;;", ";30;;"]
 
 
+def test_a_tenants_report_takes_few_stages_and_names_what_failed(spark, frame, store):
+    tables = {"empty": frame([], "id bigint"), "nulls": frame([(None,)] * 2, "id bigint")}
+    source = Mock(table=lambda name, split_by: tables[name])
+    extracts = list(map(Extract.of, ("gone", "empty", "nulls")))
+
+    with counting_tasks(spark) as stages:
+        landed = extract_tenant(source, "Acme", "erp", store, RUN, extracts)
+
+    assert len(stages) <= 13
+    assert bag(landed.selectExpr("client_id", "table_name", "row_count", "error IS NULL")) == bag(
+        [("Acme", "gone", None, False), ("Acme", "empty", 0, True), ("Acme", "nulls", 2, True)]
+    )
+    assert bag(ArrivalLog(store).read().select("last_file")) == bag([("False",)] * 2)
+
+
+def test_a_profile_cuts_large_files_only_once(frame, store, configure, capsys):
+    configure(BLOCK_SETTING, 8)
+    put(store, {"t.csv/0": 'ID;id\n1;\n"a\nb";2\n', "t.csv/1": "ID;id\n", "t.csv/2": ""})
+    profile = profile_landed(store, frame([("t.csv",), ("gone.csv",)], "landing_key string"))
+    profile.explain()
+    assert capsys.readouterr().out.count("explode(sequence") == 1
+    assert bag(profile) == bag([("t.csv", ["id", "id"], [2, 1]), ("gone.csv", None, None)])
+
+
 def test_the_tenant_filter_reaches_a_shared_database(
     database, load, store, tenants, monkeypatch, capsys
 ):
