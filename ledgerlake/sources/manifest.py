@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -29,6 +30,10 @@ MIN_TASKS = 1
 FEW_FOLDERS = 1_000
 # Requests that a task has under way at once, so that a remote store's latency doesn't add up.
 WAITING_THREADS = 4
+# The time that a file may take on average before threads are worth their cost, and how many files
+# that average is taken over at least.
+QUICK_FILE_SECONDS = 0.001
+_TRIAL_FILES = 50
 
 # Results are handed back to Spark as soon as they reach this size.
 _BATCH_BYTES = 4 << 20
@@ -102,6 +107,17 @@ class Manifest:
         return self.files.coalesce(1) if tasks == 1 else share_out(self.files, tasks, *by)
 
 
+def _in_threads_if_slow(action: Callable[..., tuple], rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Each row's result, in order. Switching threads costs more than a quick call does."""
+    began = time.monotonic()
+    for done, row in enumerate(rows, start=1):
+        yield action(*row)
+        if time.monotonic() - began > max(done, _TRIAL_FILES) * QUICK_FILE_SECONDS:
+            break
+    with ThreadPoolExecutor(WAITING_THREADS) as pool:
+        yield from pool.map(lambda row: action(*row), rows)
+
+
 def for_each_file(
     files: DataFrame,
     action: Callable[..., tuple],
@@ -113,7 +129,8 @@ def for_each_file(
     """Call ``action`` on the executors with each row's ``inputs``, and append what it returns.
 
     Tasks are retried, so an action must be safe to repeat. The result is lazy: materialize it if
-    the action changes anything. One that mostly ``waits``, and returns little, runs in threads.
+    the action changes anything. One that ``waits`` for a store, and returns little, goes on in
+    threads once that store proves slow.
     """
     added = StructType.fromDDL(outputs)
     kept = [field for field in files.schema if field.name not in drop]
@@ -124,8 +141,7 @@ def for_each_file(
         arguments = [batch[name].to_pylist() for name in inputs]
         if not waits:
             return map(action, *arguments)
-        with ThreadPoolExecutor(WAITING_THREADS) as pool:
-            return list(pool.map(action, *arguments))
+        return list(_in_threads_if_slow(action, zip(*arguments)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

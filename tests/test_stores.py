@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import threading
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlsplit
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake import scratch
 from ledgerlake.concurrency import concurrently
 from ledgerlake.operators.joins import BROADCAST_SETTING
-from ledgerlake.sources import filesystem, stored_table
+from ledgerlake.sources import filesystem, manifest, stored_table
 from ledgerlake.sources import store as store_module
 from ledgerlake.sources.datasets import ALREADY_GROUPED, DATASET, write_datasets
 from ledgerlake.sources.manifest import MIN_TASKS, TASK_BYTES, Manifest, for_each_file
@@ -121,6 +122,18 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize(("quick_seconds", "in_turn"), [(3_600, 5), (-1, 1)])
+def test_threads_take_over_only_from_a_slow_store(frame, monkeypatch, quick_seconds, in_turn):
+    def visit(key):
+        return key, threading.current_thread() is threading.main_thread()
+
+    monkeypatch.setattr(manifest, "QUICK_FILE_SECONDS", quick_seconds)
+    keys = ["a", None, "b", "b", ""]
+    files = frame(zip(keys), "object_key string").coalesce(1)
+    done = for_each_file(files, visit, ["object_key"], "seen string, in_turn boolean", waits=True)
+    assert bag(done) == bag((key, key, place < in_turn) for place, key in enumerate(keys))
+
+
 def test_copies_happen_once_and_the_greatest_key_wins(store, new_store):
     target = new_store("target")
     put(store, {"a/x": "first", "b/x": "second"})
